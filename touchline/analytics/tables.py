@@ -8,9 +8,9 @@ from touchline.models.games import (
     POINTS_FOR_WIN,
     SEASON_KEY,
     TEAM_SEASON_KEY,
-    UNDECIDED_STATUSES,
     goal_margin,
     is_result,
+    is_undecided,
     team_games,
 )
 from touchline.models.seasons import latest_started_season
@@ -79,7 +79,7 @@ def title_race(standings: DataFrame, matches: DataFrame) -> DataFrame:
     Teams are counted per number of points, so they are never compared in pairs.
     """
     remaining = (
-        matches.where(F.col("status").isin(*UNDECIDED_STATUSES))
+        matches.where(is_undecided())
         .select(*SEASON_KEY, F.explode(F.array_distinct(F.array("home_team", "away_team"))).alias("team"))
         .groupBy(*TEAM_SEASON_KEY)
         .agg(F.count("*").alias("remaining"))

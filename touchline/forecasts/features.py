@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.forecasts.fitting import clamped, plausible_goals
 from touchline.models.games import KICKOFF_ORDER, by_venue, is_finished, team_games
 from touchline.operators.timeline import Latest, Timeline, Total
 
@@ -16,6 +17,7 @@ PRIOR_GOALS = 1.4
 
 RATES = ("home_attack", "home_defence", "away_attack", "away_defence")
 
+# The origin cancels out of every rate. The cap keeps weights finite for dates centuries away from it.
 _WEIGHT_ORIGIN = date(2020, 1, 1)
 _MAX_DOUBLINGS = 400
 
@@ -35,7 +37,7 @@ def team_rates(matches: DataFrame) -> DataFrame:
         *match_columns,
         "goals_scored",
         "goals_conceded",
-        F.pow(2.0, F.greatest(F.lit(-_MAX_DOUBLINGS), F.least(doublings, F.lit(_MAX_DOUBLINGS)))).alias("weight"),
+        F.pow(2.0, clamped(doublings, -_MAX_DOUBLINGS, _MAX_DOUBLINGS)).alias("weight"),
     )
     weight = F.col("weight")
     counted = F.when(F.col("is_result"), weight)
@@ -46,8 +48,8 @@ def team_rates(matches: DataFrame) -> DataFrame:
         Timeline.of(games, ["team"], KICKOFF_ORDER)
         .look_back(
             games=Total(counted),
-            attack=Total(counted * F.col("goals_scored")),
-            defence=Total(counted * F.col("goals_conceded")),
+            attack=Total(counted * plausible_goals("goals_scored")),
+            defence=Total(counted * plausible_goals("goals_conceded")),
             previous_kickoff=Latest(F.col("match_date")),
         )
         .look_back(earlier_opening=Latest(opening))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # Distributed sums differ in their last bits from run to run; predictions are rounded to hide that.
 DECIMALS = 6
 
+MOST_PLAUSIBLE_GOALS = 20
+
 
 def feature_vector(*features: Column | str) -> Column:
     """The given numeric columns as a Spark ML vector named ``features``."""
@@ -26,6 +28,16 @@ def with_prior(examples: DataFrame, width: int, labels: Sequence[float]) -> Data
     return examples.unionByName(prior)
 
 
-def bounded(prediction: Column, lowest: float, highest: float) -> Column:
-    """``prediction`` held between two bounds and rounded."""
-    return F.round(F.greatest(F.lit(lowest), F.least(prediction, F.lit(highest))), DECIMALS)
+def clamped(value: Column, lowest: float, highest: float) -> Column:
+    """``value`` held between two bounds."""
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+
+
+def plausible_goals(score: str) -> Column:
+    """A score as the models see it, so that one corrupt value cannot outweigh all the others."""
+    return clamped(F.col(score).cast("double"), 0, MOST_PLAUSIBLE_GOALS)
+
+
+def prediction_within(lowest: float, highest: float) -> Column:
+    """A model's ``prediction`` held between two bounds and rounded."""
+    return F.round(clamped(F.col("prediction"), lowest, highest), DECIMALS)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.forecasts.features import RATES
-from touchline.forecasts.fitting import DECIMALS, bounded, feature_vector, with_prior
+from touchline.forecasts.fitting import DECIMALS, feature_vector, plausible_goals, prediction_within, with_prior
 from touchline.operators.keyed import union_all
 
 OUTCOMES = ("H", "D", "A")
@@ -44,7 +44,7 @@ def predict_outcomes(matches: DataFrame, path: str) -> DataFrame:
 def fit_goals_model(results: DataFrame, path: str) -> None:
     """Fit one Poisson regression of a side's goals, used for both sides, and save it at ``path``."""
     sides = [
-        results.select(_side_features(side), F.greatest(f"{side}_score", F.lit(0.0)).alias("label"))
+        results.select(_side_features(side), plausible_goals(f"{side}_score").alias("label"))
         for side in _OPPOSITE
     ]
     learner = GeneralizedLinearRegression(family="poisson", regParam=1e-4, tol=1e-4)
@@ -56,7 +56,7 @@ def predict_goals(matches: DataFrame, path: str) -> DataFrame:
     model = GeneralizedLinearRegressionModel.load(path)
     for side in _OPPOSITE:
         scored = model.transform(matches.select("*", _side_features(side)))
-        expected = bounded(F.col("prediction"), *EXPECTED_GOALS_RANGE)
+        expected = prediction_within(*EXPECTED_GOALS_RANGE)
         matches = scored.select(*matches.columns, expected.alias(f"expected_{side}_goals"))
     return matches.select("match_id", "is_result", "expected_home_goals", "expected_away_goals")
 

@@ -36,9 +36,13 @@ def team_traits(matches: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(traits: DataFrame, path: str, seed: int = 1) -> DataFrame:
-    """Label each team season with a k-means ``cluster``, saving the scaling and centres at ``path``."""
-    traits, measured = checkpoint_measuring(traits, rows=F.count("*"))
-    if not measured["rows"]:
+    """Label each team season with a k-means ``cluster``, saving the scaling and centres at ``path``.
+
+    If all team seasons are alike there is nothing to learn or save, and they share cluster 0.
+    """
+    point = F.struct(*TRAITS)
+    traits, measured = checkpoint_measuring(traits, rows=F.count("*"), varied=F.min(point) != F.max(point))
+    if not measured["varied"]:
         return traits.withColumn("cluster", F.lit(0))
     # Seeding samples by position, so rows get an arrangement that depends on nothing but the rows.
     arranged = traits.repartition(measured["rows"] // _ROWS_PER_PARTITION + 1, *TEAM_SEASON_KEY)

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.forecasts import matches, profiles, seasons
+from touchline.forecasts import matches, profiles, seasons, simulation
 from touchline.forecasts.features import team_rates
-from touchline.models.games import is_result, is_upcoming
+from touchline.models.games import has_two_teams, is_result, is_undecided, is_upcoming
 from touchline.operators.keyed import all_present
 from touchline.runtime import checkpoint, run_folder
 from touchline.sources.datasets import Dataset
@@ -40,13 +40,27 @@ def season_points_forecast(spark: SparkSession, folder: str, test_from: str = FI
     return seasons.predict_points(cases.where(F.col("season") >= test_from), model)
 
 
+def season_simulation(spark: SparkSession, folder: str) -> DataFrame:
+    """Play out the rest of every current season many times, for expected points and title chances."""
+    data = Dataset(spark, folder)
+    rates = _rates(data, is_result() | (is_undecided() & has_two_teams()))
+    model = run_folder(spark, "match_outcome_model")
+    matches.fit_outcome_model(rates.where("is_result"), model)
+    chances = matches.predict_outcomes(rates.where("NOT is_result"), model)
+    return simulation.simulate_seasons(data.standings, data.matches, chances)
+
+
 def team_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Group team seasons into five playing profiles by goals scored, goals conceded and share of draws."""
     traits = profiles.team_traits(Dataset(spark, folder).matches)
     return profiles.cluster_profiles(traits, run_folder(spark, "team_profile_model"))
 
 
+def _rates(data: Dataset, wanted: Column) -> DataFrame:
+    return checkpoint(team_rates(data.matches.where(wanted & all_present("match_date"))))
+
+
 def _rates_split_at(day: date, data: Dataset, wanted: Column) -> tuple[DataFrame, DataFrame]:
-    rates = checkpoint(team_rates(data.matches.where(wanted & all_present("match_date"))))
+    rates = _rates(data, wanted)
     is_earlier = F.to_date("match_date") < day
     return rates.where(is_earlier), rates.where(~is_earlier)

@@ -4,7 +4,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.forecasts.fitting import bounded, feature_vector, with_prior
+from touchline.forecasts.fitting import feature_vector, plausible_goals, prediction_within, with_prior
 from touchline.models.games import (
     KICKOFF_ORDER,
     POINTS_FOR_WIN,
@@ -21,11 +21,7 @@ MIN_GAMES = 15
 # An ordinary team's points, goals scored and goals conceded per game are all close to this.
 TYPICAL_RATE = 1.4
 
-_EARLY_TOTALS = {
-    "early_points": "points_earned",
-    "early_scored": "goals_scored",
-    "early_conceded": "goals_conceded",
-}
+_EARLY_TOTALS = ("early_points", "early_scored", "early_conceded")
 
 
 def season_cases(matches: DataFrame) -> DataFrame:
@@ -37,7 +33,11 @@ def season_cases(matches: DataFrame) -> DataFrame:
         games.withColumn("number", number)
         .where(F.col("number") <= EARLY_GAMES)
         .groupBy(*TEAM_SEASON_KEY)
-        .agg(*(F.sum(column).alias(total) for total, column in _EARLY_TOTALS.items()))
+        .agg(
+            F.sum("points_earned").alias("early_points"),
+            F.sum(plausible_goals("goals_scored")).alias("early_scored"),
+            F.sum(plausible_goals("goals_conceded")).alias("early_conceded"),
+        )
     )
     whole = games.groupBy(*TEAM_SEASON_KEY).agg(
         F.count("*").alias("games"), F.sum("points_earned").alias("points")
@@ -58,7 +58,7 @@ def fit_points_model(cases: DataFrame, path: str) -> None:
 def predict_points(cases: DataFrame, path: str) -> DataFrame:
     """The saved model's points per game for the rest of each season, beside what was really earned."""
     scored = LinearRegressionModel.load(path).transform(cases.select("*", _features()))
-    predicted = bounded(F.col("prediction"), 0.0, float(POINTS_FOR_WIN)).alias("predicted_points_per_game")
+    predicted = prediction_within(0, POINTS_FOR_WIN).alias("predicted_points_per_game")
     return scored.select(*TEAM_SEASON_KEY, "early_points", "later_points_per_game", predicted)
 
 

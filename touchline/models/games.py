@@ -52,6 +52,11 @@ def is_upcoming() -> Column:
     return F.col("status").isin(*UPCOMING_STATUSES) & has_two_teams()
 
 
+def is_undecided() -> Column:
+    """The match can still give points, whatever its date."""
+    return F.col("status").isin(*UNDECIDED_STATUSES)
+
+
 def at_home() -> Column:
     """The game is the home team's half of its match."""
     return F.col("venue") == "HOME"

@@ -143,7 +143,7 @@ def warehouse_database_exchange(
     spark: SparkSession, folder: str, database: Database | None = None
 ) -> DataFrame:
     """Write the standings to a relational database and read them back in parallel."""
-    database = database or Database.from_settings(spark)
+    database = database or Database.from_settings(spark) or Database.embedded(spark)
     write_jdbc(Dataset(spark, folder).standings, database, RAW_STANDINGS.name)
     return read_jdbc(spark, database, RAW_STANDINGS.name, split_by="id")
 

@@ -13,17 +13,21 @@ from touchline.models.games import (
     has_score,
     has_two_teams,
     is_finished,
+    is_undecided,
     team_games,
     with_pairing,
 )
 from touchline.models.staging import STG_SCORERS, standing_lines
-from touchline.operators.keyed import all_present, last_per_key
+from touchline.operators.keyed import all_present, last_per_key, union_all
 from touchline.operators.skew import lookup
 from touchline.sources.feeds import MATCHES, SCORERS
 
 # The source's league tables count awarded matches too.
 COUNTED_STATUSES = ("FINISHED", "AWARDED")
 
+# A match in one of these states does not take place on its date.
+CALLED_OFF_STATUSES = ("POSTPONED", "CANCELLED", "AWARDED")
+
 
 def standings_reconciliation(standings: DataFrame, matches: DataFrame) -> DataFrame:
     """Each team's reported line beside the one recomputed from stored results, with a verdict."""
@@ -64,6 +68,75 @@ def fixture_list_gaps(matches: DataFrame, standings: DataFrame) -> DataFrame:
     return lookup(unbalanced, standings.select(*SEASON_KEY).distinct(), SEASON_KEY)
 
 
+def reissued_fixtures(matches: DataFrame) -> DataFrame:
+    """Matches that repeat an earlier id's fixture, which the append-only load cannot tell from new ones.
+
+    A fixture is a home and an away team on one matchday of a season, or on one date where there are no
+    matchdays. ``counted_twice`` marks repeats that the marts count on top of an earlier finished copy.
+    """
+    keys = [*SEASON_KEY, "home_team", "away_team", "occasion"]
+    occasion = F.coalesce(F.col("matchday").cast("string"), F.to_date("match_date").cast("string"))
+    fixtures = matches.withColumn("occasion", occasion).where(has_two_teams() & all_present(*keys))
+    repeated = fixtures.groupBy(*keys).agg(
+        F.count("*").alias("copies"),
+        F.min("match_id").alias("original_match_id"),
+        F.min(F.when(is_finished(), F.col("match_id"))).alias("first_finished"),
+    )
+    counted_twice = (is_finished() & (F.col("match_id") > F.col("first_finished"))).eqNullSafe(True)
+    return (
+        lookup(fixtures, repeated.where(F.col("copies") > 1), keys)
+        .where(F.col("match_id") != F.col("original_match_id"))
+        .select("match_id", "original_match_id", *keys[:-1], "status", counted_twice.alias("counted_twice"))
+    )
+
+
+def schedule_clashes(matches: DataFrame) -> DataFrame:
+    """Days on which a team is down to play more than one match, in any competitions."""
+    called_off = F.col("status").isin(*CALLED_OFF_STATUSES).eqNullSafe(True)
+    games = team_games(matches.where(has_two_teams() & all_present("match_date") & ~called_off))
+    return (
+        games.groupBy("team", F.to_date("match_date").alias("day"))
+        .agg(
+            F.count("*").alias("matches"),
+            F.min("match_id").alias("first_match_id"),
+            F.max("match_id").alias("last_match_id"),
+            F.min("match_date").alias("earliest_kickoff"),
+            F.max("match_date").alias("latest_kickoff"),
+        )
+        .where(F.col("matches") > 1)
+    )
+
+
+def warehouse_freshness(matches: DataFrame, standings: DataFrame, scorers: DataFrame) -> DataFrame:
+    """How far each competition's rows in each raw table lag behind the warehouse's newest load.
+
+    ``overdue_fixtures`` counts matches that had kicked off by that load and are still undecided. A load
+    can succeed every day while these grow, because stored matches are never updated.
+    """
+    tables = {"raw_matches": matches, "raw_standings": standings, "raw_scorers": scorers}
+    newest_load = union_all([rows.select("inserted_at") for rows in tables.values()]).agg(F.max("inserted_at"))
+    overdue = is_undecided() & (F.col("match_date") < newest_load.scalar())
+    loads = [
+        rows.select(
+            F.lit(name).alias("relation"),
+            "competition",
+            "inserted_at",
+            (overdue if rows is matches else F.lit(False)).alias("overdue"),
+        )
+        for name, rows in tables.items()
+    ]
+    return (
+        union_all(loads)
+        .groupBy("relation", "competition")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if("overdue").alias("overdue_fixtures"),
+            F.max("inserted_at").alias("last_loaded_at"),
+        )
+        .withColumn("days_behind", F.datediff(F.to_date(newest_load.scalar()), F.to_date("last_loaded_at")))
+    )
+
+
 def stale_fixtures(matches: DataFrame, match_payloads: DataFrame) -> DataFrame:
     """Stored matches that lack, or differ from, the result in the source's newest record of them."""
     records = flatten(match_payloads, MATCHES).select(

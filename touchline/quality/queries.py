@@ -57,6 +57,22 @@ def fixture_list_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return audits.fixture_list_gaps(data.matches, data.standings)
 
 
+def reissued_fixtures(spark: SparkSession, folder: str) -> DataFrame:
+    """Find fixtures that the source issued again under a new id, and those that are counted twice."""
+    return audits.reissued_fixtures(Dataset(spark, folder).matches)
+
+
+def schedule_clashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the days on which a team is down to play more than one match."""
+    return audits.schedule_clashes(Dataset(spark, folder).matches)
+
+
+def warehouse_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how far each competition lags behind the newest load, and its overdue fixtures."""
+    data = Dataset(spark, folder)
+    return audits.warehouse_freshness(data.matches, data.standings, data.scorers)
+
+
 def stale_fixtures(spark: SparkSession, folder: str) -> DataFrame:
     """Find stored matches whose result was missed or has since been corrected."""
     data = Dataset(spark, folder)

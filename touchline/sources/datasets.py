@@ -5,9 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.sources.feeds import MATCHES, RESPONSE_SCHEMA, SCORERS, STANDINGS, Feed
+from touchline.sources.files import Folder
 from touchline.warehouse.layout import RAW_TABLES
 
-_PAYLOAD_TABLES = {MATCHES: "match_payloads", STANDINGS: "standing_payloads", SCORERS: "scorer_payloads"}
+RESPONSE_TABLE = "feed_responses"
+PAYLOAD_TABLES = {MATCHES: "match_payloads", STANDINGS: "standing_payloads", SCORERS: "scorer_payloads"}
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ class Dataset:
     @property
     def responses(self) -> DataFrame:
         """The source's answers as they landed, failures included."""
-        return self._read("feed_responses", RESPONSE_SCHEMA)
+        return self._read(RESPONSE_TABLE, RESPONSE_SCHEMA)
 
     def raw(self, feed: Feed) -> DataFrame:
         """The exported raw table of ``feed``."""
@@ -43,11 +45,15 @@ class Dataset:
 
     def payloads(self, feed: Feed) -> DataFrame:
         """The decoded documents of ``feed``."""
-        return self._read(_PAYLOAD_TABLES[feed], feed.payload_schema)
+        return self._read(PAYLOAD_TABLES[feed], feed.payload_schema)
 
     def path(self, table: str) -> str:
         """Where ``table`` is stored."""
         return f"{self.folder}/{table}.parquet"
 
+    def size(self, table: str) -> int:
+        """The bytes that ``table`` takes on disk."""
+        return Folder(self.spark, self.path(table)).size()
+
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))

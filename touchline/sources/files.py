@@ -12,10 +12,22 @@ class Folder:
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._own_markers: set[str] = set()
 
+    def absolute(self) -> str:
+        """The path with its file system and, if it was relative, the working folder in front."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         return self._files.exists(self._path)
 
+    def is_local(self) -> bool:
+        """Whether the path is on a disk of this machine, or mounted like one."""
+        return self._files.getUri().getScheme() == "file"
+
+    def size(self) -> int:
+        """The bytes stored at or below this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def entries(self) -> dict[str, float]:
         """The name and modification time, in epoch seconds, of everything directly inside."""
         if not self.exists():

@@ -1,5 +1,6 @@
 """A relational database as a sink and a source."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -25,21 +26,22 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "Database":
-        """The database named by ``spark.touchline.jdbc.url``; sibling settings are connection properties.
-
-        Without a URL, a local session gets Spark's embedded Derby, which only its own process can see.
-        """
+    def from_settings(cls, spark: SparkSession) -> "Database | None":
+        """The database that ``spark.touchline.jdbc.url`` names, if any. Sibling settings are its properties."""
         settings = {
             key.removeprefix(SETTINGS_PREFIX): value
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTINGS_PREFIX)
         }
-        if "url" not in settings and not runs_in_one_process(spark):
+        url, connections = settings.pop("url", None), int(settings.pop("connections", cls.connections))
+        return cls(url, settings, connections) if url else None
+
+    @classmethod
+    def embedded(cls, spark: SparkSession) -> "Database":
+        """A new Derby database inside the session's own process, which executors elsewhere cannot see."""
+        if not runs_in_one_process(spark):
             raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach.")
-        url = settings.pop("url", "jdbc:derby:memory:touchline;create=true")
-        connections = int(settings.pop("connections", cls.connections))
-        return cls(url, settings, connections)
+        return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
 
 def write_jdbc(rows: DataFrame, database: Database, table: str) -> None:

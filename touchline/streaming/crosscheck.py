@@ -10,13 +10,15 @@ from touchline.functions.times import to_epoch_micros
 from touchline.models.games import SEASON_KEY, TEAM_SEASON_KEY
 from touchline.operators.keyed import all_present
 from touchline.sources.feeds import ENVELOPE, SCORERS, STANDINGS, Feed
-from touchline.streaming.runner import catch_up_into_files, first_arrivals
+from touchline.streaming.runner import CatchUp, first_arrivals
 from touchline.warehouse.catalog import Warehouse
 
 MAX_DISTANCE = timedelta(hours=24)
 
 
-def snapshot_crosscheck(warehouse: Warehouse, standings: DataFrame, scorers: DataFrame) -> DataFrame:
+def snapshot_crosscheck(
+    warehouse: Warehouse, standings: DataFrame, scorers: DataFrame, state_partitions: int | None = None
+) -> DataFrame:
     """Pair tables and scorer lists fetched close together; flag teams whose scorers outscore the team.
 
     Time is part of the join key, in periods twice the allowed distance. A table line waits in the two
@@ -47,7 +49,7 @@ def snapshot_crosscheck(warehouse: Warehouse, standings: DataFrame, scorers: Dat
         "scorer_goals",
         (F.col("scorer_goals") > F.col("goals_for")).alias("exceeds"),
     )
-    return catch_up_into_files(warehouse, "snapshot_crosscheck", checks)
+    return CatchUp(warehouse, "snapshot_crosscheck", state_partitions).into_files(checks)
 
 
 def _team_goals(payloads: DataFrame, feed: Feed, counter: str, combine: Callable[[Column], Column]) -> DataFrame:

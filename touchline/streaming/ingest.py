@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from touchline.ingest.loader import EARLIEST_WINS, LATEST_WINS, Loader
 from touchline.sources.feeds import Feed
-from touchline.streaming.runner import catch_up
+from touchline.streaming.runner import CatchUp
 from touchline.warehouse.catalog import Warehouse
 
 
@@ -15,5 +15,5 @@ def ingest(warehouse: Warehouse, payloads: DataFrame, feed: Feed) -> DataFrame:
     late first version of a match takes the place of a later version that arrived before it.
     """
     loader = Loader(warehouse, feed, LATEST_WINS if feed.snapshot else EARLIEST_WINS)
-    catch_up(warehouse, loader.table.spec.name, payloads, lambda batch, _: loader.load(batch))
+    CatchUp(warehouse, loader.table.spec.name).each_batch(payloads, lambda batch, _: loader.load(batch))
     return loader.table.read()

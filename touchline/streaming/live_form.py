@@ -9,7 +9,7 @@ from touchline.models.form import FORM_GAMES, form_points, game_order, last_game
 from touchline.models.games import TEAM_SEASON_KEY
 from touchline.models.staging import STG_MATCHES
 from touchline.operators.merge import stored
-from touchline.streaming.runner import catch_up
+from touchline.streaming.runner import CatchUp
 from touchline.warehouse.catalog import Warehouse
 from touchline.warehouse.layout import TableSpec
 
@@ -45,7 +45,7 @@ def live_form(warehouse: Warehouse, matches: DataFrame) -> DataFrame:
         )
         table.apply(replace(changes, rows=_added_to_stored(changes.rows)))
 
-    catch_up(warehouse, LIVE_FORM.name, season_games(STG_MATCHES.apply(matches)), add)
+    CatchUp(warehouse, LIVE_FORM.name).each_batch(season_games(STG_MATCHES.apply(matches)), add)
     return table.read()
 
 

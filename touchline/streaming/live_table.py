@@ -15,7 +15,7 @@ from touchline.operators.ranking import rank_within
 from touchline.operators.skew import join_side
 from touchline.runtime import checkpoint
 from touchline.sources.feeds import MATCHES
-from touchline.streaming.runner import catch_up
+from touchline.streaming.runner import CatchUp
 from touchline.warehouse.catalog import Warehouse
 from touchline.warehouse.layout import RAW_MATCHES, TableSpec
 
@@ -48,7 +48,7 @@ def live_table(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
         table.replace_groups(seasons, table_from_results(affected))
         matches.apply(changes)
 
-    catch_up(warehouse, LIVE_TABLE.name, payloads, update)
+    CatchUp(warehouse, LIVE_TABLE.name).each_batch(payloads, update)
     return table.read()
 
 

@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.ingest.loader import Loader
-from touchline.sources.datasets import Dataset
+from touchline.runtime import shuffle_partitions
+from touchline.sources.datasets import PAYLOAD_TABLES, RESPONSE_TABLE, Dataset
 from touchline.sources.feeds import MATCHES, SCORERS, STANDINGS, Feed
 from touchline.streaming.crosscheck import snapshot_crosscheck
 from touchline.streaming.ingest import ingest
@@ -15,6 +16,8 @@ from touchline.streaming.replay import replay
 from touchline.streaming.source_health import feed_health, retry_sessions
 from touchline.warehouse.catalog import Warehouse
 
+_INPUT_BYTES_PER_STATE_PARTITION = 8 * 1024 * 1024
+
 
 def stream_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest match documents continuously into the append-only match table."""
@@ -44,21 +47,30 @@ def stream_team_form(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:
     """Monitor the source hour by hour: requests, failures, rate limiting and bytes per feed."""
-    responses = Dataset(spark, folder).responses
-    return replay(feed_health, Warehouse.scratch(spark, "stream_feed_health"), responses)
+    data = Dataset(spark, folder)
+    job = partial(feed_health, state_partitions=_state_partitions(data, RESPONSE_TABLE))
+    return replay(job, Warehouse.scratch(spark, "stream_feed_health"), data.responses)
 
 
 def stream_retry_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Group each poll with its retries as responses arrive, and show which ended without success."""
-    responses = Dataset(spark, folder).responses.drop("body")
-    return replay(retry_sessions, Warehouse.scratch(spark, "stream_retry_sessions"), responses)
+    data = Dataset(spark, folder)
+    job = partial(retry_sessions, state_partitions=_state_partitions(data, RESPONSE_TABLE))
+    return replay(job, Warehouse.scratch(spark, "stream_retry_sessions"), data.responses.drop("body"))
 
 
 def stream_snapshot_crosscheck(spark: SparkSession, folder: str) -> DataFrame:
     """Pair the standings and scorers streams, and flag teams whose scorers have more goals than they do."""
     data = Dataset(spark, folder)
+    partitions = _state_partitions(data, PAYLOAD_TABLES[STANDINGS], PAYLOAD_TABLES[SCORERS])
+    job = partial(snapshot_crosscheck, state_partitions=partitions)
     warehouse = Warehouse.scratch(spark, "stream_snapshot_crosscheck")
-    return replay(snapshot_crosscheck, warehouse, data.payloads(STANDINGS), data.payloads(SCORERS))
+    return replay(job, warehouse, data.payloads(STANDINGS), data.payloads(SCORERS))
+
+
+def _state_partitions(data: Dataset, *tables: str) -> int:
+    """A replay knows its whole input in advance, so its state is sized to fit."""
+    return min(shuffle_partitions(data.spark), 2 + sum(map(data.size, tables)) // _INPUT_BYTES_PER_STATE_PARTITION)
 
 
 def _ingested(data: Dataset, feed: Feed) -> DataFrame:

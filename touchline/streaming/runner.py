@@ -6,7 +6,7 @@ checkpoint, which is kept in the warehouse beside the tables it belongs to.
 
 import uuid
 from collections.abc import Callable, Iterator
-from threading import Lock
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,17 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from touchline.runtime import checkpoint, shuffle_partitions
+from touchline.runtime import checkpoint, temporary_settings
+from touchline.sources.files import Folder
 from touchline.warehouse.catalog import Warehouse
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 # State grows without a watermark, so it is kept in RocksDB rather than on the heap.
 _STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_one_start_at_a_time = Lock()
+
+# On a local disk, the usual way of committing a checkpoint file starts several processes per rename.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def read_arrivals(
@@ -55,52 +62,51 @@ def first_arrivals(payloads: DataFrame) -> DataFrame:
     return payloads.mapInArrow(thin, payloads.schema).dropDuplicates(["payload_id"])
 
 
-def catch_up(
-    warehouse: Warehouse,
-    name: str,
-    rows: DataFrame,
-    write_batch: Callable[[DataFrame, int], object],
-    output_mode: str = "append",
-) -> None:
-    """Pass each new batch of ``rows`` and its number to ``write_batch``, which must bear being repeated."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # A stateful stream's own session has adaptive execution off, and runs its state updates again
-        # on every action. So the batch is computed once and handed to the warehouse's session.
-        view = f"batch_{uuid.uuid4().hex}"
-        (checkpoint(batch) if output_mode == "update" else batch).createGlobalTempView(view)
-        try:
-            write_batch(warehouse.spark.table(f"global_temp.{view}"), batch_id)
-        finally:
-            warehouse.spark.catalog.dropGlobalTempView(view)
-
-    _run(warehouse, name, rows.writeStream.outputMode(output_mode).foreachBatch(handle))
-
-
-def catch_up_into_files(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Append the new ``rows`` exactly once to the warehouse folder ``name``, and return all it holds."""
-    _run(warehouse, name, rows.writeStream.format("parquet").option("path", warehouse.path(name)))
-    return warehouse.spark.read.schema(rows.schema).parquet(warehouse.path(name))
-
-
-def _run(warehouse: Warehouse, name: str, writer: DataStreamWriter) -> None:
-    spark = warehouse.spark
-    writer = writer.option("checkpointLocation", warehouse.path(f"_checkpoints/{name}"))
-    with _one_start_at_a_time:
-        # A stream copies the session's settings as it starts. Every state partition commits files in
-        # every batch, so it gets no more of them than there are cores.
-        given = spark.conf.getAll
-        settings = {key: value for key, value in _STATE_DEFAULTS.items() if key not in given}
-        cores = spark.sparkContext.defaultParallelism
-        settings["spark.sql.shuffle.partitions"] = str(min(shuffle_partitions(spark), cores))
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            query = writer.trigger(availableNow=True).start()
-        finally:
-            for key in settings:
-                if key in given:
-                    spark.conf.set(key, given[key])
-                else:
-                    spark.conf.unset(key)
-    query.awaitTermination()
+@dataclass(frozen=True)
+class CatchUp:
+    """A run of the stream ``name``.
+
+    ``state_partitions`` defaults to the session's shuffle partitions. The first run fixes it for the
+    life of the checkpoint, and every partition commits files in every batch.
+    """
+
+    warehouse: Warehouse
+    name: str
+    state_partitions: int | None = None
+
+    def each_batch(self, rows: DataFrame, write: Callable[[DataFrame, int], object]) -> None:
+        """Pass each batch of new ``rows``, and its number, to ``write``, which must bear being repeated."""
+        self._run(rows.writeStream.foreachBatch(write))
+
+    def each_update(self, aggregates: DataFrame, write: Callable[[DataFrame], object]) -> None:
+        """Pass the ``aggregates`` that each batch changes to ``write``, which must bear being repeated."""
+        spark = self.warehouse.spark
+
+        def hand_over(changed: DataFrame, number: int) -> None:
+            # A stateful stream's own session has adaptive execution off and redoes its state updates on
+            # every action. So the rows are computed once and handed to the warehouse's session.
+            view = f"changed_{uuid.uuid4().hex}"
+            checkpoint(changed).createGlobalTempView(view)
+            try:
+                write(spark.table(f"global_temp.{view}"))
+            finally:
+                spark.catalog.dropGlobalTempView(view)
+
+        self._run(aggregates.writeStream.outputMode("update").foreachBatch(hand_over))
+
+    def into_files(self, rows: DataFrame) -> DataFrame:
+        """Append the new ``rows`` exactly once to a warehouse folder, and return all that it holds."""
+        folder = self.warehouse.path(self.name)
+        self._run(rows.writeStream.format("parquet").option("path", folder))
+        return self.warehouse.spark.read.schema(rows.schema).parquet(folder)
+
+    def _run(self, writer: DataStreamWriter) -> None:
+        spark, location = self.warehouse.spark, self.warehouse.path(f"_checkpoints/{self.name}")
+        defaults = _STATE_DEFAULTS | (_LOCAL_DISK_DEFAULTS if Folder(spark, location).is_local() else {})
+        settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A stream copies the session's settings as it starts.
+        with temporary_settings(spark, settings):
+            query = writer.option("checkpointLocation", location).trigger(availableNow=True).start()
+        query.awaitTermination()

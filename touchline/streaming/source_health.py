@@ -9,7 +9,7 @@ from touchline.ingest.monitoring import POLL_KEY
 from touchline.ingest.records import PAYLOAD_ORDER
 from touchline.operators.skew import join_side
 from touchline.sources.feeds import answered
-from touchline.streaming.runner import catch_up, first_arrivals
+from touchline.streaming.runner import CatchUp, first_arrivals
 from touchline.warehouse.catalog import Warehouse
 from touchline.warehouse.layout import TableSpec
 
@@ -31,7 +31,7 @@ POLL_SLOTS = TableSpec("poll_slots", f"{_SESSION_SCHEMA}, slot timestamp_ntz", s
 RETRY_SESSIONS = TableSpec("retry_sessions", _SESSION_SCHEMA, split_by="started_at", period="week")
 
 
-def feed_health(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
+def feed_health(warehouse: Warehouse, responses: DataFrame, state_partitions: int | None = None) -> DataFrame:
     """Keep, per feed and hour of fetching, the counts of requests, failures, timeouts and bytes."""
     table = warehouse.table(FEED_HEALTH)
     sized = responses.select(*PAYLOAD_ORDER, "entity", "status_code", F.octet_length("body").alias("bytes"))
@@ -47,14 +47,14 @@ def feed_health(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
         )
     )
 
-    def store(changed_hours: DataFrame, batch_id: int) -> None:
+    def store(changed_hours: DataFrame) -> None:
         table.replace_groups(changed_hours.select("entity", "window_start"), changed_hours)
 
-    catch_up(warehouse, FEED_HEALTH.name, hours, store, output_mode="update")
+    CatchUp(warehouse, FEED_HEALTH.name, state_partitions).each_update(hours, store)
     return table.read()
 
 
-def retry_sessions(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
+def retry_sessions(warehouse: Warehouse, responses: DataFrame, state_partitions: int | None = None) -> DataFrame:
     """Keep one row per session: a feed's responses that follow each other within the retry gap.
 
     The stream counts responses in fixed slots as long as the gap. A slot never spans two sessions, so
@@ -76,7 +76,7 @@ def retry_sessions(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
         )
     )
 
-    def store(changed: DataFrame, batch_id: int) -> None:
+    def store(changed: DataFrame) -> None:
         slots.replace_groups(changed.select(*POLL_KEY, "slot"), changed)
         polls = join_side(changed.groupBy(*POLL_KEY).agg((F.min("started_at") - RETRY_GAP).alias("reach")))
 
@@ -87,7 +87,7 @@ def retry_sessions(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
         outdated = within_reach(sessions.read()).select(*POLL_KEY, "started_at")
         sessions.replace_groups(outdated, within_reach(rebuilt))
 
-    catch_up(warehouse, RETRY_SESSIONS.name, counts, store, output_mode="update")
+    CatchUp(warehouse, RETRY_SESSIONS.name, state_partitions).each_update(counts, store)
     return sessions.read()
 
 

@@ -5,6 +5,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.runtime import run_folder
+from touchline.sources.files import Folder
 from touchline.warehouse.layout import TableSpec
 from touchline.warehouse.table import Table, sql_string
 
@@ -18,7 +19,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.location = Folder(spark, location).absolute()
         self.database = database or "touchline_" + hashlib.sha256(self.location.encode()).hexdigest()[:12]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_string(self.location)}")
 
@@ -48,4 +49,5 @@ class Warehouse:
 
     def attach_parquet(self, name: str, path: str) -> None:
         """Make Parquet files from elsewhere readable as ``name``, without copying or ever changing them."""
-        self.publish_view(name, f"SELECT * FROM parquet.`{path.replace('`', '``')}`")
+        quoted = Folder(self.spark, path).absolute().replace("`", "``")
+        self.publish_view(name, f"SELECT * FROM parquet.`{quoted}`")
