@@ -7,6 +7,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from touchline.warehouse.table import Table
+
 TABLES = (
     "raw_matches",
     "raw_standings",
@@ -51,3 +53,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text; after an action, the plan that adaptive execution ended with."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def data_files(table: Table, label: str | None = None) -> set[str]:
+    """The files of a table, or of one partition. A rewrite gives files new names."""
+    return {path for path in table.scan().inputFiles() if label is None or f"/part={label}/" in path}
