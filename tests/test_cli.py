@@ -29,9 +29,10 @@ def test_failed_checks_show_in_the_status_and_only_a_gate_withholds_the_mart(run
     data = write_dataset(tmp_path / "data", {"raw_standings": [standing("A", points=99)]})
     mart = warehouse.table(MART_STANDINGS)
     assert run("import", "--data", data) == cli.DONE
-    assert (run("build", "--gated"), mart.read().count()) == (cli.FAILED, 0)
-    assert (run("refresh", "--responses", f"{data}/feed_responses.parquet"), mart.read().count()) == (cli.FAILED, 1)
-    assert run("check") == cli.FAILED
+    assert (run("build", "--gated"), mart.read().count()) == (cli.CHECKS_FAILED, 0)
+    assert run("refresh", "--responses", f"{data}/feed_responses.parquet") == cli.CHECKS_FAILED
+    assert mart.read().count() == 1
+    assert run("check") == cli.CHECKS_FAILED
 
 
 def test_load_build_update_and_export(spark, run, tmp_path):

@@ -1,9 +1,9 @@
 import pytest
 
 from tests.builders import match, raw, scorer, standing
+from tests.compare import run_sql
 from touchline.analytics import queries
 from touchline.analytics.identity import resolve_clubs
-from touchline.ratings.queries import team_networks
 from touchline.sources.feeds import MATCHES, SCORERS, STANDINGS
 
 # Made-up clubs and the seasons in which each name holds a league place.
@@ -23,6 +23,11 @@ LEAGUE_PLACES = {
 }
 ONE_OFF_NAMES = ["ELMSTEAD  FC", "Bircwhood Town", "Larkfield", "Maple Park U23"]
 
+ALL_SPELLINGS = """
+    SELECT unnest([home_team, away_team]) AS team FROM raw_matches
+    UNION SELECT team FROM raw_standings UNION SELECT team FROM raw_scorers EXCEPT SELECT NULL
+"""
+
 
 @pytest.fixture(scope="module")
 def clubs():
@@ -66,6 +71,6 @@ def test_each_spelling_gets_one_club_shared_with_its_variants(spark, request, da
     folder = request.getfixturevalue(dataset)
     resolved = queries.club_identity_resolution(spark, folder).collect()
     club_of = {row.team: row.club for row in resolved}
-    assert len(club_of) == len(resolved) == team_networks(spark, folder).count()
+    assert sorted(row.team for row in resolved) == sorted(run_sql(ALL_SPELLINGS, folder)["team"].to_pylist())
     for variant in queries.team_name_variants(spark, folder).collect():
         assert club_of[variant.team] == club_of[variant.preferred_name]

@@ -77,8 +77,9 @@ def test_ranks_equal_those_of_a_window(lopsided):
     [
         lambda rows: rank_within(rows, ["key"], place=["score"]),
         lambda rows: skew.lookup(rows, key_sizes(rows, ["key"]), ["key"]),
+        lambda rows: key_sizes(skew.lookup(rows, rows.select("key").distinct(), ["key"]), ["key", "id"]),
     ],
-    ids=["rank", "lookup"],
+    ids=["rank", "lookup in an aggregate", "lookup before a finer grouping"],
 )
 def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, lopsided, operator):
     with temporary_settings(spark, AS_IF_LARGE):
@@ -98,7 +99,7 @@ def test_a_join_side_is_broadcast_only_below_the_limit(spark, lopsided, monkeypa
 
 def test_components_of_a_long_chain_a_star_and_a_random_graph():
     dice = random.Random(3)
-    links = [(node, node + 1) for node in range(300)]
+    links = [(node, node + 1) for node in range(-5000, 0)]
     links += [(1000, node) for node in range(1001, 1200)] + [(2000, 2000)]
     links += [(dice.randrange(3000, 3300), dice.randrange(3000, 3300)) for _ in range(200)]
     found = defaultdict(list)

@@ -35,6 +35,16 @@ def test_elo_equals_one_replay_of_everything(matches, either_path):
     assert_close(elo_ratings(raw(MATCHES, matches)), brute_force.elo(matches), 1e-12)
 
 
+def test_elo_by_half_year_equals_one_replay_of_everything(hot_keys):
+    regrouped = [
+        match(200 * half + n, f"T{(2 * n + half) % 6}", f"T{(2 * n + half + 1) % 6}", n % 4, 1)
+        for half, games in enumerate([12, 12, 1])
+        for n in range(games)
+    ]
+    matches = [*regrouped, match(999, "X", "Y")]
+    assert_close(elo_ratings(raw(MATCHES, matches), longest_replay=10), brute_force.elo(matches), 1e-12)
+
+
 def test_schedule_ratings_solve_their_equations(matches, either_path):
     ratings = schedule_adjusted_ratings(raw(MATCHES, matches)).drop("wins", "losses")
     assert_close(ratings, brute_force.schedule_ratings(matches), 2e-4)

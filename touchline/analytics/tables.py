@@ -25,27 +25,18 @@ from touchline.runtime import checkpoint
 def table_by_matchday(matches: DataFrame) -> DataFrame:
     """Every league table as it stood after each matchday, with all of the season's teams in it."""
     results = matches.where(is_result() & all_present(*SEASON_KEY, "matchday"))
-    gains = (
-        team_games(results)
-        .groupBy(*TEAM_SEASON_KEY, "matchday")
-        .agg(
-            F.count("*").alias("played"),
-            F.sum("points_earned").alias("points"),
-            F.sum(goal_margin()).alias("goal_difference"),
-        )
-    )
+    games = team_games(results).select(*TEAM_SEASON_KEY, "matchday", "points_earned", goal_margin().alias("margin"))
     # The list and the window both hold one entry per matchday, however many teams and games there are.
     calendars = results.groupBy(*SEASON_KEY).agg(F.collect_set("matchday").alias("matchdays"))
     so_far = Window.partitionBy(*TEAM_SEASON_KEY).orderBy("matchday").rowsBetween(Window.unboundedPreceding, 0)
-    measures = ("played", "points", "goal_difference")
-    slots = lookup(gains.select(*TEAM_SEASON_KEY).distinct(), calendars, SEASON_KEY).select(
+    every_matchday = lookup(games.select(*TEAM_SEASON_KEY).distinct(), calendars, SEASON_KEY).select(
         *TEAM_SEASON_KEY, F.explode("matchdays").alias("matchday")
     )
-    lines = slots.join(gains, [*TEAM_SEASON_KEY, "matchday"], "left").select(
-        *SEASON_KEY,
-        "matchday",
-        "team",
-        *(F.coalesce(F.sum(measure).over(so_far), F.lit(0)).alias(measure) for measure in measures),
+    gains = {"played": F.count("margin"), "points": F.sum("points_earned"), "goal_difference": F.sum("margin")}
+    lines = (
+        games.unionByName(every_matchday, allowMissingColumns=True)
+        .groupBy(*SEASON_KEY, "matchday", "team")
+        .agg(*(F.coalesce(F.sum(gain).over(so_far), F.lit(0)).alias(name) for name, gain in gains.items()))
     )
     return rank_within(checkpoint(lines), [*SEASON_KEY, "matchday"], league_position=LEAGUE_ORDER)
 

@@ -1,4 +1,7 @@
-"""The command line. Exit status: 0 done, 1 checks failed or models skipped, 2 bad usage, 3 warehouse busy."""
+"""Load, build, check and query a football warehouse.
+
+Exit status: 0 done, 1 error, 2 bad usage, 3 checks failed or models skipped, 4 warehouse busy.
+"""
 
 import argparse
 import inspect
@@ -17,7 +20,7 @@ from touchline.quality.suite import quality_report
 from touchline.registry import all_queries
 from touchline.runtime import build_session, checkpoint_measuring
 from touchline.sources.datasets import Dataset
-from touchline.sources.feeds import FEEDS_BY_ENTITY, MATCHES, RESPONSE_SCHEMA, STANDINGS
+from touchline.sources.feeds import MATCHES, RESPONSE_SCHEMA, STANDINGS
 from touchline.sources.jdbc import Database, write_jdbc
 from touchline.sources.landing import read_document_files, read_landed_responses
 from touchline.streaming.jobs import STREAMING_JOBS
@@ -27,7 +30,7 @@ from touchline.warehouse.layout import MART_STANDINGS, MART_TEAM_FORM, RAW_TABLE
 
 log = logging.getLogger(__name__)
 
-DONE, FAILED, BAD_USAGE, BUSY = range(4)
+DONE, BAD_USAGE, CHECKS_FAILED, BUSY = 0, 2, 3, 4
 SHOWN_ROWS = 50
 
 RESPONSE_READERS = {
@@ -167,7 +170,7 @@ def _verdict(report: DataFrame, failed: Column) -> int:
     report, counts = checkpoint_measuring(report, failed=F.count_if(failed), all=F.count("*"))
     report.orderBy(failed.desc(), *report.columns).show(SHOWN_ROWS, truncate=False)
     log.info("%d of %d passed.", counts["all"] - counts["failed"], counts["all"])
-    return FAILED if counts["failed"] else DONE
+    return CHECKS_FAILED if counts["failed"] else DONE
 
 
 def _parser() -> argparse.ArgumentParser:

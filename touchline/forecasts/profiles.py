@@ -1,5 +1,7 @@
 """Playing profiles: clusters of team seasons that score, concede and draw alike."""
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
@@ -15,8 +17,6 @@ PROFILES = 5
 MIN_GAMES = 10
 TRAITS = ("scored_per_game", "conceded_per_game", "draw_share")
 
-_ROWS_PER_PARTITION = 100_000
-
 
 def team_traits(matches: DataFrame) -> DataFrame:
     """Goals scored and conceded per game and the share of draws, for each long enough team season."""
@@ -45,7 +45,7 @@ def cluster_profiles(traits: DataFrame, path: str, seed: int = 1) -> DataFrame:
     if not measured["varied"]:
         return traits.withColumn("cluster", F.lit(0))
     # Seeding samples by position, so rows get an arrangement that depends on nothing but the rows.
-    arranged = traits.repartition(measured["rows"] // _ROWS_PER_PARTITION + 1, *TEAM_SEASON_KEY)
+    arranged = traits.repartition(2 + math.isqrt(measured["rows"]) // 50, *TEAM_SEASON_KEY)
     points = checkpoint(arranged.sortWithinPartitions(*TEAM_SEASON_KEY).select(feature_vector(*TRAITS)))
     scaler = StandardScaler(inputCol="features", outputCol="standardized", withMean=True)
     means = KMeans(featuresCol="standardized", predictionCol="cluster", k=PROFILES, seed=seed, tol=0.01)

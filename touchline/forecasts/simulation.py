@@ -1,6 +1,6 @@
 """Monte Carlo simulation of the rest of a season."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.models.games import (
@@ -15,13 +15,11 @@ from touchline.models.games import (
 from touchline.models.seasons import latest_started_season
 from touchline.models.staging import standing_lines
 from touchline.operators.ranking import rank_within
+from touchline.operators.skew import lookup
 from touchline.runtime import checkpoint, shuffle_partitions
 
 _DICE_SIDES = 2**32
 
-# A team's fixtures are shared among this many tasks, so that one long list cannot hold up the others.
-_SHARES = 4
-
 
 def simulate_seasons(
     standings: DataFrame, matches: DataFrame, chances: DataFrame, runs: int = 200, seed: int = 1
@@ -33,33 +31,37 @@ def simulate_seasons(
     order of their present goal difference. The dice are a hash of match, run and seed, so both teams
     see the same outcome and a repeated task gives the same rows.
     """
-    keys = list(TEAM_SEASON_KEY)
-    table = checkpoint(standing_lines(latest_started_season(standings)).select(*keys, "points", "goal_difference"))
+    # Every row is repeated once per run, so teams and competitions travel as numbers, not names.
+    table = standing_lines(latest_started_season(standings)).select(*TEAM_SEASON_KEY, "points", "goal_difference")
+    table = checkpoint(table.withColumn("line", F.monotonically_increasing_id()))
+    table = lookup(table, table.groupBy("competition").agg(F.min("line").alias("league")), ["competition"])
+
     fixtures = matches.where(is_undecided() & has_two_teams()).join(chances, "match_id", "left")
-    games = (
-        team_games(fixtures.fillna(1 / 3, ["p_home", "p_draw"]))
-        .join(table, keys, "left_semi")
-        .repartition(shuffle_partitions(matches.sparkSession), *keys, F.pmod(F.hash("match_id"), _SHARES))
-    )
-    each_run = F.explode(F.sequence(F.lit(1), F.lit(runs)))
-    roll = F.pmod(F.xxhash64("match_id", "run", F.lit(seed)), _DICE_SIDES) / _DICE_SIDES
-    drawn, home_won = roll < F.col("p_draw"), roll < F.col("p_draw") + F.col("p_home")
-    earned = F.when(drawn, POINTS_FOR_DRAW).when(home_won == at_home(), POINTS_FOR_WIN).otherwise(0)
-    gains = (
-        games.withColumn("run", each_run)
-        .groupBy(*keys, "run")
-        .agg(F.count("*").alias("remaining"), F.sum(earned).alias("gained"))
-    )
+    games = team_games(fixtures.fillna(1 / 3, ["p_home", "p_draw"]))
+    team = ["league", "line", "points", "goal_difference"]
+    games = table.join(games, list(TEAM_SEASON_KEY), "left").select(*team, "match_id", "venue", "p_home", "p_draw")
+    # Even ranges keep a team's games together, so its runs are summed before they are shuffled.
+    games = checkpoint(games).repartitionByRange(shuffle_partitions(matches.sparkSession), "line", "match_id")
+
     finals = (
-        table.withColumn("run", each_run)
-        .join(gains, [*keys, "run"], "left")
-        .fillna(0, ["remaining", "gained"])
-        .withColumn("final_points", F.col("points") + F.col("gained"))
+        games.withColumn("run", F.explode(F.sequence(F.lit(1), F.lit(runs))))
+        .groupBy(*team, "run")
+        .agg(
+            F.count("match_id").alias("remaining"),
+            (F.col("points") + F.sum(_points_by_dice(seed))).alias("final_points"),
+        )
     )
-    places = rank_within(checkpoint(finals), ["competition", "run"], place=["final_points", "goal_difference"])
-    return places.groupBy(*keys, "points", "remaining").agg(
+    places = rank_within(checkpoint(finals), ["league", "run"], place=["final_points", "goal_difference"])
+    outlooks = places.groupBy("line", "remaining").agg(
         (F.sum("final_points") / runs).alias("expected_points"),
         (F.sum("place") / runs).alias("expected_position"),
         (F.count_if(F.col("place") == 1) / runs).alias("title_chance"),
         (F.count_if(F.col("place") <= 3) / runs).alias("top_three_chance"),
     )
+    return table.select("line", *TEAM_SEASON_KEY, "points").join(outlooks, "line").drop("line")
+
+
+def _points_by_dice(seed: int) -> Column:
+    roll = F.pmod(F.xxhash64("match_id", "run", F.lit(seed)), _DICE_SIDES) / _DICE_SIDES
+    drawn, home_won = roll < F.col("p_draw"), roll < F.col("p_draw") + F.col("p_home")
+    return F.when(drawn, POINTS_FOR_DRAW).when(home_won == at_home(), POINTS_FOR_WIN).otherwise(0)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.ingest.records import without_copies
 from touchline.operators.keyed import union_all
-from touchline.runtime import checkpoint
+from touchline.runtime import checkpoint, store
 from touchline.sources.bodies import decode_responses
 from touchline.sources.feeds import ENVELOPE, FEEDS, answered
 
@@ -29,8 +29,5 @@ def inspect_documents(responses: DataFrame) -> DataFrame:
 
 def set_aside_malformed(documents: DataFrame, quarantine: str) -> DataFrame:
     """Write the inspected documents that have a fault to the new folder ``quarantine``, and return them."""
-    malformed = documents.where(F.col("reason").isNotNull()).select(
-        "payload_id", "entity", "fetched_at", "reason", "body"
-    )
-    malformed.write.parquet(quarantine)
-    return documents.sparkSession.read.schema(malformed.schema).parquet(quarantine)
+    malformed = documents.where(F.col("reason").isNotNull())
+    return store(malformed.select("payload_id", "entity", "fetched_at", "reason", "body"), quarantine)

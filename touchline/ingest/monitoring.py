@@ -85,7 +85,7 @@ def _path_counts(body: Column) -> Column:
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
-    def count_paths(text: str) -> list[dict]:
+    def count_paths(text: str) -> list[tuple[str, str, int]]:
         try:
             document = json.loads(text, parse_int=float, parse_constant=refuse)
         except (ValueError, RecursionError):
@@ -101,8 +101,8 @@ def _path_counts(body: Column) -> Column:
                 pending += [(f"{path}[]", child) for child in value]
         # An escape may stand for half a surrogate pair, which UTF-8 cannot hold.
         return [
-            {"path": path.encode(errors="replace").decode(), "json_type": type_names.get(kind, "null"), "occurrences": n}
-            for (path, kind), n in counts.items()
+            (path.encode(errors="replace").decode(), type_names.get(kind, "null"), occurrences)
+            for (path, kind), occurrences in counts.items()
         ]
 
     @F.pandas_udf("array<struct<path: string, json_type: string, occurrences: bigint>>")

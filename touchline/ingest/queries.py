@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.ingest import metrics, monitoring
-from touchline.ingest.records import flatten, without_copies
 from touchline.ingest.inspection import inspect_documents, set_aside_malformed
+from touchline.ingest.records import flatten, without_copies
 from touchline.operators.keyed import union_all
 from touchline.runtime import run_folder
 from touchline.sources.datasets import Dataset
-from touchline.sources.feeds import FEEDS_BY_ENTITY, MATCHES, SCORERS, STANDINGS, Feed, answered
+from touchline.sources.feeds import FEEDS, FEEDS_BY_ENTITY, MATCHES, SCORERS, STANDINGS, Feed, answered
 from touchline.sources.landing import land_responses, read_landed_responses
 
 
@@ -65,7 +65,7 @@ def scan_landed_files(spark: SparkSession, folder: str) -> DataFrame:
 def payload_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Find null and repeated record keys inside each document."""
     data = Dataset(spark, folder)
-    return union_all([metrics.key_violations(data.payloads(feed), feed) for feed in FEEDS_BY_ENTITY.values()])
+    return union_all([metrics.key_violations(data.payloads(feed), feed) for feed in FEEDS])
 
 
 def match_load_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from touchline.models.form import team_form
 from touchline.models.staging import STAGING_MODELS, STG_MATCHES, STG_STANDINGS, StagingModel
 from touchline.models.standings import league_table
+from touchline.operators.skew import lookup
 from touchline.runtime import side_by_side
 from touchline.warehouse.catalog import Warehouse
 from touchline.warehouse.layout import MART_STANDINGS, MART_TEAM_FORM, TableSpec
@@ -28,7 +29,7 @@ class Mart:
 
     def refresh(self, warehouse: Warehouse, staged: DataFrame, competitions: DataFrame) -> None:
         """Recompute only ``competitions``, a frame of that one column, and keep the rows of all others."""
-        rows = self.derive(staged.join(competitions, "competition", "left_semi"))
+        rows = self.derive(lookup(staged, competitions, ["competition"], "left_semi"))
         warehouse.table(self.spec).replace_groups(competitions, rows)
 
 

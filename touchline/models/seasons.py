@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.models.games import is_finished
 from touchline.operators.keyed import all_present
+from touchline.operators.skew import join_side, lookup
 
 PER_COMPETITION = ("competition",)
 POOLED = ()
@@ -34,7 +35,8 @@ def latest_finished_season(matches: DataFrame, by: Sequence[str] = PER_COMPETITI
 
 def _in_latest_season(rows: DataFrame, active: Column, by: Sequence[str]) -> DataFrame:
     rows = rows.where(all_present(*by, "season"))
-    return rows.join(latest_season(rows, active, by), [*by, "season"], "left_semi")
+    # Measuring the seasons first spares the rows a shuffle whenever the seasons fit in a broadcast.
+    return lookup(rows, join_side(latest_season(rows, active, by)), [*by, "season"], "left_semi")
 
 
 def current_seasons(matches: DataFrame, standings: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.skew import join_side
-from touchline.runtime import checkpoint, checkpoint_measuring
+from touchline.runtime import checkpoint, run_folder, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,14 +19,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     to itself makes the node known without connecting it.
     """
     edges, contractions = checkpoint(_undirected(links)), []
+    workspace = run_folder(links.sparkSession, "components")
     while True:
         merged_into = join_side(_least_neighbours(edges, seed=len(contractions)))
         contractions.append(merged_into)
         for end in ("a", "b"):
             edges = edges.join(merged_into.withColumnRenamed("node", end), end)
             edges = edges.drop(end).withColumnRenamed("component", end)
-        edges, left = checkpoint_measuring(_undirected(edges.where("a != b")), edges=F.count("*"))
-        if not left["edges"]:
+        edges = store(_undirected(edges.where("a != b")), f"{workspace}/{len(contractions)}")
+        if edges.isEmpty():
             return _compose(contractions)
 
 

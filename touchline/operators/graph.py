@@ -1,58 +1,72 @@
 """A weighted graph for algorithms that pass values along its edges again and again."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.skew import oversized_groups
-from touchline.runtime import checkpoint, checkpoint_measuring, shuffle_partitions
+from touchline.operators.skew import lookup, oversized_groups
+from touchline.runtime import checkpoint, checkpoint_measuring, hand_over, shuffle_partitions
 
-EDGES_PER_PARTITION = 50_000
+EDGES_PER_PARTITION = 100_000
 
 
-@dataclass(frozen=True)
 class Graph:
-    """Edges that stay where they are while values move. Build it with :func:`weighted_graph`."""
+    """Nodes and edges that stay where they are, so that a step shuffles nothing but its messages.
 
-    edges: DataFrame
-    hubs: DataFrame | None = None
-    hub_edges: DataFrame | None = None
+    ``nodes`` have a key called ``node``, and ``edges`` are ``(source, target, weight)``. Keys are swapped
+    for numbers, and both are partitioned alike, once. The edges of a hub too large for one partition
+    stay spread out and its value is broadcast to them; there are fewer such hubs than partitions.
 
-    def propagate(self, nodes: DataFrame, value: Column) -> DataFrame:
-        """Set ``received`` on each ``node``: the sum of ``weight * value`` over the edges that reach it.
+    Use it as a context manager. Cached edges that are lost with an executor come back from a checkpoint.
+    """
+
+    def __init__(self, nodes: DataFrame, edges: DataFrame):
+        caller = nodes.sparkSession
+        keyed = nodes.withColumnRenamed("node", "key")
+        numbered = checkpoint(keyed.withColumn("node", F.monotonically_increasing_id()))
+        self._keys = numbered.select("key", "node")
+        for end in ("source", "target"):
+            edges = lookup(edges.withColumnRenamed(end, "key"), self._keys, ["key"])
+            edges = edges.drop("key").withColumnRenamed("node", end)
+        edges, measured = checkpoint_measuring(edges.select("source", "target", "weight"), edges=F.count("*"))
+        hubs = oversized_groups(edges, ["source"])
+
+        # A checkpoint remembers its partitioning only without adaptive execution, so the steps get a
+        # session of their own.
+        session = caller.newSession()
+        partitions = min(shuffle_partitions(caller), 2 + measured["edges"] // EDGES_PER_PARTITION)
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.adaptive.enabled", False)
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+
+        edges = hand_over(edges, session)
+        self._hubs = self._hub_edges = None
+        if hubs is not None:
+            self._hubs = F.broadcast(hand_over(checkpoint(hubs), session))
+            self._hub_edges = checkpoint(edges.join(self._hubs, "source").repartition("target"))
+            edges = edges.join(self._hubs, "source", "left_anti")
+        self._edges = edges.repartition("source").sortWithinPartitions("source")
+        self.nodes = hand_over(numbered.drop("key"), session)
 
-        The other columns of ``nodes`` must be numeric or boolean and are carried along.
-        """
+    def __enter__(self) -> Self:
+        self._edges.persist()
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self._edges.unpersist()
+
+    def propagate(self, nodes: DataFrame, value: Column) -> DataFrame:
+        """Set ``received`` on each node: the sum of ``weight * value`` over the edges that reach it."""
         senders = nodes.select(F.col("node").alias("source"), value.alias("value"))
-        sent = self.edges.join(senders.hint("shuffle_hash"), "source")
-        if self.hubs is not None:
-            hub_senders = senders.join(F.broadcast(self.hubs), "source")
-            sent = sent.unionByName(self.hub_edges.join(F.broadcast(hub_senders), "source"))
-        messages = sent.selectExpr("target AS node", "weight * value AS received")
-        carried = [F.expr(f"max({name}) AS {name}") for name in nodes.columns if name not in ("node", "received")]
-        inbox = nodes.withColumn("received", F.lit(0.0)).unionByName(messages, allowMissingColumns=True)
-        return inbox.groupBy("node").agg(*carried, F.sum("received").alias("received"))
-
-
-@contextmanager
-def weighted_graph(edges: DataFrame) -> Iterator[Graph]:
-    """Hold the edges ``(source, target, weight)`` partitioned by source, so they are shuffled only once.
-
-    The edges of a hub too large for one partition stay spread out, and its value is broadcast to them;
-    there are fewer such hubs than partitions. A lost partition is rebuilt from a checkpoint.
-    """
-    edges, measured = checkpoint_measuring(edges.select("source", "target", "weight"), edges=F.count("*"))
-    partitions = min(shuffle_partitions(edges.sparkSession), measured["edges"] // EDGES_PER_PARTITION + 1)
-    hubs, hub_edges = oversized_groups(edges, ["source"]), None
-    if hubs is not None:
-        hubs = checkpoint(hubs)
-        hub_edges = checkpoint(edges.join(F.broadcast(hubs), "source").repartition(partitions, "target"))
-        edges = edges.join(F.broadcast(hubs), "source", "left_anti")
-    edges = edges.repartition(partitions, "source").persist()
-    try:
-        yield Graph(edges, hubs, hub_edges)
-    finally:
-        edges.unpersist()
+        sent = self._edges.join(senders, "source")
+        if self._hubs is not None:
+            hub_senders = F.broadcast(senders.join(self._hubs, "source"))
+            sent = sent.unionByName(self._hub_edges.join(hub_senders, "source"))
+        inbox = sent.groupBy(F.col("target").alias("node")).agg(F.expr("sum(weight * value) AS received"))
+        return nodes.drop("received").join(inbox, "node", "left").fillna(0.0, ["received"])
+
+    def with_keys(self, nodes: DataFrame) -> DataFrame:
+        """``nodes`` under their original keys, back in the session that they came from."""
+        named = self._keys.join(hand_over(nodes, self._keys.sparkSession), "node")
+        return named.drop("node").withColumnRenamed("key", "node")

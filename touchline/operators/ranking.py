@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.keyed import key_sizes
+from touchline.operators.skew import lookup
 
 
 def rank_within(rows: DataFrame, by: Sequence[str], **rankings: Sequence[str]) -> DataFrame:
@@ -25,4 +26,4 @@ def rank_within(rows: DataFrame, by: Sequence[str], **rankings: Sequence[str]) -
         level = F.sum("row_count").over(best_first.rangeBetween(0, 0))
         ranks.append((as_good - level + 1).alias(name))
     ranked_scores = key_sizes(rows, keys).select(*keys, *ranks)
-    return rows.join(ranked_scores, keys).select(*rows.columns, *rankings)
+    return lookup(rows, ranked_scores, keys).select(*rows.columns, *rankings)

@@ -11,7 +11,7 @@ from touchline.runtime import checkpoint_measuring, shuffle_partitions
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 # Below this many rows a task is done with a group before splitting it could pay off.
-SMALL_GROUP_ROWS = 30_000
+SMALL_GROUP_ROWS = 5_000
 
 _FIELD_OVERHEAD_BYTES = 24
 
@@ -33,13 +33,16 @@ def join_side(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(rows, measured["size"])
 
 
-def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to an aggregate on the same ``keys`` in a way that lets Spark split a hot key.
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``table`` with one row per key, in a way that lets Spark split a hot key.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An aggregate
-    is already partitioned by its keys and would pin the hot key to one task, so it is rebalanced first.
+    Adaptive execution leaves a skewed join alone if its partitioning is shared with an aggregate before
+    it, or with a grouping after it, even one by finer keys. Joining on a hash of the keys as well gives
+    the join a partitioning of its own, and costs nothing if ``table`` is small enough to be broadcast.
+    The keys must have the same types on both sides.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    route = F.hash(*keys).alias("_route")
+    return rows.select("*", route).join(table.select("*", route), [*keys, "_route"], how).drop("_route")
 
 
 def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -57,6 +60,6 @@ def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a few large files before heavy per-row work. Many files need no shuffle."""
+    """Give every core a share of a small scan before heavy per-row work. A large scan is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

@@ -1,16 +1,17 @@
 """Working off several days of landed responses, and resuming after a stop.
 
 A task loads one feed's responses of one date and is logged after its table is written. A stop between
-the two makes the next run repeat the task, which is harmless because loads are idempotent.
+the two makes the next run repeat the task, which is harmless because loads are idempotent. A logged task
+is never repeated, so responses that land for its date afterwards are left to the daily refresh.
 """
 
 import logging
 import time
-from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
+from itertools import groupby
 from threading import Lock
 
 from pyspark.sql import DataFrame
@@ -18,16 +19,15 @@ from pyspark.sql import functions as F
 
 from touchline.ingest.loader import Load, Loader
 from touchline.plans.lock import run_lock
-from touchline.runtime import side_by_side
+from touchline.runtime import run_folder, side_by_side, store
 from touchline.sources.feeds import FEEDS_BY_ENTITY
 from touchline.warehouse.catalog import Warehouse
 from touchline.warehouse.layout import TableSpec
 
 log = logging.getLogger(__name__)
 
-RUN_LOG = TableSpec(
-    "run_log", "run_date date, entity string, responses bigint, rejected bigint, table_rows bigint"
-)
+RUN_LOG = TableSpec("run_log", "run_date date, entity string, responses bigint, rejected bigint, table_rows bigint")
+_TASK_KEY = ("run_date", "entity")
 
 
 @dataclass(frozen=True)
@@ -48,16 +48,16 @@ class Backlog:
         retries: int = 3,
         retry_delay: timedelta = timedelta(minutes=5),
     ):
-        self.warehouse, self.responses = warehouse, responses
-        self.retries, self.retry_delay = retries, retry_delay
+        self.warehouse, self.retries, self.retry_delay = warehouse, retries, retry_delay
+        known = responses.where(F.col("entity").isin(*FEEDS_BY_ENTITY))
+        self.responses = known.withColumn("run_date", F.to_date("fetched_at"))
         self.run_log = warehouse.table(RUN_LOG)
         self._one_log_writer = Lock()
 
     def pending(self) -> list[Task]:
         """The tasks still to do, oldest first: at most one per day and feed."""
-        known = self.responses.where(F.col("entity").isin(*FEEDS_BY_ENTITY))
-        tasks = known.select(F.to_date("fetched_at"), "entity").distinct().collect()
-        done = self.run_log.read().select("run_date", "entity").collect()
+        tasks = self.responses.select(*_TASK_KEY).distinct().collect()
+        done = self.run_log.read().select(*_TASK_KEY).collect()
         return [Task(*task) for task in sorted(set(tasks) - set(done))]
 
     def run(self, after_write: Callable[[Task], None] = lambda task: None) -> DataFrame:
@@ -65,17 +65,20 @@ class Backlog:
 
         ``after_write`` is called when a task has written its table and is about to be logged.
         """
+        spark = self.warehouse.spark
         with run_lock(self.warehouse):
-            days = defaultdict(list)
-            for task in self.pending():
-                days[task.run_date].append(partial(self._run_task, task, after_write))
-            for tasks in days.values():
-                side_by_side(self.warehouse.spark, tasks)
+            if pending := self.pending():
+                # Sorted into one folder per task, the backlog is read once rather than once by every task.
+                waiting = self.responses.where(F.col("run_date") >= pending[0].run_date)
+                waiting = store(waiting, run_folder(spark, "backlog"), partition_by=_TASK_KEY)
+                for _, tasks in groupby(pending, key=lambda task: task.run_date):
+                    side_by_side(spark, [partial(self._run_task, task, waiting, after_write) for task in tasks])
         return self.run_log.read()
 
-    def _run_task(self, task: Task, after_write: Callable[[Task], None]) -> None:
+    def _run_task(self, task: Task, waiting: DataFrame, after_write: Callable[[Task], None]) -> None:
         loader = Loader(self.warehouse, FEEDS_BY_ENTITY[task.entity])
-        load = self._load_with_retries(loader, task)
+        responses = waiting.where(F.col("run_date") == task.run_date)
+        load = self._with_retries(task, lambda: loader.load_responses(responses))
         after_write(task)
         entry = loader.table.read().agg(
             F.lit(task.run_date).alias("run_date"),
@@ -87,14 +90,11 @@ class Backlog:
         with self._one_log_writer:
             self.run_log.append(entry)
 
-    def _load_with_retries(self, loader: Loader, task: Task) -> Load:
-        midnight = F.lit(task.run_date).cast("timestamp_ntz")
-        fetched = F.col("fetched_at")
-        responses = self.responses.where((fetched >= midnight) & (fetched < midnight + timedelta(days=1)))
+    def _with_retries(self, task: Task, attempt: Callable[[], Load]) -> Load:
         for _ in range(self.retries):
             try:
-                return loader.load_responses(responses)
+                return attempt()
             except Exception:
                 log.exception("%s failed; trying again in %s", task, self.retry_delay)
                 time.sleep(self.retry_delay.total_seconds())
-        return loader.load_responses(responses)
+        return attempt()

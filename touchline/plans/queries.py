@@ -2,6 +2,7 @@
 
 from contextlib import suppress
 from datetime import timedelta
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ def create_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     summaries = []
     for feed, spec in RAW_TABLES.items():
         goals = sum(F.coalesce(F.col(column).cast("bigint"), F.lit(0)) for column in _GOAL_COLUMNS[feed])
+        # Asking for a table creates it only if it is absent, so the imported rows are still there.
         seasons = warehouse.table(spec).read().groupBy(F.lit(spec.name).alias("relation"), "season")
         summaries.append(
             seasons.agg(
@@ -89,18 +91,19 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def resume_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rehearse a recovery: stop a backlog between a write and its log entry, then resume it."""
-
-    def stop(task: Task) -> None:
-        raise InterruptedError(f"Stopped before logging {task}.")
-
     data = Dataset(spark, folder)
     location = _warehouse_with_history(data, "resume_refresh").location
+    writes = count()
+
+    def stop_once(task: Task) -> None:
+        if next(writes) == 0:
+            raise InterruptedError(f"Stopped before logging {task}.")
 
     def backlog() -> Backlog:
         return Backlog(Warehouse(spark, location), data.responses, retry_delay=timedelta(seconds=1))
 
     with suppress(InterruptedError):
-        backlog().run(after_write=stop)
+        backlog().run(after_write=stop_once)
     return backlog().run()
 
 

@@ -1,11 +1,18 @@
 """Elo ratings.
 
-Each update depends on the ones before, but only among teams that a chain of results connects. Every
-competition is therefore replayed on its own, and an oversized one is divided into its networks of
-connected teams. A replay streams its results in order and keeps just one entry per team.
+Each update depends on the ones before, but only among teams that a chain of results connects. The work
+is divided as far as it needs to be, and always exactly:
+
+1. Every competition is replayed on its own.
+2. An oversized competition is divided into its networks of connected teams.
+3. A network that is still too long, such as many groups tied together by promotion, is replayed half a
+   year at a time. Over so short a span it falls into small networks again.
+
+A replay streams its results in order and keeps just one entry per team.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -13,25 +20,91 @@ from pyspark.sql import functions as F
 
 from touchline.models.games import KICKOFF_ORDER, is_result
 from touchline.operators.components import connected_components
-from touchline.operators.keyed import all_present
-from touchline.operators.skew import oversized_groups
+from touchline.operators.keyed import all_present, key_sizes, union_all
+from touchline.operators.skew import join_side, lookup, oversized_groups
+from touchline.runtime import checkpoint, run_folder, store
 
-_REPLAY_KEY = ("competition", "network")
+_NETWORK_KEY = ["competition", "network"]
 _RATINGS_SCHEMA = "competition string, team string, games bigint, rating double, peak_rating double"
 
 
-def elo_ratings(matches: DataFrame, start: float = 1500.0, k: float = 20.0, scale: float = 400.0) -> DataFrame:
+@dataclass(frozen=True)
+class EloRules:
+    """A new team's rating, the most that one result can move it, and the lead that means odds of ten to one."""
+
+    start: float = 1500.0
+    k: float = 20.0
+    scale: float = 400.0
+
+
+STANDARD_RULES = EloRules()
+
+
+def elo_ratings(matches: DataFrame, rules: EloRules = STANDARD_RULES, longest_replay: int = 20_000_000) -> DataFrame:
     """Each team's games, final rating and peak rating in every competition, over all its seasons."""
+    results = matches.where(is_result() & all_present("competition", "match_date")).selectExpr(
+        "competition",
+        *KICKOFF_ORDER,
+        "home_team",
+        "away_team",
+        "(sign(bigint(home_score) - away_score) + 1) / 2 AS outcome",
+    )
+    undivided = results.withColumn("network", F.lit(""))
+    oversized = oversized_groups(results, ["competition"])
+    if oversized is None:
+        return _replay(undivided, rules)
+
+    oversized = join_side(oversized)
+    divided = checkpoint(_with_network(results.join(oversized, "competition")))
+    sprawling = join_side(key_sizes(divided, _NETWORK_KEY).where(F.col("row_count") > longest_replay))
+    at_once = [undivided.join(oversized, "competition", "anti"), divided.join(sprawling, _NETWORK_KEY, "anti")]
+    ratings = _replay(union_all(at_once), rules)
+    if sprawling.isEmpty():
+        return ratings
+    return ratings.unionByName(_replay_by_half_year(divided.join(sprawling, _NETWORK_KEY, "semi"), rules))
+
+
+def _with_network(results: DataFrame) -> DataFrame:
+    """Name each result's ``network`` after one of the teams in it."""
+    links = results.drop("network").selectExpr(
+        "*", "struct(competition, home_team AS team) AS a", "struct(competition, away_team AS team) AS b"
+    )
+    networks = connected_components(links).selectExpr("node AS a", "component.team AS network")
+    return lookup(links, networks, ["a"]).drop("a", "b")
+
+
+def _replay_by_half_year(results: DataFrame, rules: EloRules) -> DataFrame:
+    workspace = run_folder(results.sparkSession, "elo")
+    results = results.withColumn("period", F.expr("year(match_date) * 2 + int(month(match_date) > 6)"))
+    results = store(results, f"{workspace}/results", partition_by=["period"])
+    ratings = None
+    for (period,) in sorted(results.select("period").distinct().collect()):
+        latest = _replay(_with_network(results.where(F.col("period") == period)), rules, ratings)
+        if ratings is not None:
+            both = latest.withColumn("newer", F.lit(True)).union(ratings.withColumn("newer", F.lit(False)))
+            latest = both.groupBy("competition", "team").agg(
+                F.sum("games").alias("games"),
+                F.max_by("rating", "newer").alias("rating"),
+                F.max("peak_rating").alias("peak_rating"),
+            )
+        ratings = store(latest, f"{workspace}/ratings-{period}")
+    return ratings
+
+
+def _replay(results: DataFrame, rules: EloRules, opening: DataFrame | None = None) -> DataFrame:
+    """Play each network's results in order, its teams starting from their ``opening`` ratings, if any."""
+    k, scale = rules.k, rules.scale
 
-    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def play(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, teams, done = None, {}, []
         for batch in batches:
-            for competition, network, home, away, outcome in zip(*(batch[name].tolist() for name in batch)):
+            rows = zip(*(batch[column].tolist() for column in batch))
+            for competition, network, home, away, home_start, away_start, outcome in rows:
                 if (competition, network) != current:
                     done += [(current[0], team, *entry) for team, entry in teams.items()]
                     current, teams = (competition, network), {}
-                home_games, home_rating, home_peak = teams.get(home, (0, start, start))
-                away_games, away_rating, away_peak = teams.get(away, (0, start, start))
+                home_games, home_rating, home_peak = teams.get(home, (0, home_start, home_start))
+                away_games, away_rating, away_peak = teams.get(away, (0, away_start, away_start))
                 gain = k * (outcome - 1 / (1 + 10 ** ((away_rating - home_rating) / scale)))
                 teams[home] = (home_games + 1, home_rating + gain, max(home_peak, home_rating + gain))
                 teams[away] = (away_games + 1, away_rating - gain, max(away_peak, away_rating - gain))
@@ -41,30 +114,16 @@ def elo_ratings(matches: DataFrame, start: float = 1500.0, k: float = 20.0, scal
         if teams:
             yield pd.DataFrame([(current[0], team, *entry) for team, entry in teams.items()])
 
-    results = matches.where(is_result() & all_present("competition", "match_date")).selectExpr(
-        "competition",
-        *KICKOFF_ORDER,
-        "home_team",
-        "away_team",
-        "(sign(bigint(home_score) - away_score) + 1) / 2 AS outcome",
-    )
+    for side in ("home", "away"):
+        start = F.lit(rules.start)
+        if opening is not None:
+            known = opening.selectExpr("competition", f"team AS {side}_team", f"rating AS {side}_start")
+            results = lookup(results, known, ["competition", f"{side}_team"], "left")
+            start = F.coalesce(f"{side}_start", start)
+        results = results.withColumn(f"{side}_start", start)
     return (
-        _with_network(results)
-        .repartition(*_REPLAY_KEY)
-        .sortWithinPartitions(*_REPLAY_KEY, *KICKOFF_ORDER)
-        .select(*_REPLAY_KEY, "home_team", "away_team", "outcome")
-        .mapInPandas(replay, _RATINGS_SCHEMA)
-    )
-
-
-def _with_network(results: DataFrame) -> DataFrame:
-    """Name each result's network after one of its teams; a competition of ordinary size is left whole."""
-    oversized = oversized_groups(results, ["competition"])
-    if oversized is None:
-        return results.withColumn("network", F.lit(""))
-    ordinary = results.join(F.broadcast(oversized), "competition", "left_anti").withColumn("network", F.lit(""))
-    links = results.join(F.broadcast(oversized), "competition").selectExpr(
-        "*", "struct(competition, home_team AS team) AS a", "struct(competition, away_team AS team) AS b"
+        results.repartition(*_NETWORK_KEY)
+        .sortWithinPartitions(*_NETWORK_KEY, *KICKOFF_ORDER)
+        .select(*_NETWORK_KEY, "home_team", "away_team", "home_start", "away_start", "outcome")
+        .mapInPandas(play, _RATINGS_SCHEMA)
     )
-    networks = connected_components(links).selectExpr("node AS a", "component.team AS network")
-    return ordinary.unionByName(links.join(networks, "a").drop("a", "b"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.models.games import is_result, team_games
 from touchline.operators.components import connected_components
-from touchline.operators.graph import weighted_graph
+from touchline.operators.graph import Graph
 from touchline.operators.keyed import all_present
 from touchline.operators.skew import lookup
 from touchline.runtime import checkpoint, checkpoint_measuring
@@ -29,22 +29,19 @@ def win_graph_rank(matches: DataFrame, iterations: int = 20, damping: float = 0.
     games = team_games(matches.where(is_result())).selectExpr(
         "team AS source", "opponent AS target", "CASE result WHEN 'L' THEN 1D WHEN 'D' THEN 0.5D END AS ceded"
     )
-    teams, counts = checkpoint_measuring(
-        games.groupBy("source").agg(F.count("*").alias("games"), F.sum("ceded").alias("all_ceded")),
-        teams=F.count("*"),
-        perfect=F.count_if(F.isnull("all_ceded")),
+    teams = games.groupBy(F.col("source").alias("node")).agg(
+        F.count("*").alias("games"), F.sum("ceded").alias("ceded")
     )
-    pairs = games.where(all_present("ceded")).groupBy("source", "target").agg(F.sum("ceded").alias("ceded"))
-    edges = pairs.join(teams, "source").withColumn("weight", F.col("ceded") / F.col("all_ceded"))
-
-    size = max(counts["teams"], 1)
-    teams = teams.withColumnRenamed("source", "node")
-    score, stranded = F.lit(1 / size), counts["perfect"] / size
-    reaches_perfect = F.expr("coalesce(sum(if(all_ceded IS NULL, received, NULL)), 0D)")
-    with weighted_graph(edges) as graph:
+    edges = games.where(all_present("ceded")).groupBy("source", "target").agg(F.sum("ceded").alias("weight"))
+    is_perfect = F.isnull("ceded")
+    reaching_perfect = F.coalesce(F.sum(F.when(is_perfect, F.col("received"))), F.lit(0.0))
+    with Graph(teams, edges) as graph:
+        teams = graph.nodes
+        size, perfect = teams.agg(F.greatest(F.count("*"), F.lit(1)), F.count_if(is_perfect)).first()
+        score, shared = F.lit(1 / size), perfect / size
         for _ in range(iterations):
-            teams, sums = checkpoint_measuring(graph.propagate(teams, score), perfect=reaches_perfect)
-            base = (1 - damping + damping * stranded) / size
-            score = base + damping * F.col("received")
-            stranded = base * counts["perfect"] + damping * sums["perfect"]
-    return teams.select(F.col("node").alias("team"), "games", score.alias("score"))
+            teams = graph.propagate(teams, score / F.col("ceded"))
+            teams, sums = checkpoint_measuring(teams, perfect=reaching_perfect)
+            base = (1 - damping + damping * shared) / size
+            score, shared = base + damping * F.col("received"), base * perfect + damping * sums["perfect"]
+        return graph.with_keys(teams).select(F.col("node").alias("team"), "games", score.alias("score"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.models.games import count_results, is_result, team_games
-from touchline.operators.graph import weighted_graph
+from touchline.operators.graph import Graph
 from touchline.operators.keyed import all_present
 from touchline.runtime import checkpoint_measuring
 
@@ -21,45 +21,58 @@ MAX_STEPS = 1_000
 
 # Values closer to zero than this are held to an absolute error instead of a relative one.
 _NEAR_ZERO = 1e-8
+
+# A team's own equation, solved for the sum of its opponents' ratings.
 _OPPONENT_RATING = "((2 + games) * rating + residual - 1 - (wins - losses) / 2) / games"
 
 
 def schedule_adjusted_ratings(matches: DataFrame, tolerance: float = 2e-4) -> DataFrame:
     """Each team's rating and mean opponent rating per season, to a relative error of ``tolerance``."""
-    games = team_games(matches.where(is_result() & all_present("season"))).selectExpr(
-        "struct(season, team) AS source", "struct(season, opponent AS team) AS target", "result"
+    games = team_games(matches.where(is_result() & all_present("season")))
+    teams = (
+        games.groupBy("season", "team")
+        .agg(F.count("*").alias("games"), count_results("W").alias("wins"), count_results("L").alias("losses"))
+        .selectExpr("struct(season, team) AS node", "games", "wins", "losses")
     )
-    teams = games.groupBy(F.col("source").alias("node")).agg(
-        F.count("*").alias("games"), count_results("W").alias("wins"), count_results("L").alias("losses")
+    meetings = (
+        games.groupBy("season", "team", "opponent")
+        .agg(F.count("*").alias("weight"))
+        .selectExpr("struct(season, team) AS source", "struct(season, opponent AS team) AS target", "weight")
     )
-    record = teams.columns
-    teams = teams.selectExpr(
-        *record, "0.5D AS rating", "(wins - losses) / 2 AS residual", "0D AS direction", "0D AS response"
+    with Graph(teams, meetings) as graph:
+        return graph.with_keys(_solve(graph, tolerance)).selectExpr(
+            "node.*", "games", "wins", "losses", "rating", f"{_OPPONENT_RATING} AS opponent_rating"
+        )
+
+
+def _solve(graph: Graph, tolerance: float) -> DataFrame:
+    teams = graph.nodes.selectExpr(
+        "*", "0.5D AS rating", "(wins - losses) / 2 AS residual", "0D AS direction", "0D AS direction_effect"
     )
-    scaled = F.expr("residual / (2 + games)")
+    # The change that would satisfy each team's equation on its own, and its effect on all equations.
+    correction, effect = F.expr("residual / (2 + games)"), F.expr("residual - received")
     measures = {
-        "energy": F.sum(scaled * F.col("residual")),
-        "curvature": F.sum(scaled * F.expr("residual - received")),
+        "energy": F.sum(correction * F.col("residual")),
+        "curvature": F.sum(correction * effect),
         "largest_residual": F.max(F.abs("residual")),
         "smallest_value": F.min(F.expr(f"least(abs(rating), abs({_OPPONENT_RATING}))")),
     }
-    energy = step = None
-    with weighted_graph(games.groupBy("source", "target").agg(F.count("*").alias("weight"))) as graph:
-        for _ in range(MAX_STEPS):
-            teams, now = checkpoint_measuring(graph.propagate(teams, scaled), **measures)
-            # Each diagonal entry exceeds the rest of its row by 2, so no error exceeds half a residual.
-            if (now["largest_residual"] or 0) / 2 <= tolerance * max(now["smallest_value"] or 0, _NEAR_ZERO):
-                return teams.selectExpr("node.*", *record[1:], "rating", f"{_OPPONENT_RATING} AS opponent_rating")
-            momentum = now["energy"] / energy if energy else 0.0
-            energy = now["energy"]
-            step = energy / (now["curvature"] - (momentum * energy / step if step else 0.0))
-            direction = f"residual / (2 + games) + {momentum!r}D * direction"
-            response = f"residual - received + {momentum!r}D * response"
-            teams = teams.selectExpr(
-                *record,
-                f"rating + {step!r}D * ({direction}) AS rating",
-                f"residual - {step!r}D * ({response}) AS residual",
-                f"{direction} AS direction",
-                f"{response} AS response",
-            )
+    energy, stride = float("inf"), 1.0
+    for _ in range(MAX_STEPS):
+        teams, now = checkpoint_measuring(graph.propagate(teams, correction), **measures)
+        # Each diagonal entry exceeds the rest of its row by 2, so no error exceeds half a residual.
+        if (now["largest_residual"] or 0) / 2 <= tolerance * max(now["smallest_value"] or 0, _NEAR_ZERO):
+            return teams
+        momentum, energy = now["energy"] / energy, now["energy"]
+        stride = energy / (now["curvature"] - momentum * energy / stride)
+        direction = correction + momentum * F.col("direction")
+        direction_effect = effect + momentum * F.col("direction_effect")
+        teams = teams.withColumns(
+            {
+                "rating": F.col("rating") + stride * direction,
+                "residual": F.col("residual") - stride * direction_effect,
+                "direction": direction,
+                "direction_effect": direction_effect,
+            }
+        )
     raise ArithmeticError(f"The ratings did not converge in {MAX_STEPS} steps.")

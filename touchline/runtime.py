@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import RLock
@@ -18,6 +18,7 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -91,6 +92,26 @@ def checkpoint_measuring(rows: DataFrame, /, **aggregates: Column) -> tuple[Data
     return checkpoint(rows.observe(observation, *named)), observation.get
 
 
+def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``rows`` as Parquet to the new folder ``path``, and read them from there.
+
+    Unlike a checkpoint, files can be pruned and have a real size. A checkpoint inherits the estimate of
+    its plan; in a loop that joins its result to itself, estimates compound until planning takes minutes.
+    """
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def hand_over(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows in another session of the application, whose settings apply from there on."""
+    view = f"touchline_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"global_temp.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs together and return their results in order.
 

@@ -12,7 +12,7 @@ from touchline.models.standings import LEAGUE_ORDER
 from touchline.operators.keyed import all_present
 from touchline.operators.merge import stored
 from touchline.operators.ranking import rank_within
-from touchline.operators.skew import join_side
+from touchline.operators.skew import join_side, lookup
 from touchline.runtime import checkpoint
 from touchline.sources.feeds import MATCHES
 from touchline.streaming.runner import CatchUp
@@ -43,7 +43,7 @@ def live_table(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
             return
         new_and_old = changes.rows.select(*SEASON_KEY).union(changes.rows.select(*map(stored, SEASON_KEY)))
         seasons = join_side(new_and_old.where(all_present(*SEASON_KEY)).distinct())
-        affected = matches.preview(changes, touched_only=True).join(seasons, list(SEASON_KEY), "left_semi")
+        affected = lookup(matches.preview(changes, touched_only=True), seasons, SEASON_KEY, "left_semi")
         # The matches are written last: a batch repeated after a stop must still find its changes.
         table.replace_groups(seasons, table_from_results(affected))
         matches.apply(changes)

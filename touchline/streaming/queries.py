@@ -16,7 +16,7 @@ from touchline.streaming.replay import replay
 from touchline.streaming.source_health import feed_health, retry_sessions
 from touchline.warehouse.catalog import Warehouse
 
-_INPUT_BYTES_PER_STATE_PARTITION = 8 * 1024 * 1024
+_INPUT_BYTES_PER_STATE_PARTITION = 1024 * 1024
 
 
 def stream_matches(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,6 @@ A run ends when all files that had landed at its start are processed. The next o
 checkpoint, which is kept in the warehouse beside the tables it belongs to.
 """
 
-import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from touchline.runtime import checkpoint, temporary_settings
+from touchline.runtime import checkpoint, hand_over, temporary_settings
 from touchline.sources.files import Folder
 from touchline.warehouse.catalog import Warehouse
 
@@ -80,19 +79,13 @@ class CatchUp:
 
     def each_update(self, aggregates: DataFrame, write: Callable[[DataFrame], object]) -> None:
         """Pass the ``aggregates`` that each batch changes to ``write``, which must bear being repeated."""
-        spark = self.warehouse.spark
 
-        def hand_over(changed: DataFrame, number: int) -> None:
+        def handle(changed: DataFrame, number: int) -> None:
             # A stateful stream's own session has adaptive execution off and redoes its state updates on
             # every action. So the rows are computed once and handed to the warehouse's session.
-            view = f"changed_{uuid.uuid4().hex}"
-            checkpoint(changed).createGlobalTempView(view)
-            try:
-                write(spark.table(f"global_temp.{view}"))
-            finally:
-                spark.catalog.dropGlobalTempView(view)
-
-        self._run(aggregates.writeStream.outputMode("update").foreachBatch(hand_over))
+            write(hand_over(checkpoint(changed), self.warehouse.spark))
+
+        self._run(aggregates.writeStream.outputMode("update").foreachBatch(handle))
 
     def into_files(self, rows: DataFrame) -> DataFrame:
         """Append the new ``rows`` exactly once to a warehouse folder, and return all that it holds."""

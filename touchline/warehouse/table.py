@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.operators.merge import INSERTED, UPDATED, find_changes, replace_keys, stored
-from touchline.operators.skew import broadcast_if_small, total_bytes
+from touchline.operators.skew import broadcast_if_small, lookup, total_bytes
 from touchline.runtime import checkpoint_measuring
 from touchline.sources.files import Folder
 from touchline.warehouse.layout import TableSpec
@@ -65,13 +65,15 @@ class Table:
         """Register the table at ``path``, with whatever partitions are already there."""
         if self.spark.catalog.tableExists(self.name):
             return
-        has_files = Folder(self.spark, path).exists()
+        folder = Folder(self.spark, path)
+        existed = folder.exists()
+        folder.create()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self._schema}, {PARTITION} string) USING parquet "
             f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({PARTITION}) "
             f"LOCATION {sql_string(path)}"
         )
-        if has_files:
+        if existed:
             self.spark.catalog.recoverPartitions(self.name)
 
     def read(self) -> DataFrame:
@@ -105,10 +107,6 @@ class Table:
         """Make ``rows`` the whole table."""
         self._overwrite(self.partitions(), rows)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace each partition that has a row in ``rows``, and leave the others alone."""
-        self._overwrite(set(), rows)
-
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows that match ``groups`` on all its columns, and add ``rows``."""
         rows, new = checkpoint_measuring(rows, partitions=F.collect_set(self._label))
@@ -131,7 +129,7 @@ class Table:
         # A key that includes the splitting column can only be stored in its own partition.
         candidates = self.scan(measured["partitions"] if self.spec.split_by in keys else None)
         batch_keys = broadcast_if_small(batch.select(*keys), measured["key_bytes"])
-        found = find_changes(candidates.join(batch_keys, list(keys), "left_semi"), batch, keys, replace_when)
+        found = find_changes(lookup(candidates, batch_keys, keys, "left_semi"), batch, keys, replace_when)
         rows, counts = checkpoint_measuring(
             found.select(*batch.columns, "action", *map(stored, [PARTITION, *remember])),
             inserted=F.count_if(F.col("action") == INSERTED),
