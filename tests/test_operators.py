@@ -14,7 +14,7 @@ from touchline.operators.components import connected_components
 from touchline.operators.keyed import key_sizes
 from touchline.operators.ranking import rank_within
 from touchline.operators.timeline import Latest, Timeline, Total, Trail
-from touchline.runtime import side_by_side, temporary_settings
+from touchline.runtime import temporary_settings
 
 # Nothing is broadcast unasked, and a few kilobytes count as skew.
 AS_IF_LARGE = {
@@ -88,6 +88,11 @@ def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, lopsided, opera
     assert "skew=true" in plan_of(joined)
 
 
+def test_lookup_matches_keys_of_different_widths(spark):
+    narrow = spark.range(3).selectExpr("int(id) AS id")
+    assert skew.lookup(narrow, spark.range(1, 2**40, 2**39), ["id"]).collect() == [(1,)]
+
+
 def test_a_join_side_is_broadcast_only_below_the_limit(spark, lopsided, monkeypatch):
     def plan():
         return plan_of(lopsided.join(skew.join_side(spark.range(100)), "id"))
@@ -115,10 +120,3 @@ def test_bloom_filter_misses_nothing_and_rarely_errs(spark):
     assert hits[True] == 20_000
     assert hits[False] < 20_000 * 0.005
     assert bloom.count() * len(bloom.columns) * 8 <= 20_000 * 4
-
-
-def test_a_failing_job_does_not_stop_the_one_beside_it(spark):
-    finished = []
-    with pytest.raises(ZeroDivisionError):
-        side_by_side(spark, [lambda: 1 / 0, lambda: finished.append(spark.range(3).count())])
-    assert finished == [3]

@@ -53,7 +53,7 @@ def test_feed_growth_is_estimated_closely(spark, folder):
 
 def test_a_later_day_needs_only_the_stored_summaries(warehouse):
     days = warehouse.table(sketches.FEED_DAYS)
-    for number, ids in enumerate([[], [1, 2], [2, 3, None]]):
+    for number, ids in {0: [], 1: [1, 2], 900: [2, 3, None]}.items():
         summary = sketches.summarize_feed_days(payloads(MATCHES, payload(MATCHES, number, map(match, ids))))
         days.merge(summary, ["fetch_date"], F.lit(True))
     growth = sorted(sketches.feed_growth(days.read()).collect())

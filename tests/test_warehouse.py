@@ -38,6 +38,19 @@ def test_a_new_catalog_finds_the_stored_rows(spark, warehouse, table):
     assert reopened.read().count() == 4
 
 
+def test_an_open_catalog_catches_up_with_another_writer(spark, warehouse, table):
+    assert table.read().count() == 4
+    other = Warehouse(spark, warehouse.location, database="other_process").table(POINTS)
+    other.append(rows(("2024", "D", 5), ("2025", "E", 6), ("2025", "F", 7)))
+    changes = warehouse.table(POINTS).merge(rows(("2024", "D", 0), ("2025", "E", 0)), ["team"], F.lit(True))
+    assert (changes.updated, table.read().count()) == (2, 7)
+
+
+def test_a_database_of_another_warehouse_is_refused(spark, warehouse, tmp_path):
+    with pytest.raises(ValueError, match="belongs to"):
+        Warehouse(spark, str(tmp_path / "elsewhere"), database=warehouse.database)
+
+
 def test_a_merge_rewrites_touched_seasons_only(table):
     untouched = data_files(table, "2023")
     changes = table.merge(rows(("2024", "B", None), ("2025", "A", 0)), ["season", "team"], F.lit(True))

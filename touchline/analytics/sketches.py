@@ -58,15 +58,26 @@ def summarize_feed_days(match_payloads: DataFrame) -> DataFrame:
 
 
 def feed_growth(days: DataFrame) -> DataFrame:
-    """Distinct matches per day and to date, from the daily summaries alone: one small row per day."""
-    to_date = Window.orderBy("fetch_date").rowsBetween(Window.unboundedPreceding, 0)
-    return days.select(
+    """Distinct matches per day and to date, from the daily summaries alone.
+
+    Years are accumulated in parallel, each starting from one merged sketch per earlier year.
+    """
+    days = days.withColumn("year", F.year("fetch_date"))
+    years = days.groupBy("year").agg(F.hll_union_agg("match_ids").alias("match_ids"))
+    openings = (
+        years.withColumn("last_year", days.agg(F.max("year")).scalar())
+        .where("year < last_year")
+        .selectExpr("explode(sequence(year + 1, last_year)) AS year", "match_ids")
+    )
+    to_date = F.hll_union_agg("match_ids").over(Window.partitionBy("year").orderBy(F.asc_nulls_first("fetch_date")))
+    estimates = days.unionByName(openings, allowMissingColumns=True).select(
         "fetch_date",
         "payloads",
         "records",
         F.hll_sketch_estimate("match_ids").alias("approx_matches"),
-        F.hll_sketch_estimate(F.hll_union_agg("match_ids").over(to_date)).alias("approx_matches_to_date"),
+        F.hll_sketch_estimate(to_date).alias("approx_matches_to_date"),
     )
+    return estimates.where(all_present("fetch_date"))
 
 
 def rate_quantiles(standings: DataFrame) -> DataFrame:

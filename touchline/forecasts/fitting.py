@@ -20,12 +20,11 @@ def feature_vector(*features: Column | str) -> Column:
 def with_prior(examples: DataFrame, width: int, labels: Sequence[float]) -> DataFrame:
     """Smooth ``examples`` with one all-zero example per label.
 
-    On any real history this changes nothing. On a short one, it keeps every label possible and the fit
-    defined.
+    A real history outweighs them. On a short one, they keep every label possible and the fit defined.
     """
     neutral = feature_vector(*[F.lit(0.0)] * width)
     prior = examples.sparkSession.range(0, 1, 1, 1).select(neutral, F.explode(F.lit(list(labels))).alias("label"))
-    return examples.unionByName(prior)
+    return examples.union(prior.withColumn("weight", F.lit(1)).select(*examples.columns))
 
 
 def clamped(value: Column, lowest: float, highest: float) -> Column:

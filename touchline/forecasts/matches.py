@@ -1,4 +1,8 @@
-"""Forecasts of single matches from the rates that :func:`team_rates` gives."""
+"""Forecasts of single matches from the rates that :func:`team_rates` gives.
+
+For fitting, results whose rates agree on a fine grid are merged into one weighted example. Every result
+still counts, but the optimiser's repeated passes run over the grid, which does not grow with the data.
+"""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
@@ -9,18 +13,21 @@ from pyspark.sql import functions as F
 from touchline.forecasts.features import RATES
 from touchline.forecasts.fitting import DECIMALS, feature_vector, plausible_goals, prediction_within, with_prior
 from touchline.operators.keyed import union_all
+from touchline.runtime import checkpoint
 
 OUTCOMES = ("H", "D", "A")
 LEAST_PROBABILITY = 1e-4
 EXPECTED_GOALS_RANGE = (0.01, 100.0)
+GRID_STEP = 0.05
 
 _OPPOSITE = {"home": "away", "away": "home"}
 
 
 def fit_outcome_model(results: DataFrame, path: str) -> None:
     """Fit a multinomial logistic regression of home win, draw and away win, and save it at ``path``."""
-    examples = results.select(feature_vector(*RATES), _outcome_index().alias("label"))
-    learner = LogisticRegression(family="multinomial", regParam=1e-3, tol=1e-5)
+    cells = results.groupBy(*_grid_point(), _outcome_index().alias("label")).agg(F.count("*").alias("weight"))
+    examples = checkpoint(cells).select(feature_vector(*RATES), "label", "weight")
+    learner = LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-3, tol=1e-5)
     learner.fit(with_prior(examples, len(RATES), range(len(OUTCOMES)))).save(path)
 
 
@@ -43,11 +50,10 @@ def predict_outcomes(matches: DataFrame, path: str) -> DataFrame:
 
 def fit_goals_model(results: DataFrame, path: str) -> None:
     """Fit one Poisson regression of a side's goals, used for both sides, and save it at ``path``."""
-    sides = [
-        results.select(_side_features(side), plausible_goals(f"{side}_score").alias("label"))
-        for side in _OPPOSITE
-    ]
-    learner = GeneralizedLinearRegression(family="poisson", regParam=1e-4, tol=1e-4)
+    mean_goals = [F.avg(plausible_goals(f"{side}_score")).alias(side) for side in _OPPOSITE]
+    cells = checkpoint(results.groupBy(*_grid_point()).agg(F.count("*").alias("weight"), *mean_goals))
+    sides = [cells.select(_side_features(side), F.col(side).alias("label"), "weight") for side in _OPPOSITE]
+    learner = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=1e-4, tol=1e-4)
     learner.fit(with_prior(union_all(sides), len(RATES) + 1, [1.0, 2.0])).save(path)
 
 
@@ -61,6 +67,10 @@ def predict_goals(matches: DataFrame, path: str) -> DataFrame:
     return matches.select("match_id", "is_result", "expected_home_goals", "expected_away_goals")
 
 
+def _grid_point() -> list[Column]:
+    return [(F.rint(F.col(rate) / GRID_STEP) * GRID_STEP).alias(rate) for rate in RATES]
+
+
 def _outcome_index() -> Column:
     return F.expr("1 - sign(bigint(home_score) - away_score)")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.skew import join_side
-from touchline.runtime import checkpoint, run_folder, store
+from touchline.runtime import checkpoint, scratch_folder, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,16 +19,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     to itself makes the node known without connecting it.
     """
     edges, contractions = checkpoint(_undirected(links)), []
-    workspace = run_folder(links.sparkSession, "components")
-    while True:
-        merged_into = join_side(_least_neighbours(edges, seed=len(contractions)))
-        contractions.append(merged_into)
-        for end in ("a", "b"):
-            edges = edges.join(merged_into.withColumnRenamed("node", end), end)
-            edges = edges.drop(end).withColumnRenamed("component", end)
-        edges = store(_undirected(edges.where("a != b")), f"{workspace}/{len(contractions)}")
-        if edges.isEmpty():
-            return _compose(contractions)
+    with scratch_folder(links.sparkSession, "components") as scratch:
+        while not contractions or not edges.isEmpty():
+            contractions.append(join_side(_least_neighbours(edges, seed=len(contractions))))
+            edges = store(_contracted(edges, contractions[-1]), f"{scratch}/{len(contractions)}")
+    return _compose(contractions)
 
 
 def _undirected(links: DataFrame) -> DataFrame:
@@ -41,6 +36,13 @@ def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 
+def _contracted(edges: DataFrame, merged_into: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        edges = edges.join(merged_into.withColumnRenamed("node", end), end)
+        edges = edges.drop(end).withColumnRenamed("component", end)
+    return _undirected(edges.where("a != b"))
+
+
 def _compose(contractions: list[DataFrame]) -> DataFrame:
     """Follow each node through all passes, starting from the last and smallest."""
     labels = contractions[-1]

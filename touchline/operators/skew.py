@@ -39,9 +39,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Adaptive execution leaves a skewed join alone if its partitioning is shared with an aggregate before
     it, or with a grouping after it, even one by finer keys. Joining on a hash of the keys as well gives
     the join a partitioning of its own, and costs nothing if ``table`` is small enough to be broadcast.
-    The keys must have the same types on both sides.
     """
-    route = F.hash(*keys).alias("_route")
+    types = dict(rows.dtypes)
+    route = F.hash(*(F.col(key).try_cast(types[key]) for key in keys)).alias("_route")
     return rows.select("*", route).join(table.select("*", route), [*keys, "_route"], how).drop("_route")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from touchline.ingest.loader import Load, Loader
 from touchline.plans.lock import run_lock
-from touchline.runtime import run_folder, side_by_side, store
+from touchline.runtime import scratch_folder, side_by_side, store
 from touchline.sources.feeds import FEEDS_BY_ENTITY
 from touchline.warehouse.catalog import Warehouse
 from touchline.warehouse.layout import TableSpec
@@ -66,11 +66,11 @@ class Backlog:
         ``after_write`` is called when a task has written its table and is about to be logged.
         """
         spark = self.warehouse.spark
-        with run_lock(self.warehouse):
+        with run_lock(self.warehouse), scratch_folder(spark, "backlog") as scratch:
             if pending := self.pending():
                 # Sorted into one folder per task, the backlog is read once rather than once by every task.
                 waiting = self.responses.where(F.col("run_date") >= pending[0].run_date)
-                waiting = store(waiting, run_folder(spark, "backlog"), partition_by=_TASK_KEY)
+                waiting = store(waiting, f"{scratch}/responses", partition_by=_TASK_KEY)
                 for _, tasks in groupby(pending, key=lambda task: task.run_date):
                     side_by_side(spark, [partial(self._run_task, task, waiting, after_write) for task in tasks])
         return self.run_log.read()

@@ -40,4 +40,4 @@ def run_lock(warehouse: Warehouse, lease: timedelta = timedelta(minutes=10)) ->
     finally:
         released.set()
         renewer.join()
-        locks.remove_own_markers()
+        locks.remove_own_entries()

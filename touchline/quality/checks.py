@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.literals import sql_string
 from touchline.operators.keyed import duplicate_keys, key_sizes, union_all
-from touchline.warehouse.table import sql_string
 
 
 @dataclass(frozen=True)

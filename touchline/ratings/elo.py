@@ -22,7 +22,7 @@ from touchline.models.games import KICKOFF_ORDER, is_result
 from touchline.operators.components import connected_components
 from touchline.operators.keyed import all_present, key_sizes, union_all
 from touchline.operators.skew import join_side, lookup, oversized_groups
-from touchline.runtime import checkpoint, run_folder, store
+from touchline.runtime import checkpoint, scratch_folder, store
 
 _NETWORK_KEY = ["competition", "network"]
 _RATINGS_SCHEMA = "competition string, team string, games bigint, rating double, peak_rating double"
@@ -74,21 +74,22 @@ def _with_network(results: DataFrame) -> DataFrame:
 
 
 def _replay_by_half_year(results: DataFrame, rules: EloRules) -> DataFrame:
-    workspace = run_folder(results.sparkSession, "elo")
     results = results.withColumn("period", F.expr("year(match_date) * 2 + int(month(match_date) > 6)"))
-    results = store(results, f"{workspace}/results", partition_by=["period"])
-    ratings = None
-    for (period,) in sorted(results.select("period").distinct().collect()):
-        latest = _replay(_with_network(results.where(F.col("period") == period)), rules, ratings)
-        if ratings is not None:
-            both = latest.withColumn("newer", F.lit(True)).union(ratings.withColumn("newer", F.lit(False)))
-            latest = both.groupBy("competition", "team").agg(
-                F.sum("games").alias("games"),
-                F.max_by("rating", "newer").alias("rating"),
-                F.max("peak_rating").alias("peak_rating"),
-            )
-        ratings = store(latest, f"{workspace}/ratings-{period}")
-    return ratings
+    with scratch_folder(results.sparkSession, "elo") as scratch:
+        results, ratings = store(results, f"{scratch}/results", partition_by=["period"]), None
+        for (period,) in sorted(results.select("period").distinct().collect()):
+            latest = _replay(_with_network(results.where(F.col("period") == period)), rules, ratings)
+            ratings = store(latest if ratings is None else _continued(ratings, latest), f"{scratch}/{period}")
+        return checkpoint(ratings)
+
+
+def _continued(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    both = earlier.withColumn("is_later", F.lit(False)).union(later.withColumn("is_later", F.lit(True)))
+    return both.groupBy("competition", "team").agg(
+        F.sum("games").alias("games"),
+        F.max_by("rating", "is_later").alias("rating"),
+        F.max("peak_rating").alias("peak_rating"),
+    )
 
 
 def _replay(results: DataFrame, rules: EloRules, opening: DataFrame | None = None) -> DataFrame:

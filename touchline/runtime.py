@@ -11,6 +11,8 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from touchline.sources.files import Folder
+
 T = TypeVar("T")
 
 SESSION_SETTINGS = {
@@ -79,6 +81,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/touchline/{job}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new folder in the shared folder, which is removed again when the block ends."""
+    parent, name = run_folder(spark, job).rsplit("/", 1)
+    folder = Folder(spark, parent)
+    try:
+        yield folder.create_subfolder(name)
+    finally:
+        folder.remove_own_entries()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -7,10 +7,10 @@ class Folder:
     """A folder, which need not exist yet, on the file system that its path names."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._own_markers: set[str] = set()
+        self._own_entries: set[str] = set()
 
     def absolute(self) -> str:
         """The path with its file system and, if it was relative, the working folder in front."""
@@ -35,6 +35,13 @@ class Folder:
         statuses = self._files.listStatus(self._path)
         return {status.getPath().getName(): status.getModificationTime() / 1000 for status in statuses}
 
+    def any_file(self) -> str | None:
+        """The path of one file directly inside, if there is one, without listing them all."""
+        if not self.exists():
+            return None
+        statuses = self._files.listStatusIterator(self._path)
+        return statuses.next().getPath().toString() if statuses.hasNext() else None
+
     def create(self) -> None:
         """Make the folder and its parents if they are absent."""
         self._files.mkdirs(self._path)
@@ -44,21 +51,28 @@ class Folder:
         if not self._files.rename(self._child(name), destination._child(name)):
             raise OSError(f"Could not move {name} from {self._path} to {destination._path}.")
 
+    def create_subfolder(self, name: str) -> str:
+        """Make a folder that was not there before, and return its path."""
+        if self._files.exists(self._child(name)) or not self._files.mkdirs(self._child(name)):
+            raise FileExistsError(f"Could not make a new folder {name} in {self._path}.")
+        self._own_entries.add(name)
+        return self._child(name).toString()
+
     def create_marker(self, name: str) -> bool:
         """Make an empty file. Returns False if the name is taken."""
         created = self._files.createNewFile(self._child(name))
         if created:
-            self._own_markers.add(name)
+            self._own_entries.add(name)
         return created
 
     def touch_marker(self, name: str) -> None:
         """Renew the modification time of a marker."""
         self._files.create(self._child(name), True).close()
 
-    def remove_own_markers(self) -> None:
-        """Remove the markers that this object made, and nothing else."""
-        while self._own_markers:
-            self._files.delete(self._child(self._own_markers.pop()), False)
+    def remove_own_entries(self) -> None:
+        """Remove the markers and subfolders that this object made, and nothing else."""
+        while self._own_entries:
+            self._files.delete(self._child(self._own_entries.pop()), True)
 
     def _child(self, name: str):
         return self._new_path(self._path, name)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.runtime import run_folder
+from touchline.runtime import scratch_folder
 from touchline.sources.files import Folder
 from touchline.streaming.runner import read_arrivals
 from touchline.warehouse.catalog import Warehouse
@@ -19,18 +19,18 @@ def replay(
     Rows are dealt out at random, so polls arrive out of order and copies far apart. The job stops
     between deliveries and resumes from its checkpoint. Returns the result of its last run.
     """
-    feeds = [_Deliveries(table, deliveries) for table in tables]
-    for delivery in range(deliveries):
-        result = job(warehouse, *(feed.land(delivery) for feed in feeds))
+    with scratch_folder(warehouse.spark, "replay") as scratch:
+        feeds = [_Deliveries(table, deliveries, f"{scratch}/{number}") for number, table in enumerate(tables)]
+        for delivery in range(deliveries):
+            result = job(warehouse, *(feed.land(delivery) for feed in feeds))
     return result
 
 
 class _Deliveries:
     """A table written once as files, which are then moved into a landing folder share by share."""
 
-    def __init__(self, table: DataFrame, deliveries: int):
+    def __init__(self, table: DataFrame, deliveries: int, workspace: str):
         spark = table.sparkSession
-        workspace = run_folder(spark, "replay")
         dealt = table.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
         dealt.write.partitionBy("delivery").parquet(f"{workspace}/waiting")
         self._waiting, self._landed = Folder(spark, f"{workspace}/waiting"), Folder(spark, f"{workspace}/landed")

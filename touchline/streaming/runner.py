@@ -75,7 +75,8 @@ class CatchUp:
 
     def each_batch(self, rows: DataFrame, write: Callable[[DataFrame, int], object]) -> None:
         """Pass each batch of new ``rows``, and its number, to ``write``, which must bear being repeated."""
-        self._run(rows.writeStream.foreachBatch(write))
+        session = self.warehouse.spark
+        self._run(rows.writeStream.foreachBatch(lambda batch, number: write(hand_over(batch, session), number)))
 
     def each_update(self, aggregates: DataFrame, write: Callable[[DataFrame], object]) -> None:
         """Pass the ``aggregates`` that each batch changes to ``write``, which must bear being repeated."""

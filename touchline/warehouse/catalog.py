@@ -1,13 +1,15 @@
 """A warehouse folder and the catalog database that names what is in it."""
 
 import hashlib
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.functions.literals import sql_string
 from touchline.runtime import run_folder
 from touchline.sources.files import Folder
 from touchline.warehouse.layout import TableSpec
-from touchline.warehouse.table import Table, sql_string
+from touchline.warehouse.table import Table
 
 
 class Warehouse:
@@ -22,6 +24,9 @@ class Warehouse:
         self.location = Folder(spark, location).absolute()
         self.database = database or "touchline_" + hashlib.sha256(self.location.encode()).hexdigest()[:12]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_string(self.location)}")
+        registered = Folder(spark, unquote(spark.catalog.getDatabase(self.database).locationUri)).absolute()
+        if registered != self.location:
+            raise ValueError(f"The database {self.database} belongs to {registered}, not to {self.location}.")
 
     @classmethod
     def scratch(cls, spark: SparkSession, job: str) -> "Warehouse":
@@ -38,8 +43,8 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The table that ``spec`` declares. It is created if absent, and keeps its rows otherwise."""
-        table = Table(self.spark, self.qualified(spec.name), spec)
-        table.create_if_absent(self.path(spec.name))
+        table = Table(self.spark, self.qualified(spec.name), self.path(spec.name), spec)
+        table.open()
         return table
 
     def publish_view(self, name: str, select: str) -> DataFrame:

@@ -5,14 +5,15 @@ partition overwrite. Spark stages the new files and swaps them in only after the
 failed job leaves the table as it was. A table must have one writer at a time.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline.functions.literals import sql_string
 from touchline.operators.merge import INSERTED, UPDATED, find_changes, replace_keys, stored
 from touchline.operators.skew import broadcast_if_small, lookup, total_bytes
 from touchline.runtime import checkpoint_measuring
@@ -22,11 +23,6 @@ from touchline.warehouse.layout import TableSpec
 PARTITION = "part"
 
 
-def sql_string(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def partition_label(value: Column) -> Column:
     """A safe folder name for ``value``.
 
@@ -56,25 +52,25 @@ class Changes:
 class Table:
     """A catalog table laid out as its :class:`TableSpec` says."""
 
-    def __init__(self, spark: SparkSession, name: str, spec: TableSpec):
-        self.spark, self.name, self.spec = spark, name, spec
+    def __init__(self, spark: SparkSession, name: str, path: str, spec: TableSpec):
+        self.spark, self.name, self.path, self.spec = spark, name, path, spec
         self._schema = ", ".join(filter(None, (spec.schema, spec.bookkeeping)))
         self.columns = StructType.fromDDL(self._schema).fieldNames()
 
-    def create_if_absent(self, path: str) -> None:
-        """Register the table at ``path``, with whatever partitions are already there."""
-        if self.spark.catalog.tableExists(self.name):
-            return
-        folder = Folder(self.spark, path)
-        existed = folder.exists()
-        folder.create()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self._schema}, {PARTITION} string) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({PARTITION}) "
-            f"LOCATION {sql_string(path)}"
-        )
-        if existed:
-            self.spark.catalog.recoverPartitions(self.name)
+    def open(self) -> None:
+        """Create the table if absent, and let the catalog catch up with what other runs have written."""
+        folder = Folder(self.spark, self.path)
+        if not self.spark.catalog.tableExists(self.name):
+            folder.create()
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.name} ({self._schema}, {PARTITION} string) USING parquet "
+                f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({PARTITION}) "
+                f"LOCATION {sql_string(self.path)}"
+            )
+        if on_disk := _labels(folder.entries()):
+            if on_disk - self.partitions():
+                self.spark.catalog.recoverPartitions(self.name)
+            self.spark.catalog.refreshTable(self.name)
 
     def read(self) -> DataFrame:
         """All rows, with the declared columns in their declared order."""
@@ -91,8 +87,7 @@ class Table:
 
     def partitions(self) -> set[str]:
         """The labels of the partitions, from the catalog."""
-        listing = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {entry.partition.split("=", 1)[1] for entry in listing}
+        return _labels(row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files."""
@@ -182,12 +177,20 @@ class Table:
 
     def _overwrite(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, and empty those of ``partitions`` that get none."""
-        written = Observation()
-        observed = self._arranged(rows).observe(written, F.collect_set(PARTITION).alias("partitions"))
-        observed.write.insertInto(self.name, overwrite=True)
-        for label in set(partitions).difference(written.get["partitions"]):
-            partition = f"PARTITION ({PARTITION} = {sql_string(label)})"
-            nothing = f"SELECT {', '.join('NULL' for _ in self.columns)} WHERE false"
-            self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} {nothing}")
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+        old_files = {label: Folder(self.spark, f"{self.path}/{PARTITION}={label}").any_file() for label in partitions}
+        self._arranged(rows).write.insertInto(self.name, overwrite=True)
+        for label, old_file in old_files.items():
+            # A partition that still has a file from before was given no rows.
+            if old_file and Folder(self.spark, old_file).exists():
+                self._empty(label)
         self.spark.catalog.refreshTable(self.name)
+
+    def _empty(self, label: str) -> None:
+        partition = f"PARTITION ({PARTITION} = {sql_string(label)})"
+        nothing = f"SELECT {', '.join('NULL' for _ in self.columns)} WHERE false"
+        self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} {nothing}")
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+
+
+def _labels(names: Iterable[str]) -> set[str]:
+    return {name.removeprefix(f"{PARTITION}=") for name in names if name.startswith(f"{PARTITION}=")}
