@@ -47,13 +47,15 @@ def schedule_ratings(matches: list[dict]) -> dict:
     played = results(matches, "season")
     pairs = [((match["season"], match["home_team"]), (match["season"], match["away_team"])) for match in played]
     index = _numbered(pairs)
-    meetings, balance = np.zeros((len(index), len(index))), np.ones(len(index))
-    for (home, away), match in zip(pairs, played):
-        meetings[[index[home], index[away]], [index[away], index[home]]] += 1
-        balance[[index[home], index[away]]] += [home_share(match) - 0.5, 0.5 - home_share(match)]
+    meetings, wins, losses = np.zeros((len(index), len(index))), np.zeros(len(index)), np.zeros(len(index))
+    for pair, match in zip(pairs, played):
+        sides, won = [index[team] for team in pair], [home_share(match) == 1, home_share(match) == 0]
+        meetings[sides, sides[::-1]] += 1
+        wins[sides] += won
+        losses[sides] += won[::-1]
     games = meetings.sum(axis=1)
-    ratings = np.linalg.solve(np.diag(2 + games) - meetings, balance)
-    return {key: (games[at], ratings[at], meetings[at] @ ratings / games[at]) for key, at in index.items()}
+    ratings = np.linalg.solve(np.diag(2 + games) - meetings, 1 + (wins - losses) / 2)
+    return dict(zip(index, zip(games, wins, losses, ratings, meetings @ ratings / games)))
 
 
 def win_graph_scores(matches: list[dict]) -> dict:

@@ -1,7 +1,9 @@
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
 from tests.builders import match, raw
+from touchline.ratings import queries
 from touchline.ratings.elo import elo_ratings
 from touchline.ratings.networks import win_graph_rank
 from touchline.ratings.schedule import schedule_adjusted_ratings
@@ -24,6 +26,19 @@ def assert_close(rows, expected, tolerance):
         assert row[width:] == pytest.approx(expected[row[:width]], rel=tolerance)
 
 
+@pytest.mark.parametrize(
+    ("query", "expected", "tolerance"),
+    [
+        (queries.elo_ratings, brute_force.elo, 1e-12),
+        (queries.schedule_adjusted_ratings, brute_force.schedule_ratings, 2e-4),
+        (queries.win_graph_rank, brute_force.win_graph_scores, 1e-10),
+    ],
+)
+def test_ratings_of_the_sample(spark, sample, query, expected, tolerance):
+    stored = pq.read_table(f"{sample}/raw_matches.parquet").to_pylist()
+    assert_close(query(spark, sample), expected(stored), tolerance)
+
+
 def test_one_win_between_new_teams_moves_ten_points():
     assert sorted(elo_ratings(raw(MATCHES, [match(1)])).collect()) == [
         ("League", "A", 1, 1510.0, 1510.0),
@@ -46,8 +61,7 @@ def test_elo_by_half_year_equals_one_replay_of_everything(hot_keys):
 
 
 def test_schedule_ratings_solve_their_equations(matches, either_path):
-    ratings = schedule_adjusted_ratings(raw(MATCHES, matches)).drop("wins", "losses")
-    assert_close(ratings, brute_force.schedule_ratings(matches), 2e-4)
+    assert_close(schedule_adjusted_ratings(raw(MATCHES, matches)), brute_force.schedule_ratings(matches), 2e-4)
 
 
 def test_schedule_ratings_of_a_single_result():

@@ -46,6 +46,12 @@ def test_an_open_catalog_catches_up_with_another_writer(spark, warehouse, table)
     assert (changes.updated, table.read().count()) == (2, 7)
 
 
+def test_a_partition_that_another_writer_emptied_is_forgotten(spark, warehouse, table):
+    Warehouse(spark, warehouse.location, database="emptying_process").table(POINTS).replace_all(rows())
+    table.replace_all(rows(("2024", "A", 1)))
+    assert table.partitions() == {"2024"} and table.read().collect() == [("2024", "A", 1)]
+
+
 def test_a_database_of_another_warehouse_is_refused(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="belongs to"):
         Warehouse(spark, str(tmp_path / "elsewhere"), database=warehouse.database)

@@ -8,10 +8,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.ingest.records import RECORD_ORDER, flatten, screen, without_copies
+from touchline.ingest.records import PAYLOAD_ORDER, RECORD_ORDER, flatten, screen, without_copies
 from touchline.operators.keyed import all_present, first_per_key, last_per_key
 from touchline.operators.merge import differs, stored
-from touchline.runtime import checkpoint_measuring, side_by_side
+from touchline.runtime import checkpoint, checkpoint_measuring, side_by_side
 from touchline.sources.bodies import decode_responses
 from touchline.sources.feeds import ENVELOPE, Feed
 from touchline.warehouse.catalog import Warehouse
@@ -116,24 +116,27 @@ class Loader:
 
     def prepare(self, payloads: DataFrame, remember: Sequence[str] = ()) -> Load:
         """Screen and quarantine ``payloads`` and plan their merge, leaving the raw table untouched."""
-        accepted = F.col("reason").isNull()
-        screened, counts = checkpoint_measuring(
-            without_copies(screen(payloads, self.feed)),
-            payloads=F.count("*"),
-            rejected=F.count("reason"),
-            extracted=F.coalesce(F.sum(F.when(accepted, self.feed.record_count())), F.lit(0)),
-        )
+        screened, accepted = checkpoint(screen(payloads, self.feed)), F.col("reason").isNull()
+        # Copies pick the same rows, so whole documents need no shuffle; only the counts must drop them.
         records = flatten(screened.where(accepted), self.feed)
 
         def plan() -> Changes:
             batch = self.rule.rows(records, self.feed)
             return self.table.plan_merge(batch, self.feed.keys, self.rule.replace_when(self.feed), remember)
 
-        def set_aside() -> None:
+        def count_and_quarantine() -> dict[str, int]:
+            outcomes = screened.select(*PAYLOAD_ORDER, "reason", "body", self.feed.record_count().alias("records"))
+            outcomes, counts = checkpoint_measuring(
+                without_copies(outcomes),
+                payloads=F.count("*"),
+                rejected=F.count("reason"),
+                extracted=F.coalesce(F.sum(F.when(accepted, F.col("records"))), F.lit(0)),
+            )
             if counts["rejected"]:
-                self.quarantine.append_unseen(screened.where(~accepted), ["payload_id"])
+                self.quarantine.append_unseen(outcomes.where(~accepted), ["payload_id"])
+            return counts
 
-        changes, _ = side_by_side(self.warehouse.spark, [plan, set_aside])
+        changes, counts = side_by_side(self.warehouse.spark, [plan, count_and_quarantine])
         return Load(self.feed.entity, records, changes, **counts)
 
     def commit(self, load: Load) -> Load:

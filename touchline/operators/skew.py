@@ -40,8 +40,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     it, or with a grouping after it, even one by finer keys. Joining on a hash of the keys as well gives
     the join a partitioning of its own, and costs nothing if ``table`` is small enough to be broadcast.
     """
-    types = dict(rows.dtypes)
-    route = F.hash(*(F.col(key).try_cast(types[key]) for key in keys)).alias("_route")
+    key_fields = rows.select(*keys).schema.toNullable()
+    route = F.hash(*(F.col(field.name).try_cast(field.dataType) for field in key_fields)).alias("_route")
     return rows.select("*", route).join(table.select("*", route), [*keys, "_route"], how).drop("_route")
 
 

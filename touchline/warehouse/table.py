@@ -177,11 +177,13 @@ class Table:
 
     def _overwrite(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, and empty those of ``partitions`` that get none."""
-        old_files = {label: Folder(self.spark, f"{self.path}/{PARTITION}={label}").any_file() for label in partitions}
+        folders = {label: Folder(self.spark, f"{self.path}/{PARTITION}={label}") for label in partitions}
+        old_files = {label: folder.any_file() for label, folder in folders.items()}
         self._arranged(rows).write.insertInto(self.name, overwrite=True)
         for label, old_file in old_files.items():
-            # A partition that still has a file from before was given no rows.
-            if old_file and Folder(self.spark, old_file).exists():
+            # A partition was given no rows if it still has a file from before, or still has none.
+            unchanged = Folder(self.spark, old_file).exists() if old_file else not folders[label].any_file()
+            if unchanged:
                 self._empty(label)
         self.spark.catalog.refreshTable(self.name)
 
