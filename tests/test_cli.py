@@ -2,14 +2,27 @@ import json
 
 import pytest
 
-from tests.builders import MINI_SEASON, document, match, payload, response, scorer, standing, write_dataset
+from tests.builders import (
+    MINI_SEASON,
+    document,
+    fixture,
+    match,
+    payload,
+    response,
+    responses,
+    scorer,
+    standing,
+    write_dataset,
+)
 from touchline import cli
 from touchline.plans.lock import run_lock
 from touchline.registry import all_queries
 from touchline.runtime import temporary_settings
 from touchline.sources.feeds import MATCHES, SCORERS, STANDINGS
 from touchline.sources.jdbc import Database, read_jdbc
-from touchline.warehouse.layout import MART_STANDINGS, MART_TEAM_FORM, RAW_SCORERS
+from touchline.sources.landing import land_responses
+from touchline.streaming.source_health import FEED_HEALTH
+from touchline.warehouse.layout import MART_STANDINGS, MART_TEAM_FORM, QUARANTINE_TABLES, RAW_MATCHES
 
 
 @pytest.fixture
@@ -47,19 +60,39 @@ def test_load_build_update_and_export(spark, run, tmp_path):
     assert read_jdbc(spark, database, "mart_team_form", "total_points").count() == 2
 
 
-def test_backlog_and_stream_load_the_same_table(run, warehouse, tmp_path):
-    answer = response(SCORERS, 1, document(SCORERS, [scorer("P")]))
-    data = write_dataset(tmp_path / "data", {"feed_responses": [answer]})
-    (tmp_path / "landing").mkdir()
-    line = json.dumps(payload(SCORERS, 2, [scorer("Q")]), default=lambda time: time.isoformat())
-    (tmp_path / "landing" / "poll.json").write_text(line)
-    assert run("backlog", "--responses", f"{data}/feed_responses.parquet") == cli.DONE
-    assert run("stream", "scorers", tmp_path / "landing", "--format", "json") == cli.DONE
-    assert run("stream", "crosscheck", tmp_path / "landing") == cli.BAD_USAGE
-    assert sorted(warehouse.table(RAW_SCORERS).read().select("player_name").collect()) == [("P",), ("Q",)]
+def test_backlog_and_streams_read_the_same_landing_folder(run, warehouse, tmp_path):
+    landing, json_lines = str(tmp_path / "landing"), ("--format", "json-lines")
+    land_responses(responses(response(MATCHES, 1, document(MATCHES, [fixture(1)]))), landing)
+    assert run("backlog", "--responses", landing, *json_lines) == cli.DONE
 
+    # The second document is corrupted on purpose.
+    result, corrupt = document(MATCHES, [match(1)]), document(SCORERS, [scorer("P", goals="two")])
+    land_responses(responses(response(MATCHES, 2, result), response(SCORERS, 3, corrupt)), landing)
+    assert run("stream", "responses", landing, *json_lines, "--update-matches", "--files-per-batch", 2) == cli.DONE
+    assert run("stream", "feed-health", landing, *json_lines, "--state-partitions", 2) == cli.DONE
 
-def test_a_busy_warehouse_is_reported(run, warehouse):
+    assert warehouse.table(RAW_MATCHES).read().select("status").collect() == [("FINISHED",)]
+    assert warehouse.table(QUARANTINE_TABLES[SCORERS]).read().select("reason").collect() == [("bad_type",)]
+    assert sorted(row.entity for row in warehouse.table(FEED_HEALTH).read().collect()) == ["matches"] * 2 + ["scorers"]
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        ["check"],
+        ["build"],
+        ["export", "raw_matches"],
+        ["stream", "crosscheck", "one-folder"],
+        ["stream", "matches", "one-folder", "--format", "json-lines"],
+    ],
+)
+def test_a_wrong_folder_or_format_is_refused(spark, run, arguments):
+    with temporary_settings(spark, {"spark.touchline.jdbc.url": Database.embedded(spark).url}):
+        assert run(*arguments) == cli.BAD_USAGE
+
+
+def test_a_busy_warehouse_is_reported(run, warehouse, tmp_path):
+    assert run("import", "--data", write_dataset(tmp_path / "data", {})) == cli.DONE
     with run_lock(warehouse):
         assert run("build") == cli.BUSY
 

@@ -104,8 +104,8 @@ def test_equal_teams_share_a_profile(tmp_path):
 
 
 def test_simulation_approaches_the_exact_chances():
-    table = raw(STANDINGS, [standing("A", won=2), standing("B", won=2, drawn=1), standing("C", won=0, lost=4)])
-    matches = raw(MATCHES, [fixture(1), fixture(2, season="2023"), fixture(3, "C", None), match(4)])
+    table = raw(STANDINGS, [standing("A", 2), standing("B", 2, 1), standing("C", 0, 0, 4, inserted_at=day(0))])
+    matches = raw(MATCHES, [fixture(-7), fixture(1), fixture(2, season="2023"), fixture(3, "C", None), match(4)])
     chances = frame([{"match_id": 1, "p_home": 0.6, "p_draw": 0.3}], "match_id bigint, p_home double, p_draw double")
     a, b, c = sorted(simulate_seasons(table, matches, chances, runs=4_000).collect())
     assert (a.remaining, a.expected_points, a.title_chance) == pytest.approx((1, 8.1, 0.6), rel=0.04)

@@ -64,6 +64,13 @@ def test_each_rule_picks_its_version_of_a_match(warehouse, rule, winner):
     assert stored(loader, "home_score", "season", "inserted_at") == [(winner, f"202{winner}", day(winner))]
 
 
+def test_a_late_first_version_does_not_undo_a_correction(warehouse):
+    load(Loader(warehouse, MATCHES, CORRECTIONS_WIN), payload(MATCHES, 2, [match(9)]))
+    appending = Loader(warehouse, MATCHES, EARLIEST_WINS)
+    load(appending, payload(MATCHES, 1, [fixture(9)]))
+    assert stored(appending, "status") == [("FINISHED",)]
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, skew.BROADCAST_LIMIT_BYTES])
 def test_upserts_overwrite_with_nulls_and_never_delete(warehouse, monkeypatch, broadcast_limit):
     monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", broadcast_limit)

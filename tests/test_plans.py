@@ -1,8 +1,11 @@
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from threading import Barrier
 
 import pytest
+from py4j.protocol import Py4JError
 
 from tests.builders import day, document, match, payload, payloads, raw, response, responses, scorer, standing
 from tests.compare import bag, data_files
@@ -14,6 +17,7 @@ from touchline.plans.gated import gated_build
 from touchline.plans.incremental import update_league_table, update_team_form
 from touchline.plans.lock import RunInProgress, run_lock
 from touchline.sources.feeds import MATCHES, SCORERS, STANDINGS
+from touchline.sources.files import Folder
 from touchline.warehouse.catalog import Warehouse
 from touchline.warehouse.layout import MART_STANDINGS, MART_TEAM_FORM, RAW_SCORERS
 
@@ -75,7 +79,12 @@ def test_a_task_is_retried_three_times(warehouse, monkeypatch, failures):
     assert len(backlog.pending()) == failures - 3
 
 
-def test_a_second_run_is_refused_while_the_first_lives(warehouse):
+def test_a_second_run_is_refused_while_the_first_lives(warehouse, monkeypatch):
+    def fail_once(*arguments):
+        monkeypatch.undo()
+        raise Py4JError("the file system is briefly away")
+
+    monkeypatch.setattr(Folder, "touch_marker", fail_once)
     lease = timedelta(seconds=2)
     with run_lock(warehouse, lease):
         with pytest.raises(RunInProgress):
@@ -86,13 +95,30 @@ def test_a_second_run_is_refused_while_the_first_lives(warehouse):
     assert Backlog(warehouse, responses()).run().isEmpty()
 
 
+def test_runs_that_start_together_never_both_hold_the_lock(warehouse):
+    together = Barrier(2, timeout=60)
+
+    def holds_the_lock(_):
+        together.wait()
+        try:
+            with run_lock(warehouse):
+                together.wait()
+                return True
+        except RunInProgress:
+            together.wait()
+            return False
+
+    with ThreadPoolExecutor(2) as pool:
+        assert not any(all(list(pool.map(holds_the_lock, range(2)))) for _ in range(25))
+
+
 def test_the_lock_of_a_killed_run_expires_and_is_left_in_place(spark, tmp_path):
     abandoned = tmp_path / "_locks" / "1"
     abandoned.parent.mkdir()
     abandoned.touch()
     os.utime(abandoned, (0, 0))
     with run_lock(Warehouse(spark, str(tmp_path))):
-        assert (abandoned.parent / "2").exists()
+        assert len(list(abandoned.parent.glob("[!.]*"))) == 2
     assert list(abandoned.parent.iterdir()) == [abandoned]
 
 

@@ -37,9 +37,10 @@ def test_scratch_space_is_shared_and_removed_even_after_a_failure(spark):
 def test_a_folder_removes_nothing_that_it_did_not_make(spark, tmp_path):
     (tmp_path / "theirs").mkdir()
     folder = Folder(spark, str(tmp_path))
-    with pytest.raises(FileExistsError):
-        folder.create_subfolder("theirs")
-    assert folder.create_marker("ours") and not folder.create_marker("theirs")
+    for create in (folder.create_subfolder, folder.create_marker):
+        create(create.__name__)
+        with pytest.raises(FileExistsError):
+            create("theirs")
     folder.remove_own_entries()
     assert [entry.name for entry in tmp_path.iterdir()] == ["theirs"]
 

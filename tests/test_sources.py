@@ -89,6 +89,22 @@ def test_landed_responses_read_back_unchanged(spark, awkward_tables, tmp_path):
     assert bag(read_landed_responses(spark, str(tmp_path)).select(*answers.columns)) == bag(answers)
 
 
+def land_line(folder, fetched_at):
+    (folder / "poll.json").write_text(json.dumps({**response(MATCHES, 1, "{}"), "fetched_at": fetched_at}))
+    return str(folder)
+
+
+@pytest.mark.parametrize("text", ["2026-03-08T02:00:00Z", "2026-03-08 02:00:00", "2026-03-08T02:00:00.0"])
+def test_fetch_times_may_be_spelled_in_several_ways(spark, tmp_path, text):
+    assert read_landed_responses(spark, land_line(tmp_path, text)).first().fetched_at == CLOCK_CHANGE
+
+
+@pytest.mark.parametrize("text", ["yesterday", None])
+def test_a_response_without_a_usable_fetch_time_stops_the_read(spark, tmp_path, text):
+    with pytest.raises(Exception, match="FAILED_READ_FILE|has no fetched_at"):
+        read_landed_responses(spark, land_line(tmp_path, text)).collect()
+
+
 def test_bare_documents_are_read_and_malformed_ones_set_aside(spark, tmp_path):
     for feed, rows in MINI_SEASON.items():
         (tmp_path / feed.entity).mkdir()

@@ -12,8 +12,6 @@ from touchline.streaming.jobs import STREAMING_JOBS
 from touchline.streaming.runner import read_arrivals
 from touchline.warehouse.table import Table
 
-STATEFUL = ("feed-health", "retry-sessions", "crosscheck")
-
 
 @pytest.fixture
 def deliver(spark, warehouse, tmp_path):
@@ -28,7 +26,7 @@ def deliver(spark, warehouse, tmp_path):
             if rows:
                 pq.write_table(arrow_table(rows, schema), folder / f"{next(numbers)}.parquet")
             streams.append(read_arrivals(spark, str(folder), schema))
-        run = partial(job.run, state_partitions=2) if name in STATEFUL else job.run
+        run = partial(job.run, state_partitions=2) if "state_partitions" in job.options else job.run
         return run(warehouse, *streams)
 
     return land_and_run

@@ -24,8 +24,8 @@ from touchline.sources.feeds import MATCHES, RESPONSE_SCHEMA, STANDINGS
 from touchline.sources.jdbc import Database, write_jdbc
 from touchline.sources.landing import read_document_files, read_landed_responses
 from touchline.streaming.jobs import STREAMING_JOBS
-from touchline.streaming.runner import read_arrivals
-from touchline.warehouse.catalog import Warehouse
+from touchline.streaming.runner import read_arrivals, read_arriving_responses
+from touchline.warehouse.catalog import MissingTable, Warehouse
 from touchline.warehouse.layout import MART_STANDINGS, MART_TEAM_FORM, RAW_TABLES
 
 log = logging.getLogger(__name__)
@@ -41,6 +41,10 @@ RESPONSE_READERS = {
 EXPORTABLE = {spec.name: spec for spec in (*RAW_TABLES.values(), MART_STANDINGS, MART_TEAM_FORM)}
 
 
+class UsageError(ValueError):
+    """The arguments or settings do not fit the command."""
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
@@ -48,9 +52,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("touchline").setLevel(logging.INFO)
     try:
         return options.command(options)
-    except RunInProgress as error:
+    except (RunInProgress, MissingTable, UsageError) as error:
         log.error("%s", error)
-        return BUSY
+        return BUSY if isinstance(error, RunInProgress) else BAD_USAGE
 
 
 def _import_history(options: argparse.Namespace) -> int:
@@ -105,27 +109,29 @@ def _check(options: argparse.Namespace) -> int:
 
 def _stream(options: argparse.Namespace) -> int:
     """Run a streaming job over the files that have landed since its last run."""
-    job = STREAMING_JOBS[options.job]
+    job, as_json = STREAMING_JOBS[options.job], options.format == "json-lines"
     if len(options.landing) != len(job.schemas):
-        log.error("%s reads %d landing folder(s).", options.job, len(job.schemas))
-        return BAD_USAGE
-    warehouse = _warehouse(options)
+        raise UsageError(f"{options.job} reads {len(job.schemas)} landing folder(s).")
+    if as_json and job.schemas != (RESPONSE_SCHEMA,):
+        raise UsageError(f"{options.job} reads Parquet; only responses land as JSON lines.")
+    warehouse, per_batch = _warehouse(options), options.files_per_batch
     streams = [
-        read_arrivals(warehouse.spark, folder, schema, options.format, options.files_per_batch)
+        read_arriving_responses(warehouse.spark, folder, per_batch)
+        if as_json
+        else read_arrivals(warehouse.spark, folder, schema, per_batch)
         for folder, schema in zip(options.landing, job.schemas)
     ]
     with run_lock(warehouse):
-        job.run(warehouse, *streams)
+        job.run(warehouse, *streams, **{name: getattr(options, name) for name in job.options})
     return DONE
 
 
 def _export(options: argparse.Namespace) -> int:
     """Copy a table to the database that the spark.touchline.jdbc.* settings name."""
-    rows = _warehouse(options).table(EXPORTABLE[options.table]).read()
+    rows = _warehouse(options).existing_table(EXPORTABLE[options.table]).read()
     database = Database.from_settings(_session())
     if database is None:
-        log.error("Set spark.touchline.jdbc.url to the database to export to.")
-        return BAD_USAGE
+        raise UsageError("Set spark.touchline.jdbc.url to the database to export to.")
     write_jdbc(rows, database, options.table)
     return DONE
 
@@ -158,7 +164,7 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
 def _warehouse_with_raw_tables(options: argparse.Namespace) -> Warehouse:
     warehouse = _warehouse(options)
     for spec in RAW_TABLES.values():
-        warehouse.table(spec)
+        warehouse.existing_table(spec)
     return warehouse
 
 
@@ -199,11 +205,12 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--gated", action="store_true", help="publish only competitions that pass their checks")
     add("update", _update, warehouse, data)
     add("check", _check, warehouse)
-    stream = add("stream", _stream, warehouse)
+    stream = add("stream", _stream, warehouse, updating)
     stream.add_argument("job", choices=STREAMING_JOBS)
     stream.add_argument("landing", nargs="+", help="folder to read; for crosscheck, standings then scorers")
-    stream.add_argument("--format", choices=("parquet", "json"), default="parquet")
+    stream.add_argument("--format", choices=("parquet", "json-lines"), default="parquet")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--state-partitions", type=int, help="for a stateful job; fixed by its first run")
     add("export", _export, warehouse).add_argument("table", choices=EXPORTABLE)
     query = add("query", _query, data)
     query.add_argument("name", choices=all_queries(), metavar="name")

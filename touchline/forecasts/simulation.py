@@ -10,6 +10,7 @@ from touchline.models.games import (
     at_home,
     has_two_teams,
     is_undecided,
+    is_upcoming,
     team_games,
 )
 from touchline.models.seasons import latest_started_season
@@ -30,16 +31,23 @@ def simulate_seasons(
     (match_id, p_home, p_draw); a match without chances is wide open. Teams level on points keep the
     order of their present goal difference. The dice are a hash of match, run and seed, so both teams
     see the same outcome and a repeated task gives the same rows.
+
+    A match that is stored as upcoming, but kicked off before the table was loaded, is taken to be in the
+    table already: the append-only load never stores its result.
     """
     # Every row is repeated once per run, so teams and competitions travel as numbers, not names.
-    table = standing_lines(latest_started_season(standings)).select(*TEAM_SEASON_KEY, "points", "goal_difference")
+    table = standing_lines(latest_started_season(standings))
     table = checkpoint(table.withColumn("line", F.monotonically_increasing_id()))
-    table = lookup(table, table.groupBy("competition").agg(F.min("line").alias("league")), ["competition"])
+    leagues = table.groupBy("competition").agg(F.min("line").alias("league"), F.max("inserted_at").alias("as_of"))
+    table = lookup(table, leagues, ["competition"])
 
     fixtures = matches.where(is_undecided() & has_two_teams()).join(chances, "match_id", "left")
     games = team_games(fixtures.fillna(1 / 3, ["p_home", "p_draw"]))
     team = ["league", "line", "points", "goal_difference"]
-    games = table.join(games, list(TEAM_SEASON_KEY), "left").select(*team, "match_id", "venue", "p_home", "p_draw")
+    own_game = [F.col(f"standing.{key}") == F.col(f"game.{key}") for key in TEAM_SEASON_KEY]
+    counted = (is_upcoming() & (F.col("match_date") < F.col("as_of"))).eqNullSafe(True)
+    games = table.alias("standing").join(games.alias("game"), [*own_game, ~counted], "left")
+    games = games.select(*team, "match_id", "venue", "p_home", "p_draw")
     # Even ranges keep a team's games together, so its runs are summed before they are shuffled.
     games = checkpoint(games).repartitionByRange(shuffle_partitions(matches.sparkSession), "line", "match_id")
 

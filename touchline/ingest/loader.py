@@ -23,15 +23,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class MergeRule:
-    """Which of a key's records in a batch is picked, and when it replaces a stored row."""
+    """Whether a key's first or last record in a batch is picked, and when it replaces a stored row."""
 
-    pick: Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
+    picks_first: bool
     replace_when: Callable[[Feed], Column]
 
     def rows(self, records: DataFrame, feed: Feed) -> DataFrame:
         """One raw row per key of ``records``, stamped with its fetch time."""
-        picked = self.pick(records.where(all_present(*feed.keys)), feed.keys, RECORD_ORDER)
+        pick = first_per_key if self.picks_first else last_per_key
+        picked = pick(records.where(all_present(*feed.keys)), feed.keys, RECORD_ORDER)
         rows = picked.drop("record_index").withColumnRenamed("fetched_at", "inserted_at")
+        rows = rows.withColumn("first_version", F.lit(self.picks_first))
         # A loaded row is the only one of its key, so a hash of the key is a stable surrogate id.
         return rows.withColumn("id", F.xxhash64(*feed.keys)) if feed.snapshot else rows
 
@@ -41,7 +43,7 @@ def _poll(column: Callable[[str], Column]) -> Column:
 
 
 def _is_earlier(feed: Feed) -> Column:
-    return stored("payload_id").isNotNull() & (_poll(F.col) < _poll(stored))
+    return stored("first_version") & (_poll(F.col) < _poll(stored))
 
 
 def _is_later(feed: Feed) -> Column:
@@ -53,10 +55,13 @@ def _is_correction(feed: Feed) -> Column:
 
 
 # Imported history has no poll and counts as older than every payload, whatever its load time.
-KEEP_STORED = MergeRule(first_per_key, lambda feed: F.lit(False))
-EARLIEST_WINS = MergeRule(first_per_key, _is_earlier)
-LATEST_WINS = MergeRule(last_per_key, _is_later)
-CORRECTIONS_WIN = MergeRule(last_per_key, _is_correction)
+KEEP_STORED = MergeRule(picks_first=True, replace_when=lambda feed: F.lit(False))
+EARLIEST_WINS = MergeRule(picks_first=True, replace_when=_is_earlier)
+LATEST_WINS = MergeRule(picks_first=False, replace_when=_is_later)
+
+# Like LATEST_WINS, but a poll that only confirms a row rewrites nothing and leaves no mark. A value that
+# the source has since taken back can therefore get in by landing late, until the next poll removes it.
+CORRECTIONS_WIN = MergeRule(picks_first=False, replace_when=_is_correction)
 
 
 @dataclass(frozen=True)
@@ -104,7 +109,7 @@ class Loader:
         if self.table.partitions():
             log.info("%s already has rows; nothing imported", self.table.name)
         else:
-            self.table.append(rows.withColumn("payload_id", F.lit(None).cast("bigint")))
+            self.table.append(rows.selectExpr("*", "NULL AS payload_id", "NULL AS first_version"))
 
     def load_responses(self, responses: DataFrame) -> Load:
         """Decode and load this feed's share of the landed ``responses``."""

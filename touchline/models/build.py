@@ -61,4 +61,4 @@ def _publish_views(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def _read_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
-    return {mart.spec.name: warehouse.table(mart.spec).read() for mart in MARTS}
+    return {mart.spec.name: warehouse.existing_table(mart.spec).read() for mart in MARTS}

@@ -77,5 +77,5 @@ def scorer_lines(raw_scorers: DataFrame) -> DataFrame:
 
 
 def _newest_lines(model: StagingModel, raw: DataFrame, keys: Sequence[str]) -> DataFrame:
-    staged = model.apply(raw.where(all_present(*keys)), keep=["id"]).drop("inserted_at")
+    staged = model.apply(raw.where(all_present(*keys)), keep=["id"])
     return last_per_key(staged, keys, ["id"]).drop("id")

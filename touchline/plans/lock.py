@@ -1,14 +1,20 @@
 """One writing run per warehouse at a time."""
 
+import logging
 import threading
 import time
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 
+from py4j.protocol import Py4JError
+
 from touchline.sources.files import Folder
 from touchline.warehouse.catalog import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class RunInProgress(RuntimeError):
     """Another run is writing to the warehouse."""
@@ -18,24 +24,27 @@ class RunInProgress(RuntimeError):
 def run_lock(warehouse: Warehouse, lease: timedelta = timedelta(minutes=10)) -> Iterator[None]:
     """Hold the warehouse's lock, or raise :class:`RunInProgress`.
 
-    The lock is a numbered marker file that its holder keeps renewing. A run that is killed leaves its
-    marker behind; once that is older than ``lease``, the next run simply takes the next number.
+    A run first puts down a marker of its own and only then looks for others, so it needs no atomic file
+    operation: of two runs that start together, at least one sees the other and gives way. The holder
+    keeps renewing its marker. That of a killed run stays behind, and is ignored once older than ``lease``.
     """
-    locks = Folder(warehouse.spark, warehouse.path("_locks"))
-    markers = locks.entries()
-    held = any(time.time() - renewed < lease.total_seconds() for renewed in markers.values())
-    marker = str(max(map(int, filter(str.isdigit, markers)), default=0) + 1)
-    if held or not locks.create_marker(marker):
-        raise RunInProgress(f"Another run is writing to {warehouse.location}.")
+    locks, marker = Folder(warehouse.spark, warehouse.path("_locks")), uuid.uuid4().hex
     released = threading.Event()
 
     def renew() -> None:
-        while not released.wait(lease.total_seconds() / 4):
-            locks.touch_marker(marker)
+        while not released.wait(lease.total_seconds() / 10):
+            try:
+                locks.touch_marker(marker)
+            except Py4JError:
+                log.exception("Could not renew the lock on %s; trying again shortly", warehouse.location)
 
+    locks.create_marker(marker)
     renewer = threading.Thread(target=renew, name="run-lock", daemon=True)
     renewer.start()
     try:
+        expiry = time.time() - lease.total_seconds()
+        if any(name != marker and renewed > expiry for name, renewed in locks.entries().items()):
+            raise RunInProgress(f"Another run is writing to {warehouse.location}.")
         yield
     finally:
         released.set()

@@ -58,12 +58,11 @@ class Folder:
         self._own_entries.add(name)
         return self._child(name).toString()
 
-    def create_marker(self, name: str) -> bool:
-        """Make an empty file. Returns False if the name is taken."""
-        created = self._files.createNewFile(self._child(name))
-        if created:
-            self._own_entries.add(name)
-        return created
+    def create_marker(self, name: str) -> None:
+        """Make an empty file that was not there before."""
+        if not self._files.createNewFile(self._child(name)):
+            raise FileExistsError(f"{self._path} already has an entry {name}.")
+        self._own_entries.add(name)
 
     def touch_marker(self, name: str) -> None:
         """Renew the modification time of a marker."""

@@ -8,7 +8,11 @@ from touchline.operators.keyed import union_all
 from touchline.sources.feeds import FEEDS, RESPONSE_SCHEMA, Feed
 from touchline.sources.files import Folder
 
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+_TIME_AS_WRITTEN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
+
+# A body may be anything, but the line around it comes from our own side: if that is unreadable, stop.
+JSON_LINES_OPTIONS = {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd['T'][ ]HH:mm:ss[.SSSSSS]['Z']"}
+_REQUIRED = ("payload_id", "competition_code", "fetched_at")
 
 
 def land_responses(responses: DataFrame, landing: str) -> None:
@@ -17,18 +21,26 @@ def land_responses(responses: DataFrame, landing: str) -> None:
     A line holds the body as text beside its payload id. Many documents thus share a file, and a cut or
     multi-line body cannot damage its neighbours.
     """
-    responses.write.mode("append").partitionBy("entity").options(**_JSON_OPTIONS).json(landing)
+    responses.write.mode("append").partitionBy("entity").option("timestampNTZFormat", _TIME_AS_WRITTEN).json(landing)
 
 
 def read_landed_responses(spark: SparkSession, landing: str) -> DataFrame:
     """The responses that :func:`land_responses` stored. A filter on ``entity`` reads one folder only."""
-    return spark.read.schema(RESPONSE_SCHEMA).options(**_JSON_OPTIONS).json(landing)
+    return require_polls(spark.read.schema(RESPONSE_SCHEMA).options(**JSON_LINES_OPTIONS).json(landing))
+
+
+def require_polls(responses: DataFrame) -> DataFrame:
+    """``responses``, failing on one that does not say which poll it answers and so could not be ordered."""
+    return responses.withColumns(
+        {name: F.coalesce(name, F.raise_error(f"A landed response has no {name}.")) for name in _REQUIRED}
+    )
 
 
 def read_document_files(spark: SparkSession, landing: str) -> DataFrame:
     """Responses from bare documents saved one to a file, under ``matches``, ``standings`` and ``scorers``.
 
-    A file's modification time is its fetch time; its path and that time make up its payload id.
+    A file's modification time is its fetch time; its path and that time make up its payload id. The
+    code that was asked for is not known and left empty.
     """
     present = [feed for feed in FEEDS if Folder(spark, f"{landing}/{feed.entity}").exists()]
     if not present:
@@ -41,7 +53,7 @@ def _read_documents(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
         F.xxhash64("_metadata.file_path", modified).alias("payload_id"),
         F.lit(feed.entity).alias("entity"),
-        F.lit(None).cast("string").alias("competition_code"),
+        F.lit("").alias("competition_code"),
         from_epoch_micros(modified).alias("fetched_at"),
         F.lit(200).alias("status_code"),
         F.col("value").alias("body"),

@@ -1,19 +1,39 @@
-"""Continuous loading of payloads into the raw tables."""
+"""Continuous loading into the raw tables.
+
+Fetch order decides, not arrival order: a late older snapshot never overwrites a newer one, and a late
+first version of a match takes the place of a later version that arrived before it.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from touchline.ingest.loader import EARLIEST_WINS, LATEST_WINS, Loader
-from touchline.sources.feeds import Feed
+from touchline.runtime import side_by_side
+from touchline.sources.feeds import FEEDS, Feed
 from touchline.streaming.runner import CatchUp
 from touchline.warehouse.catalog import Warehouse
 
 
-def ingest(warehouse: Warehouse, payloads: DataFrame, feed: Feed) -> DataFrame:
+def ingest(warehouse: Warehouse, payloads: DataFrame, feed: Feed, update_matches: bool = False) -> DataFrame:
     """Load a stream of payloads of ``feed``, and return the raw table.
 
-    Fetch order decides, not arrival order: a late older snapshot never overwrites a newer one, and a
-    late first version of a match takes the place of a later version that arrived before it.
+    With ``update_matches``, the newest version of a match is kept instead of the first.
     """
-    loader = Loader(warehouse, feed, LATEST_WINS if feed.snapshot else EARLIEST_WINS)
+    loader = _loader(warehouse, feed, update_matches)
     CatchUp(warehouse, loader.table.spec.name).each_batch(payloads, lambda batch, _: loader.load(batch))
     return loader.table.read()
+
+
+def ingest_responses(warehouse: Warehouse, responses: DataFrame, update_matches: bool = False) -> None:
+    """Decode a stream of responses and load all three feeds, quarantining what cannot be used."""
+    loaders = [_loader(warehouse, feed, update_matches) for feed in FEEDS]
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        side_by_side(warehouse.spark, [partial(loader.load_responses, batch) for loader in loaders])
+
+    CatchUp(warehouse, "responses").each_batch(responses, load)
+
+
+def _loader(warehouse: Warehouse, feed: Feed, update_matches: bool) -> Loader:
+    return Loader(warehouse, feed, LATEST_WINS if feed.snapshot or update_matches else EARLIEST_WINS)

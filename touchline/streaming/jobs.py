@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from touchline.sources.feeds import FEEDS, MATCHES, RESPONSE_SCHEMA, SCORERS, STANDINGS
 from touchline.streaming.crosscheck import snapshot_crosscheck
-from touchline.streaming.ingest import ingest
+from touchline.streaming.ingest import ingest, ingest_responses
 from touchline.streaming.live_form import live_form
 from touchline.streaming.live_table import live_table
 from touchline.streaming.source_health import feed_health, retry_sessions
@@ -17,17 +17,21 @@ from touchline.warehouse.layout import RAW_MATCHES
 
 @dataclass(frozen=True)
 class StreamingJob:
-    """``run`` takes a warehouse and one stream per schema, catches up, and returns the table it keeps."""
+    """``run`` takes a warehouse and one stream per schema, and catches up. It accepts the ``options``."""
 
-    run: Callable[..., DataFrame]
+    run: Callable[..., DataFrame | None]
     schemas: tuple[str, ...]
+    options: tuple[str, ...] = ()
 
 
+_LOADING, _STATEFUL = ("update_matches",), ("state_partitions",)
+
 STREAMING_JOBS = {
-    **{feed.entity: StreamingJob(partial(ingest, feed=feed), (feed.payload_schema,)) for feed in FEEDS},
+    "responses": StreamingJob(ingest_responses, (RESPONSE_SCHEMA,), _LOADING),
+    **{feed.entity: StreamingJob(partial(ingest, feed=feed), (feed.payload_schema,), _LOADING) for feed in FEEDS},
     "live-table": StreamingJob(live_table, (MATCHES.payload_schema,)),
     "live-form": StreamingJob(live_form, (RAW_MATCHES.schema,)),
-    "feed-health": StreamingJob(feed_health, (RESPONSE_SCHEMA,)),
-    "retry-sessions": StreamingJob(retry_sessions, (RESPONSE_SCHEMA,)),
-    "crosscheck": StreamingJob(snapshot_crosscheck, (STANDINGS.payload_schema, SCORERS.payload_schema)),
+    "feed-health": StreamingJob(feed_health, (RESPONSE_SCHEMA,), _STATEFUL),
+    "retry-sessions": StreamingJob(retry_sessions, (RESPONSE_SCHEMA,), _STATEFUL),
+    "crosscheck": StreamingJob(snapshot_crosscheck, (STANDINGS.payload_schema, SCORERS.payload_schema), _STATEFUL),
 }

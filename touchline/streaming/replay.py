@@ -1,6 +1,7 @@
 """Feeding stored tables to a streaming job, to backfill it or to rehearse it."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,10 +36,10 @@ class _Deliveries:
         dealt.write.partitionBy("delivery").parquet(f"{workspace}/waiting")
         self._waiting, self._landed = Folder(spark, f"{workspace}/waiting"), Folder(spark, f"{workspace}/landed")
         self._landed.create()
-        self._stream = read_arrivals(spark, f"{workspace}/landed", table.schema)
+        self._read = partial(read_arrivals, spark, f"{workspace}/landed", dealt.schema)
 
     def land(self, delivery: int) -> DataFrame:
         """Land one share, and return the stream of everything that lands."""
         if (share := f"delivery={delivery}") in self._waiting.entries():
             self._waiting.move_entry(share, self._landed)
-        return self._stream
+        return self._read().drop("delivery")

@@ -10,11 +10,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from touchline.runtime import checkpoint, hand_over, temporary_settings
+from touchline.sources.feeds import RESPONSE_SCHEMA
 from touchline.sources.files import Folder
+from touchline.sources.landing import JSON_LINES_OPTIONS, require_polls
 from touchline.warehouse.catalog import Warehouse
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -34,17 +36,22 @@ _LOCAL_DISK_DEFAULTS = {
 
 
 def read_arrivals(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType | str,
-    file_format: str = "parquet",
-    files_per_batch: int | None = None,
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the files that land anywhere under ``folder``, however old the files are."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.format(file_format).load(folder)
+    """The rows of the Parquet files that land in ``folder`` or its partition folders."""
+    return _file_stream(spark, schema, files_per_batch).parquet(folder)
+
+
+def read_arriving_responses(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """The responses that land as JSON lines, laid out as ``land_responses`` writes them."""
+    reader = _file_stream(spark, RESPONSE_SCHEMA, files_per_batch).options(**JSON_LINES_OPTIONS)
+    return require_polls(reader.json(landing))
+
+
+def _file_stream(spark: SparkSession, schema: StructType | str, files_per_batch: int | None) -> DataStreamReader:
+    # By default, files more than a week older than the newest are passed over.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def first_arrivals(payloads: DataFrame) -> DataFrame:

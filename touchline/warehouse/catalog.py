@@ -12,6 +12,10 @@ from touchline.warehouse.layout import TableSpec
 from touchline.warehouse.table import Table
 
 
+class MissingTable(LookupError):
+    """A table that a job only reads has never been written."""
+
+
 class Warehouse:
     """The tables and views under ``location``.
 
@@ -47,6 +51,12 @@ class Warehouse:
         table.open()
         return table
 
+    def existing_table(self, spec: TableSpec) -> Table:
+        """The table that ``spec`` declares, for jobs that must not mistake a wrong folder for an empty one."""
+        if not Folder(self.spark, self.path(spec.name)).exists():
+            raise MissingTable(f"There is no table {spec.name} in {self.location}.")
+        return self.table(spec)
+
     def publish_view(self, name: str, select: str) -> DataFrame:
         """Create or replace a view. It stores no rows and always shows the current ones of its sources."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {select}")

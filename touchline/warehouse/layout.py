@@ -21,8 +21,9 @@ class TableSpec:
     bookkeeping: str = ""
 
 
-# The payload that a raw row was loaded from; null for imported history.
-_ORIGIN = "payload_id bigint"
+# The payload that a raw row was loaded from, and whether the row stands for the first version of its key
+# rather than the newest. Both are null for imported history.
+_ORIGIN = "payload_id bigint, first_version boolean"
 
 RAW_MATCHES = TableSpec(
     "raw_matches",
