@@ -1,5 +1,7 @@
 """Every query that has a SQL definition returns exactly its columns, types and rows."""
 
+import re
+
 import pytest
 
 from tests.builders import write_dataset
@@ -65,6 +67,22 @@ def test_on_empty_tables(spark, tmp_path, name):
     assert len(QUERIES[name](spark, write_dataset(tmp_path, {})).collect()) == always_reported.get(name, 0)
 
 
+@pytest.mark.parametrize(
+    ("name", "unneeded"),
+    [
+        ("match_load_metrics", "homeTeam"),
+        ("missed_daily_polls", "body"),
+        ("payload_key_violations", "goals"),
+        ("season_movers", "goals_for"),
+        ("stale_fixtures", "homeTeam"),
+        ("standings_at_kickoff", "goalsFor"),
+    ],
+)
+def test_unneeded_fields_are_not_read(spark, awkward, name, unneeded):
+    scans = re.findall("ReadSchema: .*", plan_of(QUERIES[name](spark, awkward)))
+    assert scans and unneeded not in "".join(scans)
+
+
 @pytest.mark.parametrize("name", ["league_table", "league_table_pooled", "team_form", "team_form_pooled"])
 def test_marts_come_in_table_order(spark, data_root, name):
     folder = str(data_root / "sf0.001")

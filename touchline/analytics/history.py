@@ -23,8 +23,9 @@ STANDINGS_HISTORY = TableSpec(
 
 def match_change_log(match_payloads: DataFrame) -> DataFrame:
     """Every poll at which a match's status, kickoff or score differs from the poll before."""
-    records = flatten(match_payloads, MATCHES).where(all_present("match_id"))
-    state = F.struct("status", "match_date", "home_score", "away_score").alias("state")
+    tracked = ("status", "match_date", "home_score", "away_score")
+    records = flatten(match_payloads, MATCHES, only=tracked).where(all_present("match_id"))
+    state = F.struct(*tracked).alias("state")
     versions = last_per_key(
         records.select("match_id", *PAYLOAD_ORDER, "record_index", state),
         ["match_id", "payload_id"],
@@ -73,7 +74,7 @@ def standings_at_kickoff(matches: DataFrame, standing_payloads: DataFrame) -> Da
 
     Fixtures and snapshots are sorted into one sequence per team, so they are never paired up.
     """
-    snapshots = accepted_records(standing_payloads, STANDINGS).select(
+    snapshots = accepted_records(standing_payloads, STANDINGS, only=["position", "points"]).select(
         *TEAM_SEASON_KEY,
         F.col("fetched_at").alias("time"),
         F.lit(True).alias("is_snapshot"),
@@ -97,7 +98,7 @@ def standings_at_kickoff(matches: DataFrame, standing_payloads: DataFrame) -> Da
 
 def scorer_weekly_gains(scorer_payloads: DataFrame) -> DataFrame:
     """Each player's totals at the end of every week they were listed, and the change since the last."""
-    records = accepted_records(scorer_payloads, SCORERS).select(
+    records = accepted_records(scorer_payloads, SCORERS, only=["team", "goals", "assists"]).select(
         *SCORERS.keys,
         F.trunc(F.to_date("fetched_at"), "week").alias("week_start"),
         *PAYLOAD_ORDER,

@@ -167,8 +167,8 @@ def _linked_groups(links: DataFrame, name_of: DataFrame, matches: DataFrame, sta
     def consistent(members: DataFrame) -> DataFrame:
         seats = members.select("name", "group").distinct()
         met = seats.join(rivals, "name").join(seats.toDF("rival", "group"), ["rival", "group"])
-        side_by_side = seats.join(places, "name").groupBy("group", "season").count().where("count > 1")
-        return checkpoint(members.join(met.select("group").union(side_by_side.select("group")), "group", "anti"))
+        concurrent = seats.join(places, "name").groupBy("group", "season").count().where("count > 1")
+        return checkpoint(members.join(met.select("group").union(concurrent.select("group")), "group", "anti"))
 
     ends = consistent(ends)
     groups = consistent(connected_components(ends.select("group.*")).toDF("name", "group"))

@@ -13,7 +13,7 @@ from touchline.runtime import checkpoint
 def top_scorers(scorers: DataFrame, standings: DataFrame, places: int = 10) -> DataFrame:
     """The scorers in the first ``places`` of every season, ties included, with their share of team goals."""
     ranked = rank_within(checkpoint(scorer_lines(scorers)), SEASON_KEY, scorer_rank=["goals"])
-    team_goals = standing_lines(standings).select(*TEAM_SEASON_KEY, "goals_for")
+    team_goals = standing_lines(standings, ["goals_for"])
     return lookup(ranked.where(F.col("scorer_rank") <= places), team_goals, TEAM_SEASON_KEY, "left").select(
         *SEASON_KEY,
         "player_name",

@@ -105,7 +105,7 @@ def screen_match_ids(match_payloads: DataFrame, stored_filter: DataFrame) -> Dat
 
 
 def _payload_ids(match_payloads: DataFrame) -> DataFrame:
-    ids = MATCHES.record_key.of(MATCHES.records()).alias("ids")
+    ids = MATCHES.values(MATCHES.record_key).alias("ids")
     return without_copies(match_payloads.select("payload_id", F.to_date("fetched_at").alias("fetch_date"), ids))
 
 

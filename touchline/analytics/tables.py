@@ -76,7 +76,7 @@ def title_race(standings: DataFrame, matches: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("remaining"))
     )
     teams = checkpoint(
-        standing_lines(latest_started_season(standings))
+        standing_lines(latest_started_season(standings), ["points"])
         .join(remaining, list(TEAM_SEASON_KEY), "left")
         .fillna({"remaining": 0})
         .select("competition", "team", "season", "points", "remaining")
@@ -112,7 +112,7 @@ def season_movers(standings: DataFrame) -> DataFrame:
         .distinct()
         .withColumns({"before": F.lag("season").over(in_order), "after": F.lead("season").over(in_order)})
     )
-    lines = standing_lines(standings).join(neighbours, list(SEASON_KEY))
+    lines = lookup(standing_lines(standings, ["points"]), neighbours, SEASON_KEY)
     # A line speaks for two changes of season: the one into its season and the one out of it.
     roles = lines.selectExpr(
         "competition",
@@ -140,7 +140,7 @@ def league_overview(standings: DataFrame, matches: DataFrame, scorers: DataFrame
         *SEASON_KEY, "league_position", "team", "played", "points"
     )
     form = recent_form(current_games(STG_MATCHES.apply(matches)))
-    players = scorer_lines(scorers).where(all_present("team"))
+    players = scorer_lines(scorers, ["team", "goals"]).where(all_present("team"))
     players = players.selectExpr(
         *TEAM_SEASON_KEY, "player_name AS top_scorer", "goals AS top_scorer_goals", "-bigint(goals) AS behind"
     )

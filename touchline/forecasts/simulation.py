@@ -36,7 +36,7 @@ def simulate_seasons(
     table already: the append-only load never stores its result.
     """
     # Every row is repeated once per run, so teams and competitions travel as numbers, not names.
-    table = standing_lines(latest_started_season(standings))
+    table = standing_lines(latest_started_season(standings), ["points", "goal_difference", "inserted_at"])
     table = checkpoint(table.withColumn("line", F.monotonically_increasing_id()))
     leagues = table.groupBy("competition").agg(F.min("line").alias("league"), F.max("inserted_at").alias("as_of"))
     table = lookup(table, leagues, ["competition"])

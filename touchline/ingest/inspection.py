@@ -7,7 +7,7 @@ from touchline.ingest.records import without_copies
 from touchline.operators.keyed import union_all
 from touchline.runtime import checkpoint, store
 from touchline.sources.bodies import decode_responses
-from touchline.sources.feeds import ENVELOPE, FEEDS, answered
+from touchline.sources.feeds import FEEDS, answered, envelope_columns
 
 
 def inspect_documents(responses: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def inspect_documents(responses: DataFrame) -> DataFrame:
             "payload_id",
             F.lit(feed.entity).alias("entity"),
             "fetched_at",
-            *(F.col(field.path).alias(field.column) for field in ENVELOPE),
+            *envelope_columns(),
             feed.record_count().alias("records"),
             "reason",
             "body",

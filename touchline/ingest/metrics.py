@@ -1,18 +1,20 @@
 """What loading would do to each payload, worked out without loading it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.ingest.records import PAYLOAD_ORDER, flatten, rejection_reason, without_copies
+from touchline.ingest.records import PAYLOAD_ORDER, rejection_reason, without_copies
 from touchline.operators.keyed import all_present, first_per_key, key_sizes
-from touchline.sources.feeds import ENVELOPE, MATCHES, Feed
+from touchline.sources.feeds import MATCHES, Feed, envelope_columns
 
 
 def key_violations(payloads: DataFrame, feed: Feed) -> DataFrame:
     """The null and repeated record keys inside each payload."""
     key = F.col("record_key")
-    records = flatten(without_copies(payloads.where(_has_key_fault(feed))), feed)
-    keys = records.select("payload_id", F.col(feed.record_key.column).cast("string").alias("record_key"))
+    listed = payloads.select("payload_id", feed.values(feed.record_key).alias("keys"))
+    # Sound payloads are recognised inside their row, and are never exploded or shuffled.
+    faulty = without_copies(listed.where("size(array_distinct(array_compact(keys))) < size(keys)"))
+    keys = faulty.select("payload_id", F.explode(F.col("keys").cast("array<string>")).alias("record_key"))
     return (
         key_sizes(keys, keys.columns)
         .where(key.isNull() | (F.col("row_count") > 1))
@@ -26,12 +28,6 @@ def key_violations(payloads: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _has_key_fault(feed: Feed) -> Column:
-    """Decided inside the row, so that sound payloads are never exploded or shuffled."""
-    keys = feed.record_key.of(feed.records())
-    return F.array_size(F.array_distinct(F.array_compact(keys))) < F.array_size(keys)
-
-
 def match_load_metrics(payloads: DataFrame, raw_matches: DataFrame) -> DataFrame:
     """Per match payload, the records that an append-only load in fetch order inserts and skips."""
     return _first_sightings(payloads, raw_matches, MATCHES).select(
@@ -57,8 +53,8 @@ def _first_sightings(payloads: DataFrame, raw: DataFrame, feed: Feed) -> DataFra
     outlines = without_copies(
         payloads.select(
             *PAYLOAD_ORDER,
-            *(F.col(field.path).alias(field.column) for field in ENVELOPE),
-            feed.record_key.of(feed.records()).alias("record_keys"),
+            *envelope_columns(),
+            feed.values(feed.record_key).alias("record_keys"),
             rejection_reason(feed).isNotNull().alias("rejected"),
             feed.record_count().alias("extracted"),
         )

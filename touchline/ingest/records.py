@@ -1,10 +1,12 @@
 """From payloads to flat records, and which payloads may be loaded at all."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.times import parse_instant
-from touchline.sources.feeds import ENVELOPE, Feed
+from touchline.sources.feeds import Feed, envelope_columns
 
 PAYLOAD_ORDER = ("fetched_at", "payload_id")
 RECORD_ORDER = (*PAYLOAD_ORDER, "record_index")
@@ -15,16 +17,18 @@ def without_copies(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["payload_id"])
 
 
-def flatten(payloads: DataFrame, feed: Feed) -> DataFrame:
-    """One row per record, with its position, poll, competition and season. Instants become UTC times."""
-    records = payloads.select(
-        *PAYLOAD_ORDER,
-        *(F.col(field.path).alias(field.column) for field in ENVELOPE),
-        F.posexplode(feed.records()).alias("record_index", "record"),
-    )
+def flatten(payloads: DataFrame, feed: Feed, only: Collection[str] | None = None) -> DataFrame:
+    """One row per record, with its position, poll, competition and season. Instants become UTC times.
+
+    Spark cannot prune fields through an explode, so name the record columns needed in ``only`` to have
+    no others read. The key is always included.
+    """
+    fields = [field for field in feed.fields if only is None or field.column in {*only, *feed.keys}]
+    zipped = F.arrays_zip(*(feed.values(field).alias(field.column) for field in fields))
+    records = payloads.select(*PAYLOAD_ORDER, *envelope_columns(), F.posexplode(zipped).alias("record_index", "record"))
     values = {}
-    for field in feed.fields:
-        value = F.col(f"record.{field.path}")
+    for field in fields:
+        value = F.col(f"record.{field.column}")
         values[field.column] = parse_instant(value) if field.is_instant else value
     columns = dict.fromkeys([*feed.keys, "competition", "season", *values])
     return records.withColumns(values).select("payload_id", "record_index", "fetched_at", *columns)
@@ -36,19 +40,18 @@ def rejection_reason(feed: Feed) -> Column:
     A match list is refused for an unreadable kickoff. A snapshot is refused if one of its records could
     not be told from another: a piece of a key is null, or a key repeats.
     """
-    records = feed.records()
     if not feed.snapshot:
         (kickoff,) = (field for field in feed.fields if field.is_instant)
-        return F.when(F.exists(records, lambda record: parse_instant(kickoff.of(record)).isNull()), "bad_date")
-    names = feed.record_key.of(records)
+        return F.when(F.exists(feed.values(kickoff), lambda text: parse_instant(text).isNull()), "bad_date")
+    names = feed.values(feed.record_key)
     unscoped = F.col("competition.name").isNull() | F.col("filters.season").isNull()
     repeated = F.array_size(F.array_distinct(names)) < F.array_size(names)
     return F.when(unscoped | F.exists(names, F.isnull), "null_key").when(repeated, "repeated_key")
 
 
-def accepted_records(payloads: DataFrame, feed: Feed) -> DataFrame:
+def accepted_records(payloads: DataFrame, feed: Feed, only: Collection[str] | None = None) -> DataFrame:
     """The records of the payloads that have no :func:`rejection_reason`."""
-    return flatten(payloads.where(rejection_reason(feed).isNull()), feed)
+    return flatten(payloads.where(rejection_reason(feed).isNull()), feed, only)
 
 
 def screen(payloads: DataFrame, feed: Feed) -> DataFrame:

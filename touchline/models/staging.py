@@ -66,16 +66,16 @@ STG_SCORERS = StagingModel(
 STAGING_MODELS = (STG_MATCHES, STG_STANDINGS, STG_SCORERS)
 
 
-def standing_lines(raw_standings: DataFrame) -> DataFrame:
-    """One staged line per competition, season and team: the one stored last."""
-    return _newest_lines(STG_STANDINGS, raw_standings, STANDINGS.keys)
+def standing_lines(raw_standings: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The staged ``columns`` of the line stored last for each competition, season and team."""
+    return _newest_lines(STG_STANDINGS, raw_standings, STANDINGS.keys, columns)
 
 
-def scorer_lines(raw_scorers: DataFrame) -> DataFrame:
-    """One staged line per competition, season and player: the one stored last."""
-    return _newest_lines(STG_SCORERS, raw_scorers, SCORERS.keys)
+def scorer_lines(raw_scorers: DataFrame, columns: Sequence[str] = ("team", *SCORER_COUNTERS)) -> DataFrame:
+    """The staged ``columns`` of the line stored last for each competition, season and player."""
+    return _newest_lines(STG_SCORERS, raw_scorers, SCORERS.keys, columns)
 
 
-def _newest_lines(model: StagingModel, raw: DataFrame, keys: Sequence[str]) -> DataFrame:
-    staged = model.apply(raw.where(all_present(*keys)), keep=["id"])
+def _newest_lines(model: StagingModel, raw: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    staged = model.apply(raw.where(all_present(*keys)), keep=["id"]).select("id", *keys, *columns)
     return last_per_key(staged, keys, ["id"]).drop("id")

@@ -32,7 +32,7 @@ CALLED_OFF_STATUSES = ("POSTPONED", "CANCELLED", "AWARDED")
 def standings_reconciliation(standings: DataFrame, matches: DataFrame) -> DataFrame:
     """Each team's reported line beside the one recomputed from stored results, with a verdict."""
     measures = ("played", "points", "goal_difference")
-    reported = standing_lines(standings).select(
+    reported = standing_lines(standings, measures).select(
         *TEAM_SEASON_KEY, *(F.col(name).cast("bigint").alias(f"reported_{name}") for name in measures)
     )
     counted = F.col("status").isin(*COUNTED_STATUSES) & has_score() & has_two_teams()
@@ -139,7 +139,7 @@ def warehouse_freshness(matches: DataFrame, standings: DataFrame, scorers: DataF
 
 def stale_fixtures(matches: DataFrame, match_payloads: DataFrame) -> DataFrame:
     """Stored matches that lack, or differ from, the result in the source's newest record of them."""
-    records = flatten(match_payloads, MATCHES).select(
+    records = flatten(match_payloads, MATCHES, only=["status", "home_score", "away_score"]).select(
         "match_id",
         *RECORD_ORDER,
         (is_finished() & has_score()).alias("has_result"),
@@ -168,7 +168,7 @@ def stale_scorers(
     scorers: DataFrame, scorer_payloads: DataFrame, grace: timedelta = timedelta(days=21)
 ) -> DataFrame:
     """Stored scorers whom their season's list has not named within ``grace`` of its latest poll."""
-    listings = flatten(scorer_payloads, SCORERS).where(all_present(*SEASON_KEY))
+    listings = flatten(scorer_payloads, SCORERS, only=SCORERS.keys).where(all_present(*SEASON_KEY))
     last_listed = listings.groupBy(*SCORERS.keys).agg(F.max("fetched_at").alias("last_listed_at"))
     latest_polls = last_listed.groupBy(*SEASON_KEY).agg(F.max("last_listed_at").alias("latest_poll_at"))
     polled = lookup(STG_SCORERS.apply(scorers, keep=["id"]), latest_polls, SEASON_KEY)

@@ -89,9 +89,13 @@ class Feed:
         """A payload's array of records, which may be null."""
         return F.get(self.entity, 0)["table"] if self.grouped else F.col(self.entity)
 
+    def values(self, field: Field) -> Column:
+        """The array of one field's values in a payload, which can be read without the other fields."""
+        return field.of(self.records())
+
     def record_count(self) -> Column:
         """The number of records in a payload."""
-        return F.coalesce(F.array_size(self.records()), F.lit(0)).cast("bigint")
+        return F.coalesce(F.array_size(self.values(self.record_key)), F.lit(0)).cast("bigint")
 
 
 # The source's JSON keys and the columns they are stored in.
@@ -150,6 +154,11 @@ RESPONSE_SCHEMA = (
 )
 
 
+def envelope_columns() -> list[Column]:
+    """A payload's competition and season as flat columns."""
+    return [F.col(field.path).alias(field.column) for field in ENVELOPE]
+
+
 def answered() -> Column:
     """True for a response with status 200. Any other status, or none after a timeout, is a failure."""
     return F.col("status_code").eqNullSafe(200)

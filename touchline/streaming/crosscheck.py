@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from touchline.functions.times import to_epoch_micros
 from touchline.models.games import SEASON_KEY, TEAM_SEASON_KEY
 from touchline.operators.keyed import all_present
-from touchline.sources.feeds import ENVELOPE, SCORERS, STANDINGS, Feed
+from touchline.sources.feeds import SCORERS, STANDINGS, Feed, envelope_columns
 from touchline.streaming.runner import CatchUp, first_arrivals
 from touchline.warehouse.catalog import Warehouse
 
@@ -76,7 +76,7 @@ def _team_goals(payloads: DataFrame, feed: Feed, counter: str, combine: Callable
         payloads.select(
             "payload_id",
             "fetched_at",
-            *(F.col(field.path).alias(field.column) for field in ENVELOPE),
+            *envelope_columns(),
             F.sort_array(F.transform(feed.records(), entry)).alias("entries"),
         )
         .where(all_present(*SEASON_KEY))

@@ -25,6 +25,7 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # On a local disk, the usual way of committing a checkpoint file starts several processes per rename.
