@@ -40,37 +40,47 @@ def resolve_clubs(matches: DataFrame, standings: DataFrame, scorers: DataFrame)
     uses = checkpoint(
         _mentions(matches, standings, scorers).groupBy(*TEAM_SEASON_KEY).agg(F.count("*").alias("mentions"))
     )
-    span = [F.min("season").alias("first_season"), F.max("season").alias("last_season")]
-    spellings = uses.groupBy("team").agg(F.sum("mentions").alias("mentions"), *span)
-    spellings = checkpoint(spellings.withColumn("name", _bare(fold_name(F.col("team")))))
-    names = checkpoint(
-        spellings.groupBy("name").agg(
-            _most_used("team").alias("usual_spelling"),
-            F.count("*").alias("spellings"),
-            F.sum("mentions").alias("mentions"),
-            F.min("first_season").alias("first_season"),
-            F.max("last_season").alias("last_season"),
-        )
-    )
-    name_of = spellings.select("team", "name")
+    spellings = checkpoint(_spellings(uses))
+    names, name_of = checkpoint(_names(spellings)), spellings.select("team", "name")
     candidates = [
         _sponsor_links(names),
         _typo_links(uses.join(name_of, "team")),
         _succession_links(scorers.join(name_of, "team"), names),
     ]
     members = _linked_groups(checkpoint(union_all(candidates)), name_of, matches, standings)
+    return spellings.join(_clubs(names, members), "name").select(
+        "team", "club", "linked_by", "club_spellings", "mentions", "first_season", "last_season"
+    )
+
+
+def _spellings(uses: DataFrame) -> DataFrame:
+    spellings = uses.groupBy("team").agg(
+        F.sum("mentions").alias("mentions"), F.min("season").alias("first_season"), F.max("season").alias("last_season")
+    )
+    return spellings.withColumn("name", _bare(fold_name(F.col("team"))))
+
+
+def _names(spellings: DataFrame) -> DataFrame:
+    return spellings.groupBy("name").agg(
+        _most_used("team").alias("usual_spelling"),
+        F.count("*").alias("spellings"),
+        F.sum("mentions").alias("mentions"),
+        F.min("first_season").alias("first_season"),
+        F.max("last_season").alias("last_season"),
+    )
+
+
+def _clubs(names: DataFrame, members: DataFrame) -> DataFrame:
+    """The club of each name. A name that is in no linked group is a club of its own."""
     names = names.join(members, "name", "left").withColumn("group", F.coalesce("group", "name"))
     clubs = names.groupBy("group").agg(
         F.max(F.struct("last_season", "mentions", "usual_spelling"))["usual_spelling"].alias("club"),
         F.sum("spellings").alias("club_spellings"),
     )
     linked_by = F.concat_ws(",", "evidence", F.when(F.col("spellings") > 1, "spelling"))
-    assigned = lookup(names, clubs, ["group"]).select(
+    return lookup(names, clubs, ["group"]).select(
         "name", "club", "club_spellings", F.nullif(linked_by, F.lit("")).alias("linked_by")
     )
-    return spellings.join(assigned, "name").select(
-        "team", "club", "linked_by", "club_spellings", "mentions", "first_season", "last_season"
-    )
 
 
 def _mentions(matches: DataFrame, standings: DataFrame, scorers: DataFrame) -> DataFrame:
@@ -170,6 +180,7 @@ def _linked_groups(links: DataFrame, name_of: DataFrame, matches: DataFrame, sta
         concurrent = seats.join(places, "name").groupBy("group", "season").count().where("count > 1")
         return checkpoint(members.join(met.select("group").union(concurrent.select("group")), "group", "anti"))
 
+    # Each link is tested as a group of two, and then the groups that the surviving links form.
     ends = consistent(ends)
     groups = consistent(connected_components(ends.select("group.*")).toDF("name", "group"))
     evidence = ends.groupBy("name").agg(F.sort_array(F.collect_set("evidence")).alias("evidence"))

@@ -119,7 +119,7 @@ def _stream(options: argparse.Namespace) -> int:
         read_arriving_responses(warehouse.spark, folder, per_batch)
         if as_json
         else read_arrivals(warehouse.spark, folder, schema, per_batch)
-        for folder, schema in zip(options.landing, job.schemas)
+        for folder, schema in zip(options.landing, job.schemas, strict=True)
     ]
     with run_lock(warehouse):
         job.run(warehouse, *streams, **{name: getattr(options, name) for name in job.options})

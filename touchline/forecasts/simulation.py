@@ -20,6 +20,7 @@ from touchline.operators.skew import lookup
 from touchline.runtime import checkpoint, shuffle_partitions
 
 _DICE_SIDES = 2**32
+_LINE_COLUMNS = ("league", "line", "points", "goal_difference")
 
 
 def simulate_seasons(
@@ -31,42 +32,53 @@ def simulate_seasons(
     (match_id, p_home, p_draw); a match without chances is wide open. Teams level on points keep the
     order of their present goal difference. The dice are a hash of match, run and seed, so both teams
     see the same outcome and a repeated task gives the same rows.
-
-    A match that is stored as upcoming, but kicked off before the table was loaded, is taken to be in the
-    table already: the append-only load never stores its result.
     """
-    # Every row is repeated once per run, so teams and competitions travel as numbers, not names.
+    table = _numbered_table(standings)
+    finals = _play_out(_games_left(table, matches, chances), runs, seed)
+    places = rank_within(checkpoint(finals), ["league", "run"], place=["final_points", "goal_difference"])
+    outlooks = places.groupBy("line", "remaining").agg(
+        (F.sum("final_points") / runs).alias("expected_points"),
+        (F.sum("place") / runs).alias("expected_position"),
+        (F.count_if(F.col("place") == 1) / runs).alias("title_chance"),
+        (F.count_if(F.col("place") <= 3) / runs).alias("top_three_chance"),
+    )
+    return table.select("line", *TEAM_SEASON_KEY, "points").join(outlooks, "line").drop("line")
+
+
+def _numbered_table(standings: DataFrame) -> DataFrame:
+    """The current tables with numbers for each ``line`` and ``league``, which repeat more cheaply than names."""
     table = standing_lines(latest_started_season(standings), ["points", "goal_difference", "inserted_at"])
     table = checkpoint(table.withColumn("line", F.monotonically_increasing_id()))
     leagues = table.groupBy("competition").agg(F.min("line").alias("league"), F.max("inserted_at").alias("as_of"))
-    table = lookup(table, leagues, ["competition"])
+    return lookup(table, leagues, ["competition"])
+
 
+def _games_left(table: DataFrame, matches: DataFrame, chances: DataFrame) -> DataFrame:
+    """Each line with its undecided games, or with one empty game if it has none.
+
+    A match that is stored as upcoming, but kicked off before the table was loaded, is taken to be in the
+    table already: the append-only load never stores its result.
+    """
     fixtures = matches.where(is_undecided() & has_two_teams()).join(chances, "match_id", "left")
     games = team_games(fixtures.fillna(1 / 3, ["p_home", "p_draw"]))
-    team = ["league", "line", "points", "goal_difference"]
     own_game = [F.col(f"standing.{key}") == F.col(f"game.{key}") for key in TEAM_SEASON_KEY]
     counted = (is_upcoming() & (F.col("match_date") < F.col("as_of"))).eqNullSafe(True)
-    games = table.alias("standing").join(games.alias("game"), [*own_game, ~counted], "left")
-    games = games.select(*team, "match_id", "venue", "p_home", "p_draw")
-    # Even ranges keep a team's games together, so its runs are summed before they are shuffled.
-    games = checkpoint(games).repartitionByRange(shuffle_partitions(matches.sparkSession), "line", "match_id")
+    left = table.alias("standing").join(games.alias("game"), [*own_game, ~counted], "left")
+    return left.select(*_LINE_COLUMNS, "match_id", "venue", "p_home", "p_draw")
 
-    finals = (
-        games.withColumn("run", F.explode(F.sequence(F.lit(1), F.lit(runs))))
-        .groupBy(*team, "run")
+
+def _play_out(games: DataFrame, runs: int, seed: int) -> DataFrame:
+    """Each line's final points in every run. Ranges keep a team's games together, so runs sum map-side."""
+    return (
+        checkpoint(games)
+        .repartitionByRange(shuffle_partitions(games.sparkSession), "line", "match_id")
+        .withColumn("run", F.explode(F.sequence(F.lit(1), F.lit(runs))))
+        .groupBy(*_LINE_COLUMNS, "run")
         .agg(
             F.count("match_id").alias("remaining"),
             (F.col("points") + F.sum(_points_by_dice(seed))).alias("final_points"),
         )
     )
-    places = rank_within(checkpoint(finals), ["league", "run"], place=["final_points", "goal_difference"])
-    outlooks = places.groupBy("line", "remaining").agg(
-        (F.sum("final_points") / runs).alias("expected_points"),
-        (F.sum("place") / runs).alias("expected_position"),
-        (F.count_if(F.col("place") == 1) / runs).alias("title_chance"),
-        (F.count_if(F.col("place") <= 3) / runs).alias("top_three_chance"),
-    )
-    return table.select("line", *TEAM_SEASON_KEY, "points").join(outlooks, "line").drop("line")
 
 
 def _points_by_dice(seed: int) -> Column:

@@ -40,7 +40,8 @@ MARTS = (STANDINGS_MART, FORM_MART)
 
 def derive_models(matches: DataFrame, standings: DataFrame, scorers: DataFrame) -> dict[str, DataFrame]:
     """All five models by name, as lazy frames over the given raw rows."""
-    models = {model.name: model.apply(raw) for model, raw in zip(STAGING_MODELS, (matches, standings, scorers))}
+    sources = zip(STAGING_MODELS, (matches, standings, scorers), strict=True)
+    models = {model.name: model.apply(raw) for model, raw in sources}
     return models | {mart.spec.name: mart.derive(models[mart.source.name]) for mart in MARTS}
 
 

@@ -99,7 +99,7 @@ def _replay(results: DataFrame, rules: EloRules, opening: DataFrame | None = Non
     def play(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, teams, done = None, {}, []
         for batch in batches:
-            rows = zip(*(batch[column].tolist() for column in batch))
+            rows = zip(*(batch[column].tolist() for column in batch), strict=True)
             for competition, network, home, away, home_start, away_start, outcome in rows:
                 if (competition, network) != current:
                     done += [(current[0], team, *entry) for team, entry in teams.items()]
