@@ -8,6 +8,7 @@ from tests.builders import write_dataset
 from tests.compare import assert_same_table, plan_of, run_sql
 from touchline.definitions import SQL_FILES, sql_definition
 from touchline.registry import all_queries
+from touchline.runtime import temporary_settings
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if name in SQL_FILES]
@@ -61,6 +62,12 @@ def test_with_hot_keys(spark, awkward, hot_keys, name):
     assert_as_defined(spark, name, awkward)
 
 
+@pytest.mark.parametrize("name", ["gated_build", "rebuild_models"])
+def test_without_adaptive_execution(spark, awkward, name):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_as_defined(spark, name, awkward)
+
+
 @pytest.mark.parametrize("name", NEEDING_ROWS_TO_START)
 def test_on_empty_tables(spark, tmp_path, name):
     always_reported = {"daily_refresh": 23, "approx_season_participants": 1}

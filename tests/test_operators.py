@@ -11,10 +11,11 @@ from tests.compare import bag, plan_of
 from touchline.operators import skew
 from touchline.operators.bloom import build_filter, probe_filter
 from touchline.operators.components import connected_components
+from touchline.operators.graph import Graph
 from touchline.operators.keyed import key_sizes
 from touchline.operators.ranking import rank_within
 from touchline.operators.timeline import Latest, Timeline, Total, Trail
-from touchline.runtime import temporary_settings
+from touchline.runtime import checkpoint, temporary_settings
 
 # Nothing is broadcast unasked, and a few kilobytes count as skew.
 AS_IF_LARGE = {
@@ -113,6 +114,17 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph():
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, brute_force.components(links)))
 
 
+def test_a_graph_step_shuffles_only_its_messages_and_survives_losing_the_cache(spark):
+    nodes = spark.range(5).selectExpr("string(id) AS node", "double(id) AS received")
+    ring = spark.range(5).selectExpr("string(id) AS source", "string((id + 1) % 5) AS target", "2 AS weight")
+    with Graph(nodes, ring) as graph:
+        once = checkpoint(graph.propagate(graph.nodes, F.col("received")))
+        twice = graph.propagate(once, F.col("received"))
+        assert plan_of(twice).count("ENSURE_REQUIREMENTS") == 1
+        spark.catalog.clearCache()
+        assert dict(graph.with_keys(twice).collect()) == {str(node): 4 * ((node - 2) % 5) for node in range(5)}
+
+
 def test_bloom_filter_misses_nothing_and_rarely_errs(spark):
     keys = spark.range(-20_000, 20_000).selectExpr("shiftleft(id, 32) AS key", "id % 2 = 0 AS member")
     bloom = build_filter(keys.where("member"), "key")

@@ -24,8 +24,8 @@ class Graph:
     def __init__(self, nodes: DataFrame, edges: DataFrame):
         caller = nodes.sparkSession
         keyed = nodes.withColumnRenamed("node", "key")
-        numbered = checkpoint(keyed.withColumn("node", F.monotonically_increasing_id()))
-        self._keys = numbered.select("key", "node")
+        numbered = checkpoint(keyed.withColumn("number", F.monotonically_increasing_id()))
+        self._keys = numbered.selectExpr("key", "number AS node")
         for end in ("source", "target"):
             edges = lookup(edges.withColumnRenamed(end, "key"), self._keys, ["key"])
             edges = edges.drop("key").withColumnRenamed("node", end)
@@ -47,7 +47,8 @@ class Graph:
             self._hub_edges = checkpoint(edges.join(self._hubs, "source").repartition("target"))
             edges = edges.join(self._hubs, "source", "left_anti")
         self._edges = edges.repartition("source").sortWithinPartitions("source")
-        self.nodes = hand_over(numbered.drop("key"), session)
+        # The number is named only after the hand-over, whose view would hide it from the first checkpoint.
+        self.nodes = hand_over(numbered.drop("key"), session).withColumnRenamed("number", "node")
 
     def __enter__(self) -> Self:
         self._edges.persist()

@@ -30,7 +30,8 @@ def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
 def join_side(rows: DataFrame) -> DataFrame:
     """Compute and measure ``rows`` once for use in several joins, which broadcast them if they are small."""
     rows, measured = checkpoint_measuring(rows, size=total_bytes(rows.columns))
-    return broadcast_if_small(rows, measured["size"])
+    # Renaming gives the columns new identities, without which a join back to their source view can fail.
+    return broadcast_if_small(rows.toDF(*rows.columns), measured["size"])
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
