@@ -1,10 +1,13 @@
 """The session, the shared working folder, checkpoints and jobs that run side by side."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from threading import RLock
 from typing import Any, TypeVar
 
@@ -25,6 +28,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 _settings_lock = RLock()
+_shipping_lock = RLock()
+_shipped_to: set[str] = set()
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
@@ -92,6 +97,22 @@ def scratch_folder(spark: SparkSession, job: str) -> Iterator[str]:
         folder.remove_own_entries()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python import this package, whether or not it is installed there."""
+    package = Path(__file__).parent
+    with _shipping_lock:
+        # A package that is no folder came in an archive, which Spark has handed out already.
+        if spark.sparkContext.applicationId in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        folder = Folder(spark, run_folder(spark, "library"))
+        spark.sparkContext.addPyFile(folder.write_file("touchline-modules.zip", content.getvalue()))
+        _shipped_to.add(spark.sparkContext.applicationId)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

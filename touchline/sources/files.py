@@ -64,6 +64,15 @@ class Folder:
             raise FileExistsError(f"{self._path} already has an entry {name}.")
         self._own_entries.add(name)
 
+    def write_file(self, name: str, content: bytes) -> str:
+        """Write a small file that was not there before, and return its full path."""
+        stream = self._files.create(self._child(name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return self._files.makeQualified(self._child(name)).toString()
+
     def touch_marker(self, name: str) -> None:
         """Renew the modification time of a marker."""
         self._files.create(self._child(name), True).close()
