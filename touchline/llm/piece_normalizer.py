@@ -65,16 +65,15 @@ class AligningNormalizer:
             data, origins = data[kept], origins[kept]
         origins = np.append(np.repeat(origins, np.where(data == _SPACE, len(self._space), 1)), np.int32(len(source)))
         text = data.tobytes().replace(b" ", self._space)
+        if model.adds_space and not model.space_as_suffix:
+            text, origins = self._space + text, np.append(np.full(len(self._space), begin, np.int32), origins)
         end = len(text)
         while model.removes_extra_spaces and text.endswith(self._space, 0, end):
             end -= len(self._space)
         text, origins = text[:end], origins[: end + 1]
-
-        if not model.adds_space:
-            return text, origins
-        if model.space_as_suffix:
-            return text + self._space, np.append(origins, np.repeat(origins[-1], len(self._space)))
-        return self._space + text, np.append(np.full(len(self._space), begin, np.int32), origins)
+        if model.adds_space and model.space_as_suffix:
+            text, origins = text + self._space, np.append(origins, np.repeat(origins[-1], len(self._space)))
+        return text, origins
 
     def _rules(self, source: bytes) -> dict[int, tuple[int, bytes]]:
         """The rule for each place that has one. User-defined symbols come first, and stay as they are."""
