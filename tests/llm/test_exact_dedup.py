@@ -38,10 +38,12 @@ def test_the_query_matches_its_definition(spark, sample):
 def test_odd_rows_and_a_hot_text(spark, tmp_path, key_bits):
     folder = str(tmp_path / "index")
     assert bag(TextIndex.build(documents(ROWS), folder, key_bits=key_bits).documents()) == by_brute_force(ROWS)
-    assert spark.read.parquet(f"{folder}/pages").where("doc_id BETWEEN 100 AND 249").select("page").distinct().count() > 1
+    hot = spark.read.parquet(f"{folder}/pages").where("doc_id BETWEEN 100 AND 249")
+    assert hot.select("page").distinct().count() > 1
 
     probes = documents([(1, "repeated row"), (2, "never seen"), (3, None)])
-    assert sorted(TextIndex(spark, folder).find(probes, documents(ROWS)).collect()) == [(1, -5), (3, len(ODD_TEXTS) + 1)]
+    found = TextIndex(spark, folder).find(probes, documents(ROWS))
+    assert sorted(found.collect()) == [(1, -5), (3, len(ODD_TEXTS) + 1)]
 
 
 def test_no_rows():

@@ -17,7 +17,8 @@ def vectors(rows):
 def by_brute_force(rows, asked, k):
     usable = [(vec_id, vector) for vec_id, vector in rows if None not in (vec_id, vector) and None not in vector]
     for query_id, query in sorted({vec_id: vector for vec_id, vector in usable if vec_id in asked}.items()):
-        scores = sorted((-sum(a * b for a, b in zip(query, row)), vec_id) for vec_id, row in usable if vec_id != query_id)
+        others = ((vec_id, row) for vec_id, row in usable if vec_id != query_id)
+        scores = sorted((-sum(a * b for a, b in zip(query, row)), vec_id) for vec_id, row in others)
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scores[:k], 1))
 
 

@@ -92,7 +92,7 @@ def test_the_tree_keeps_every_similar_set_and_prunes_most_others(threshold):
     tree, plain = CountTree(sets, threshold), [set(hashes.tolist()) for hashes in sets]
     needless = dissimilar = 0
     for probe, members in zip(sets[::7], plain[::7]):
-        similar = [number for number, other in enumerate(plain) if len(members & other) >= threshold * len(members | other)]
+        similar = [n for n, other in enumerate(plain) if len(members & other) >= threshold * len(members | other)]
         survivors = tree.survivors(probe)
         assert np.sort(tree.verified(probe, survivors)[0]).tolist() == similar
         needless, dissimilar = needless + len(survivors) - len(similar), dissimilar + len(sets) - len(similar)

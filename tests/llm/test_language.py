@@ -19,7 +19,8 @@ ALPHABETS = {"aa": "abcdefg", "bb": "efghijk", "cy": "абвгдеж"}
 @pytest.fixture(scope="module")
 def model():
     rows = [(seed, prose(seed, 200, letters), lang) for lang, letters in ALPHABETS.items() for seed in range(5)]
-    return LanguageModel.fit(documents([*rows, *rows, (7, "123", "digits"), (8, "text", None), (None, "text", "nameless")]))
+    teaching_nothing = [(7, "123", "digits"), (8, "text", None), (None, "text", "nameless")]
+    return LanguageModel.fit(documents([*rows, *rows, *teaching_nothing]))
 
 
 def test_held_out_documents_get_their_language(spark, sample):
@@ -37,7 +38,8 @@ def test_best_paths_equal_trying_every_path():
     states = best_paths(scores, bounds, penalty)
 
     def worth(path, start):
-        return sum(scores[start + step, state] for step, state in enumerate(path)) - penalty * np.count_nonzero(np.diff(path))
+        switches = np.count_nonzero(np.diff(path))
+        return sum(scores[start + step, state] for step, state in enumerate(path)) - penalty * switches
 
     for start, length in zip(bounds, lengths):
         best = max(worth(path, start) for path in product(range(3), repeat=length))
@@ -45,16 +47,19 @@ def test_best_paths_equal_trying_every_path():
 
 
 def test_mixed_text_falls_into_spans_but_one_foreign_word_does_not(model):
-    parts = [f"{prose(50, 20, 'abcd')} hijk {prose(51, 20, 'abcd')}", prose(52, 1, ALPHABETS["cy"]), prose(53, 12, "hijk")]
+    with_a_loan = f"{prose(50, 20, 'abcd')} hijk {prose(51, 20, 'abcd')}"
+    parts = [with_a_loan, prose(52, 1, ALPHABETS["cy"]), prose(53, 12, "hijk")]
     text = " \n".join(parts)
     _, found = model.label(pa.array(["é", text])).to_pylist()
-    assert [(text[span["start"] : span["end"]], span["lang"]) for span in found["spans"]] == list(zip(parts, ["aa", "cy", "bb"]))
+    spans = [(text[span["start"] : span["end"]], span["lang"]) for span in found["spans"]]
+    assert spans == list(zip(parts, ["aa", "cy", "bb"]))
     assert found["lang"] == "aa" and 0.6 < found["score"] < 0.9
 
 
 def test_odd_rows(spark, model):
     texts = [*ODD_TEXTS, "12 ... 34", "ελληνικά", prose(9, 60_000, ALPHABETS["bb"])] * 2
-    found = [row[0] for row in documents((None, text) for text in texts).select(model.identify(spark, F.col("text"))).collect()]
+    docs = documents((None, text) for text in texts)
+    found = [row[0] for row in docs.select(model.identify(spark, F.col("text"))).collect()]
     assert model.languages == tuple(ALPHABETS) and found[: len(texts) // 2] == found[len(texts) // 2 :]
     for text, result in zip(texts, found):
         assert result.lang in ALPHABETS if any(map(str.isalpha, text or "")) else result == ("und", 0.0, [])
@@ -64,4 +69,5 @@ def test_odd_rows(spark, model):
 def test_without_rows_nothing_is_learned(spark):
     identified = LanguageModel.fit(documents([])).identify(spark, F.col("text"))
     assert documents([]).select(identified).collect() == []
-    assert [row[0][:2] for row in documents([(1, "text"), (2, None)]).select(identified).collect()] == [("und", 0.0)] * 2
+    found = documents([(1, "text"), (2, None)]).select(identified).collect()
+    assert [row[0][:2] for row in found] == [("und", 0.0)] * 2

@@ -1,7 +1,7 @@
 import random
 import re
 from fractions import Fraction
-from itertools import pairwise
+from itertools import pairwise, product
 
 from tests.builders import frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose, texts_of
@@ -17,7 +17,8 @@ def words_of(text):
 def places_in(text):
     words = words_of(text)
     phrases = [(phrase.split(), label) for phrase, label in PHRASES.items()]
-    return [(at, label) for at in range(len(words)) for phrase, label in phrases if words[at : at + len(phrase)] == phrase]
+    places = product(range(len(words)), phrases)
+    return [(at, label) for at, (phrase, label) in places if words[at : at + len(phrase)] == phrase]
 
 
 def test_the_query_matches_a_plain_scan(spark, sample):

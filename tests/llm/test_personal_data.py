@@ -51,7 +51,8 @@ def test_the_query_matches_plain_regular_expressions(spark, sample):
 
 def test_dense_near_misses_match_plain_regular_expressions():
     chance = random.Random(3)
-    parts = [*"0149..  --+@@()_aé🥅\n", "255", "256", "0001", "1.2.3", "a@b.c", "+44 20", "4111 1111", "4111111111111111"]
+    parts = [*"0149..  --+@@()_aé🥅\n", "255", "256", "0001", "1.2.3", "a@b.c"]
+    parts += ["+44 20", "4111 1111", "4111111111111111"]
     texts = [*ODD_TEXTS, *("".join(chance.choices(parts, k=40)) for _ in range(1500))]
     found = [[span[:3] for span in spans if span.kind in PLAIN_RULES] for spans in spans_of(texts)]
     assert found == [plain_spans(text) for text in texts]

@@ -25,7 +25,8 @@ def test_each_stage_decides_on_what_the_last_one_kept(spark, tmp_path):
         texts.append({row.doc_id: row.text for row in kept})
 
     identified, without_lines, distinct, masked = texts
-    assert set(identified) == set(without_lines) == {1, 2, 3, 6, None} and set(distinct) == set(masked) == {1, 3, 6, None}
+    assert set(identified) == set(without_lines) == {1, 2, 3, 6, None}
+    assert set(distinct) == set(masked) == {1, 3, 6, None}
     assert [doc_id for doc_id, text in without_lines.items() if footer in text] == [1]
     assert masked == {**distinct, 3: f"{prose(2, 3000)} write to <EMAIL>"}
 

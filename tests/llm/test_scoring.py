@@ -64,7 +64,8 @@ def test_odd_rows_score_alike_through_the_broadcast_and_the_join(path):
     for row in scored:
         words = dict(tokens)[row.doc_id]
         base = sum(math.log10((counts[token] + 1) / (counts.total() + len(counts) + 1)) for token in [*words, END])
-        lattice = model.log_likelihoods(pa.array(words, pa.binary())).sum() + model.log_probabilities[model.pieces.index(END)]
+        end = model.log_probabilities[model.pieces.index(END)]
+        lattice = model.log_likelihoods(pa.array(words, pa.binary())).sum() + end
         known = 1 + sum(word in counts for word in words)
         assert row[2:] == pytest.approx((len(words) + 1, known, counts.total(), base, lattice / math.log(10)))
 

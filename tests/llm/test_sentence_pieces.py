@@ -34,7 +34,7 @@ def variant(name):
     return {
         "as it is": b"",
         "character map": field(3, rules + b"\x18\x01\x20\x00\x28\x01"),
-        "extra spaces removed": field(3, rules + b"\x18\x01\x20\x01\x28\x01"),
+        "fewer spaces": field(3, rules + b"\x18\x01\x20\x01\x28\x01"),
         "no added space": field(3, b"\x18\x00"),
         "space as suffix": field(2, b"\xc0\x01\x01"),
         "user symbol": field(3, rules + b"\x28\x01") + field(1, field(1, "ｆｕ".encode()) + b"\x18\x04"),
@@ -54,7 +54,7 @@ def test_the_query_matches_the_library(spark, sample, path):
 
 @pytest.mark.parametrize(
     "name",
-    ["as it is", "character map", "extra spaces removed", "no added space", "space as suffix", "user symbol", "unigram"],
+    ["as it is", "character map", "fewer spaces", "no added space", "space as suffix", "user symbol", "unigram"],
 )
 def test_ids_and_spans_match_the_library_under_any_settings(path, tmp_path, name):
     (tmp_path / "model").write_bytes(Path(path).read_bytes() + variant(name))

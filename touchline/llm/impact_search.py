@@ -116,7 +116,9 @@ class Shard:
         """The exact vectors, one to a row."""
         return self.components.reshape(len(self.ids), -1)
 
-    def possible_members(self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int) -> list[np.ndarray]:
+    def possible_members(
+        self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int
+    ) -> list[np.ndarray]:
         """For each query, the rows that cannot be proven to miss its top ``k``.
 
         ``floors`` are scores that ``k`` rows elsewhere are known to reach.
@@ -202,7 +204,8 @@ def _search_lane(k: int, asked: pa.Table, held: pa.Table) -> pa.Table:
         floors = np.array([scores[-1] if len(scores) == k else -np.inf for _, scores in best], np.float64)
         for first in range(0, len(queries), _QUERIES_AT_ONCE):
             some = slice(first, first + _QUERIES_AT_ONCE)
-            for query, rows in enumerate(shard.possible_members(query_ids[some], queries[some], floors[some], k), first):
+            members = shard.possible_members(query_ids[some], queries[some], floors[some], k)
+            for query, rows in enumerate(members, first):
                 rivals = np.hstack([best[query], [shard.ids[rows], matrix[rows] @ queries[query]]])
                 best[query] = rivals[:, np.lexsort((rivals[0], -rivals[1]))[:k]]
     ids, scores = np.hstack([np.empty((2, 0), np.int64), *best])

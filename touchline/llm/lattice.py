@@ -32,7 +32,7 @@ class UnigramModel:
         byte is a piece too, with the lowest score unless it has its own, so that any word has a spelling.
         """
         model = PieceModel.read(model_path)
-        ordinary = [number for number, piece in enumerate(model.pieces) if piece and not model.processor.is_byte(number)]
+        ordinary = [n for n, piece in enumerate(model.pieces) if piece and not model.processor.is_byte(n)]
         scores = np.array([model.processor.get_score(number) for number in ordinary])
         if not model.is_unigram:
             scores = -np.log1p(np.argsort(np.argsort(-scores, kind="stable")))

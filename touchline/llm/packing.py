@@ -45,7 +45,8 @@ class Packing:
         parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("parts")
         joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids")
         gathered = self.pieces.groupBy("sequence_id").agg(parts)
-        return gathered.select("sequence_id", joined, F.expr("parts.doc_id AS doc_ids"), F.expr("parts.length AS lengths"))
+        contents = F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths")
+        return gathered.select("sequence_id", joined, *contents)
 
 
 def pack(
@@ -133,7 +134,7 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
 
 
 def _repack(partition: pa.Table, capacity: int) -> pa.Table:
-    """Pack one partition anew, unless the sequences that it came in are as few. A sequence is named by its first item."""
+    """Pack one partition anew, unless it came in as few sequences. A sequence is named by its first item."""
     partition = partition.sort_by("item")
     items, lengths = partition["item"].to_numpy(), partition["length"].to_numpy()
     if not 0 < lengths.min() <= lengths.max() <= capacity:

@@ -8,7 +8,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import personal_data
 from touchline.llm.columns import whole_text
 from touchline.llm.exact_dedup import TextIndex
 from touchline.llm.impact_search import ImpactIndex, quantised
@@ -17,6 +16,7 @@ from touchline.llm.language import LanguageModel
 from touchline.llm.licenses import scan_licenses
 from touchline.llm.line_dedup import drop_repeated_lines
 from touchline.llm.packing import pack
+from touchline.llm.personal_data import CARD, EMAIL, IP_ADDRESS, PHONE, personal_spans
 from touchline.llm.scoring import score_documents
 from touchline.llm.sentence_pieces import encode_documents
 from touchline.llm.token_pieces import token_pieces
@@ -89,8 +89,8 @@ def top_k_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def pii_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's personal data. The four kinds that shape alone proves are counted and digested as well."""
-    proven = [each.kind for each in (personal_data.EMAIL, personal_data.IP_ADDRESS, personal_data.CARD, personal_data.PHONE)]
-    found = read_documents(spark, folder).select("doc_id", personal_data.personal_spans(F.col("text")).alias("found"))
+    proven = [each.kind for each in (EMAIL, IP_ADDRESS, CARD, PHONE)]
+    found = read_documents(spark, folder).select("doc_id", personal_spans(F.col("text")).alias("found"))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("found", lambda span: span["kind"].isin(*kinds))

@@ -44,7 +44,7 @@ def score_documents(
     ``em_steps``, the lattice uses the scores of the SentencePiece model at ``model_path`` as they are.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "scores")
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"), whole_text())
+    texts = docs.select(F.col("doc_id").cast("long"), held_out.eqNullSafe(True).alias("held_out"), whole_text())
     ends = texts.where("NOT held_out").count()
     with scratch_folder(spark, "word-counts") as scratch:
         counts = store(_word_counts(texts), f"{scratch}/counts")

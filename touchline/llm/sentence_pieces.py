@@ -63,9 +63,8 @@ class PieceEncoder:
         """The ids and the offsets of each of ``texts``."""
         normalized, origins = zip(*map(self._normalizer.normalize, texts.cast(pa.large_binary()).to_pylist()))
         ids = self._segment_words(normalized) if self.model.segments_word_by_word else self._segment(normalized)
-        offsets = [
-            origin[boundaries(self._widths(text, pieces))] for text, origin, pieces in zip(normalized, origins, _each(ids))
-        ]
+        widths = map(self._widths, normalized, _each(ids))
+        offsets = [origin[boundaries(sizes)] for origin, sizes in zip(origins, widths)]
         return ids, lists(np.concatenate(offsets), boundaries([len(edges) for edges in offsets]))
 
     def decode(self, ids: pa.Array) -> pa.Array:
