@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
@@ -8,6 +10,7 @@ from tests.builders import day, fixture, frame, match, raw, standing, write_data
 from tests.compare import bag
 from touchline.forecasts import queries
 from touchline.forecasts.features import RATES, team_rates
+from touchline.forecasts.matches import calibration
 from touchline.forecasts.profiles import TRAITS, assign_profiles, cluster_profiles, team_traits
 from touchline.forecasts.seasons import season_cases
 from touchline.forecasts.simulation import simulate_seasons
@@ -103,18 +106,59 @@ def test_equal_teams_share_a_profile(tmp_path):
     assert [row[2:] for row in sorted(clusters.collect())] == [("A", 1.0, 1.0, 1.0, 0), ("B", 1.0, 1.0, 1.0, 0)]
 
 
+def simulated(lines, matches, home_goals=2.0, away_goals=0.5):
+    expected = {"match_id": 1, "expected_home_goals": home_goals, "expected_away_goals": away_goals}
+    goals = frame([expected], "match_id bigint, expected_home_goals double, expected_away_goals double")
+    return sorted(simulate_seasons(raw(STANDINGS, lines), raw(MATCHES, matches), goals, runs=4_000).collect())
+
+
+def chance_of_margin(accepted, home_goals=2.0, away_goals=0.5):
+    def poisson(goals, mean):
+        return math.exp(-mean) * mean**goals / math.factorial(goals)
+
+    scores = ((home, away) for home in range(30) for away in range(30) if accepted(home - away))
+    return sum(poisson(home, home_goals) * poisson(away, away_goals) for home, away in scores)
+
+
 def test_simulation_approaches_the_exact_chances():
-    table = raw(STANDINGS, [standing("A", 2), standing("B", 2, 1), standing("C", 0, 0, 4, inserted_at=day(0))])
-    matches = raw(MATCHES, [fixture(-7), fixture(1), fixture(2, season="2023"), fixture(3, "C", None), match(4)])
-    chances = frame([{"match_id": 1, "p_home": 0.6, "p_draw": 0.3}], "match_id bigint, p_home double, p_draw double")
-    a, b, c = sorted(simulate_seasons(table, matches, chances, runs=4_000).collect())
-    assert (a.remaining, a.expected_points, a.title_chance) == pytest.approx((1, 8.1, 0.6), rel=0.04)
+    lines = [standing("A", 2), standing("B", 2, 1), standing("C", 0, 0, 4, inserted_at=day(0))]
+    a, b, c = simulated(lines, [fixture(-7), fixture(1), fixture(2, season="2023"), fixture(3, "C", None), match(4)])
+    win, draw = chance_of_margin(lambda margin: margin > 0), chance_of_margin(lambda margin: margin == 0)
+    assert (a.remaining, a.expected_points, a.title_chance) == pytest.approx((1, 6 + 3 * win + draw, win), rel=0.04)
     assert a.title_chance + b.title_chance == pytest.approx(1)
     assert c[3:] == (0, 0, 0.0, 3.0, 0.0, 1.0)
 
 
+@pytest.mark.parametrize(("lead", "home_goals"), [(1, 1.1), (4, 2.0), (15, 9.0)])
+def test_final_goal_difference_decides_and_level_teams_divide_the_title(lead, home_goals):
+    a, b = simulated([standing("A", 1), standing("B", 2, goals_for=2 + lead)], [fixture(1)], home_goals)
+    outright = chance_of_margin(lambda margin: 2 * margin > lead, home_goals)
+    level = chance_of_margin(lambda margin: 2 * margin == lead, home_goals)
+    assert a.title_chance == pytest.approx(outright + level / 2, abs=0.025)
+    assert a.title_chance + b.title_chance == pytest.approx(1)
+    assert a.expected_position + b.expected_position == pytest.approx(3)
+
+
+def test_large_scores_count_in_full():
+    matches = [match(number, home_score=30) for number in range(15)]
+    assert season_cases(raw(MATCHES, matches)).where("team = 'A'").first().early_scored == 300
+
+
+def test_calibration_fills_every_band():
+    names = ("match_id", "outcome", "p_home", "p_draw", "p_away")
+    forecasts = [dict(zip(names, row)) for row in [(1, "H", 0.5, 0.3, 0.2), (2, "A", 0.599998, 0.299999, 0.100003)]]
+    forecasts = frame(forecasts, "match_id bigint, outcome string, p_home double, p_draw double, p_away double")
+    matches = raw(MATCHES, [match(1, competition=None), match(2, competition=None), match(3)])
+    rows = calibration(forecasts, matches).collect()
+    bands = {(row.competition, row.outcome, row.band): row[3:] for row in rows}
+    assert len(rows) == len(bands) == 30
+    assert bands[None, "H", 5] == pytest.approx((2, 1, 2, 1, 0.549999, 0.5, -0.049999))
+    assert bands[None, "D", 3] == pytest.approx((2, 0, 1, 0, 0.3, 0.0, -0.3))
+    assert bands[None, "A", 9] == (2, 1, 0, 0, None, None, None)
+
+
 def test_simulated_points_stay_within_reach(spark, sample):
     outlook = to_pandas(queries.season_simulation(spark, sample))
     assert not outlook.duplicated(["competition", "team"]).any() and outlook.remaining.max() > 0
     assert outlook.expected_points.between(outlook.points, outlook.points + 3 * outlook.remaining).all()
-    assert outlook.groupby("competition").title_chance.sum().min() >= 1 - 1e-9
+    assert np.allclose(outlook.groupby("competition").title_chance.sum(), 1, rtol=0, atol=1e-9)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.forecasts.fitting import clamped, plausible_goals
+from touchline.forecasts.fitting import clamped
 from touchline.models.games import KICKOFF_ORDER, by_venue, is_finished, team_games
 from touchline.operators.timeline import Latest, Timeline, Total
 
@@ -48,8 +48,8 @@ def team_rates(matches: DataFrame) -> DataFrame:
         Timeline.of(games, ["team"], KICKOFF_ORDER)
         .look_back(
             games=Total(counted),
-            attack=Total(counted * plausible_goals("goals_scored")),
-            defence=Total(counted * plausible_goals("goals_conceded")),
+            attack=Total(counted * F.col("goals_scored")),
+            defence=Total(counted * F.col("goals_conceded")),
             previous_kickoff=Latest(F.col("match_date")),
         )
         .look_back(earlier_opening=Latest(opening))

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 # Distributed sums differ in their last bits from run to run; predictions are rounded to hide that.
 DECIMALS = 6
 
-MOST_PLAUSIBLE_GOALS = 20
-
 
 def feature_vector(*features: Column | str) -> Column:
     """The given numeric columns as a Spark ML vector named ``features``."""
@@ -18,13 +16,13 @@ def feature_vector(*features: Column | str) -> Column:
 
 
 def with_prior(examples: DataFrame, width: int, labels: Sequence[float]) -> DataFrame:
-    """Smooth ``examples`` with one all-zero example per label.
+    """Smooth ``examples`` with one invented, all-zero example per label.
 
     A real history outweighs them. On a short one, they keep every label possible and the fit defined.
     """
     neutral = feature_vector(*[F.lit(0.0)] * width)
     prior = examples.sparkSession.range(0, 1, 1, 1).select(neutral, F.explode(F.lit(list(labels))).alias("label"))
-    return examples.union(prior.withColumn("weight", F.lit(1)).select(*examples.columns))
+    return examples.union(prior)
 
 
 def clamped(value: Column, lowest: float, highest: float) -> Column:
@@ -32,11 +30,6 @@ def clamped(value: Column, lowest: float, highest: float) -> Column:
     return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
 
 
-def plausible_goals(score: str) -> Column:
-    """A score as the models see it, so that one corrupt value cannot outweigh all the others."""
-    return clamped(F.col(score).cast("double"), 0, MOST_PLAUSIBLE_GOALS)
-
-
 def prediction_within(lowest: float, highest: float) -> Column:
     """A model's ``prediction`` held between two bounds and rounded."""
     return F.round(clamped(F.col("prediction"), lowest, highest), DECIMALS)

@@ -1,33 +1,28 @@
-"""Forecasts of single matches from the rates that :func:`team_rates` gives.
-
-For fitting, results whose rates agree on a fine grid are merged into one weighted example. Every result
-still counts, but the optimiser's repeated passes run over the grid, which does not grow with the data.
-"""
+"""Forecasts of single matches from the rates that :func:`team_rates` gives. Every result is an example."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.forecasts.features import RATES
-from touchline.forecasts.fitting import DECIMALS, feature_vector, plausible_goals, prediction_within, with_prior
+from touchline.forecasts.fitting import DECIMALS, feature_vector, prediction_within, with_prior
 from touchline.operators.keyed import union_all
-from touchline.runtime import checkpoint
 
 OUTCOMES = ("H", "D", "A")
 LEAST_PROBABILITY = 1e-4
 EXPECTED_GOALS_RANGE = (0.01, 100.0)
-GRID_STEP = 0.05
+BANDS = 10
 
+_CHANCES = ("p_home", "p_draw", "p_away")
 _OPPOSITE = {"home": "away", "away": "home"}
 
 
 def fit_outcome_model(results: DataFrame, path: str) -> None:
     """Fit a multinomial logistic regression of home win, draw and away win, and save it at ``path``."""
-    cells = results.groupBy(*_grid_point(), _outcome_index().alias("label")).agg(F.count("*").alias("weight"))
-    examples = checkpoint(cells).select(feature_vector(*RATES), "label", "weight")
-    learner = LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-3, tol=1e-5)
+    examples = results.select(feature_vector(*RATES), _outcome_index().alias("label"))
+    learner = LogisticRegression(family="multinomial", regParam=1e-3, tol=1e-5)
     learner.fit(with_prior(examples, len(RATES), range(len(OUTCOMES)))).save(path)
 
 
@@ -49,17 +44,15 @@ def predict_outcomes(matches: DataFrame, path: str) -> DataFrame:
 
 
 def fit_goals_model(results: DataFrame, path: str) -> None:
-    """Fit one Poisson regression of a side's goals, used for both sides, and save it at ``path``."""
-    mean_goals = [F.avg(plausible_goals(f"{side}_score")).alias(side) for side in _OPPOSITE]
-    cells = checkpoint(results.groupBy(*_grid_point()).agg(F.count("*").alias("weight"), *mean_goals))
-    sides = [cells.select(_side_features(side), F.col(side).alias("label"), "weight") for side in _OPPOSITE]
-    learner = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=1e-4, tol=1e-4)
-    learner.fit(with_prior(union_all(sides), len(RATES) + 1, [1.0, 2.0])).save(path)
+    """Fit one ridge regression of a side's goals, used for both sides, in a single pass, and save it at ``path``."""
+    sides = [results.select(_side_features(side), F.expr(f"double({side}_score) AS label")) for side in _OPPOSITE]
+    learner = LinearRegression(regParam=1e-3, solver="normal")
+    learner.fit(with_prior(union_all(sides), len(RATES) + 2, [1.0, 2.0])).save(path)
 
 
 def predict_goals(matches: DataFrame, path: str) -> DataFrame:
     """The saved model's expected goals for both sides of each match."""
-    model = GeneralizedLinearRegressionModel.load(path)
+    model = LinearRegressionModel.load(path)
     for side in _OPPOSITE:
         scored = model.transform(matches.select("*", _side_features(side)))
         expected = prediction_within(*EXPECTED_GOALS_RANGE)
@@ -67,8 +60,36 @@ def predict_goals(matches: DataFrame, path: str) -> DataFrame:
     return matches.select("match_id", "is_result", "expected_home_goals", "expected_away_goals")
 
 
-def _grid_point() -> list[Column]:
-    return [(F.rint(F.col(rate) / GRID_STEP) * GRID_STEP).alias(rate) for rate in RATES]
+def calibration(forecasts: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per competition, outcome and band of probability: how often the ``forecasts`` in it came true.
+
+    Every competition has all bands of all outcomes, and the rates of an empty band are null.
+    """
+    chances = F.array(*(F.struct(F.lit(o).alias("called"), F.col(p).alias("p")) for o, p in zip(OUTCOMES, _CHANCES)))
+    calls = forecasts.join(matches.select("match_id", "competition"), "match_id").select("*", F.inline(chances))
+    # Probabilities have a fixed number of decimals, and as decimals they sum alike in any order.
+    filled = calls.groupBy("competition", "called", F.floor(BANDS * F.col("p")).cast("int").alias("band")).agg(
+        F.count("*").alias("forecasts"),
+        F.count_if(F.col("called") == F.col("outcome")).alias("observed"),
+        (F.sum(F.col("p").cast(f"decimal(18, {DECIMALS})")).cast("double") / F.count("*")).alias("mean"),
+    )
+    outcomes = filled.groupBy("competition", F.col("called").alias("outcome")).agg(
+        F.sum("forecasts").alias("matches"),
+        F.sum("observed").alias("outcome_matches"),
+        F.map_from_entries(F.collect_list(F.struct("band", F.struct("forecasts", "observed", "mean")))).alias("bands"),
+    )
+    return outcomes.selectExpr("*", f"explode(sequence(0, {BANDS - 1})) AS band").selectExpr(
+        "competition",
+        "outcome",
+        "band",
+        "matches",
+        "outcome_matches",
+        "coalesce(bands[band].forecasts, 0) AS forecasts",
+        "coalesce(bands[band].observed, 0) AS observed",
+        "bands[band].mean AS mean_probability",
+        "bands[band].observed / bands[band].forecasts AS observed_share",
+        "bands[band].observed / bands[band].forecasts - bands[band].mean AS gap",
+    )
 
 
 def _outcome_index() -> Column:
@@ -77,4 +98,6 @@ def _outcome_index() -> Column:
 
 def _side_features(side: str) -> Column:
     rates = (f"{whose}_{rate}" for whose in (side, _OPPOSITE[side]) for rate in ("attack", "defence"))
-    return feature_vector(*rates, F.lit(float(side == "home")))
+    # A side's scoring and its opponent's conceding multiply, which their logarithms alone cannot express.
+    combined = F.expm1(F.col(f"{side}_attack") + F.col(f"{_OPPOSITE[side]}_defence"))
+    return feature_vector(*rates, combined, F.lit(float(side == "home")))

@@ -24,6 +24,11 @@ def match_outcome_forecast(spark: SparkSession, folder: str, test_from: date = F
     return matches.predict_outcomes(later, model)
 
 
+def forecast_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the outcome model's probabilities with what happened, per competition and probability band."""
+    return matches.calibration(match_outcome_forecast(spark, folder), Dataset(spark, folder).matches)
+
+
 def match_goals_forecast(spark: SparkSession, folder: str, test_from: date = FIRST_TEST_DAY) -> DataFrame:
     """Learn each side's expected goals, and give them for later results and unplayed fixtures."""
     earlier, later = _rates_split_at(test_from, Dataset(spark, folder), is_result() | is_upcoming())
@@ -44,10 +49,10 @@ def season_simulation(spark: SparkSession, folder: str) -> DataFrame:
     """Play out the rest of every current season many times, for expected points and title chances."""
     data = Dataset(spark, folder)
     rates = _rates(data, is_result() | (is_undecided() & has_two_teams()))
-    model = run_folder(spark, "match_outcome_model")
-    matches.fit_outcome_model(rates.where("is_result"), model)
-    chances = matches.predict_outcomes(rates.where("NOT is_result"), model)
-    return simulation.simulate_seasons(data.standings, data.matches, chances)
+    model = run_folder(spark, "match_goals_model")
+    matches.fit_goals_model(rates.where("is_result"), model)
+    expected_goals = matches.predict_goals(rates.where("NOT is_result"), model)
+    return simulation.simulate_seasons(data.standings, data.matches, expected_goals)
 
 
 def team_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:

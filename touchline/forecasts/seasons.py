@@ -4,7 +4,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.forecasts.fitting import feature_vector, plausible_goals, prediction_within, with_prior
+from touchline.forecasts.fitting import feature_vector, prediction_within, with_prior
 from touchline.models.games import (
     KICKOFF_ORDER,
     POINTS_FOR_WIN,
@@ -35,8 +35,8 @@ def season_cases(matches: DataFrame) -> DataFrame:
         .groupBy(*TEAM_SEASON_KEY)
         .agg(
             F.sum("points_earned").alias("early_points"),
-            F.sum(plausible_goals("goals_scored")).alias("early_scored"),
-            F.sum(plausible_goals("goals_conceded")).alias("early_conceded"),
+            F.sum("goals_scored").alias("early_scored"),
+            F.sum("goals_conceded").alias("early_conceded"),
         )
     )
     whole = games.groupBy(*TEAM_SEASON_KEY).agg(

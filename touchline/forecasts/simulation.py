@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.forecasts.features import PRIOR_GOALS
 from touchline.models.games import (
     POINTS_FOR_DRAW,
     POINTS_FOR_WIN,
@@ -20,27 +21,38 @@ from touchline.operators.skew import lookup
 from touchline.runtime import checkpoint, shuffle_partitions
 
 _DICE_SIDES = 2**32
-_LINE_COLUMNS = ("league", "line", "points", "goal_difference")
+_DECIMALS = 12
+_USUAL_GOALS = 6
+_SIDES = ("home", "away")
+_LINE_COLUMNS = ("league", "teams", "line", "points", "goal_difference")
 
 
 def simulate_seasons(
-    standings: DataFrame, matches: DataFrame, chances: DataFrame, runs: int = 200, seed: int = 1
+    standings: DataFrame, matches: DataFrame, expected_goals: DataFrame, runs: int = 200, seed: int = 1
 ) -> DataFrame:
     """Each team's expected points and place, and its chances of finishing first or in the top three.
 
-    Every run starts from the current table and decides the undecided matches by their ``chances``
-    (match_id, p_home, p_draw); a match without chances is wide open. Teams level on points keep the
-    order of their present goal difference. The dice are a hash of match, run and seed, so both teams
-    see the same outcome and a repeated task gives the same rows.
+    Every run starts from the current table and draws a score for each undecided match from its
+    ``expected_goals`` (match_id, expected_home_goals, expected_away_goals); without any, both sides are
+    ordinary. Final points and then final goal difference decide, and teams that are still level divide
+    their places evenly. The dice are a hash of match, side, run and seed, so both teams see the same
+    score and a repeated task gives the same rows.
     """
     table = _numbered_table(standings)
-    finals = _play_out(_games_left(table, matches, chances), runs, seed)
-    places = rank_within(checkpoint(finals), ["league", "run"], place=["final_points", "goal_difference"])
+    finals = checkpoint(_play_out(_games_left(table, matches, expected_goals), runs, seed))
+    finals = finals.selectExpr("*", "-final_points AS fewer_points", "-final_difference AS worse_difference")
+    orders = {"best": ["final_points", "final_difference"], "from_last": ["fewer_points", "worse_difference"]}
+    places = rank_within(finals, ["league", "run"], **orders)
+    best, worst = F.col("best"), F.col("teams") + 1 - F.col("from_last")
+
+    def chance_of_top(places: int) -> Column:
+        return F.sum(F.greatest(F.least(worst, F.lit(places)) + 1 - best, F.lit(0)) / (worst + 1 - best)) / runs
+
     outlooks = places.groupBy("line", "remaining").agg(
         (F.sum("final_points") / runs).alias("expected_points"),
-        (F.sum("place") / runs).alias("expected_position"),
-        (F.count_if(F.col("place") == 1) / runs).alias("title_chance"),
-        (F.count_if(F.col("place") <= 3) / runs).alias("top_three_chance"),
+        (F.sum(best + worst) / (2 * runs)).alias("expected_position"),
+        F.round(chance_of_top(1), _DECIMALS).alias("title_chance"),
+        F.round(chance_of_top(3), _DECIMALS).alias("top_three_chance"),
     )
     return table.select("line", *TEAM_SEASON_KEY, "points").join(outlooks, "line").drop("line")
 
@@ -49,39 +61,63 @@ def _numbered_table(standings: DataFrame) -> DataFrame:
     """The current tables with numbers for each ``line`` and ``league``, which repeat more cheaply than names."""
     table = standing_lines(latest_started_season(standings), ["points", "goal_difference", "inserted_at"])
     table = checkpoint(table.withColumn("line", F.monotonically_increasing_id()))
-    leagues = table.groupBy("competition").agg(F.min("line").alias("league"), F.max("inserted_at").alias("as_of"))
+    leagues = table.groupBy("competition").agg(
+        F.min("line").alias("league"), F.count("*").alias("teams"), F.max("inserted_at").alias("as_of")
+    )
     return lookup(table, leagues, ["competition"])
 
 
-def _games_left(table: DataFrame, matches: DataFrame, chances: DataFrame) -> DataFrame:
+def _games_left(table: DataFrame, matches: DataFrame, expected_goals: DataFrame) -> DataFrame:
     """Each line with its undecided games, or with one empty game if it has none.
 
     A match that is stored as upcoming, but kicked off before the table was loaded, is taken to be in the
     table already: the append-only load never stores its result.
     """
-    fixtures = matches.where(is_undecided() & has_two_teams()).join(chances, "match_id", "left")
-    games = team_games(fixtures.fillna(1 / 3, ["p_home", "p_draw"]))
+    fixtures = matches.where(is_undecided() & has_two_teams()).join(expected_goals, "match_id", "left")
+    means = [f"expected_{side}_goals" for side in _SIDES]
+    games = team_games(fixtures.fillna(PRIOR_GOALS, means))
     own_game = [F.col(f"standing.{key}") == F.col(f"game.{key}") for key in TEAM_SEASON_KEY]
     counted = (is_upcoming() & (F.col("match_date") < F.col("as_of"))).eqNullSafe(True)
     left = table.alias("standing").join(games.alias("game"), [*own_game, ~counted], "left")
-    return left.select(*_LINE_COLUMNS, "match_id", "venue", "p_home", "p_draw")
+    return left.select(*_LINE_COLUMNS, "match_id", "venue", *means)
 
 
 def _play_out(games: DataFrame, runs: int, seed: int) -> DataFrame:
-    """Each line's final points in every run. Ranges keep a team's games together, so runs sum map-side."""
+    """Each line's final figures in every run. Ranges keep a team's games together, so runs sum map-side."""
+    home_margin = _goals_by_dice("home", seed) - _goals_by_dice("away", seed)
+    margin = F.col("margin")
+    earned = F.when(margin > 0, POINTS_FOR_WIN).when(margin == 0, POINTS_FOR_DRAW).otherwise(0)
     return (
         checkpoint(games)
         .repartitionByRange(shuffle_partitions(games.sparkSession), "line", "match_id")
+        .withColumns({f"{side}_at_most": _poisson_steps(F.col(f"expected_{side}_goals")) for side in _SIDES})
         .withColumn("run", F.explode(F.sequence(F.lit(1), F.lit(runs))))
+        .withColumn("margin", F.when(at_home(), 1).otherwise(-1) * home_margin)
         .groupBy(*_LINE_COLUMNS, "run")
         .agg(
             F.count("match_id").alias("remaining"),
-            (F.col("points") + F.sum(_points_by_dice(seed))).alias("final_points"),
+            (F.col("points") + F.sum(earned)).alias("final_points"),
+            (F.col("goal_difference") + F.coalesce(F.sum(margin), F.lit(0))).alias("final_difference"),
         )
     )
 
 
-def _points_by_dice(seed: int) -> Column:
-    roll = F.pmod(F.xxhash64("match_id", "run", F.lit(seed)), _DICE_SIDES) / _DICE_SIDES
-    drawn, home_won = roll < F.col("p_draw"), roll < F.col("p_draw") + F.col("p_home")
-    return F.when(drawn, POINTS_FOR_DRAW).when(home_won == at_home(), POINTS_FOR_WIN).otherwise(0)
+def _poisson_steps(mean: Column) -> Column:
+    """The chances of at most 0, 1, 2, ... goals, on to where less is left than one side of the dice."""
+    counts = F.sequence(F.lit(1), F.ceil(mean + 7 * F.sqrt(mean) + 12))
+
+    def extended(steps: Column, goals: Column) -> Column:
+        exactly = steps["exactly"] * mean / goals
+        at_most = F.array_append(steps["at_most"], F.element_at(steps["at_most"], -1) + exactly)
+        return F.struct(exactly.alias("exactly"), at_most.alias("at_most"))
+
+    none = F.struct(F.exp(-mean).alias("exactly"), F.array(F.exp(-mean)).alias("at_most"))
+    return F.aggregate(counts, none, extended)["at_most"]
+
+
+def _goals_by_dice(side: str, seed: int) -> Column:
+    """The number of steps that a roll passes. The usual scores are spelled out, which is faster than a filter."""
+    roll = F.pmod(F.xxhash64("match_id", F.lit(side), "run", F.lit(seed)), _DICE_SIDES) / _DICE_SIDES
+    steps = F.col(f"{side}_at_most")
+    usual = (F.when(roll < steps[goals], goals) for goals in range(_USUAL_GOALS))
+    return F.coalesce(*usual, F.array_size(F.filter(steps, lambda step: step <= roll)))
