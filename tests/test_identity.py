@@ -20,8 +20,11 @@ LEAGUE_PLACES = {
     "Larkfield City": ["2023"],
     "Maple Park U21": ["2023"],
     "Oakhurst": ["2023"],
+    "Quarry Larkfield United": ["2024"],
+    "First National Bank of Tidewater Oakhurst": ["2025"],
+    "Yarrow": ["2023"],
 }
-ONE_OFF_NAMES = ["ELMSTEAD  FC", "Bircwhood Town", "Larkfield", "Maple Park U23"]
+ONE_OFF_NAMES = ["ELMSTEAD  FC", "Bircwhood Town", "Larkfield", "Maple Park U23", "Yarow"]
 
 ALL_SPELLINGS = """
     SELECT unnest([home_team, away_team]) AS team FROM raw_matches
@@ -51,6 +54,9 @@ def clubs():
         ("Ashford Rovers", "Kiln Tidewater Ashford Rovers", "sponsor"),
         ("ELMSTEAD  FC", "Élmstead F.C.", "spelling"),
         ("Bircwhood Town", "Birchwood Town", "typo"),
+        ("Yarow", "Yarrow", "typo"),
+        ("Oakhurst", "First National Bank of Tidewater Oakhurst", "sponsor"),
+        ("Larkfield United", "Quarry Larkfield United", "sponsor"),
         ("Hazel Vale", "Northern Comets", "succession"),
     ],
 )
@@ -60,7 +66,7 @@ def test_names_of_one_club_are_linked(clubs, name, club, evidence):
 
 @pytest.mark.parametrize(
     "name",
-    ["Birchwood Town Reserves", "Oakhurst Veterans", "Larkfield United", "Larkfield City", "Maple Park U23", ""],
+    ["Birchwood Town Reserves", "Oakhurst Veterans", "Larkfield", "Larkfield City", "Maple Park U23", ""],
 )
 def test_similar_names_of_different_clubs_stay_apart(clubs, name):
     assert clubs[name] == (name, None)

@@ -1,5 +1,7 @@
 """Which team names belong to one club. The source knows teams by name only."""
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,10 +10,8 @@ from touchline.models.games import SEASON_KEY, TEAM_SEASON_KEY, has_two_teams, w
 from touchline.operators.components import connected_components
 from touchline.operators.keyed import all_present, union_all
 from touchline.operators.skew import join_side, lookup
-from touchline.runtime import checkpoint
+from touchline.runtime import checkpoint, scratch_folder, store
 
-SPONSOR_WORDS = 3
-MIN_LENGTH_FOR_TYPO = 8
 MAX_TYPO_SHARE = 0.2
 MIN_SCORERS_MOVED = 3
 
@@ -33,9 +33,9 @@ def resolve_clubs(matches: DataFrame, standings: DataFrame, scorers: DataFrame)
 
     Spellings that agree without case, accents and punctuation are one *name*. Names are linked if one is
     the other with a sponsor added, a rare typo of it, or its successor with the same scorers. A club is
-    a connected group of links. Wrongly joining two clubs is worse than leaving one split, so a link, or
-    a whole group, is given up if its names have played each other or both have a league place in one
-    season. ``linked_by`` lists the kinds of evidence that tie the spelling to others.
+    a connected group of links. Two names are different clubs if they have played each other or both have a
+    league place in one season; the weakest links that could lie between such names are cut until they are
+    apart. ``linked_by`` lists the kinds of evidence that tie the spelling to others.
     """
     uses = checkpoint(
         _mentions(matches, standings, scorers).groupBy(*TEAM_SEASON_KEY).agg(F.count("*").alias("mentions"))
@@ -99,28 +99,31 @@ def _bare(folded: Column) -> Column:
     return F.when(words == "", folded).otherwise(words)
 
 
+def _words(name: str) -> Column:
+    return F.size(F.split(name, " "))
+
+
 def _sponsor_links(names: DataFrame) -> DataFrame:
-    """Link a name to each known name that is left when a few words are taken off its front or its end."""
-    words = F.size(F.split("name", " "))
-    stems = [
-        F.when(words > dropped, F.call_function("substring_index", "name", F.lit(" "), end * (words - dropped)))
-        for dropped in range(1, SPONSOR_WORDS + 1)
-        for end in (1, -1)
-    ]
-    shortened = names.select(F.col("name").alias("a"), F.explode(F.array(*stems)).alias("b"))
-    known = shortened.where(all_present("b")).join(names.selectExpr("name AS b"), "b")
-    return known.withColumn("evidence", F.lit("sponsor"))
+    """Link a name to each known name that is left when any number of words is taken off its front or its end."""
+    kept = F.explode(F.sequence(1 - _words("name"), _words("name") - 1)).alias("kept")
+    shortened = (
+        names.select(F.col("name").alias("a"), kept)
+        .where("kept != 0")
+        .selectExpr("a", "substring_index(a, ' ', kept) AS b")
+    )
+    return shortened.join(names.selectExpr("name AS b"), "b").withColumn("evidence", F.lit("sponsor"))
 
 
 def _typo_links(uses: DataFrame) -> DataFrame:
     """Link a rare name to a common one of the same competition that is one slip of the hand away.
 
     Such names agree once a letter is dropped from one or both. Each name is tied only to the most used
-    name it agrees with, so similar names are never paired up. Numbers must match: U21 is not U23.
+    name it agrees with, so similar names are never paired up. Numbers must match: U21 is not U23. The
+    more of a name the slip changes, the rarer the name has to be.
     """
-    used = uses.where(all_present("competition") & (F.length("name") >= MIN_LENGTH_FOR_TYPO))
     shapes = (
-        used.groupBy("competition", "name")
+        uses.where(all_present("competition"))
+        .groupBy("competition", "name")
         .agg(F.sum("mentions").alias("mentions"))
         .selectExpr("*", "xxhash64(competition, regexp_replace(name, '[^0-9]', '')) AS scope")
         .selectExpr("*", "explode(sequence(1, length(name) + 1)) AS dropped")
@@ -132,7 +135,9 @@ def _typo_links(uses: DataFrame) -> DataFrame:
         F.min("mentions").alias("fewest"),
     )
     typos = lookup(shapes, leaders.where("fewest <= rare"), ["shape"])
-    typos = typos.where("mentions <= rare AND levenshtein(name, b) <= 2")
+    slips = F.levenshtein("name", "b")
+    agreement = 1 - F.try_divide(slips, F.greatest(F.length("name"), F.length("b")))
+    typos = typos.where((slips <= 2) & (F.col("mentions") <= F.col("rare") * agreement**2))
     return typos.selectExpr("name AS a", "b", "'typo' AS evidence").distinct()
 
 
@@ -162,8 +167,7 @@ def _succession_links(scorers: DataFrame, names: DataFrame) -> DataFrame:
 
 def _linked_groups(links: DataFrame, name_of: DataFrame, matches: DataFrame, standings: DataFrame) -> DataFrame:
     """The ``group`` and ``evidence`` of each name whose links survive the tests for being two clubs."""
-    ends = links.select(F.explode(F.array("a", "b")).alias("name"), F.struct("a", "b").alias("group"), "evidence")
-    name_of = join_side(name_of.join(ends.select("name").distinct(), "name"))
+    name_of = join_side(name_of.join(_ends(links).select("name").distinct(), "name"))
     places = checkpoint(standings.join(name_of, "team").select("name", "season").dropna().distinct())
     rivals = checkpoint(
         with_pairing(matches.where(has_two_teams()))
@@ -174,14 +178,43 @@ def _linked_groups(links: DataFrame, name_of: DataFrame, matches: DataFrame, sta
         .distinct()
     )
 
-    def consistent(members: DataFrame) -> DataFrame:
+    def conflicts(members: DataFrame) -> DataFrame:
+        """The names that are known to be another club than some name of their ``group``."""
         seats = members.select("name", "group").distinct()
         met = seats.join(rivals, "name").join(seats.toDF("rival", "group"), ["rival", "group"])
-        concurrent = seats.join(places, "name").groupBy("group", "season").count().where("count > 1")
-        return checkpoint(members.join(met.select("group").union(concurrent.select("group")), "group", "anti"))
+        placed = seats.join(places, "name")
+        shared = placed.groupBy("group", "season").count().where("count > 1")
+        both_rivals = met.select(F.explode(F.array("name", "rival")).alias("name"), "group")
+        return checkpoint(both_rivals.union(lookup(placed, shared, ["group", "season"]).select("name", "group")))
 
     # Each link is tested as a group of two, and then the groups that the surviving links form.
-    ends = consistent(ends)
-    groups = consistent(connected_components(ends.select("group.*")).toDF("name", "group"))
-    evidence = ends.groupBy("name").agg(F.sort_array(F.collect_set("evidence")).alias("evidence"))
-    return groups.join(evidence, "name")
+    refuted = conflicts(_ends(links).withColumn("group", F.struct("a", "b"))).select("group.*")
+    links = checkpoint(links.join(refuted, ["a", "b"], "anti"))
+    with scratch_folder(links.sparkSession, "clubs") as scratch:
+        for attempt in count():
+            groups = checkpoint(connected_components(links).toDF("name", "group"))
+            if (contested := conflicts(groups)).isEmpty():
+                break
+            weakest = _weakest_links(links, groups, contested)
+            links = store(links.join(weakest, ["a", "b"], "anti"), f"{scratch}/{attempt}")
+        evidence = _ends(links).groupBy("name").agg(F.sort_array(F.collect_set("evidence")).alias("evidence"))
+        return checkpoint(groups.join(evidence, "name"))
+
+
+def _ends(links: DataFrame) -> DataFrame:
+    return links.select("*", F.explode(F.array("a", "b")).alias("name"))
+
+
+def _weakest_links(links: DataFrame, groups: DataFrame, contested: DataFrame) -> DataFrame:
+    """In each group with ``contested`` names, the links whose shorter name has the fewest words.
+
+    A link to an uncontested name that has no other link leads nowhere, so it is never to blame.
+    """
+    pairs = links.select("a", "b").distinct()
+    dead_ends = _ends(pairs).groupBy("name").count().where("count = 1").join(contested, "name", "anti")
+    for end in ("a", "b"):
+        pairs = pairs.join(dead_ends.select(F.col("name").alias(end)), end, "anti")
+    troubled = groups.join(contested.select("group").distinct(), "group", "semi").withColumnRenamed("name", "a")
+    suspects = pairs.join(troubled, "a").withColumn("strength", F.least(_words("a"), _words("b")))
+    weakest = suspects.groupBy("group").agg(F.min("strength").alias("strength"))
+    return lookup(suspects, weakest, ["group", "strength"]).select("a", "b")
