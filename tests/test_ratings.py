@@ -7,6 +7,7 @@ from touchline.ratings import queries
 from touchline.ratings.elo import elo_ratings
 from touchline.ratings.networks import win_graph_rank
 from touchline.ratings.schedule import schedule_adjusted_ratings
+from touchline.runtime import temporary_settings
 from touchline.sources.feeds import MATCHES
 
 
@@ -50,6 +51,11 @@ def test_elo_equals_one_replay_of_everything(matches, either_path):
     assert_close(elo_ratings(raw(MATCHES, matches)), brute_force.elo(matches), 1e-12)
 
 
+def test_elo_carries_ratings_from_batch_to_batch(spark, matches):
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_close(elo_ratings(raw(MATCHES, matches)), brute_force.elo(matches), 1e-12)
+
+
 def test_elo_by_half_year_equals_one_replay_of_everything(hot_keys):
     regrouped = [
         match(200 * half + n, f"T{(2 * n + half) % 6}", f"T{(2 * n + half + 1) % 6}", n % 4, 1)

@@ -22,7 +22,7 @@ from touchline.models.games import KICKOFF_ORDER, is_result
 from touchline.operators.components import connected_components
 from touchline.operators.keyed import all_present, key_sizes, union_all
 from touchline.operators.skew import join_side, lookup, oversized_groups
-from touchline.runtime import checkpoint, scratch_folder, store
+from touchline.runtime import checkpoint, scratch_folder, shuffle_partitions, store
 
 _NETWORK_KEY = ["competition", "network"]
 _RATINGS_SCHEMA = "competition string, team string, games bigint, rating double, peak_rating double"
@@ -40,8 +40,12 @@ class EloRules:
 STANDARD_RULES = EloRules()
 
 
-def elo_ratings(matches: DataFrame, rules: EloRules = STANDARD_RULES, longest_replay: int = 20_000_000) -> DataFrame:
-    """Each team's games, final rating and peak rating in every competition, over all its seasons."""
+def elo_ratings(matches: DataFrame, rules: EloRules = STANDARD_RULES, longest_replay: int = 2_000_000) -> DataFrame:
+    """Each team's games, final rating and peak rating in every competition, over all its seasons.
+
+    A network is replayed by half-year if it has more than a partition's even share of the results. One of
+    at most ``longest_replay`` results never is, because a single task is done with it sooner.
+    """
     results = matches.where(is_result() & all_present("competition", "match_date")).selectExpr(
         "competition",
         *KICKOFF_ORDER,
@@ -56,7 +60,8 @@ def elo_ratings(matches: DataFrame, rules: EloRules = STANDARD_RULES, longest_re
 
     oversized = join_side(oversized)
     divided = checkpoint(_with_network(results.join(oversized, "competition")))
-    sprawling = join_side(key_sizes(divided, _NETWORK_KEY).where(F.col("row_count") > longest_replay))
+    limit = max(longest_replay, results.count() // shuffle_partitions(matches.sparkSession))
+    sprawling = join_side(key_sizes(divided, _NETWORK_KEY).where(F.col("row_count") > limit))
     at_once = [undivided.join(oversized, "competition", "anti"), divided.join(sprawling, _NETWORK_KEY, "anti")]
     ratings = _replay(union_all(at_once), rules)
     if sprawling.isEmpty():
@@ -94,26 +99,31 @@ def _continued(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
 def _replay(results: DataFrame, rules: EloRules, opening: DataFrame | None = None) -> DataFrame:
     """Play each network's results in order, its teams starting from their ``opening`` ratings, if any."""
-    k, scale = rules.k, rules.scale
+    k, scale, key = rules.k, rules.scale, [*_NETWORK_KEY, "team"]
 
     def play(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, teams, done = None, {}, []
+        unfinished: dict[tuple, tuple] = {}
         for batch in batches:
-            rows = zip(*(batch[column].tolist() for column in batch), strict=True)
-            for competition, network, home, away, home_start, away_start, outcome in rows:
-                if (competition, network) != current:
-                    done += [(current[0], team, *entry) for team, entry in teams.items()]
-                    current, teams = (competition, network), {}
-                home_games, home_rating, home_peak = teams.get(home, (0, home_start, home_start))
-                away_games, away_rating, away_peak = teams.get(away, (0, away_start, away_start))
-                gain = k * (outcome - 1 / (1 + 10 ** ((away_rating - home_rating) / scale)))
-                teams[home] = (home_games + 1, home_rating + gain, max(home_peak, home_rating + gain))
-                teams[away] = (away_games + 1, away_rating - gain, max(away_peak, away_rating - gain))
-            if done:
-                yield pd.DataFrame(done)
-                done = []
-        if teams:
-            yield pd.DataFrame([(current[0], team, *entry) for team, entry in teams.items()])
+            halves = (batch[[*key[:2], f"{side}_team", f"{side}_start"]] for side in ("home", "away"))
+            sides = pd.concat(half.set_axis([*key, "start"], axis=1) for half in halves)
+            codes, entering = sides.groupby(key, sort=False).ngroup().tolist(), sides.drop_duplicates(key)
+            teams = list(entering[key].itertuples(index=False, name=None))
+            openings = (unfinished.get(team, (0, start, start)) for team, start in zip(teams, entering["start"]))
+            games, ratings, peaks = map(list, zip(*openings))
+            for home, away, outcome in zip(codes, codes[len(batch) :], batch["outcome"].tolist()):
+                gain = k * (outcome - 1 / (1 + 10 ** ((ratings[away] - ratings[home]) / scale)))
+                ratings[home], ratings[away] = ratings[home] + gain, ratings[away] - gain
+                games[home], games[away] = games[home] + 1, games[away] + 1
+                risen = home if gain > 0 else away
+                peaks[risen] = max(peaks[risen], ratings[risen])
+            unfinished |= zip(teams, zip(games, ratings, peaks))
+            # Only the batch's last network can go on in the next.
+            last = teams[codes[-1]][:2]
+            if next(iter(unfinished))[:2] != last:
+                done = [team for team in unfinished if team[:2] != last]
+                yield pd.DataFrame([(team[0], team[2], *unfinished.pop(team)) for team in done])
+        if unfinished:
+            yield pd.DataFrame([(team[0], team[2], *entry) for team, entry in unfinished.items()])
 
     for side in ("home", "away"):
         start = F.lit(rules.start)
