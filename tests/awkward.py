@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from tests.builders import document
 from touchline.models.games import MATCH_STATUSES
 from touchline.models.staging import SCORER_COUNTERS, STANDING_COUNTERS
-from touchline.sources.feeds import FEEDS, MATCHES, SCORERS, STANDINGS, Feed
+from touchline.sources.feeds import FEEDS, FEEDS_BY_ENTITY, MATCHES, SCORERS, STANDINGS, Feed
 
 TEAMS = ["Ash", "ash", "Ash ", "", "Élm", "Élm", "Oak's \"XI\"", "～", "\U0001f332", "Yew\tTown", "x" * 500]
 COMPETITIONS = ["Big"] * 5 + ["big", "", "Cup/Ü%"]
@@ -39,7 +39,7 @@ class AwkwardData:
         self.payload_ids = iter(self.random.sample(range(-500, 5000), 2000))
 
     def tables(self) -> dict[str, list[dict]]:
-        return {
+        tables = {
             "raw_matches": [self.stored(self.match(number)) for number in range(-20, 900)],
             "raw_standings": [self.stored(self.standing(self.random.choice(TEAMS))) for _ in range(300)],
             "raw_scorers": [self.stored(self.scorer(self.random.choice(PLAYERS))) for _ in range(500)],
@@ -48,6 +48,8 @@ class AwkwardData:
             "scorer_payloads": self.with_copies([self.payload(SCORERS) for _ in range(120)]),
             "feed_responses": self.with_copies([self.response(feed) for feed in FEEDS for _ in range(160)]),
         }
+        asked_again = self.random.choices(tables["feed_responses"], k=300)
+        return tables | {"feed_corrections": self.with_copies([self.correction(request) for request in asked_again])}
 
     def chance(self, probability: float) -> bool:
         return self.random.random() < probability
@@ -137,6 +139,11 @@ class AwkwardData:
             "body": self.random.choice(broken) if self.chance(0.12) else f" \n{text}\t",
         }
 
+    def correction(self, request: dict) -> dict:
+        answer = self.response(FEEDS_BY_ENTITY.get(request["entity"], MATCHES))
+        ids = {"correction_id": answer["payload_id"], "payload_id": request["payload_id"] + 9000 * self.chance(0.05)}
+        return {**answer, **ids, "corrected_at": self.time(days=(30,))}
+
     def with_copies(self, rows: list[dict]) -> list[dict]:
         rows = rows + self.random.choices(rows, k=len(rows) // 5)
         self.random.shuffle(rows)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from touchline.sources.feeds import MATCHES, RESPONSE_SCHEMA, SCORERS, STANDINGS, Feed
+from touchline.sources.feeds import CORRECTION_SCHEMA, MATCHES, RESPONSE_SCHEMA, SCORERS, STANDINGS, Feed
 from touchline.warehouse.layout import RAW_TABLES
 
 START = datetime(2024, 8, 17, 14)
@@ -19,6 +19,7 @@ START = datetime(2024, 8, 17, 14)
 SCHEMAS = {
     **{spec.name: spec.schema for spec in RAW_TABLES.values()},
     "feed_responses": RESPONSE_SCHEMA,
+    "feed_corrections": CORRECTION_SCHEMA,
     "match_payloads": MATCHES.payload_schema,
     "standing_payloads": STANDINGS.payload_schema,
     "scorer_payloads": SCORERS.payload_schema,
@@ -137,6 +138,11 @@ def response(feed: Feed, payload_id: int, body, status_code=200, fetched_at=None
     }
 
 
+def correction(correction_id: int, payload_id: int, body, status_code=200) -> dict:
+    answer = response(MATCHES, payload_id, body, status_code)
+    return {**answer, "correction_id": correction_id, "corrected_at": day(100)}
+
+
 # A sound four-team season on which every check passes.
 MINI_MATCHES = [
     match(1, "A", "D", 3, 0),

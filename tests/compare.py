@@ -14,6 +14,7 @@ TABLES = (
     "raw_standings",
     "raw_scorers",
     "feed_responses",
+    "feed_corrections",
     "match_payloads",
     "standing_payloads",
     "scorer_payloads",

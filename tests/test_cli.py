@@ -91,6 +91,17 @@ def test_a_wrong_folder_or_format_is_refused(spark, run, arguments):
         assert run(*arguments) == cli.BAD_USAGE
 
 
+def test_refreshing_one_competition_then_replaying_and_repairing(run, warehouse, tmp_path):
+    body = document(STANDINGS, [standing("A")])
+    answers = [response(STANDINGS, 1, body, 203), response(STANDINGS, 2, body, 500, code="Other")]
+    landed = write_dataset(tmp_path / "data", {"feed_responses": answers}) + "/feed_responses.parquet"
+    assert run("refresh", "--responses", landed, "--competitions", "L") == cli.DONE
+    quarantine = warehouse.table(QUARANTINE_TABLES[STANDINGS])
+    assert quarantine.read().select("payload_id").collect() == [(1,)]
+    assert run("replay", "--passing", 200, 203) == run("repair") == cli.DONE
+    assert quarantine.read().isEmpty()
+
+
 def test_a_busy_warehouse_is_reported(run, warehouse, tmp_path):
     assert run("import", "--data", write_dataset(tmp_path / "data", {})) == cli.DONE
     with run_lock(warehouse):

@@ -6,6 +6,7 @@ import pytest
 
 from tests.builders import write_dataset
 from tests.compare import assert_same_table, plan_of, run_sql
+from tests.observe import recorded_plans
 from touchline.definitions import SQL_FILES, sql_definition
 from touchline.registry import all_queries
 from touchline.runtime import temporary_settings
@@ -19,15 +20,19 @@ OVER_TIMELINES = [
     "rolling_form",
     "standings_at_kickoff",
     "standings_history",
+    "standings_regressions",
     "team_streaks",
 ]
 NEEDING_ROWS_TO_START = [
     "approx_season_participants",
     "club_identity_resolution",
+    "competition_refresh",
     "daily_refresh",
     "incremental_team_form",
     "match_goals_forecast",
     "match_outcome_forecast",
+    "quarantine_replay",
+    "repair_snapshot_grain",
     "scan_landed_files",
     "schedule_adjusted_ratings",
     "season_points_forecast",
@@ -40,11 +45,13 @@ NEEDING_ROWS_TO_START = [
 
 
 def assert_as_defined(spark, name, folder):
-    result = QUERIES[name](spark, folder)
+    with recorded_plans() as plans:
+        result = QUERIES[name](spark, folder)
     expected = run_sql(sql_definition(name), folder)
     assert expected.num_rows, "an empty result would prove nothing"
     assert_same_table(result.toArrow(), expected)
-    assert not {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"} & set(plan_of(result).split())
+    steps = " ".join([*plans, plan_of(result)]).split()
+    assert not {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"} & set(steps)
 
 
 @pytest.mark.parametrize("name", DEFINED)

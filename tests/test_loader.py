@@ -1,4 +1,5 @@
 import json
+from itertools import permutations
 
 import pytest
 
@@ -19,7 +20,9 @@ from tests.builders import (
 from tests.compare import data_files
 from touchline.ingest.loader import CORRECTIONS_WIN, EARLIEST_WINS, KEEP_STORED, Loader
 from touchline.operators import skew
+from touchline.runtime import temporary_settings
 from touchline.sources.feeds import FEEDS, MATCHES, SCORERS, STANDINGS
+from touchline.warehouse.table import BUCKETS_SETTING
 
 
 def load(loader, *documents):
@@ -64,6 +67,26 @@ def test_each_rule_picks_its_version_of_a_match(warehouse, rule, winner):
     assert stored(loader, "home_score", "season", "inserted_at") == [(winner, f"202{winner}", day(winner))]
 
 
+def test_polls_store_the_same_score_in_every_order_of_arrival(warehouse):
+    goals, orders = {1: 1, 2: 7, 3: 1}, list(permutations([1, 2, 3]))
+    loader = Loader(warehouse, MATCHES, CORRECTIONS_WIN)
+    for polls in zip(*orders):
+        versions = {10 * n + poll: match(n, home_score=goals[poll]) for n, poll in enumerate(polls)}
+        load(loader, *(payload(MATCHES, number, [version]) for number, version in versions.items()))
+    assert stored(loader, "home_score") == [(1,)] * len(orders)
+
+
+def test_updating_one_competition_rewrites_only_its_bucket(spark, warehouse):
+    lines = raw(STANDINGS, [standing("A", competition=f"L{n}") for n in range(40)])
+    with temporary_settings(spark, {BUCKETS_SETTING: "5"}):
+        Loader(warehouse, STANDINGS).import_history(lines)
+    loader = Loader(warehouse, STANDINGS)
+    before = data_files(loader.table)
+    load(loader, payload(STANDINGS, 1, [standing("A", won=2)], competition="L7"))
+    assert (len(before), len(before - data_files(loader.table))) == (5, 1)
+    assert stored(loader, "won") == [(1,)] * 39 + [(2,)] and loader.table.read_partition("2024").count() == 40
+
+
 def test_a_late_first_version_does_not_undo_a_correction(warehouse):
     load(Loader(warehouse, MATCHES, CORRECTIONS_WIN), payload(MATCHES, 2, [match(9)]))
     appending = Loader(warehouse, MATCHES, EARLIEST_WINS)

@@ -85,9 +85,9 @@ def test_odd_matches():
     }
 
 
-def test_form_prunes_the_scan_and_limits_games_before_the_shuffle(spark, sample):
+def test_form_filters_in_the_scan_and_limits_games_before_the_shuffle(spark, sample):
     mart = team_form(STG_MATCHES.apply(Dataset(spark, sample).matches)).where(F.col("competition") == "Cup")
     plan = plan_of(mart)
-    assert "EqualTo(status,FINISHED)" in plan
+    assert "EqualTo(status,FINISHED)" in plan and "In(season, [" in plan
     assert "inserted_at" not in plan
     assert "row_number(), 5, Partial" in plan

@@ -1,4 +1,5 @@
 import os
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -7,16 +8,35 @@ from threading import Barrier
 import pytest
 from py4j.protocol import Py4JError
 
-from tests.builders import day, document, match, payload, payloads, raw, response, responses, scorer, standing
+from tests.builders import (
+    correction,
+    day,
+    document,
+    frame,
+    match,
+    payload,
+    payloads,
+    raw,
+    response,
+    responses,
+    scorer,
+    standing,
+    write_dataset,
+)
 from tests.compare import bag, data_files
+from tests.observe import recorded_plans
 from touchline.ingest.loader import CORRECTIONS_WIN, Loader
-from touchline.models.build import FORM_MART, STANDINGS_MART
+from touchline.models.build import FORM_MART, STANDINGS_MART, rebuild_models
 from touchline.models.staging import STG_SCORERS
 from touchline.plans.backlog import Backlog, Task
 from touchline.plans.gated import gated_build
 from touchline.plans.incremental import update_league_table, update_team_form
 from touchline.plans.lock import RunInProgress, run_lock
-from touchline.sources.feeds import MATCHES, SCORERS, STANDINGS
+from touchline.plans.refresh import daily_refresh, import_history, refresh_competitions
+from touchline.plans.repair import repair_grain
+from touchline.plans.replay import replay_quarantine
+from touchline.sources.datasets import Dataset
+from touchline.sources.feeds import CORRECTION_SCHEMA, MATCHES, SCORERS, STANDINGS
 from touchline.sources.files import Folder
 from touchline.warehouse.catalog import Warehouse
 from touchline.warehouse.layout import MART_STANDINGS, MART_TEAM_FORM, RAW_SCORERS
@@ -160,3 +180,100 @@ def test_a_stopped_update_is_completed_by_the_next(warehouse, monkeypatch, step)
         update_team_form(warehouse, moved)
     updated = update_team_form(warehouse, moved).select("competition", "team", "form_string")
     assert sorted(updated.collect()) == [("Cup", "A", "L"), ("Cup", "B", "W")]
+
+
+def with_history(warehouse, folder, **tables):
+    data = Dataset(warehouse.spark, write_dataset(folder / "data", tables))
+    import_history(warehouse, data)
+    return data
+
+
+def test_marts_and_their_updates_read_only_current_seasons_in_full(warehouse, tmp_path):
+    matches = [match(1, season="2020"), match(2)]
+    with_history(warehouse, tmp_path, raw_matches=matches, raw_standings=[standing("A", season="2020"), standing("A")])
+    with recorded_plans() as plans:
+        rebuild_models(warehouse)
+        update_league_table(warehouse, payloads(STANDINGS, payload(STANDINGS, 1, [standing("B")])))
+        update_team_form(warehouse, payloads(MATCHES, payload(MATCHES, 1, [match(3)])))
+    marts = [plan for plan in plans if "points_per_game" in plan and ".raw_" in plan]
+    scans = re.findall(r"FileScan parquet \S+\.raw_.*PartitionFilters: \[(.*?)\]", "\n".join(marts))
+    assert len(marts) == 4 and scans and all(re.search(r"part#.* = 2024\)$", pruning) for pruning in scans)
+
+
+def test_the_daily_job_reads_the_responses_once(warehouse, tmp_path):
+    answers = [response(MATCHES, 1, document(MATCHES, [match(1)])), response(SCORERS, 2, "slow down", 429)]
+    data = Dataset(warehouse.spark, write_dataset(tmp_path / "data", {"feed_responses": answers}))
+    with recorded_plans() as plans:
+        daily_refresh(warehouse, data.responses)
+    assert len(re.findall("FileScan .*feed_responses", "\n".join(plans))) == 1
+
+
+def test_a_late_response_opens_its_date_again(warehouse):
+    def answer(payload_id, days, *matches):
+        return response(MATCHES, payload_id, document(MATCHES, matches), fetched_at=day(days))
+
+    in_time, late = [answer(1, 1, match(1)), answer(2, 2, match(2, home_score=5))], answer(3, 1.1, match(2), match(3))
+    Backlog(warehouse, responses(*in_time), retries=0).run()
+    backlog = Backlog(warehouse, responses(*in_time, late), retries=0)
+    assert backlog.pending() == [Task(day(1).date(), "matches")]
+    assert [row.responses for row in sorted(backlog.run().collect())] == [2, 1] and backlog.pending() == []
+    scores = Loader(warehouse, MATCHES).table.read().select("match_id", "home_score")
+    assert dict(scores.collect()) == {1: 1, 2: 1, 3: 1}
+
+
+def test_a_replayed_response_loads_once_and_leaves_the_quarantine(warehouse):
+    def listing(**goals):
+        return document(SCORERS, [scorer(name, goals=scored) for name, scored in goals.items()])
+
+    # Two made-up failures, a good answer with an unusual status, and a newer answer that loads at once.
+    answers = [(1, "<html>", 200), (2, "slow down", 429), (3, listing(R=3), 203), (4, listing(P=4), 200)]
+    loader = Loader(warehouse, SCORERS)
+    loader.load_responses(responses(*(response(SCORERS, *answer) for answer in answers)))
+    again = [correction(7, 1, None, 500), correction(8, 1, listing(P=1, Q=1)), correction(9, 2, "{")]
+    report = replay_quarantine(warehouse, frame(again, CORRECTION_SCHEMA), passing=(200, 203)).drop("entity")
+    assert sorted(report.collect()) == [(1, 8, "accepted", 1), (2, 9, "malformed", 0), (3, None, "accepted", 1)]
+    assert dict(loader.table.read().select("player_name", "goals").collect()) == {"P": 4, "Q": 1, "R": 3}
+    assert loader.quarantine.read().collect() == [(2, day(2), "bad_json", "{")]
+
+    files = data_files(loader.table) | data_files(loader.quarantine)
+    assert replay_quarantine(warehouse, frame(again, CORRECTION_SCHEMA), passing=(200, 203)).count() == 1
+    assert data_files(loader.table) | data_files(loader.quarantine) == files
+
+
+def test_a_refresh_of_one_competition_neither_loads_nor_checks_the_others(warehouse, tmp_path):
+    with_history(warehouse, tmp_path, raw_standings=[standing("A"), standing("Z", competition="Other", points=99)])
+    rebuild_models(warehouse)
+    chosen = response(STANDINGS, 1, document(STANDINGS, [standing("A", 2)]))
+    other = response(STANDINGS, 2, document(STANDINGS, [standing("Z", 2)], "Other"), code="O")
+    refreshed = refresh_competitions(warehouse, responses(chosen, other), ["L", "unknown"])
+    assert refreshed.competitions.collect() == [("League",)]
+    assert [row.passed for row in refreshed.report.collect()] == [True] * 23
+    assert dict(warehouse.table(MART_STANDINGS).read().select("team", "points").collect()) == {"A": 6, "Z": 99}
+
+
+def test_a_rebuild_reports_the_teams_that_changed(warehouse):
+    old = [standing("Same", 9), standing("Gone", 2), standing("Doubled")]
+    new = [standing("Same", 9), standing("New", 3), standing("Doubled"), standing("Doubled")]
+    for lines in (old, new):
+        STANDINGS_MART.rebuild(warehouse, STANDINGS_MART.source.apply(raw(STANDINGS, lines)))
+    assert [row[2:] for row in sorted(STANDINGS_MART.changes(warehouse).collect())] == [
+        ("Doubled", "changed", "2024", "2024", 3, 3, 3, 3),
+        ("Gone", "removed", "2024", None, 6, None, 2, None),
+        ("New", "added", None, "2024", None, 9, None, 2),
+    ]
+
+
+def test_a_repair_archives_surplus_rows_once_and_leaves_sound_seasons_alone(warehouse, tmp_path):
+    repeated = [scorer("P", assists=0, competition=None), scorer("P", competition=None, inserted_at=day(9))]
+    staying = [scorer("P", competition=None), scorer("P", season="2020")]
+    with_history(warehouse, tmp_path, raw_scorers=repeated + staying)
+    table = warehouse.table(RAW_SCORERS)
+    sound = {path for path in data_files(table) if "part=2020" in path}
+    for _ in range(2):
+        assert sorted(repair_grain(warehouse).select("id", "action", "kept_id", "conflicting").collect()) == [
+            (0, "archived", 2, True),
+            (1, "archived", 2, False),
+            (2, "kept", 2, False),
+            (3, "kept", 3, False),
+        ]
+    assert sound and sound < data_files(table)

@@ -1,7 +1,9 @@
 import pytest
 
 from tests.builders import MINI_SEASON, match, raw, scorer, standing
+from tests.compare import plan_of
 from touchline.models.build import derive_models
+from touchline.quality import queries
 from touchline.quality.checks import QueryCheck, RowCheck, count_violations, run_checks
 from touchline.quality.suite import STANDARD_CHECKS, checks_on, quality_report
 from touchline.sources.feeds import MATCHES, SCORERS, STANDINGS
@@ -26,6 +28,11 @@ def test_a_sound_season_passes_the_standard_checks_but_not_stricter_ones(models)
     assert {name: count for (_, name), count in found.items() if count} == {"no_thrashing": 1, "somebody_beat_them": 1}
 
 
+def test_the_report_derives_each_relation_once(spark, sample):
+    # One scan for each staging view, one for the statuses, and the two that each mart is derived from.
+    assert plan_of(queries.quality_report(spark, sample)).count("FileScan") <= 3 + 1 + 2 * 2
+
+
 def test_every_standard_check_can_fail():
     bad_line = standing("A", played=9, points=90, goal_difference=5)
     lines = raw(STANDINGS, [bad_line, bad_line, standing(None, position=None)])

@@ -3,11 +3,13 @@ import os
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import CLOCK_CHANGE
 from tests.builders import MINI_SEASON, document, match, raw, response, responses, scorer, standing
 from tests.compare import bag
 from touchline.ingest.inspection import inspect_documents, set_aside_malformed
+from touchline.ingest.monitoring import schema_drift
 from touchline.ingest.records import flatten
 from touchline.runtime import temporary_settings
 from touchline.sources.bodies import decode_responses
@@ -21,6 +23,8 @@ GOOD = {
     SCORERS: json.dumps(document(SCORERS, [scorer("P")])),
 }
 
+BEYOND_SPARKS_LIMITS = [f'"deep": {"[" * 50_000}{"]" * 50_000}', f'"long": {"9" * 5_000}', f'"{"k" * 60_000}": 1']
+
 # Made-up corruptions of the good bodies: the text to replace, its replacement and the expected reason.
 EDITS = {
     MATCHES: [
@@ -28,6 +32,13 @@ EDITS = {
         ('"id": 7', '"id": 9223372036854775807', None),
         ('"id": 7', '"id": "first", "id": 7', None),
         ('"season": "2024"', '"season": 2024', None),
+        ('"season": "2024"', f'"season": {2**70}', None),
+        ('"season": "2024"', '"season": 2024.0', "bad_type"),
+        *(('"id": 7', f'{extra}, "id": 7', None) for extra in BEYOND_SPARKS_LIMITS),
+        *(('"id": 7', extra, "missing_key") for extra in BEYOND_SPARKS_LIMITS),
+        ('"home": 1', f'"home": {"9" * 5_000}', "bad_type"),
+        ('"home": 1', f'"home": {"[" * 2_000}{"]" * 2_000}', "bad_type"),
+        ('"home": 1', f'"home": {"[" * 50_000}', "bad_json"),
         ('"status"', '"\\u0073tatus"', None),
         ('"home": 1, ', "", "missing_key"),
         ('"id"', '"ID"', "missing_key"),
@@ -77,10 +88,23 @@ def test_a_good_body_with_another_status_is_unusable():
     assert decode_responses(answers, MATCHES).select("reason", "matches").collect() == [("bad_status", None)] * 2
 
 
-def test_decoding_keeps_text_and_reads_a_numeric_season():
-    body = document(SCORERS, [scorer('Zoë "Z" \U0001f945 ', None, 9)], season=2024)
+@pytest.mark.parametrize("season", [2024, 10**50])
+def test_decoding_keeps_text_and_reads_a_numeric_season(season):
+    body = document(SCORERS, [scorer('Zoë "Z" \U0001f945 ', None, 9)], season=season)
     records = flatten(decode_responses(responses(response(SCORERS, 1, body)), SCORERS), SCORERS)
-    assert records.first()[3:] == ("League", "2024", 'Zoë "Z" \U0001f945 ', None, 9, None, None)
+    assert records.first()[3:] == ("League", str(season), 'Zoë "Z" \U0001f945 ', None, 9, None, None)
+
+
+def test_decoding_leaves_the_sessions_settings_alone(spark):
+    before = spark.conf.getAll
+    decode_responses(responses(), MATCHES)
+    assert spark.conf.getAll == before and "spark.sql.variant.allowDuplicateKeys" not in before
+
+
+def test_drift_counts_every_level_of_a_very_deep_document():
+    body = f'{{"a": {"[" * 12_000}{"9" * 5_000}{"]" * 12_000}}}'
+    kinds = schema_drift(responses(response(MATCHES, 1, body))).groupBy("json_type").count()
+    assert dict(kinds.collect()) == {"array": 12_000, "number": 1}
 
 
 def test_landed_responses_read_back_unchanged(spark, awkward_tables, tmp_path):
@@ -136,6 +160,16 @@ def test_exporting_twice_leaves_one_exact_copy(spark, connections):
     assert copy.rdd.getNumPartitions() == connections
 
 
+def test_the_database_holds_real_timestamps_and_keeps_them_when_an_export_fails(spark):
+    rows, database = raw(STANDINGS, [standing("A", inserted_at=CLOCK_CHANGE), standing("B")]), Database.embedded(spark)
+    write_jdbc(rows, database, "lines")
+    beyond_the_calendar = rows.withColumn("inserted_at", F.expr("inserted_at + INTERVAL 9000 YEARS"))
+    with pytest.raises(Exception, match="date/time"):
+        write_jdbc(beyond_the_calendar, database, "lines")
+    query = """SELECT "id" FROM lines WHERE "inserted_at" = TIMESTAMP('2026-03-08 02:00:00')"""
+    assert spark.read.format("jdbc").load(url=database.url, query=query).collect() == [(0,)]
+
+
 def test_the_database_comes_from_session_settings(spark):
     # A made-up address and login.
     settings = {"url": "jdbc:example:football", "user": "coach", "password": "offside", "connections": "3"}

@@ -1,3 +1,4 @@
+import re
 from datetime import timedelta
 from functools import partial
 from itertools import count
@@ -7,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import START, arrow_table, day, fixture, match, payload, response, scorer, standing
+from tests.observe import recorded_plans
 from touchline.sources.feeds import MATCHES, SCORERS, STANDINGS
 from touchline.streaming.jobs import STREAMING_JOBS
 from touchline.streaming.runner import read_arrivals
@@ -75,6 +77,16 @@ def test_the_live_table_takes_back_corrected_results(deliver, deliver_through_a_
     ]
 
 
+def test_an_identical_poll_rewrites_no_file_of_the_live_table(deliver):
+    files = set(deliver("live-table", [payload(MATCHES, 1, [match(1)])]).inputFiles())
+    assert files and set(deliver("live-table", [payload(MATCHES, 2, [match(1)])]).inputFiles()) == files
+
+
+def test_a_match_delivered_again_counts_once(deliver):
+    deliver("live-form", [match(1), match(1)])
+    assert deliver("live-form", [match(1), match(2, away_score=1)]).where("team = 'A'").first()[3:] == (2, 4, 4, "W D")
+
+
 def test_a_late_game_takes_its_place_and_counts_once(deliver, deliver_through_a_crash):
     deliver("live-form", [match(number) for number in (2, 3, 4, 6, 7)])
     table = deliver_through_a_crash("live-form", [match(5, away_score=2), match(1, away_score=1)])
@@ -100,6 +112,16 @@ def test_a_late_response_joins_two_sessions(deliver, deliver_through_a_crash):
     ]
 
 
+def test_sessions_are_chained_from_the_weeks_in_reach_only(deliver):
+    before_monday = (16 * 24 - 14) * 60 - 5
+    deliver("retry-sessions", [poll(1, 0, 200), poll(2, before_monday, 500), poll(3, before_monday + 10, 500)])
+    with recorded_plans() as plans:
+        sessions = deliver("retry-sessions", [poll(4, before_monday + 20, 200)])
+    assert sorted(row.attempts for row in sessions.collect()) == [1, 3]
+    pruning = re.findall(r"FileScan parquet \S+\.poll_slots.*PartitionFilters: \[(.*?)\]", "\n".join(plans))
+    assert all(pruning) and any(">= 2024-08-26" in weeks for weeks in pruning)
+
+
 def test_the_crosscheck_pairs_late_partners_once(spark, deliver):
     settings = spark.conf.getAll
     table = payload(STANDINGS, 1, [standing("A", goals_for=2), standing("A", goals_for=4)])

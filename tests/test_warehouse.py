@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -6,8 +8,11 @@ from tests.awkward import SEASONS
 from tests.builders import frame
 from tests.compare import bag, data_files, plan_of
 from touchline.operators.merge import differs
+from touchline.sources.files import Folder
 from touchline.warehouse.catalog import Warehouse
 from touchline.warehouse.layout import TableSpec
+from touchline.warehouse.published import PublishedTable
+from touchline.warehouse.table import Table
 
 POINTS = TableSpec("points", "season string, team string, points int", split_by="season")
 
@@ -95,3 +100,23 @@ def test_a_failed_replacement_keeps_the_old_rows(table):
 def test_groups_are_replaced_across_partitions(table):
     table.replace_groups(frame([{"team": "A"}, {"team": "B"}], "team string"), rows(("2025", "B", 7)))
     assert sorted(table.read().collect()) == [("2024", "C", 4), ("2025", "B", 7)]
+
+
+@pytest.mark.parametrize(
+    ("owner", "step", "published"),
+    [(Table, "_empty", False), (Folder, "create_marker", False), (PublishedTable, "open", True)],
+)
+def test_a_broken_off_publication_leaves_one_whole_build(spark, warehouse, monkeypatch, owner, step, published):
+    def fail(*arguments):
+        raise OSError("lost the machine")
+
+    spec = replace(POINTS, published=True)
+    table, (first, old, new) = warehouse.table(spec), ([(season, "A", 1)] for season in ("2022", "2023", "2024"))
+    table.replace_all(rows(*first))
+    table.replace_all(rows(*old))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(owner, step, fail)
+        table.replace_all(rows(*new))
+    assert spark.table(table.name).collect() == old
+    reopened = Warehouse(spark, warehouse.location, database=f"after_{step}").table(spec)
+    assert spark.table(reopened.name).collect() == reopened.read().collect() == (new if published else old)

@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.models.build import published_models, rebuild_models
-from touchline.plans import gated, incremental, refresh
+from touchline.plans import gated, incremental, refresh, repair, replay
 from touchline.plans.backlog import Backlog
 from touchline.plans.lock import RunInProgress, run_lock
 from touchline.quality.suite import quality_report
 from touchline.registry import all_queries
 from touchline.runtime import build_session, checkpoint_measuring
 from touchline.sources.datasets import Dataset
-from touchline.sources.feeds import MATCHES, RESPONSE_SCHEMA, STANDINGS
+from touchline.sources.feeds import CORRECTION_SCHEMA, MATCHES, PASSING_STATUSES, RESPONSE_SCHEMA, STANDINGS
 from touchline.sources.jdbc import Database, write_jdbc
 from touchline.sources.landing import read_document_files, read_landed_responses
 from touchline.streaming.jobs import STREAMING_JOBS
@@ -71,10 +71,28 @@ def _load(options: argparse.Namespace) -> int:
 
 def _refresh(options: argparse.Namespace) -> int:
     """The daily job: load responses, rebuild views and marts, run the checks."""
-    report = refresh.daily_refresh(_warehouse(options), _responses(options), (), options.update_matches)
+    warehouse, responses = _warehouse(options), _responses(options)
+    if options.competitions:
+        report = refresh.refresh_competitions(warehouse, responses, options.competitions, options.update_matches).report
+    else:
+        report = refresh.daily_refresh(warehouse, responses, (), options.update_matches)
     return _verdict(report, failed=~F.col("passed"))
 
 
+def _replay(options: argparse.Namespace) -> int:
+    """Load the quarantined responses that pass now, with the source's corrections or with further statuses."""
+    corrections = _session().read.schema(CORRECTION_SCHEMA).parquet(*options.corrections)
+    report = replay.replay_quarantine(_warehouse_with_raw_tables(options), corrections, options.passing)
+    report.groupBy("entity", "outcome").agg(F.count("*").alias("responses"), F.sum("rows_loaded").alias("rows")).show()
+    return DONE
+
+
+def _repair(options: argparse.Namespace) -> int:
+    """Keep one row per key in the standings and scorers tables, and archive the others."""
+    repair.repair_grain(_warehouse(options)).groupBy("relation", "action", "conflicting").count().show()
+    return DONE
+
+
 def _backlog(options: argparse.Namespace) -> int:
     """Load responses one date at a time, skipping the tasks that earlier runs finished."""
     delay = timedelta(seconds=options.retry_delay)
@@ -198,7 +216,12 @@ def _parser() -> argparse.ArgumentParser:
 
     add("import", _import_history, warehouse, data)
     add("load", _load, warehouse, data, updating)
-    add("refresh", _refresh, warehouse, responses, updating)
+    daily = add("refresh", _refresh, warehouse, responses, updating)
+    daily.add_argument("--competitions", nargs="+", metavar="CODE", help="refresh only these")
+    again = add("replay", _replay, warehouse)
+    again.add_argument("--corrections", nargs="+", default=[], help="Parquet files of answers given again")
+    again.add_argument("--passing", nargs="+", type=int, default=PASSING_STATUSES, metavar="STATUS")
+    add("repair", _repair, warehouse)
     backlog = add("backlog", _backlog, warehouse, responses)
     backlog.add_argument("--retry-delay", type=float, default=300, help="seconds before a task is retried")
     build = add("build", _build, warehouse)

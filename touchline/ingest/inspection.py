@@ -4,27 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.ingest.records import without_copies
-from touchline.operators.keyed import union_all
 from touchline.runtime import checkpoint, store
 from touchline.sources.bodies import decode_responses
-from touchline.sources.feeds import FEEDS, answered, envelope_columns
+from touchline.sources.feeds import FEEDS, Feed, answered, envelope_columns, per_feed
 
 
 def inspect_documents(responses: DataFrame) -> DataFrame:
     """One row per answered request: its competition, season and record count, or its fault and body."""
-    summaries = [
-        decode_responses(responses.where(answered()), feed).select(
-            "payload_id",
-            F.lit(feed.entity).alias("entity"),
-            "fetched_at",
-            *envelope_columns(),
-            feed.record_count().alias("records"),
-            "reason",
-            "body",
-        )
-        for feed in FEEDS
-    ]
-    return checkpoint(without_copies(union_all(summaries)))
+    summaries = decode_responses(responses.where(answered()), *FEEDS).select(
+        "payload_id",
+        "entity",
+        "fetched_at",
+        *envelope_columns(),
+        per_feed(FEEDS, Feed.record_count).alias("records"),
+        "reason",
+        "body",
+    )
+    return checkpoint(without_copies(summaries))
 
 
 def set_aside_malformed(documents: DataFrame, quarantine: str) -> DataFrame:

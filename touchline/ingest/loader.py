@@ -4,18 +4,19 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from touchline.ingest.records import PAYLOAD_ORDER, RECORD_ORDER, flatten, screen, without_copies
+from touchline.ingest.records import RECORD_ORDER, flatten, screen, without_copies
 from touchline.operators.keyed import all_present, first_per_key, last_per_key
 from touchline.operators.merge import differs, stored
-from touchline.runtime import checkpoint, checkpoint_measuring, side_by_side
+from touchline.runtime import checkpoint_measuring, side_by_side
 from touchline.sources.bodies import decode_responses
 from touchline.sources.feeds import ENVELOPE, Feed
 from touchline.warehouse.catalog import Warehouse
-from touchline.warehouse.layout import QUARANTINE_TABLES, RAW_TABLES
+from touchline.warehouse.layout import MATCH_POLLS, QUARANTINE_TABLES, RAW_TABLES
 from touchline.warehouse.table import Changes, Table
 
 log = logging.getLogger(__name__)
@@ -23,10 +24,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class MergeRule:
-    """Whether a key's first or last record in a batch is picked, and when it replaces a stored row."""
+    """Whether a key's first or last record in a batch is picked, and when it replaces a stored row.
+
+    With ``remembers_polls``, a match is considered only if no later poll of it has been seen.
+    """
 
     picks_first: bool
     replace_when: Callable[[Feed], Column]
+    remembers_polls: bool = False
 
     def rows(self, records: DataFrame, feed: Feed) -> DataFrame:
         """One raw row per key of ``records``, stamped with its fetch time."""
@@ -59,21 +64,63 @@ KEEP_STORED = MergeRule(picks_first=True, replace_when=lambda feed: F.lit(False)
 EARLIEST_WINS = MergeRule(picks_first=True, replace_when=_is_earlier)
 LATEST_WINS = MergeRule(picks_first=False, replace_when=_is_later)
 
-# Like LATEST_WINS, but a poll that only confirms a row rewrites nothing and leaves no mark. A value that
-# the source has since taken back can therefore get in by landing late, until the next poll removes it.
-CORRECTIONS_WIN = MergeRule(picks_first=False, replace_when=_is_correction)
+# Like LATEST_WINS, but a poll that only confirms a row leaves it alone. It is noted in a narrow side table,
+# so that an older poll with a value since taken back cannot get in by landing late.
+CORRECTIONS_WIN = MergeRule(picks_first=False, replace_when=_is_correction, remembers_polls=True)
+
+
+@dataclass(frozen=True)
+class Screened:
+    """Checkpointed payloads with their reasons for refusal, and the entities of which any is refused."""
+
+    rows: DataFrame
+    with_refusals: frozenset[str]
+
+    @classmethod
+    def of(cls, payloads: DataFrame, *feeds: Feed) -> Self:
+        """Screen ``payloads`` in one pass, however many ``feeds`` they are of."""
+        refusing = F.collect_set(F.when(F.isnotnull("reason"), F.col("entity")))
+        rows, measured = checkpoint_measuring(screen(payloads, *feeds), refusing=refusing)
+        return cls(rows, frozenset(measured["refusing"]))
+
+    def share_of(self, feed: Feed) -> DataFrame:
+        """The payloads of ``feed``."""
+        return self.rows.where(F.col("entity") == feed.entity)
 
 
 @dataclass(frozen=True)
 class Load:
-    """A screened batch: its accepted records, the changes they make, and the counts an operator reads."""
+    """A screened batch of one feed, and the changes that it makes to the table and to the polls noted."""
 
-    entity: str
-    records: DataFrame
+    feed: Feed
+    screened: DataFrame
     changes: Changes
-    payloads: int
-    rejected: int
-    extracted: int
+    polls: Changes | None = None
+
+    @property
+    def accepted(self) -> DataFrame:
+        """The payloads that load."""
+        return self.screened.where(F.isnull("reason"))
+
+    @property
+    def records(self) -> DataFrame:
+        """Their records."""
+        return flatten(self.accepted, self.feed)
+
+    @property
+    def payloads(self) -> int:
+        """The distinct payloads in the batch. Counts are taken only when one is asked for."""
+        return self._counts.payloads
+
+    @property
+    def rejected(self) -> int:
+        """Those of them that were refused."""
+        return self._counts.rejected
+
+    @property
+    def extracted(self) -> int:
+        """The records of the others."""
+        return self._counts.extracted
 
     @property
     def skipped(self) -> int:
@@ -82,10 +129,16 @@ class Load:
 
     def __str__(self) -> str:
         return (
-            f"{self.entity}: {self.payloads} payloads, {self.rejected} rejected; {self.extracted} records, "
+            f"{self.feed.entity}: {self.payloads} payloads, {self.rejected} rejected; {self.extracted} records, "
             f"{self.changes.inserted} inserted, {self.changes.updated} updated, {self.skipped} skipped"
         )
 
+    @cached_property
+    def _counts(self) -> Row:
+        outcomes = without_copies(self.screened.select("payload_id", "reason", self.feed.record_count().alias("n")))
+        extracted = "coalesce(sum(n) FILTER (WHERE reason IS NULL), 0) AS extracted"
+        return outcomes.selectExpr("count(*) AS payloads", "count(reason) AS rejected", extracted).first()
+
 
 class Loader:
     """Loads one feed into its raw table, which is created if absent.
@@ -117,35 +170,37 @@ class Loader:
 
     def load(self, payloads: DataFrame) -> Load:
         """Screen ``payloads`` and merge the accepted ones into the raw table."""
-        return self.commit(self.prepare(payloads))
-
-    def prepare(self, payloads: DataFrame, remember: Sequence[str] = ()) -> Load:
-        """Screen and quarantine ``payloads`` and plan their merge, leaving the raw table untouched."""
-        screened, accepted = checkpoint(screen(payloads, self.feed)), F.col("reason").isNull()
-        # Copies pick the same rows, so whole documents need no shuffle; only the counts must drop them.
-        records = flatten(screened.where(accepted), self.feed)
-
-        def plan() -> Changes:
-            batch = self.rule.rows(records, self.feed)
-            return self.table.plan_merge(batch, self.feed.keys, self.rule.replace_when(self.feed), remember)
-
-        def count_and_quarantine() -> dict[str, int]:
-            outcomes = screened.select(*PAYLOAD_ORDER, "reason", "body", self.feed.record_count().alias("records"))
-            outcomes, counts = checkpoint_measuring(
-                without_copies(outcomes),
-                payloads=F.count("*"),
-                rejected=F.count("reason"),
-                extracted=F.coalesce(F.sum(F.when(accepted, F.col("records"))), F.lit(0)),
-            )
-            if counts["rejected"]:
-                self.quarantine.append_unseen(outcomes.where(~accepted), ["payload_id"])
-            return counts
-
-        changes, counts = side_by_side(self.warehouse.spark, [plan, count_and_quarantine])
-        return Load(self.feed.entity, records, changes, **counts)
+        return self.load_screened(Screened.of(payloads, self.feed))
+
+    def load_screened(self, screened: Screened) -> Load:
+        """Load this feed's share of payloads that are screened already."""
+        return self.commit(self.prepare(screened))
+
+    def prepare(self, screened: Screened, remember: Sequence[str] = ()) -> Load:
+        """Quarantine the refused payloads and plan the merge of the others, leaving the raw table untouched."""
+
+        def quarantine() -> None:
+            if self.feed.entity in screened.with_refusals:
+                refused = screened.share_of(self.feed).where(F.isnotnull("reason")).select(*self.quarantine.columns)
+                self.quarantine.append_unseen(without_copies(refused), ["payload_id"])
+
+        return side_by_side(self.warehouse.spark, [lambda: self.plan(screened, remember), quarantine])[0]
+
+    def plan(self, screened: Screened, remember: Sequence[str] = ()) -> Load:
+        """Plan the merge of the accepted payloads, and write nothing."""
+        payloads, keys = screened.share_of(self.feed), self.feed.keys
+        # Copies pick the same rows, so whole documents need no shuffle to drop them.
+        batch, polls = self.rule.rows(flatten(payloads.where(F.isnull("reason")), self.feed), self.feed), None
+        if self.rule.remembers_polls:
+            polls = self.warehouse.table(MATCH_POLLS).plan_merge(batch, keys, _is_later(self.feed))
+            batch = polls.rows.select(*batch.columns)
+        changes = self.table.plan_merge(batch, keys, self.rule.replace_when(self.feed), remember)
+        return Load(self.feed, payloads, changes, polls)
 
     def commit(self, load: Load) -> Load:
-        """Write a prepared load."""
+        """Write a prepared load. Polls are noted last, so that a load that broke off can be repeated."""
         self.table.apply(load.changes)
+        if load.polls:
+            self.warehouse.table(MATCH_POLLS).apply(load.polls)
         log.info("Loaded %s", load)
         return load

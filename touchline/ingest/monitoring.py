@@ -1,6 +1,5 @@
 """Signs that the source is failing, silent or changing its layout."""
 
-import json
 from collections import Counter
 from collections.abc import Iterator
 
@@ -10,7 +9,9 @@ from pyspark.sql import functions as F
 
 from touchline.ingest.records import without_copies
 from touchline.operators.skew import spread
+from touchline.runtime import ship_library
 from touchline.sources.feeds import answered
+from touchline.sources.large_json import Integer, read_object
 
 POLL_KEY = ("competition_code", "entity")
 
@@ -62,6 +63,7 @@ def schema_drift(responses: DataFrame) -> DataFrame:
 
     Bodies are reduced to path counts where they are read, so only those counts are shuffled.
     """
+    ship_library(responses.sparkSession)
     profiles = spread(responses.where(answered() & F.col("body").isNotNull())).select(
         "payload_id", "entity", "fetched_at", _path_counts(F.col("body")).alias("paths")
     )
@@ -80,18 +82,11 @@ def schema_drift(responses: DataFrame) -> DataFrame:
 
 def _path_counts(body: Column) -> Column:
     """Count a JSON object's values by path and type. Its depth is unknown, which built-ins cannot walk."""
-    type_names = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
+    type_names = {dict: "object", list: "array", str: "string", Integer: "number", float: "number", bool: "boolean"}
 
     def count_paths(text: str) -> list[tuple[str, str, int]]:
-        try:
-            document = json.loads(text, parse_int=float, parse_constant=refuse)
-        except (ValueError, RecursionError):
-            return []
         counts: Counter = Counter()
-        pending = list(document.items()) if isinstance(document, dict) else []
+        pending = list((read_object(text) or {}).items())
         while pending:
             path, value = pending.pop()
             counts[path, type(value)] += 1

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.times import parse_instant
-from touchline.sources.feeds import Feed, envelope_columns
+from touchline.sources.feeds import Feed, envelope_columns, per_feed
 
 PAYLOAD_ORDER = ("fetched_at", "payload_id")
 RECORD_ORDER = (*PAYLOAD_ORDER, "record_index")
@@ -54,16 +54,24 @@ def accepted_records(payloads: DataFrame, feed: Feed, only: Collection[str] | No
     return flatten(payloads.where(rejection_reason(feed).isNull()), feed, only)
 
 
-def screen(payloads: DataFrame, feed: Feed) -> DataFrame:
+def screen(payloads: DataFrame, *feeds: Feed) -> DataFrame:
     """Give each payload a ``reason`` for refusal, or null, and keep the text of refused ones in ``body``.
 
-    A reason that decoding has already found takes precedence.
+    A reason that decoding has already found takes precedence. Payloads that came decoded are of one feed,
+    and count as answered.
     """
     if "reason" not in payloads.columns:
-        payloads = payloads.withColumns(dict.fromkeys(["reason", "body"], F.lit(None).cast("string")))
-    as_text = F.to_json(F.struct("competition", "filters", feed.entity), {"ignoreNullFields": "false"})
-    return payloads.withColumn("_refusal", rejection_reason(feed)).select(
+        (feed,), nothing = feeds, F.lit(None).cast("string")
+        payloads = payloads.withColumns(
+            {"entity": F.lit(feed.entity), "status_code": F.lit(200), "reason": nothing, "body": nothing}
+        )
+
+    def as_text(feed: Feed) -> Column:
+        return F.to_json(F.struct("competition", "filters", feed.entity), {"ignoreNullFields": "false"})
+
+    refused_here = F.isnull("reason") & F.isnotnull("_refusal")
+    return payloads.withColumn("_refusal", per_feed(feeds, rejection_reason)).select(
         *(column for column in payloads.columns if column not in ("reason", "body")),
         F.coalesce("reason", "_refusal").alias("reason"),
-        F.when(F.isnull("reason") & F.isnotnull("_refusal"), as_text).otherwise(F.col("body")).alias("body"),
+        F.when(refused_here, per_feed(feeds, as_text)).otherwise(F.col("body")).alias("body"),
     )

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.models.form import team_form
 from touchline.models.staging import STAGING_MODELS, STG_MATCHES, STG_STANDINGS, StagingModel
@@ -17,14 +18,19 @@ from touchline.warehouse.layout import MART_STANDINGS, MART_TEAM_FORM, TableSpec
 
 @dataclass(frozen=True)
 class Mart:
-    """A stored model that is derived, competition by competition, from one staging view."""
+    """A stored model that is derived, competition by competition, from one staging view.
+
+    ``points`` and ``position`` are the SQL for a row's two headline figures.
+    """
 
     spec: TableSpec
     source: StagingModel
     derive: Callable[[DataFrame], DataFrame]
+    points: str
+    position: str = "NULL"
 
     def rebuild(self, warehouse: Warehouse, staged: DataFrame) -> None:
-        """Replace the mart in full. If the build fails, the previous mart stays."""
+        """Replace the mart in full and in one step. If the build fails, the previous mart stays."""
         warehouse.table(self.spec).replace_all(self.derive(staged))
 
     def refresh(self, warehouse: Warehouse, staged: DataFrame, competitions: DataFrame) -> None:
@@ -32,9 +38,31 @@ class Mart:
         rows = self.derive(lookup(staged, competitions, ["competition"], "left_semi"))
         warehouse.table(self.spec).replace_groups(competitions, rows)
 
-
-STANDINGS_MART = Mart(MART_STANDINGS, STG_STANDINGS, league_table)
-FORM_MART = Mart(MART_TEAM_FORM, STG_MATCHES, team_form)
+    def changes(self, warehouse: Warehouse) -> DataFrame:
+        """The teams whose rows the last rebuild added, removed or changed, with their figures before and after."""
+        table = warehouse.existing_table(self.spec)
+        old, new = table.standby().read(), table.read()
+        both = old.selectExpr("*", "1 AS old", "0 AS new").union(new.selectExpr("*", "0 AS old", "1 AS new"))
+        counted = both.groupBy(*new.columns).agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+        figures = {
+            "season": "max(season)",
+            "points": f"max(bigint({self.points}))",
+            "position": f"min(bigint({self.position}))",
+        }
+        teams = counted.groupBy(F.lit(self.spec.name).alias("model"), "competition", "team").agg(
+            F.expr("CASE WHEN sum(old) = 0 THEN 'added' WHEN sum(new) = 0 THEN 'removed' ELSE 'changed' END AS change"),
+            *(
+                F.expr(f"{figure} FILTER (WHERE {build} > 0) AS {build}_{name}")
+                for name, figure in figures.items()
+                for build in ("old", "new")
+            ),
+            F.expr("any(old != new) AS differs"),
+        )
+        return teams.where("differs").drop("differs")
+
+
+STANDINGS_MART = Mart(MART_STANDINGS, STG_STANDINGS, league_table, "points", "league_position")
+FORM_MART = Mart(MART_TEAM_FORM, STG_MATCHES, team_form, "total_points")
 MARTS = (STANDINGS_MART, FORM_MART)
 
 
@@ -53,7 +81,7 @@ def published_models(warehouse: Warehouse) -> dict[str, DataFrame]:
 def rebuild_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Publish the staging views, replace both marts in full, and return all five by name."""
     views = _publish_views(warehouse)
-    side_by_side(warehouse.spark, [partial(mart.rebuild, warehouse, views[mart.source.name]) for mart in MARTS])
+    side_by_side(warehouse.spark, [partial(mart.rebuild, warehouse, mart.source.scan(warehouse)) for mart in MARTS])
     return views | _read_marts(warehouse)
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from touchline.models.games import is_finished
 from touchline.operators.keyed import all_present
-from touchline.operators.skew import join_side, lookup
+from touchline.operators.skew import broadcast_if_small, lookup, total_bytes
+from touchline.runtime import checkpoint_measuring
+from touchline.warehouse.table import PARTITION, in_any_bucket_of, partition_label
 
 PER_COMPETITION = ("competition",)
 POOLED = ()
@@ -34,9 +36,18 @@ def latest_finished_season(matches: DataFrame, by: Sequence[str] = PER_COMPETITI
 
 
 def _in_latest_season(rows: DataFrame, active: Column, by: Sequence[str]) -> DataFrame:
-    rows = rows.where(all_present(*by, "season"))
-    # Measuring the seasons first spares the rows a shuffle whenever the seasons fit in a broadcast.
-    return lookup(rows, join_side(latest_season(rows, active, by)), [*by, "season"], "left_semi")
+    """A narrow pass finds the few seasons that are current anywhere, so that no others are read in full."""
+    rows, scope = rows.where(all_present(*by, "season")), [*by, "season"]
+    latest, found = checkpoint_measuring(
+        latest_season(rows, active, by),
+        size=total_bytes(scope),
+        seasons=F.collect_set("season"),
+        labels=F.collect_set(partition_label(F.col("season"))),
+    )
+    if PARTITION in rows.columns:
+        rows = rows.where(in_any_bucket_of(found["labels"]))
+    rows = rows.where(F.col("season").isin(sorted(found["seasons"])))
+    return lookup(rows, broadcast_if_small(latest.toDF(*scope), found["size"]), scope, "left_semi") if by else rows
 
 
 def current_seasons(matches: DataFrame, standings: DataFrame) -> DataFrame:

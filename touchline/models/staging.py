@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from touchline.operators.keyed import all_present, last_per_key
 from touchline.sources.feeds import SCORERS, STANDINGS
 from touchline.warehouse.catalog import Warehouse
+from touchline.warehouse.table import PARTITION
 
 STANDING_COUNTERS = tuple(field.column for field in STANDINGS.fields if field.type == "int")
 SCORER_COUNTERS = tuple(field.column for field in SCORERS.fields if field.type == "int")
@@ -22,8 +23,15 @@ class StagingModel:
     columns: Sequence[str]
 
     def apply(self, raw: DataFrame, *, keep: Sequence[str] = ()) -> DataFrame:
-        """The staged rows of ``raw``, led by any raw columns named in ``keep``."""
-        return raw.selectExpr(*keep, *self.columns)
+        """The staged rows of ``raw``, led by any raw columns named in ``keep``.
+
+        A table scan's partition label stays on the rows, so that later steps can prune by it.
+        """
+        return raw.selectExpr(*keep, *self.columns, *({PARTITION} & set(raw.columns)))
+
+    def scan(self, warehouse: Warehouse) -> DataFrame:
+        """The staged rows of the warehouse's raw table, with their partition label if it has partitions."""
+        return self.apply(warehouse.spark.table(warehouse.qualified(self.source)))
 
     def publish(self, warehouse: Warehouse) -> DataFrame:
         """Publish the model as a view over the warehouse's raw table."""

@@ -43,6 +43,16 @@ class Total(Fold):
         return F.coalesce(earlier + later, earlier, later)
 
 
+class Greatest(Fold):
+    """The greatest value."""
+
+    def before(self, column: str, window: WindowSpec) -> Column:
+        return F.max(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    def merge(self, earlier: Column, later: Column) -> Column:
+        return F.greatest(earlier, later)
+
+
 class Latest(Fold):
     """The newest value. Wrap it in a struct to carry nulls forward too."""
 

@@ -2,7 +2,8 @@
 
 A task loads one feed's responses of one date and is logged after its table is written. A stop between
 the two makes the next run repeat the task, which is harmless because loads are idempotent. A logged task
-is never repeated, so responses that land for its date afterwards are left to the daily refresh.
+is opened again only if more responses have landed for it. Fetch order decides what is stored, so a late
+response leaves the same tables as one that came in time.
 """
 
 import logging
@@ -17,7 +18,8 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.ingest.loader import Load, Loader
+from touchline.ingest.loader import EARLIEST_WINS, LATEST_WINS, Load, Loader
+from touchline.operators.keyed import last_per_key
 from touchline.plans.lock import run_lock
 from touchline.runtime import scratch_folder, side_by_side, store
 from touchline.sources.feeds import FEEDS_BY_ENTITY
@@ -39,7 +41,7 @@ class Task:
 
 
 class Backlog:
-    """The tasks in ``responses`` that the warehouse's run log does not list yet."""
+    """The tasks in ``responses`` that the warehouse's run log does not list in full yet."""
 
     def __init__(
         self,
@@ -54,11 +56,15 @@ class Backlog:
         self.run_log = warehouse.table(RUN_LOG)
         self._one_log_writer = Lock()
 
+    def finished(self) -> DataFrame:
+        """The run log, with the last entry of a task that was opened again."""
+        return last_per_key(self.run_log.read(), _TASK_KEY, ["responses"])
+
     def pending(self) -> list[Task]:
         """The tasks still to do, oldest first: at most one per day and feed."""
-        tasks = self.responses.select(*_TASK_KEY).distinct().collect()
-        done = self.run_log.read().select(*_TASK_KEY).collect()
-        return [Task(*task) for task in sorted(set(tasks) - set(done))]
+        landed = self.responses.groupBy(*_TASK_KEY).agg(F.count_distinct("payload_id")).collect()
+        logged = {entry[:2]: entry.responses for entry in self.finished().collect()}
+        return [Task(*task[:2]) for task in sorted(landed) if task[2] > logged.get(task[:2], 0)]
 
     def run(self, after_write: Callable[[Task], None] = lambda task: None) -> DataFrame:
         """Do the pending tasks date by date, a date's feeds side by side, and return the whole log.
@@ -69,14 +75,15 @@ class Backlog:
         with run_lock(self.warehouse), scratch_folder(spark, "backlog") as scratch:
             if pending := self.pending():
                 # Sorted into one folder per task, the backlog is read once rather than once by every task.
-                waiting = self.responses.where(F.col("run_date") >= pending[0].run_date)
+                waiting = self.responses.where(F.col("run_date").isin(*{task.run_date for task in pending}))
                 waiting = store(waiting, f"{scratch}/responses", partition_by=_TASK_KEY)
                 for _, tasks in groupby(pending, key=lambda task: task.run_date):
                     side_by_side(spark, [partial(self._run_task, task, waiting, after_write) for task in tasks])
-        return self.run_log.read()
+        return self.finished()
 
     def _run_task(self, task: Task, waiting: DataFrame, after_write: Callable[[Task], None]) -> None:
-        loader = Loader(self.warehouse, FEEDS_BY_ENTITY[task.entity])
+        feed = FEEDS_BY_ENTITY[task.entity]
+        loader = Loader(self.warehouse, feed, LATEST_WINS if feed.snapshot else EARLIEST_WINS)
         responses = waiting.where(F.col("run_date") == task.run_date)
         load = self._with_retries(task, lambda: loader.load_responses(responses))
         after_write(task)

@@ -28,7 +28,8 @@ def gated_build(warehouse: Warehouse) -> DataFrame:
 
 
 def _build(warehouse: Warehouse, mart: Mart) -> DataFrame:
-    staged = mart.source.publish(warehouse).where(all_present("competition"))
+    mart.source.publish(warehouse)
+    staged = mart.source.scan(warehouse).where(all_present("competition"))
     counts = count_violations(staged, checks_on(mart.source.name), by=["competition"])
     verdicts = checkpoint(counts.groupBy("competition").agg(F.sum("violations").alias("violations")))
     passed = F.col("violations") == 0

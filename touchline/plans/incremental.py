@@ -7,7 +7,7 @@ changes and repeats both steps; in the other order it would see none and leave t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.ingest.loader import CORRECTIONS_WIN, Load, Loader
+from touchline.ingest.loader import CORRECTIONS_WIN, Load, Loader, Screened
 from touchline.models.build import FORM_MART, STANDINGS_MART, Mart
 from touchline.operators.keyed import all_present
 from touchline.operators.merge import stored
@@ -24,7 +24,7 @@ def update_league_table(warehouse: Warehouse, standing_payloads: DataFrame) -> D
     """
     with run_lock(warehouse):
         loader = Loader(warehouse, STANDINGS)
-        load = loader.prepare(standing_payloads)
+        load = loader.prepare(Screened.of(standing_payloads, STANDINGS))
         return _refresh_then_commit(STANDINGS_MART, loader, load, load.records.select("competition"))
 
 
@@ -35,7 +35,7 @@ def update_team_form(warehouse: Warehouse, match_payloads: DataFrame) -> DataFra
     """
     with run_lock(warehouse):
         loader = Loader(warehouse, MATCHES, CORRECTIONS_WIN)
-        load = loader.prepare(match_payloads, remember=["competition"])
+        load = loader.prepare(Screened.of(match_payloads, MATCHES), remember=["competition"])
         new_and_old = F.explode(F.array("competition", stored("competition"))).alias("competition")
         return _refresh_then_commit(FORM_MART, loader, load, load.changes.rows.select(new_and_old))
 

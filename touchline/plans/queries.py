@@ -1,10 +1,12 @@
 """Whole jobs run over a dataset folder, each in a new warehouse in the session's shared folder."""
 
+from collections.abc import Collection
 from contextlib import suppress
 from datetime import timedelta
+from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.ingest.loader import CORRECTIONS_WIN, Loader, MergeRule
@@ -12,30 +14,37 @@ from touchline.models import build
 from touchline.models.staging import STAGING_MODELS
 from touchline.operators.keyed import union_all
 from touchline.operators.merge import UNCHANGED
-from touchline.plans import gated, incremental, refresh
+from touchline.plans import gated, incremental, refresh, repair, replay
 from touchline.plans.backlog import Backlog, Task
+from touchline.plans.lock import run_lock
+from touchline.runtime import checkpoint, side_by_side
 from touchline.sources.datasets import Dataset
 from touchline.sources.feeds import MATCHES, SCORERS, STANDINGS, Feed
 from touchline.sources.jdbc import Database, read_jdbc, write_jdbc
 from touchline.warehouse.catalog import Warehouse
 from touchline.warehouse.layout import RAW_STANDINGS, RAW_TABLES
 
-_GOAL_COLUMNS = {MATCHES: ("home_score", "away_score"), STANDINGS: ("goals_for",), SCORERS: ("goals",)}
+_GOAL_COLUMNS = {
+    "raw_matches": ("home_score", "away_score"),
+    "raw_standings": ("goals_for",),
+    "raw_scorers": ("goals",),
+    "mart_standings": ("goals_for",),
+    "mart_team_form": ("total_goals_scored",),
+}
 
 
 def create_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create the raw tables, move the stored history into them by season, and sum up each season."""
     warehouse = _warehouse_with_history(Dataset(spark, folder), "create_raw_tables")
     summaries = []
-    for feed, spec in RAW_TABLES.items():
-        goals = sum(F.coalesce(F.col(column).cast("bigint"), F.lit(0)) for column in _GOAL_COLUMNS[feed])
+    for spec in RAW_TABLES.values():
         # Asking for a table creates it only if it is absent, so the imported rows are still there.
         seasons = warehouse.table(spec).read().groupBy(F.lit(spec.name).alias("relation"), "season")
         summaries.append(
             seasons.agg(
                 F.count("*").alias("row_count"),
                 F.count_distinct("competition").alias("competitions"),
-                F.sum(goals).alias("goals"),
+                _total_goals(spec.name),
             )
         )
     return union_all(summaries)
@@ -89,6 +98,62 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.daily_refresh(_warehouse_with_history(data, "daily_refresh"), data.responses)
 
 
+def competition_refresh(spark: SparkSession, folder: str, codes: Collection[str] = ("VOAC",)) -> DataFrame:
+    """Refresh chosen competitions from responses to checks, and list what the warehouse holds of each."""
+    data = Dataset(spark, folder)
+    warehouse = _warehouse_with_history(data, "competition_refresh")
+    build.rebuild_models(warehouse)
+    refreshed = refresh.refresh_competitions(warehouse, data.responses, codes).competitions
+    contents = []
+    for spec in (*RAW_TABLES.values(), *(mart.spec for mart in build.MARTS)):
+        rows = warehouse.table(spec).read()
+        last_load = F.max("inserted_at") if "inserted_at" in rows.columns else F.lit(None).cast("timestamp_ntz")
+        contents.append(
+            rows.groupBy(F.lit(spec.name).alias("relation"), "competition").agg(
+                F.count("*").alias("row_count"), _total_goals(spec.name), last_load.alias("last_inserted_at")
+            )
+        )
+    marked = union_all(contents).join(refreshed.withColumn("refreshed", F.lit(True)), "competition", "left")
+    return marked.fillna({"refreshed": False}).select(
+        "relation", "competition", "refreshed", "row_count", "goals", "last_inserted_at"
+    )
+
+
+def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the responses, then replay the quarantine with the source's corrections and status 203 passing."""
+    data = Dataset(spark, folder)
+    warehouse = _warehouse_with_history(data, "quarantine_replay")
+    refresh.load_responses(warehouse, data.responses)
+    return replay.replay_quarantine(warehouse, data.corrections, passing=(200, 203))
+
+
+def swap_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace both marts in one step after a load, rehearsing a failure, and list every team that changed."""
+    data = Dataset(spark, folder)
+    warehouse = _warehouse_with_history(data, "swap_marts")
+    with run_lock(warehouse):
+        build.rebuild_models(warehouse)
+        refresh.load_responses(warehouse, data.responses.where(F.col("entity") != SCORERS.entity))
+        mart = build.STANDINGS_MART
+        table = warehouse.table(mart.spec)
+        before = checkpoint(spark.table(table.name))
+        # A publication that stops here has stored all its rows and switched nothing.
+        table.stage(mart.derive(mart.source.scan(warehouse)))
+        after = spark.table(table.name)
+        if not after.exceptAll(before).union(before.exceptAll(after)).isEmpty():
+            raise RuntimeError(f"A build that was never published has changed {table.name}.")
+        build.rebuild_models(warehouse)
+    return union_all([mart.changes(warehouse) for mart in build.MARTS])
+
+
+def repair_snapshot_grain(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep one row per key in the standings and scorers tables, archive the rest, and list them all."""
+    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark, "repair_snapshot_grain")
+    imports = [partial(Loader(warehouse, feed).import_history, data.raw(feed)) for feed in (STANDINGS, SCORERS)]
+    side_by_side(spark, imports)
+    return repair.repair_grain(warehouse)
+
+
 def resume_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rehearse a recovery: stop a backlog between a write and its log entry, then resume it."""
     data = Dataset(spark, folder)
@@ -151,6 +216,11 @@ def warehouse_database_exchange(
     return read_jdbc(spark, database, RAW_STANDINGS.name, split_by="id")
 
 
+def _total_goals(relation: str) -> Column:
+    goals = sum(F.coalesce(F.col(column).cast("bigint"), F.lit(0)) for column in _GOAL_COLUMNS[relation])
+    return F.sum(goals).alias("goals")
+
+
 def _synced(data: Dataset, feed: Feed) -> DataFrame:
     loader = _loader_with_history(data, f"sync_{feed.entity}", feed)
     loader.load_responses(data.responses)

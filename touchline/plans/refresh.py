@@ -1,17 +1,22 @@
 """The daily job and its phases. The three feeds are independent and load side by side."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from touchline.ingest.loader import CORRECTIONS_WIN, Load, Loader
-from touchline.models.build import rebuild_models
+from touchline.ingest.loader import CORRECTIONS_WIN, Load, Loader, Screened
+from touchline.models.build import MARTS, published_models, rebuild_models
+from touchline.operators.keyed import union_all
+from touchline.operators.skew import join_side, lookup
 from touchline.plans.lock import run_lock
 from touchline.quality.checks import Check
 from touchline.quality.suite import quality_report
 from touchline.runtime import checkpoint, side_by_side
+from touchline.sources.bodies import decode_responses
 from touchline.sources.datasets import Dataset
 from touchline.sources.feeds import FEEDS, MATCHES
 from touchline.warehouse.catalog import Warehouse
@@ -41,6 +46,12 @@ def load_payloads(warehouse: Warehouse, data: Dataset, update_matches: bool = Fa
         return for_each_feed(warehouse, lambda loader: loader.load(data.payloads(loader.feed)), update_matches)
 
 
+def load_responses(warehouse: Warehouse, responses: DataFrame, update_matches: bool = False) -> list[Load]:
+    """Load all three feeds from one pass over the landed ``responses``. The caller holds the run lock."""
+    screened = Screened.of(decode_responses(responses, *FEEDS), *FEEDS)
+    return for_each_feed(warehouse, lambda loader: loader.load_screened(screened), update_matches)
+
+
 def daily_refresh(
     warehouse: Warehouse,
     responses: DataFrame,
@@ -52,5 +63,31 @@ def daily_refresh(
     The marts are published before the checks run, and a failed check does not withdraw them.
     """
     with run_lock(warehouse):
-        for_each_feed(warehouse, lambda loader: loader.load_responses(responses), update_matches)
+        load_responses(warehouse, responses, update_matches)
         return checkpoint(quality_report(rebuild_models(warehouse), extra_checks))
+
+
+@dataclass(frozen=True)
+class Refreshed:
+    """The ``competitions`` that a refresh has recomputed, and the ``report`` of the checks on them."""
+
+    competitions: DataFrame
+    report: DataFrame
+
+
+def refresh_competitions(
+    warehouse: Warehouse, responses: DataFrame, codes: Collection[str], update_matches: bool = False
+) -> Refreshed:
+    """The daily job for the responses to some competition ``codes`` only. All other mart rows stay as they are.
+
+    A competition is refreshed if an accepted response names it, even without records.
+    """
+    with run_lock(warehouse):
+        loads = load_responses(warehouse, responses.where(F.col("competition_code").isin(*codes)), update_matches)
+        named = union_all([load.accepted.select(F.col("competition.name").alias("competition")) for load in loads])
+        competitions = join_side(named.dropna().distinct())
+        refreshes = [partial(mart.refresh, warehouse, mart.source.scan(warehouse), competitions) for mart in MARTS]
+        side_by_side(warehouse.spark, refreshes)
+        models = published_models(warehouse)
+        chosen = {name: lookup(rows, competitions, ["competition"], "left_semi") for name, rows in models.items()}
+        return Refreshed(competitions, checkpoint(quality_report(chosen)))

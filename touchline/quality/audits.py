@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.ingest.records import RECORD_ORDER, flatten
+from touchline.ingest.records import PAYLOAD_ORDER, RECORD_ORDER, accepted_records, flatten
 from touchline.models.games import (
     SEASON_KEY,
     TEAM_SEASON_KEY,
@@ -20,7 +20,9 @@ from touchline.models.games import (
 from touchline.models.staging import STG_SCORERS, standing_lines
 from touchline.operators.keyed import all_present, last_per_key, union_all
 from touchline.operators.skew import lookup
-from touchline.sources.feeds import MATCHES, SCORERS
+from touchline.operators.timeline import Greatest, Timeline
+from touchline.runtime import checkpoint
+from touchline.sources.feeds import MATCHES, SCORERS, STANDINGS
 
 # The source's league tables count awarded matches too.
 COUNTED_STATUSES = ("FINISHED", "AWARDED")
@@ -178,3 +180,31 @@ def stale_scorers(
         .where(absence.isNull() | (absence > grace))
         .select("id", *SCORERS.keys, "goals", "last_listed_at", "latest_poll_at")
     )
+
+
+def standings_regressions(standings: DataFrame, standing_payloads: DataFrame) -> DataFrame:
+    """Polls that give teams fewer games than the stored table or an earlier poll did, setting the table back.
+
+    ``games_behind`` sums the shortfalls. ``teams_left_stale`` counts the teams behind that no later poll lists.
+    """
+    records = accepted_records(standing_payloads, STANDINGS, only=["played"]).drop("record_index")
+    records, poll = checkpoint(records.distinct()), F.struct(*PAYLOAD_ORDER)
+    stored = standings.select(*TEAM_SEASON_KEY, "played")
+    teams = (
+        stored.unionByName(records.select(*TEAM_SEASON_KEY, poll.alias("poll")), allowMissingColumns=True)
+        .groupBy(*TEAM_SEASON_KEY)
+        .agg(F.max("played").alias("most_stored"), F.max("poll").alias("last_poll"))
+    )
+    history = Timeline.of(records, TEAM_SEASON_KEY, PAYLOAD_ORDER).look_back(most_polled=Greatest(F.col("played")))
+    shortfall = F.greatest("most_stored", "most_polled").cast("bigint") - F.col("played")
+    return (
+        lookup(history.rows, teams.where(F.isnotnull("last_poll")), TEAM_SEASON_KEY)
+        .groupBy("payload_id", *SEASON_KEY, "fetched_at")
+        .agg(
+            F.count("*").alias("teams"),
+            F.count_if(shortfall > 0).alias("teams_behind"),
+            F.sum(F.when(shortfall > 0, shortfall)).alias("games_behind"),
+            F.count_if((shortfall > 0) & (poll == F.col("last_poll"))).alias("teams_left_stale"),
+        )
+        .where(F.col("teams_behind") > 0)
+    )

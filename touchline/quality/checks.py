@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.literals import sql_string
@@ -93,25 +93,38 @@ def broken_rules(rows: DataFrame, checks: Iterable[RowCheck]) -> DataFrame:
 def count_violations(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
     """The number of ``violations`` per ``check_name``, for each group of ``by``.
 
-    All row checks share one scan and report every group. Other checks leave out groups that pass.
+    All row checks and the first uniqueness check share one pass and report every group. Other checks leave
+    out groups that pass.
     """
     row_checks = [check for check in checks if isinstance(check, RowCheck)]
+    grain = next((check for check in checks if isinstance(check, UniqueCheck)), None)
     counts = [
         check.violations(rows, by)
         .groupBy(*by)
         .agg(F.lit(check.name).alias("check_name"), F.count("*").alias("violations"))
         for check in checks
-        if not isinstance(check, RowCheck)
+        if check is not grain and not isinstance(check, RowCheck)
     ]
-    if row_checks:
-        tallies = [
-            F.struct(F.lit(check.name).alias("check_name"), F.count_if(F.expr(check.offends)).alias("violations"))
-            for check in row_checks
-        ]
-        counts.append(rows.groupBy(*by).agg(F.array(*tallies).alias("tallies")).select(*by, F.inline("tallies")))
+    if row_checks or grain:
+        counts.append(_count_together(rows, row_checks, grain, by))
     return union_all(counts)
 
 
+def _count_together(
+    rows: DataFrame, row_checks: Sequence[RowCheck], grain: UniqueCheck | None, by: Sequence[str]
+) -> DataFrame:
+    """With a ``grain``, the rows are tallied per key first, which also shows the keys that repeat."""
+    tallies: list[tuple[str, Column]] = [(check.name, F.count_if(F.expr(check.offends))) for check in row_checks]
+    if grain:
+        partial_sums = [tally.alias(f"_tally_{number}") for number, (_, tally) in enumerate(tallies)]
+        keys = dict.fromkeys([*by, *grain.keys])
+        rows = rows.groupBy(*keys).agg(F.count_if(F.expr(grain.where)).alias("_rows"), *partial_sums)
+        tallies = [(name, F.coalesce(F.sum(f"_tally_{number}"), F.lit(0))) for number, (name, _) in enumerate(tallies)]
+        tallies.append((grain.name, F.count_if(F.col("_rows") > 1)))
+    named = [F.struct(F.lit(name).alias("check_name"), tally.alias("violations")) for name, tally in tallies]
+    return rows.groupBy(*by).agg(F.array(*named).alias("tallies")).select(*by, F.inline("tallies"))
+
+
 def run_checks(relations: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check, whether it passes or not: relation, check_name, violations and passed."""
     reports = [

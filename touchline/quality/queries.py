@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.models.build import derive_models
 from touchline.quality import audits, suite, violations
 from touchline.sources.datasets import Dataset
-from touchline.sources.feeds import MATCHES, SCORERS
+from touchline.sources.feeds import MATCHES, SCORERS, STANDINGS
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,3 +83,9 @@ def stale_scorers(spark: SparkSession, folder: str) -> DataFrame:
     """Find stored scorers who have dropped off the source's list and will never be refreshed."""
     data = Dataset(spark, folder)
     return audits.stale_scorers(data.scorers, data.payloads(SCORERS))
+
+
+def standings_regressions(spark: SparkSession, folder: str) -> DataFrame:
+    """Find league-table polls that deliver older figures than those already seen."""
+    data = Dataset(spark, folder)
+    return audits.standings_regressions(data.standings, data.payloads(STANDINGS))

@@ -1,20 +1,32 @@
-"""Strict decoding of response bodies, entirely inside the JVM.
+"""Strict decoding of response bodies.
 
 ``from_json`` gives null for an absent key, an explicit null and a value of the wrong type alike. A
 variant keeps the three apart, so each body is parsed once into a variant, judged, and then cast to its
-feed's declared schema.
+feed's declared schema. Only the bodies that Spark's parser refuses leave the JVM, for a second opinion.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.times import parse_instant
 from touchline.operators.skew import spread
-from touchline.sources.feeds import ENVELOPE, Feed, Field, answered, struct_type
+from touchline.runtime import ship_library
+from touchline.sources.feeds import (
+    ENVELOPE,
+    FEEDS_BY_ENTITY,
+    PASSING_STATUSES,
+    Feed,
+    Field,
+    answered,
+    per_feed,
+    struct_type,
+)
+from touchline.sources.large_json import essentials
 
 BAD_STATUS = "bad_status"
 
@@ -23,43 +35,75 @@ BODY_FAULTS = ("bad_json", "missing_key", "no_group", "bad_type", "bad_date")
 _BAD_JSON, _MISSING_KEY, _NO_GROUP, _BAD_TYPE, _BAD_DATE = range(len(BODY_FAULTS))
 
 
-def decode_responses(responses: DataFrame, feed: Feed) -> DataFrame:
-    """Turn the responses of ``feed`` into payloads, one row for each row of ``responses``.
+def decode_responses(responses: DataFrame, *feeds: Feed, passing: Collection[int] = PASSING_STATUSES) -> DataFrame:
+    """Turn the responses of ``feeds`` into payloads, in one pass and row for row.
 
-    Beside the payload columns, ``reason`` says why a response is unusable and ``body`` keeps its text.
-    Both are null for a well-formed answer. If an object repeats a key, the last value counts; Spark
-    takes that choice from a session setting, which this function turns on.
+    Beside the payload columns, ``entity`` and ``status_code``, ``reason`` says why a response is unusable
+    and ``body`` keeps its text. Both are null for a well-formed answer with a ``passing`` status. If an
+    object repeats a key, the last value counts.
     """
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after one value and overlooks what follows. Parsing [body, hash of body] and
-    # finding the hash in second place proves that the body was exactly one value.
-    sealed = F.concat(F.lit("["), "body", F.lit(","), F.xxhash64("body").cast("string"), F.lit("]"))
-    parsed = F.col("parsed")
-    reason = F.when(answered(), F.get(F.lit(list(BODY_FAULTS)), _gravest_fault(parsed, feed)))
-    usable = F.col("reason").isNull()
+    ship_library(responses.sparkSession)
+    parsed, usable = F.col("parsed"), F.col("reason").isNull()
+    # A variant cannot tell a season's integer of more than 64 bits from a fraction.
+    season_kind = F.schema_of_variant(F.try_variant_get(parsed, "$.filters.season", "variant"))
+    doubtful = answered(passing) & (parsed.isNull() | season_kind.rlike("^(DECIMAL|DOUBLE)"))
+    fault = per_feed(feeds, lambda feed: _gravest_fault(parsed, feed))
+
+    def part(key: str, data_type: str) -> Column:
+        return F.when(usable, F.try_variant_get(parsed, f"$.{key}", data_type)).alias(key)
+
+    parts = {key: data_type for feed in feeds for key, data_type in feed.document_parts.items()}
     return (
-        spread(responses.where(F.col("entity") == feed.entity))
-        .withColumn("parsed", F.when(answered(), F.try_parse_json(sealed)))
-        .withColumn("reason", reason.otherwise(BAD_STATUS))
-        .withColumn("document", F.when(usable, F.try_variant_get(parsed, "$[0]", feed.document_schema)))
-        .select("payload_id", "fetched_at", "document.*", "reason", F.when(~usable, F.col("body")).alias("body"))
+        spread(responses.where(F.col("entity").isin(*(feed.entity for feed in feeds))))
+        .withColumn("sealed", F.when(answered(passing), _parse_sealed(F.col("body"))))
+        .withColumn("parsed", _unsealed(F.col("sealed"), F.col("body")))
+        .withColumn("parsed", F.coalesce(F.try_parse_json(_essentials(F.when(doubtful, F.col("body")))), parsed))
+        .withColumn("reason", F.when(answered(passing), F.get(F.lit(list(BODY_FAULTS)), fault)).otherwise(BAD_STATUS))
+        .select(
+            "payload_id",
+            "fetched_at",
+            *(part(key, data_type) for key, data_type in parts.items()),
+            "entity",
+            "status_code",
+            "reason",
+            F.when(~usable, F.col("body")).alias("body"),
+        )
     )
 
 
+def _parse_sealed(body: Column) -> Column:
+    """The parser stops after one value and overlooks what follows, so it is given [body, hash of body]."""
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), F.xxhash64(body).cast("string"), F.lit("]")))
+
+
+def _unsealed(sealed: Column, body: Column) -> Column:
+    """The body's value, if the hash in second place proves that there was exactly one."""
+    intact = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(body)
+    return F.when(intact, F.try_variant_get(sealed, "$[0]", "variant"))
+
+
+def _essentials(body: Column) -> Column:
+    @F.arrow_udf("string")
+    def reduced(entities: pa.Array, bodies: pa.Array) -> pa.Array:
+        pairs = zip(entities.to_pylist(), bodies.to_pylist(), strict=True)
+        return pa.array([text and essentials(text, FEEDS_BY_ENTITY[entity]) for entity, text in pairs], pa.string())
+
+    return reduced("entity", F.make_valid_utf8(body))
+
+
 def _gravest_fault(parsed: Column, feed: Feed) -> Column:
     def at(path: str, data_type: str) -> Column:
         return F.try_variant_get(parsed, path, data_type)
 
-    envelope = at("$[0]", struct_type(ENVELOPE, leaf="variant"))
-    records = at(f"$[0].{feed.records_path}", f"array<{struct_type(feed.fields, leaf='variant')}>")
-    is_one_object = at("$[1]", "bigint").eqNullSafe(F.xxhash64("body")) & envelope.isNotNull()
+    envelope = at("$", struct_type(ENVELOPE, leaf="variant"))
+    records = at(f"$.{feed.records_path}", f"array<{struct_type(feed.fields, leaf='variant')}>")
     without_records = F.lit(_MISSING_KEY)
     if feed.grouped:
-        groups = F.array_size(at(f"$[0].{feed.entity}", "array<variant>"))
+        groups = F.array_size(at(f"$.{feed.entity}", "array<variant>"))
         without_records = F.when(groups == 0, _NO_GROUP).otherwise(_MISSING_KEY)
     record_faults = F.transform(records, lambda record: _fault_in(record, feed.fields))
     in_records = F.array_min(F.coalesce(record_faults, F.array(without_records)))
-    return F.when(is_one_object, F.least(_fault_in(envelope, ENVELOPE), in_records)).otherwise(_BAD_JSON)
+    return F.when(envelope.isNotNull(), F.least(_fault_in(envelope, ENVELOPE), in_records)).otherwise(_BAD_JSON)
 
 
 def _fault_in(parent: Column, fields: Sequence[Field]) -> Column:

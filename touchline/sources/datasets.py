@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.sources.feeds import MATCHES, RESPONSE_SCHEMA, SCORERS, STANDINGS, Feed
+from touchline.sources.feeds import CORRECTION_SCHEMA, MATCHES, RESPONSE_SCHEMA, SCORERS, STANDINGS, Feed
 from touchline.sources.files import Folder
 from touchline.warehouse.layout import RAW_TABLES
 
@@ -39,6 +39,11 @@ class Dataset:
         """The source's answers as they landed, failures included."""
         return self._read(RESPONSE_TABLE, RESPONSE_SCHEMA)
 
+    @property
+    def corrections(self) -> DataFrame:
+        """The answers that the source gave again for earlier requests."""
+        return self._read("feed_corrections", CORRECTION_SCHEMA)
+
     def raw(self, feed: Feed) -> DataFrame:
         """The exported raw table of ``feed``."""
         return self._read(RAW_TABLES[feed].name, RAW_TABLES[feed].schema)

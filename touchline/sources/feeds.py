@@ -1,6 +1,6 @@
 """The layout of the source's three documents. Schemas, validation and flattening all derive from it."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -25,22 +25,27 @@ class Field:
         return parent
 
 
-def struct_type(fields: Iterable[Field], leaf: str | None = None) -> str:
-    """The nested struct type that holds ``fields``, optionally with every value of type ``leaf``."""
+def nested(fields: Iterable[Field]) -> dict:
+    """``fields`` in dictionaries that nest as their paths do."""
     tree: dict = {}
     for field in fields:
         *parents, key = field.path.split(".")
         node = tree
         for parent in parents:
             node = node.setdefault(parent, {})
-        node[key] = leaf or field.type
+        node[key] = field
+    return tree
 
-    def render(node: dict | str) -> str:
-        if isinstance(node, str):
-            return node
+
+def struct_type(fields: Iterable[Field], leaf: str | None = None) -> str:
+    """The nested struct type that holds ``fields``, optionally with every value of type ``leaf``."""
+
+    def render(node: dict | Field) -> str:
+        if isinstance(node, Field):
+            return leaf or node.type
         return "struct<" + ", ".join(f"{key}: {render(child)}" for key, child in node.items()) + ">"
 
-    return render(tree)
+    return render(nested(fields))
 
 
 @dataclass(frozen=True)
@@ -68,12 +73,17 @@ class Feed:
         return [*(["competition", "season"] if self.snapshot else []), self.record_key.column]
 
     @property
-    def document_schema(self) -> str:
-        """The columns of a decoded document."""
+    def document_parts(self) -> dict[str, str]:
+        """The top-level keys of a document, with their types."""
         array = f"array<{struct_type(self.fields)}>"
         if self.grouped:
             array = f"array<struct<table: {array}>>"
-        return f"competition struct<name: string>, filters struct<season: string>, {self.entity} {array}"
+        return {"competition": "struct<name: string>", "filters": "struct<season: string>", self.entity: array}
+
+    @property
+    def document_schema(self) -> str:
+        """The columns of a decoded document."""
+        return ", ".join(f"{key} {data_type}" for key, data_type in self.document_parts.items())
 
     @property
     def payload_schema(self) -> str:
@@ -152,6 +162,8 @@ RESPONSE_SCHEMA = (
     "payload_id bigint, entity string, competition_code string, fetched_at timestamp_ntz, "
     "status_code int, body string"
 )
+CORRECTION_SCHEMA = "correction_id bigint, payload_id bigint, corrected_at timestamp_ntz, status_code int, body string"
+PASSING_STATUSES = (200,)
 
 
 def envelope_columns() -> list[Column]:
@@ -159,6 +171,13 @@ def envelope_columns() -> list[Column]:
     return [F.col(field.path).alias(field.column) for field in ENVELOPE]
 
 
-def answered() -> Column:
-    """True for a response with status 200. Any other status, or none after a timeout, is a failure."""
-    return F.col("status_code").eqNullSafe(200)
+def answered(passing: Collection[int] = PASSING_STATUSES) -> Column:
+    """True for a response with a ``passing`` status. Any other status, or none after a timeout, is a failure."""
+    return F.col("status_code").isNotNull() & F.col("status_code").isin(*passing)
+
+
+def per_feed(feeds: Sequence[Feed], value: Callable[[Feed], Column]) -> Column:
+    """The ``value`` for a row's own feed. Rows need an ``entity`` only if they may be of several ``feeds``."""
+    if len(feeds) == 1:
+        return value(feeds[0])
+    return F.coalesce(*(F.when(F.col("entity") == feed.entity, value(feed)) for feed in feeds))

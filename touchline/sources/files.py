@@ -8,6 +8,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._new_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._own_entries: set[str] = set()
@@ -35,6 +36,13 @@ class Folder:
         statuses = self._files.listStatus(self._path)
         return {status.getPath().getName(): status.getModificationTime() / 1000 for status in statuses}
 
+    def names_like(self, pattern: str) -> list[str]:
+        """The names directly inside that match a glob ``pattern``."""
+        if not self.exists():
+            return []
+        statuses = self._files.listStatus(self._path, self._new_filter(pattern))
+        return [status.getPath().getName() for status in statuses]
+
     def any_file(self) -> str | None:
         """The path of one file directly inside, if there is one, without listing them all."""
         if not self.exists():

@@ -1,21 +1,22 @@
-"""A relational database as a sink and a source."""
+"""A relational database as a sink and a source.
+
+JDBC passes timestamps through the JVM's zone, which shifts or merges them around clock changes. They
+travel as text instead, and the database converts them to and from its own TIMESTAMP. The statements for
+that are standard SQL, and replacing a table needs a database whose transactions cover DROP and CREATE.
+"""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.times import from_epoch_micros, to_epoch_micros
 from touchline.runtime import runs_in_one_process
 
 SETTINGS_PREFIX = "spark.touchline.jdbc."
 
-# JDBC passes timestamps through the JVM's zone, which shifts or merges them around clock changes.
-# They are stored as whole microseconds instead, in a column with this suffix.
-_MICROS_SUFFIX = "_epoch_micros"
-
 
 @dataclass(frozen=True)
 class Database:
@@ -45,30 +46,71 @@ class Database:
 
 
 def write_jdbc(rows: DataFrame, database: Database, table: str) -> None:
-    """Create or replace ``table`` with ``rows``, in one transaction per connection."""
-    columns = [
-        to_epoch_micros(F.col(name)).alias(name + _MICROS_SUFFIX) if kind == "timestamp_ntz" else F.col(name)
-        for name, kind in rows.dtypes
-    ]
-    writer = rows.select(*columns).write.options(numPartitions=database.connections, batchsize=10_000)
-    writer.jdbc(database.url, table, mode="overwrite", properties=dict(database.properties))
+    """Create or replace ``table`` with ``rows``. If anything fails, the table keeps what it held.
+
+    The rows go to a staging table in parallel, and one transaction then moves them into place.
+    """
+    spark, staging = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:12]}"
+    times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+    as_text = rows.withColumns({name: F.coalesce(F.col(name).cast("string"), F.lit("")) for name in times})
+    columns = (f'{_text_as_time(name)} AS "{name}"' if name in times else f'"{name}"' for name in rows.columns)
+    staged = f"SELECT {', '.join(columns)} FROM {staging}"
+
+    def write(part: DataFrame, name: str, mode: str) -> None:
+        writer = part.write.options(numPartitions=database.connections, batchsize=10_000)
+        writer.jdbc(database.url, name, mode=mode, properties=dict(database.properties))
+
+    write(as_text.limit(0), staging, "error")
+    try:
+        write(as_text, staging, "append")
+        write(rows.limit(0), table, "ignore")
+        with _transaction(spark, database) as execute:
+            execute(f"DROP TABLE {table}")
+            execute(f"CREATE TABLE {table} AS {staged} WITH NO DATA")
+            execute(f"INSERT INTO {table} {staged}")
+    finally:
+        with _transaction(spark, database) as execute:
+            execute(f"DROP TABLE {staging}")
 
 
 def read_jdbc(spark: SparkSession, database: Database, table: str, split_by: str) -> DataFrame:
     """Read ``table`` in parallel ranges of the integer column ``split_by``."""
-    reader = spark.read.format("jdbc").options(url=database.url, dbtable=table, **database.properties)
-    lowest, highest = reader.load(fetchsize=10_000).agg(F.min(split_by), F.max(split_by)).first()
+    reader = spark.read.format("jdbc").options(url=database.url, fetchsize=10_000, **database.properties)
+    stored = reader.load(dbtable=table)
+    times = [name for name, kind in stored.dtypes if kind.startswith("timestamp")]
+    columns = (f'{_time_as_text(name)} AS "{name}"' if name in times else f'"{name}"' for name in stored.columns)
+    lowest, highest = stored.agg(F.min(split_by), F.max(split_by)).first()
     rows = reader.load(
+        dbtable=f"(SELECT {', '.join(columns)} FROM {table}) exported",
         partitionColumn=split_by,
         lowerBound=lowest or 0,
         upperBound=highest or 0,
         numPartitions=database.connections,
     )
-    return rows.select(
-        *(
-            from_epoch_micros(F.col(name)).alias(name.removesuffix(_MICROS_SUFFIX))
-            if name.endswith(_MICROS_SUFFIX)
-            else F.col(name)
-            for name in rows.columns
-        )
-    )
+    return rows.withColumns({name: F.col(name).cast("timestamp_ntz") for name in times})
+
+
+def _text_as_time(column: str) -> str:
+    return f"""CAST(NULLIF(CAST("{column}" AS VARCHAR(32)), '') AS TIMESTAMP)"""
+
+
+def _time_as_text(column: str) -> str:
+    """Date and clock are converted apart, because an embedded database would take the whole through the JVM's zone."""
+    day, clock = f'CAST(CAST("{column}" AS DATE) AS CHAR(10))', f'CAST(CAST("{column}" AS TIME) AS CHAR(8))'
+    return f"""{day} || ' ' || {clock} || SUBSTR(CAST("{column}" AS VARCHAR(32)), 20)"""
+
+
+@contextmanager
+def _transaction(spark: SparkSession, database: Database) -> Iterator[Callable[[str], object]]:
+    """A function that executes statements, all of which take effect or none."""
+    properties = spark._jvm.java.util.Properties()
+    for key, value in database.properties.items():
+        properties.setProperty(key, value)
+    connection = spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)
+    connection.setAutoCommit(False)
+    try:
+        yield connection.createStatement().execute
+        connection.commit()
+    finally:
+        connection.rollback()
+        connection.close()

@@ -8,8 +8,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from touchline.ingest.loader import EARLIEST_WINS, LATEST_WINS, Loader
+from touchline.ingest.loader import EARLIEST_WINS, LATEST_WINS, Loader, Screened
 from touchline.runtime import side_by_side
+from touchline.sources.bodies import decode_responses
 from touchline.sources.feeds import FEEDS, Feed
 from touchline.streaming.runner import CatchUp
 from touchline.warehouse.catalog import Warehouse
@@ -30,7 +31,8 @@ def ingest_responses(warehouse: Warehouse, responses: DataFrame, update_matches:
     loaders = [_loader(warehouse, feed, update_matches) for feed in FEEDS]
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        side_by_side(warehouse.spark, [partial(loader.load_responses, batch) for loader in loaders])
+        screened = Screened.of(decode_responses(batch, *FEEDS), *FEEDS)
+        side_by_side(warehouse.spark, [partial(loader.load_screened, screened) for loader in loaders])
 
     CatchUp(warehouse, "responses").each_batch(responses, load)
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.models.form import FORM_GAMES, form_points, game_order, last_games, season_games, season_totals
-from touchline.models.games import TEAM_SEASON_KEY
+from touchline.models.games import SEASON_KEY, TEAM_SEASON_KEY, is_finished
 from touchline.models.staging import STG_MATCHES
+from touchline.operators.keyed import all_present
 from touchline.operators.merge import stored
 from touchline.streaming.runner import CatchUp
 from touchline.warehouse.catalog import Warehouse
@@ -18,21 +19,26 @@ LIVE_FORM = TableSpec(
     "competition string, season string, team string, total_played bigint, total_points bigint, "
     "form_points bigint, form_string string",
     split_by="season",
+    bucket_by="competition",
     bookkeeping="batch_id bigint, newest array<struct<"
     "undated: boolean, match_date: date, match_id: bigint, away: boolean, result: string>>",
 )
+COUNTED_MATCHES = TableSpec("live_team_form_matches", "match_id bigint, batch_id bigint")
 _TOTALS = ("total_played", "total_points")
 
 
 def live_form(warehouse: Warehouse, matches: DataFrame) -> DataFrame:
-    """Fold a stream of raw match rows, each arriving once, into one row per team and season.
+    """Fold a stream of raw match rows into one row per team and season. A match counts when first finished.
 
     A row holds the team's totals and its five newest games, which is all that a late game needs to take
     its place. It also holds the last batch that added to it, so that a repeated batch adds nothing.
     """
-    table = warehouse.table(LIVE_FORM)
+    table, counted = warehouse.table(LIVE_FORM), warehouse.table(COUNTED_MATCHES)
 
-    def add(games: DataFrame, batch_id: int) -> None:
+    def add(finished: DataFrame, batch_id: int) -> None:
+        # A repeated batch finds its own number on its matches, and so takes up the same ones again.
+        delivered = finished.dropDuplicates(["match_id"]).withColumn("batch_id", F.lit(batch_id))
+        games = season_games(counted.merge(delivered, ["match_id"], stored("batch_id") == batch_id).rows)
         newest = last_games(games).groupBy(*TEAM_SEASON_KEY).agg(
             F.collect_list(F.struct(*game_order(), "result")).alias("newest")
         )
@@ -45,7 +51,8 @@ def live_form(warehouse: Warehouse, matches: DataFrame) -> DataFrame:
         )
         table.apply(replace(changes, rows=_added_to_stored(changes.rows)))
 
-    CatchUp(warehouse, LIVE_FORM.name).each_batch(season_games(STG_MATCHES.apply(matches)), add)
+    countable = is_finished() & all_present(*SEASON_KEY)
+    CatchUp(warehouse, LIVE_FORM.name).each_batch(STG_MATCHES.apply(matches).where(countable), add)
     return table.read()
 
 

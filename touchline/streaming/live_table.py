@@ -10,7 +10,7 @@ from touchline.ingest.records import flatten
 from touchline.models.games import SEASON_KEY, TEAM_SEASON_KEY, count_results, goal_margin, is_result, team_games
 from touchline.models.standings import LEAGUE_ORDER
 from touchline.operators.keyed import all_present
-from touchline.operators.merge import stored
+from touchline.operators.merge import differs, stored
 from touchline.operators.ranking import rank_within
 from touchline.operators.skew import join_side, lookup
 from touchline.runtime import checkpoint
@@ -25,23 +25,26 @@ LIVE_TABLE = TableSpec(
     "competition string, season string, team string, league_position bigint, played bigint, won bigint, "
     "drawn bigint, lost bigint, goals_for bigint, goals_against bigint, points bigint",
     split_by="season",
+    bucket_by="competition",
 )
+_DECIDING_COLUMNS = (*SEASON_KEY, "status", "home_team", "away_team", "home_score", "away_score")
 
 
 def live_table(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
     """Keep the newest record of every match, and the league tables that follow from those records.
 
-    Each batch recomputes the seasons that its matches enter or leave, so a result that the source
-    corrects or takes back leaves no trace.
+    Each batch recomputes the seasons that its new and changed matches enter or leave, so a result that the
+    source corrects or takes back leaves no trace, and a poll that only repeats the last one ranks nothing.
     """
     matches, table = warehouse.table(LIVE_MATCHES), warehouse.table(LIVE_TABLE)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         newest = LATEST_WINS.rows(flatten(batch, MATCHES), MATCHES)
-        changes = matches.plan_merge(newest, MATCHES.keys, LATEST_WINS.replace_when(MATCHES), SEASON_KEY)
+        changes = matches.plan_merge(newest, MATCHES.keys, LATEST_WINS.replace_when(MATCHES), _DECIDING_COLUMNS)
         if not changes:
             return
-        new_and_old = changes.rows.select(*SEASON_KEY).union(changes.rows.select(*map(stored, SEASON_KEY)))
+        changed = changes.rows.where(differs(_DECIDING_COLUMNS))
+        new_and_old = changed.select(*SEASON_KEY).union(changed.select(*map(stored, SEASON_KEY)))
         seasons = join_side(new_and_old.where(all_present(*SEASON_KEY)).distinct())
         affected = lookup(matches.preview(changes, touched_only=True), seasons, SEASON_KEY, "left_semi")
         # The matches are written last: a batch repeated after a stop must still find its changes.

@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.ingest.monitoring import POLL_KEY
 from touchline.ingest.records import PAYLOAD_ORDER
-from touchline.operators.skew import join_side
+from touchline.runtime import checkpoint_measuring
 from touchline.sources.feeds import answered
 from touchline.streaming.runner import CatchUp, first_arrivals
 from touchline.warehouse.catalog import Warehouse
@@ -28,7 +28,7 @@ _SESSION_SCHEMA = (
     "attempts bigint, failures bigint, succeeded boolean"
 )
 POLL_SLOTS = TableSpec("poll_slots", f"{_SESSION_SCHEMA}, slot timestamp_ntz", split_by="slot", period="week")
-RETRY_SESSIONS = TableSpec("retry_sessions", _SESSION_SCHEMA, split_by="started_at", period="week")
+RETRY_SESSIONS = TableSpec("retry_sessions", _SESSION_SCHEMA, split_by="ended_at", period="week")
 
 
 def feed_health(warehouse: Warehouse, responses: DataFrame, state_partitions: int | None = None) -> DataFrame:
@@ -59,7 +59,8 @@ def retry_sessions(warehouse: Warehouse, responses: DataFrame, state_partitions:
 
     The stream counts responses in fixed slots as long as the gap. A slot never spans two sessions, so
     sessions are chained from slots, of which a feed has few however many responses it gets. A late
-    response updates its slot and may thereby join two sessions.
+    response updates its slot and may thereby join two sessions. A batch reads only the weeks from the
+    start of the earliest session that it can touch.
     """
     slots, sessions = warehouse.table(POLL_SLOTS), warehouse.table(RETRY_SESSIONS)
     attempts = responses.select(*POLL_KEY, *PAYLOAD_ORDER, answered().alias("succeeded"))
@@ -78,19 +79,28 @@ def retry_sessions(warehouse: Warehouse, responses: DataFrame, state_partitions:
 
     def store(changed: DataFrame) -> None:
         slots.replace_groups(changed.select(*POLL_KEY, "slot"), changed)
-        polls = join_side(changed.groupBy(*POLL_KEY).agg((F.min("started_at") - RETRY_GAP).alias("reach")))
-
-        def within_reach(rows: DataFrame) -> DataFrame:
-            return rows.join(polls, list(POLL_KEY)).where("ended_at >= reach")
-
-        rebuilt = _chain_slots(slots.read().join(polls, list(POLL_KEY), "left_semi"))
-        outdated = within_reach(sessions.read()).select(*POLL_KEY, "started_at")
-        sessions.replace_groups(outdated, within_reach(rebuilt))
+        reach, earliest = _earliest(changed, F.col("started_at") - RETRY_GAP)
+        if earliest is None:
+            return
+        outdated = _ending_after(reach, sessions.read_since(earliest)).select(*POLL_KEY, "started_at", "ended_at")
+        starts, earliest = _earliest(outdated.unionByName(changed.select(*outdated.columns)), F.col("started_at"))
+        sessions.replace_groups(outdated, _chain_slots(_ending_after(starts, slots.read_since(earliest))))
 
     CatchUp(warehouse, RETRY_SESSIONS.name, state_partitions).each_update(counts, store)
     return sessions.read()
 
 
+def _earliest(rows: DataFrame, time: Column) -> tuple[DataFrame, str | None]:
+    """The earliest ``time`` of each feed, as ``since``, and the day of the very earliest."""
+    times = rows.groupBy(*POLL_KEY).agg(F.min(time).alias("since"))
+    times, measured = checkpoint_measuring(times, day=F.min(F.to_date("since")).cast("string"))
+    return times, measured["day"]
+
+
+def _ending_after(times: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.join(times, list(POLL_KEY)).where("ended_at >= since")
+
+
 def _chain_slots(slots: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*POLL_KEY).orderBy("slot")
     pause = F.col("started_at") - F.lag("ended_at").over(in_order)

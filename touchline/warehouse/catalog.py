@@ -9,6 +9,7 @@ from touchline.functions.literals import sql_string
 from touchline.runtime import run_folder
 from touchline.sources.files import Folder
 from touchline.warehouse.layout import TableSpec
+from touchline.warehouse.published import PublishedTable
 from touchline.warehouse.table import Table
 
 
@@ -45,13 +46,14 @@ class Warehouse:
         """The folder ``name`` inside the warehouse."""
         return f"{self.location}/{name}"
 
-    def table(self, spec: TableSpec) -> Table:
+    def table(self, spec: TableSpec) -> Table | PublishedTable:
         """The table that ``spec`` declares. It is created if absent, and keeps its rows otherwise."""
-        table = Table(self.spark, self.qualified(spec.name), self.path(spec.name), spec)
+        kind = PublishedTable if spec.published else Table
+        table = kind(self.spark, self.qualified(spec.name), self.path(spec.name), spec)
         table.open()
         return table
 
-    def existing_table(self, spec: TableSpec) -> Table:
+    def existing_table(self, spec: TableSpec) -> Table | PublishedTable:
         """The table that ``spec`` declares, for jobs that must not mistake a wrong folder for an empty one."""
         if not Folder(self.spark, self.path(spec.name)).exists():
             raise MissingTable(f"There is no table {spec.name} in {self.location}.")

@@ -1,6 +1,6 @@
 """Declarations of the raw tables, the quarantine and the marts."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from touchline.sources.feeds import MATCHES, SCORERS, STANDINGS
 
@@ -10,15 +10,18 @@ class TableSpec:
     """A table's name and columns.
 
     Each value of the column ``split_by`` gets a partition, so it must have few of them; a time is first
-    cut down to its ``period``, such as a month. ``bookkeeping`` columns are stored for the jobs that
-    write the table but not shown to its readers.
+    cut down to its ``period``, such as a month. The hash of ``bucket_by`` divides each partition
+    further. ``bookkeeping`` columns are stored for the jobs that write the table but not shown to its
+    readers. A ``published`` table is replaced in one step.
     """
 
     name: str
     schema: str
     split_by: str | None = None
     period: str | None = None
+    bucket_by: str | None = None
     bookkeeping: str = ""
+    published: bool = False
 
 
 # The payload that a raw row was loaded from, and whether the row stands for the first version of its key
@@ -30,6 +33,7 @@ RAW_MATCHES = TableSpec(
     "match_id bigint, competition string, season string, matchday int, status string, home_team string, "
     "away_team string, home_score int, away_score int, match_date timestamp_ntz, inserted_at timestamp_ntz",
     split_by="season",
+    bucket_by="competition",
     bookkeeping=_ORIGIN,
 )
 RAW_STANDINGS = TableSpec(
@@ -38,6 +42,7 @@ RAW_STANDINGS = TableSpec(
     "drawn int, lost int, goals_for int, goals_against int, goal_difference int, points int, "
     "inserted_at timestamp_ntz",
     split_by="season",
+    bucket_by="competition",
     bookkeeping=_ORIGIN,
 )
 RAW_SCORERS = TableSpec(
@@ -45,10 +50,26 @@ RAW_SCORERS = TableSpec(
     "id bigint, competition string, season string, player_name string, team string, goals int, "
     "assists int, penalties int, inserted_at timestamp_ntz",
     split_by="season",
+    bucket_by="competition",
     bookkeeping=_ORIGIN,
 )
 RAW_TABLES = {MATCHES: RAW_MATCHES, STANDINGS: RAW_STANDINGS, SCORERS: RAW_SCORERS}
 
+# Rows that a repair has taken out of a snapshot table.
+ARCHIVE_TABLES = {
+    feed: replace(spec, name=f"archived_{feed.entity}", bucket_by=None)
+    for feed, spec in RAW_TABLES.items()
+    if feed.snapshot
+}
+
+# The newest poll that has listed each match, whether or not it changed the match.
+MATCH_POLLS = TableSpec(
+    "match_polls",
+    "match_id bigint, competition string, season string, inserted_at timestamp_ntz, payload_id bigint",
+    split_by="season",
+    bucket_by="competition",
+)
+
 # One table per feed, so that feeds loading side by side never write to the same folder.
 QUARANTINE_TABLES = {
     feed: TableSpec(
@@ -56,6 +77,7 @@ QUARANTINE_TABLES = {
         "payload_id bigint, fetched_at timestamp_ntz, reason string, body string",
         split_by="fetched_at",
         period="month",
+        bookkeeping="status_code int",
     )
     for feed in RAW_TABLES
 }
@@ -73,7 +95,7 @@ _FORM_COLUMNS = (
 )
 _SCOPE = "competition string, season string"
 
-MART_STANDINGS = TableSpec("mart_standings", f"{_SCOPE}, {_STANDINGS_COLUMNS}", split_by="season")
-MART_TEAM_FORM = TableSpec("mart_team_form", f"{_SCOPE}, {_FORM_COLUMNS}", split_by="season")
-MART_STANDINGS_POOLED = TableSpec("mart_standings_pooled", _STANDINGS_COLUMNS)
-MART_TEAM_FORM_POOLED = TableSpec("mart_team_form_pooled", _FORM_COLUMNS)
+MART_STANDINGS = TableSpec("mart_standings", f"{_SCOPE}, {_STANDINGS_COLUMNS}", split_by="season", published=True)
+MART_TEAM_FORM = TableSpec("mart_team_form", f"{_SCOPE}, {_FORM_COLUMNS}", split_by="season", published=True)
+MART_STANDINGS_POOLED = TableSpec("mart_standings_pooled", _STANDINGS_COLUMNS, published=True)
+MART_TEAM_FORM_POOLED = TableSpec("mart_team_form_pooled", _FORM_COLUMNS, published=True)

@@ -22,6 +22,11 @@ from touchline.warehouse.layout import TableSpec
 
 PARTITION = "part"
 
+# Into how many buckets a new table divides each partition. By default, one for every four cores.
+BUCKETS_SETTING = "spark.touchline.table.buckets"
+_MAX_DEFAULT_BUCKETS = 256
+_BUCKETS_MARKER = "_buckets-"
+
 
 def partition_label(value: Column) -> Column:
     """A safe folder name for ``value``.
@@ -35,6 +40,11 @@ def partition_label(value: Column) -> Column:
     return F.coalesce(label, F.concat(readable, F.lit("_"), F.hex(F.xxhash64(text))), F.lit("_none"))
 
 
+def in_any_bucket_of(labels: Collection[str]) -> Column:
+    """A filter on ``part`` for the partitions of some values, given by their labels. No other files are opened."""
+    return F.substring_index(PARTITION, ".", 1).isin(sorted({label.split(".")[0] for label in labels}))
+
+
 @dataclass(frozen=True)
 class Changes:
     """What merging a batch would do to a table. ``rows`` are checkpointed and carry an ``action``."""
@@ -78,7 +88,11 @@ class Table:
 
     def read_partition(self, value: object) -> DataFrame:
         """The rows in the partition of ``value``, such as one season. No other files are opened."""
-        return self._declared(self.scan().where(F.col(PARTITION) == self._label_of(F.lit(value))))
+        return self._declared(self.scan().where(F.substring_index(PARTITION, ".", 1) == self._label_of(F.lit(value))))
+
+    def read_since(self, day: str) -> DataFrame:
+        """The rows in the period of an ISO ``day`` and in all later ones. No other files are opened."""
+        return self._declared(self.scan().where(F.col(PARTITION) >= self._label_of(F.lit(day))))
 
     def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of some or all partitions, with their bookkeeping columns and partition label."""
@@ -105,7 +119,7 @@ class Table:
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows that match ``groups`` on all its columns, and add ``rows``."""
         rows, new = checkpoint_measuring(rows, partitions=F.collect_set(self._label))
-        located = groups if self.spec.split_by in groups.columns else self.scan().join(groups, groups.columns)
+        located = groups if self._locates(groups.columns) else self.scan().join(groups, groups.columns)
         partitions = {*new["partitions"], *located.agg(F.collect_set(self._label)).first()[0]}
         if partitions:
             self._overwrite(partitions, self._replacing(groups, rows, partitions))
@@ -119,10 +133,15 @@ class Table:
         named in ``remember`` stay on the changes.
         """
         batch, measured = checkpoint_measuring(
-            batch, partitions=F.collect_set(self._label), key_bytes=total_bytes(keys)
+            batch,
+            partitions=F.collect_set(self._label),
+            key_bytes=total_bytes(keys),
+            lowest=F.min(keys[0]),
+            highest=F.max(keys[0]),
         )
-        # A key that includes the splitting column can only be stored in its own partition.
-        candidates = self.scan(measured["partitions"] if self.spec.split_by in keys else None)
+        # A key that decides its partition can only be stored there. Its range lets Parquet skip more.
+        candidates = self.scan(measured["partitions"] if self._locates(keys) else None)
+        candidates = candidates.where(F.col(keys[0]).between(measured["lowest"], measured["highest"]))
         batch_keys = broadcast_if_small(batch.select(*keys), measured["key_bytes"])
         found = find_changes(lookup(candidates, batch_keys, keys, "left_semi"), batch, keys, replace_when)
         rows, counts = checkpoint_measuring(
@@ -138,9 +157,9 @@ class Table:
         return Changes(rows, changed_keys, partitions, counts["inserted"], counts["updated"])
 
     def preview(self, changes: Changes, touched_only: bool = False) -> DataFrame:
-        """The rows of the table, or only of the touched partitions, once ``changes`` are applied."""
-        partitions = changes.partitions if touched_only else None
-        return self._declared(self._replacing(changes.keys, changes.rows, partitions))
+        """A scan of the table, or only of the touched partitions, as it will be once ``changes`` are applied."""
+        new_rows = changes.rows.select(*self.columns, self._label.alias(PARTITION))
+        return replace_keys(self.scan(changes.partitions if touched_only else None), changes.keys, new_rows)
 
     def apply(self, changes: Changes) -> None:
         """Write ``changes``: nothing if there are none, and only new files if no stored row is replaced."""
@@ -156,9 +175,28 @@ class Table:
         self.apply(changes)
         return changes
 
+    @cached_property
+    def _buckets(self) -> int:
+        """Fixed by a marker before the first rows are written. A table from before it had buckets keeps one."""
+        if not self.spec.bucket_by:
+            return 1
+        folder = Folder(self.spark, self.path)
+        if markers := folder.names_like(f"{_BUCKETS_MARKER}*"):
+            return int(markers[0].removeprefix(_BUCKETS_MARKER))
+        by_default = min(_MAX_DEFAULT_BUCKETS, max(2, self.spark.sparkContext.defaultParallelism // 4))
+        buckets = 1 if _labels(folder.entries()) else int(self.spark.conf.get(BUCKETS_SETTING, str(by_default)))
+        folder.create_marker(f"{_BUCKETS_MARKER}{buckets}")
+        return buckets
+
     @cached_property
     def _label(self) -> Column:
-        return self._label_of(F.col(self.spec.split_by)) if self.spec.split_by else F.lit("all")
+        label = self._label_of(F.col(self.spec.split_by)) if self.spec.split_by else F.lit("all")
+        if self._buckets == 1:
+            return label
+        return F.concat_ws(".", label, F.pmod(F.xxhash64(self.spec.bucket_by), F.lit(self._buckets)))
+
+    def _locates(self, columns: Collection[str]) -> bool:
+        return self.spec.split_by in columns and self.spec.bucket_by in (None, *columns)
 
     def _label_of(self, value: Column) -> Column:
         return partition_label(F.trunc(F.to_date(value), self.spec.period) if self.spec.period else value)
