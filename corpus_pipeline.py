@@ -8,6 +8,7 @@ give no rows. Null ids, repeated rows and very long texts are treated as each st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.columns import unused_name
 from touchline.llm.jaccard import JaccardJoin
 from touchline.llm.language import LanguageModel
 from touchline.llm.line_dedup import drop_repeated_lines
@@ -34,9 +35,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that a document with a smaller id has too.
 
-    Every document stays. One that loses all its lines has an empty text, and a null text stays null.
+    A document goes only if that leaves nothing of it but white space, as it does of a copy. Texts that
+    come null or empty stay as they are.
     """
-    return drop_repeated_lines(docs)
+    lost = unused_name(docs, "lost")
+    cleaned = drop_repeated_lines(docs, count_as=lost)
+    return cleaned.where((F.col(lost) == 0) | F.col("text").rlike(r"\S")).drop(lost)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
