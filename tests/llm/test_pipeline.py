@@ -25,13 +25,13 @@ def test_each_stage_decides_on_what_the_last_one_kept(spark, tmp_path):
         texts.append({row.doc_id: row.text for row in kept})
 
     identified, without_lines, distinct, masked = texts
-    assert set(identified) == set(without_lines) == {1, 2, 3, 6, None}
-    assert set(distinct) == set(masked) == {1, 3, 6, None}
+    assert set(identified) == {1, 2, 3, 6, None} and set(without_lines) == {1, 2, 3, None}
+    assert set(distinct) == set(masked) == {1, 3, None}
     assert [doc_id for doc_id, text in without_lines.items() if footer in text] == [1]
     assert masked == {**distinct, 3: f"{prose(2, 3000)} write to <EMAIL>"}
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()
-    assert sorted(str(row.doc_id) for row in pieces if row.piece == 0) == ["1", "3", "6", "None", "None"]
+    assert sorted(str(row.doc_id) for row in pieces if row.piece == 0) == ["1", "3", "None", "None"]
     assert all(len(row.ids) == 4 * row.length and row.offset + row.length <= 2048 for row in pieces)
 
 
