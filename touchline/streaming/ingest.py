@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from touchline.ingest.loader import EARLIEST_WINS, LATEST_WINS, Loader, Screened
-from touchline.runtime import side_by_side
+from touchline.runtime import ship_library, side_by_side
 from touchline.sources.bodies import decode_responses
 from touchline.sources.feeds import FEEDS, Feed
 from touchline.streaming.runner import CatchUp
@@ -29,6 +29,8 @@ def ingest(warehouse: Warehouse, payloads: DataFrame, feed: Feed, update_matches
 def ingest_responses(warehouse: Warehouse, responses: DataFrame, update_matches: bool = False) -> None:
     """Decode a stream of responses and load all three feeds, quarantining what cannot be used."""
     loaders = [_loader(warehouse, feed, update_matches) for feed in FEEDS]
+    # Shipped from inside a batch, the package would reach only this stream's tasks.
+    ship_library(warehouse.spark)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         screened = Screened.of(decode_responses(batch, *FEEDS), *FEEDS)
