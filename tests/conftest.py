@@ -11,6 +11,11 @@ from touchline.operators import skew
 from touchline.runtime import build_session
 from touchline.warehouse.catalog import Warehouse
 
+# The tests run thousands of tiny jobs, each of which generates code and touches fresh memory.
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+)
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
@@ -20,7 +25,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+            "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.stream.error.file={scratch}/derby.log",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.maxMetadataStringLength": "1000",
