@@ -89,16 +89,13 @@ def _path_counts(body: Column) -> Column:
         pending = list((read_object(text) or {}).items())
         while pending:
             path, value = pending.pop()
-            counts[path, type(value)] += 1
+            counts[path, type_names.get(type(value), "null")] += 1
             if isinstance(value, dict):
                 pending += [(f"{path}.{key}", child) for key, child in value.items()]
             elif isinstance(value, list):
                 pending += [(f"{path}[]", child) for child in value]
         # An escape may stand for half a surrogate pair, which UTF-8 cannot hold.
-        return [
-            (path.encode(errors="replace").decode(), type_names.get(kind, "null"), occurrences)
-            for (path, kind), occurrences in counts.items()
-        ]
+        return [(path.encode(errors="replace").decode(), kind, found) for (path, kind), found in counts.items()]
 
     @F.pandas_udf("array<struct<path: string, json_type: string, occurrences: bigint>>")
     def profile(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
