@@ -3,10 +3,11 @@
 One tree cannot hold a corpus, so the sets are divided into districts with trees of their own:
 
 1. Equal sets become one node, so copies cost nothing further.
-2. A node lives in the district of the most widely shared shingle of its prefix, where its near copies
-   mostly live too. Nodes with too few shared shingles there are similar to nothing, and their texts stay put.
-3. A node searches its own district's tree, and those of the districts that enough of its prefix leads to.
-4. Large districts are cut into tiles, each with a bounded share of the tree and of the searchers.
+2. The nodes that have a shingle in their prefixes form a block. A node's home is its largest block, where
+   its near copies mostly live too. A node that shares too few such shingles is similar to nothing.
+3. A home is one district, unless it is crowded: then each group known to be connected is one of its own.
+4. A node searches its own district's tree, and those of the districts that enough of its prefix leads to.
+5. Large districts are cut into tiles, each with a bounded share of the tree and of the searchers.
 
 Words lie between ASCII white space, with A to Z in lower case. A null text, or one without words, has an
 empty set and is similar to nothing. A similarity exactly at the threshold counts. Every row gets a result,
@@ -32,6 +33,20 @@ TREE_SHINGLES = 1 << 19
 _SET_OVERHEAD = 256
 _SEARCH_SHARE = 4
 _PIVOTS = 32
+_NO_CORE = -1
+
+
+@dataclass(frozen=True)
+class _Candidates:
+    """The ``nodes`` that may have a partner, their ``texts``, and how many shingles put them in which ``blocks``."""
+
+    nodes: DataFrame
+    texts: DataFrame
+    blocks: DataFrame
+    scratch: str
+
+    def with_texts(self, members: DataFrame) -> DataFrame:
+        return self.texts.join(join_side(members), "copy")
 
 
 @dataclass(frozen=True)
@@ -44,7 +59,8 @@ class JaccardJoin:
 
     def components(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, ``n_shingles``, and ``component_id``, the smallest id that links lead to."""
-        return self._grouped(docs).selectExpr("row.doc_id", "CAST(size AS long) AS n_shingles", "first.doc_id AS component_id")
+        grouped = self._grouped(docs)
+        return grouped.selectExpr("row.doc_id", "bigint(size) AS n_shingles", "first.doc_id AS component_id")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Those ``docs`` that have the smallest id of their component. Rows that repeat such a row stay with it."""
@@ -58,10 +74,11 @@ class JaccardJoin:
         A set is named by the smallest ``doc_id`` that has it, and the empty set by null.
         """
         sets = self._sets(docs)
-        with self._candidates(docs, sets) as (postings, nodes, scratch):
-            found = search_tiles(self._tiles(postings, nodes, scratch), self.similarity, every_pair=True)
-            links = store(found, run_folder(docs.sparkSession, "similar-pairs"))
-        names = sets.where("size > 0").groupBy("digest").agg(F.min("node").alias("node"), F.min("row.doc_id").alias("set_id"))
+        with self._candidates(docs, sets) as found:
+            members = self._tiles(found, found.nodes.withColumn("core", F.lit(_NO_CORE)))
+            links = search_tiles(found.with_texts(members), self.similarity, every_pair=True)
+            links = store(links, run_folder(docs.sparkSession, "similar-pairs"))
+        names = _distinct_sets(sets).selectExpr("digest", "node", "earliest.row.doc_id AS set_id")
         links = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "similarity").distinct()
         for end in "ab":
             links = lookup(links, names.selectExpr(f"node AS {end}", f"set_id AS {end}_id"), [end])
@@ -71,15 +88,14 @@ class JaccardJoin:
     def _grouped(self, docs: DataFrame) -> DataFrame:
         """Each ``row`` with its set's ``size`` and the ``first`` row of its component."""
         sets = self._sets(docs)
-        with self._candidates(docs, sets) as (postings, nodes, scratch):
-            cores = store(self._cores(postings, nodes), f"{scratch}/cores")
-            nodes = nodes.drop("core").join(join_side(cores), "node", "left")
-            links = search_tiles(self._tiles(postings, nodes, scratch), self.similarity, every_pair=False)
+        with self._candidates(docs, sets) as found:
+            cores = self._cores(found)
+            members = self._tiles(found, found.nodes.join(cores, "node", "left").fillna(_NO_CORE, ["core"]))
+            links = search_tiles(found.with_texts(members), self.similarity, every_pair=False)
             labels = connected_components(links.select("a", "b").union(cores))
 
-        earliest = F.min(F.struct(F.isnull("row.doc_id").alias("nameless"), "row")).alias("earliest")
-        distinct = sets.where("size > 0").groupBy("digest").agg(F.min("node").alias("node"), earliest)
-        labelled = distinct.join(labels, "node", "left").selectExpr("digest", "earliest", "nvl(component, node) AS component")
+        labelled = _distinct_sets(sets).join(labels, "node", "left")
+        labelled = labelled.select("digest", "earliest", F.coalesce("component", "node").alias("component"))
         labelled = store(labelled, run_folder(docs.sparkSession, "components"))
         firsts = labelled.groupBy("component").agg(F.min("earliest")["row"].alias("first"))
         by_set = lookup(labelled, firsts, ["component"]).select("digest", "first")
@@ -88,76 +104,77 @@ class JaccardJoin:
 
     def _sets(self, docs: DataFrame) -> DataFrame:
         """The rows' profiles. Each has a number, and the smallest number of a set is its ``node``."""
-        numbered = profiles(docs, self.similarity, self.counter_bits).withColumn("node", F.monotonically_increasing_id())
-        return store(numbered, run_folder(docs.sparkSession, "shingle-sets"))
+        sets = profiles(docs, self.similarity, self.counter_bits).withColumn("node", F.monotonically_increasing_id())
+        return store(sets, run_folder(docs.sparkSession, "shingle-sets"))
 
     @contextmanager
-    def _candidates(self, docs: DataFrame, sets: DataFrame) -> Iterator[tuple[DataFrame, DataFrame, str]]:
-        """The prefix shingles that nodes share, the nodes that may have a partner, and room for working files."""
+    def _candidates(self, docs: DataFrame, sets: DataFrame) -> Iterator[_Candidates]:
         with scratch_folder(docs.sparkSession, "jaccard") as scratch:
-            shared = store(self._shared_postings(sets), f"{scratch}/shared")
-            spread = shared.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("size").alias("smallest"))
-            postings = lookup(shared, spread, ["shingle"]).where("holders > 1 AND smallest <= largest_partner")
-            postings = store(postings.select("shingle", "node", "holders"), f"{scratch}/postings")
-
-            homes = postings.groupBy("node").agg(F.max(F.struct("holders", "shingle")).alias("home"), F.count("*").alias("n"))
-            placed = homes.join(sets.select("node", "row", "size", "needed"), "node").where("n >= needed")
+            shared = _rare_blocks(sets).unionByName(self._common_blocks(sets))
+            shared = store(shared.join(_distinct_sets(sets), "node", "left_semi"), f"{scratch}/shared")
+            sizes = shared.groupBy("block").agg(F.count("*").alias("holders")).where("holders > 1")
+            blocks = lookup(shared, sizes, ["block"])
+
+            home = F.max(F.struct("holders", "block")).alias("home")
+            homes = blocks.groupBy("node").agg(home, F.sum("shingles").alias("shingles"))
+            placed = homes.join(sets.select("node", "row", "size", "needed"), "node").where("shingles >= needed")
             placed = placed.selectExpr("row", "node", "home", "needed", f"size + {_SET_OVERHEAD}L AS weight")
             texts = docs.select(row_key().alias("row"), whole_text().cast("binary").alias("text"))
-            nodes = texts.join(join_side(placed), "row").drop("row").dropDuplicates(["node"])
-            yield postings, store(nodes, f"{scratch}/nodes").withColumn("core", F.lit(None).cast("long")), scratch
+            texts = texts.join(join_side(placed), "row").drop("row")
+            texts = store(texts.withColumn("copy", F.monotonically_increasing_id()), f"{scratch}/texts")
+            # Repeated rows bring a node's text more than once.
+            nodes = texts.groupBy("node", "home", "needed", "weight").agg(F.min("copy").alias("copy"))
+            yield _Candidates(store(nodes, f"{scratch}/nodes"), texts.select("copy", "text"), shared, scratch)
 
-    def _shared_postings(self, sets: DataFrame) -> DataFrame:
-        """The nodes' prefix shingles, without most of those that only one node has.
+    def _common_blocks(self, sets: DataFrame) -> DataFrame:
+        """A block for each common shingle. Its rows are never brought together.
 
-        ``largest_partner`` is the size of the largest set that could be similar and have this shingle among
-        the first in common. The rows of a ``common`` shingle are kept without being brought together.
+        A node stays out if too little of its set is left from that shingle on, even for the block's smallest.
         """
         share, whole = self.similarity.threshold.as_integer_ratio()
-        profile = F.first(F.struct("size", "witnesses", "uncommon", "prefix")).alias("profile")
-        nodes = sets.where("size > 0").groupBy("digest").agg(F.min("node").alias("node"), profile).select("node", "profile.*")
-        postings = nodes.selectExpr("*", "posexplode(prefix) AS (place, shingle)").selectExpr(
-            "shingle",
-            "node",
-            "size",
-            f"(size - place + witnesses - 1L) * {share + whole} div {share} - size AS largest_partner",
-            "if(place < uncommon, NULL, node) AS common",
+        postings = sets.selectExpr("*", "posexplode(common) AS (place, block)").selectExpr(
+            "block", "node", "size", f"(size * {share}L + {whole - 1}) div {whole} + size(common) - place - 1 AS reach"
         )
-        together = F.count("*").over(Window.partitionBy("shingle", "common"))
-        return postings.withColumn("n", together).where("n > 1 OR common IS NOT NULL").drop("n", "common")
+        compared = lookup(postings, postings.groupBy("block").agg(F.min("size").alias("smallest")), ["block"])
+        within_reach = compared.where(f"reach * {share + whole} >= {share} * (bigint(size) + smallest)")
+        return within_reach.selectExpr("block", "node", "1L AS shingles")
 
-    def _cores(self, postings: DataFrame, nodes: DataFrame) -> DataFrame:
+    def _cores(self, found: _Candidates) -> DataFrame:
         """``(node, core)`` for the nodes of crowded homes that are connected with a pivot, the ``core``.
 
-        A home's pivots are the first few nodes that hold its shingle. Every tile of the home gets them, so
-        this takes linear time. Nodes of one core are never compared again, which spares a huge group of near
-        copies nearly all of its pairs.
+        A home's pivots are the first few nodes of its block. Every tile of the home gets them, so this takes
+        linear time. Nodes of one core are never compared again, which spares a huge group of near copies
+        nearly all of its pairs.
         """
+        nodes = found.nodes
         crowded = join_side(nodes.groupBy("home").agg(self._parts(F.col("weight")).alias("lanes")).where("lanes > 1"))
         if crowded.isEmpty():
-            return nodes.select("node", "core").where("false")
-        holders = postings.join(crowded, F.col("shingle") == F.col("home.shingle"))
+            return nodes.selectExpr("node", "node AS core").where("false")
+        holders = found.blocks.join(crowded, F.col("block") == F.col("home.block")).join(nodes.drop("home"), "node")
         place = F.row_number().over(Window.partitionBy("home").orderBy("node")).alias("place")
-        pivots = join_side(holders.select("node", "home", "lanes", place).where(F.col("place") <= _PIVOTS))
-        guests = nodes.drop("home").join(pivots, "node").selectExpr("home", "explode(sequence(0L, lanes - 1))", "node", "text")
+        pivots = join_side(holders.select("node", "copy", "home", "lanes", place).where(F.col("place") <= _PIVOTS))
         residents = nodes.join(crowded, "home").join(pivots, ["node", "home"], "left_anti")
-        members = residents.selectExpr("home", "pmod(xxhash64(node), lanes) AS lane", "node", "text").union(guests)
-        members = members.selectExpr("struct(home, lane) AS tile", "node", "true AS indexed", "true AS probes", "text")
-        links = search_tiles(members, self.similarity, every_pair=False)
+        members = residents.selectExpr("home", "pmod(xxhash64(node), lanes) AS lane", "node", "copy").union(
+            pivots.selectExpr("home", "explode(sequence(0L, lanes - 1))", "node", "copy")
+        )
+        members = members.selectExpr("struct(home, lane) AS tile", "node", "copy", "true AS indexed", "true AS probes")
+        links = search_tiles(found.with_texts(members), self.similarity, every_pair=False)
         to_pivots = links.join(pivots.select(F.col("node").alias("b")), "b", "left_semi")
-        return to_pivots.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("core"))
+        cores = to_pivots.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("core"))
+        return store(cores, f"{found.scratch}/cores")
 
-    def _tiles(self, postings: DataFrame, nodes: DataFrame, scratch: str) -> DataFrame:
+    def _tiles(self, found: _Candidates, nodes: DataFrame) -> DataFrame:
         """The members of all tiles. Of two districts, only the lesser searches the other."""
-        district = F.struct("home", F.coalesce("core", F.lit(-1)).alias("core")).alias("district")
-        residents = nodes.select("node", district, "needed", "weight")
-        located = store(postings.select("shingle", "node").join(residents, "node"), f"{scratch}/located")
-        leads = lookup(located, located.selectExpr("shingle", "district AS target").distinct(), ["shingle"])
-        leads = leads.where("district < target AND (district.core < 0 OR district.core != target.core)")
-        visits = leads.groupBy("node", "target", "needed", "weight").count()
-        visitors = visits.where("count >= needed").selectExpr("node", "target AS district", "weight", "false AS resident")
-        present = residents.selectExpr("node", "district", "weight", "true AS resident").unionByName(visitors)
-        present = store(present.selectExpr("*", "NOT resident OR district.core < 0 AS searches"), f"{scratch}/present")
+        district = "struct(home, bigint(core) AS core) AS district"
+        residents = nodes.selectExpr("node", "copy", district, "needed", "weight")
+        located = store(found.blocks.join(residents, "node"), f"{found.scratch}/located")
+        leads = lookup(located, located.selectExpr("block", "district AS target").distinct(), ["block"])
+        coreless = F.col("district.core") == _NO_CORE
+        leads = leads.where("district < target").where(coreless | F.expr("district.core != target.core"))
+        visits = leads.groupBy("node", "copy", "target", "needed", "weight").agg(F.sum("shingles").alias("shingles"))
+        visitors = visits.where("shingles >= needed").drop("shingles").withColumn("resident", F.lit(False))
+        present = residents.withColumn("resident", F.lit(True)).union(visitors)
+        present = store(present.withColumn("searches", ~F.col("resident") | coreless), f"{found.scratch}/present")
 
         grids = present.groupBy("district").agg(
             self._parts(F.when(F.col("resident"), F.col("weight"))).alias("lanes"),
@@ -169,13 +186,28 @@ class JaccardJoin:
         to_index = "transform(sequence(0L, shifts - 1), shift -> struct(own_lane AS lane, shift AS shift))"
         to_search = "transform(sequence(0L, lanes - 1), lane -> struct(lane AS lane, own_shift AS shift))"
         places = f"inline(array_union(if(resident, {to_index}, array()), if(searches, {to_search}, array())))"
-        return dealt.join(nodes.select("node", "text"), "node").selectExpr("*", places).selectExpr(
+        return dealt.selectExpr("*", places).selectExpr(
             "struct(district, lane, shift) AS tile",
             "node",
+            "copy",
             "resident AND lane = own_lane AS indexed",
             "searches AND shift = own_shift AS probes",
-            "text",
         )
 
     def _parts(self, weight: Column) -> Column:
         return F.ceil(F.sum(weight) / self.tree_shingles)
+
+
+def _distinct_sets(sets: DataFrame) -> DataFrame:
+    """Each non-empty set's ``digest``, its ``node``, and its ``earliest`` row, where those without an id come last."""
+    earliest = F.min(F.struct(F.isnull("row.doc_id").alias("nameless"), "row")).alias("earliest")
+    return sets.where("size > 0").groupBy("digest").agg(F.min("node").alias("node"), earliest)
+
+
+def _rare_blocks(sets: DataFrame) -> DataFrame:
+    """The blocks of the rare shingles that several nodes have. Shingles of the very same nodes make one block."""
+    # Nearly every shingle is in one row only, so combining before the shuffle would only make the rows wider.
+    postings = sets.select(F.explode("rare").alias("shingle"), "node").repartition("shingle")
+    holders = postings.groupBy("shingle").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    shared = holders.where(F.size("nodes") > 1).selectExpr("xxhash64(nodes) AS block", "explode(nodes) AS node")
+    return shared.groupBy("block", "node").agg(F.count("*").alias("shingles"))

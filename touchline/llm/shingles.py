@@ -26,6 +26,7 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _COMMON_TEXTS = 200
 _SLICE_BITS = 6
 _TASKS_PER_SUM = 512
+_PROFILE = "digest binary, rare array<long>, common array<long>, size int, needed int"
 _COUNTS = "slice int, lane int, counts binary"
 
 
@@ -64,38 +65,42 @@ class Similarity:
 
 
 def profiles(docs: DataFrame, similarity: Similarity, counter_bits: int = COUNTER_BITS) -> DataFrame:
-    """For each row its key ``row``, and its set's ``size``, ``digest`` and ordered ``prefix``.
+    """For each row its key ``row``, its set's ``size`` and ``digest``, and the set's ordered prefix.
 
-    ``witnesses`` is the number that the prefix allows for, and ``needed`` how many shingles it has in common
-    with the prefix of any similar set. The first ``uncommon`` shingles of the prefix are in few texts each.
+    The prefix comes in two parts: the ``rare`` shingles, each in a bounded number of texts, and the ``common``
+    ones. Of equal sets that are read together, only the first gets one. ``needed`` is how many shingles it
+    shares at least with the prefix of any similar set.
     """
     texts = docs.select(row_key().alias("row"), whole_text().cast("binary").alias("text"))
     counts = _count_shingles(texts.select("text"), similarity, counter_bits)
-    counters, common = share(docs.sparkSession, counts), 2 * np.median(counts) + _COMMON_TEXTS
+    counters, common_from = share(docs.sparkSession, counts), 2 * np.median(counts) + _COMMON_TEXTS
 
-    def prefix(shingles: np.ndarray) -> tuple[np.ndarray, int]:
+    def prefix(shingles: np.ndarray) -> list[np.ndarray]:
         frequencies = counters.value[shingles >> (64 - counter_bits)]
         rarest = np.argsort(frequencies, kind="stable")[: similarity.prefix_length(len(shingles))]
-        return shingles[rarest].view(np.int64), np.count_nonzero(frequencies[rarest] < common)
+        return np.split(shingles[rarest].view(np.int64), [np.count_nonzero(frequencies[rarest] < common_from)])
+
+    def as_lists(arrays: tuple[np.ndarray, ...]) -> pa.Array:
+        return lists(np.concatenate(arrays), boundaries(list(map(len, arrays))))
 
     def profiled(batches: Batches) -> Batches:
         for batch in in_portions(batches):
             sets = [similarity.shingles(text) for text in batch["text"].to_pylist()]
-            sizes, (prefixes, uncommon) = list(map(len, sets)), zip(*map(prefix, sets))
+            sizes, digests = list(map(len, sets)), [xxh3_128_digest(shingles.tobytes()) for shingles in sets]
+            waiting = dict(zip(digests, sets))
+            rare, common = zip(*(prefix(waiting.pop(digest, sets[0][:0])) for digest in digests))
             yield pa.record_batch(
                 {
                     "row": batch["row"],
-                    "digest": [xxh3_128_digest(shingles.tobytes()) for shingles in sets],
-                    "prefix": lists(np.concatenate(prefixes), boundaries(list(map(len, prefixes)))),
+                    "digest": digests,
+                    "rare": as_lists(rare),
+                    "common": as_lists(common),
                     "size": pa.array(sizes, pa.int32()),
-                    "uncommon": pa.array(uncommon, pa.int32()),
-                    "witnesses": pa.array(map(similarity.witnesses, sizes), pa.int32()),
                     "needed": pa.array(map(similarity.witnesses, map(similarity.least_overlap, sizes)), pa.int32()),
                 }
             )
 
-    key, numbers = texts.schema["row"].dataType.simpleString(), "size int, uncommon int, witnesses int, needed int"
-    return map_batches(texts, profiled, f"row {key}, digest binary, prefix array<long>, {numbers}")
+    return map_batches(texts, profiled, f"row {texts.schema['row'].dataType.simpleString()}, {_PROFILE}")
 
 
 def _count_shingles(texts: DataFrame, similarity: Similarity, bits: int) -> np.ndarray:

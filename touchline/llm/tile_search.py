@@ -44,7 +44,8 @@ def search_tiles(members: DataFrame, similarity: Similarity, every_pair: bool) -
         while some := list(islice(links, _LINKS_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(some, _LINK))
 
-    in_order = members.select(*Member._fields).repartition("tile").sortWithinPartitions("tile", F.desc("indexed"), "node")
+    by_tile = members.select(*Member._fields).repartition("tile")
+    in_order = by_tile.sortWithinPartitions("tile", F.desc("indexed"), "node")
     return map_batches(in_order, searched, "a long, b long, similarity double")
 
 
