@@ -21,6 +21,9 @@ Batches = Iterator[pa.RecordBatch]
 PORTION_BYTES = 2 << 20
 CACHE_BYTES = 32 << 20
 
+# Spark holds a batch several times on its way to Python, outside the heap, and by default makes it 64 MB.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * PORTION_BYTES)}
+
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``rows.mapInArrow`` for a function that uses this package."""
@@ -159,4 +162,6 @@ class WordCache:
         if self._known.words.nbytes + fresh.nbytes + results.nbytes <= self._capacity_bytes:
             self._known.extend(fresh)
             self._results = results
+            # The outgrown arrays are too small to be used again, yet Arrow's allocator would keep them.
+            pa.default_memory_pool().release_unused()
         return results.take(entries).take(coded.indices)

@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.batches import SMALL_BATCHES
 from touchline.llm.columns import unused_name
-from touchline.runtime import run_folder, ship_library, store
+from touchline.runtime import run_folder, ship_library, store, temporary_settings
 
 PIECES_PER_PARTITION = 16_384
 MAX_EXCHANGES = 3
@@ -56,7 +57,8 @@ def pack(
     ship_library(pieces.sparkSession)
     folder, item = run_folder(pieces.sparkSession, "packing"), unused_name(pieces, "item")
     numbered = pieces.drop("sequence_id", "offset").withColumn(item, F.monotonically_increasing_id())
-    numbered = store(numbered, f"{folder}/pieces")
+    with temporary_settings(pieces.sparkSession, SMALL_BATCHES):
+        numbered = store(numbered, f"{folder}/pieces")
     pool = numbered.selectExpr(f"{item} AS item", "CAST(length AS long) AS length", f"{item} AS sequence_id")
     pool_pieces = pool_sequences = numbered.count()
 
