@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from touchline.llm import queries
 from touchline.llm.batches import boundaries
-from touchline.llm.language import LanguageModel, best_paths
+from touchline.llm.language import LanguageModel, best_paths, training_ids
 
 # Three made-up languages, told apart by their letters.
 ALPHABETS = {"aa": "abcdefg", "bb": "efghijk", "cy": "абвгдеж"}
@@ -71,3 +71,11 @@ def test_without_rows_nothing_is_learned(spark):
     assert documents([]).select(identified).collect() == []
     found = documents([(1, "text"), (2, None)]).select(identified).collect()
     assert [row[0][:2] for row in found] == [("und", 0.0)] * 2
+
+
+def test_training_ids_are_each_languages_least_hashes():
+    labels = ["big"] * 900 + ["exact"] * 20 + ["small"] * 3 + [None] * 5
+    docs = documents([*((doc_id, "x", lang) for doc_id, lang in enumerate(labels)), (None, "x", "small")])
+    drawn = sorted(docs.dropna(subset="doc_id").selectExpr("xxhash64(doc_id)", "doc_id", "lang").collect())
+    expected = [[row[1:] for row in drawn if row.lang == lang][:20] for lang in ("big", "exact", "small")]
+    assert sorted(training_ids(docs, 20).collect()) == sorted(row for rows in expected for row in rows)

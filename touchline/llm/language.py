@@ -87,10 +87,8 @@ class LanguageModel:
 
         Rows without an id, a label or a letter teach nothing.
         """
-        labelled = docs.select("doc_id", "lang").dropna()
-        place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id")))
-        chosen = labelled.withColumn("place", place).where(F.col("place") <= documents_per_language).drop("place")
-        sample = docs.select("doc_id", "lang", "text").join(join_side(chosen), ["doc_id", "lang"], "left_semi")
+        chosen = join_side(training_ids(docs, documents_per_language))
+        sample = docs.select("doc_id", "lang", "text").join(chosen, ["doc_id", "lang"], "left_semi")
         texts = sample.select("lang", _readable(F.col("text")).alias("text"))
         counts = map_batches(texts, _count_features, "lang string, feature int, n double")
         totals = counts.groupBy("lang", "feature").agg(F.sum("n").alias("n"))
@@ -169,6 +167,24 @@ class LanguageModel:
         return pa.FixedSizeListArray.from_arrays(profile.ravel(), profile.shape[1])
 
 
+def training_ids(docs: DataFrame, per_language: int) -> DataFrame:
+    """``doc_id`` and ``lang`` of each language's ``per_language`` labelled rows whose ids have the least hashes.
+
+    Counting the hashes by power of two first shows how high those reach. Only about twice as many rows as
+    are wanted then meet in a task to be ranked, however large the language is.
+    """
+    draw = F.xxhash64("doc_id")
+    octave = F.length(F.bin(F.shiftright(draw, 1) + 2**62))
+    labelled = docs.select("doc_id", "lang").dropna().withColumn("octave", octave)
+    by_language = Window.partitionBy("lang")
+    below = F.sum("count").over(by_language.orderBy("octave")) - F.col("count")
+    octaves = labelled.groupBy("lang", "octave").count().withColumn("below", below)
+    reached = join_side(octaves.where(F.col("below") < per_language).select("lang", "octave"))
+    contenders = labelled.join(reached, ["lang", "octave"], "left_semi")
+    ranked = contenders.withColumn("place", F.row_number().over(by_language.orderBy(draw)))
+    return ranked.where(F.col("place") <= per_language).select("doc_id", "lang")
+
+
 def best_paths(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
     """For each text, the states that maximise the sum of ``scores[word, state]`` less ``penalty`` per switch.
 
