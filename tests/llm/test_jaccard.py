@@ -97,3 +97,12 @@ def test_the_tree_keeps_every_similar_set_and_prunes_most_others(threshold):
         assert np.sort(tree.verified(probe, survivors)[0]).tolist() == similar
         needless, dissimilar = needless + len(survivors) - len(similar), dissimilar + len(sets) - len(similar)
     assert needless < dissimilar / 2
+
+
+def test_links_are_found_when_no_shingle_counts_as_rare(monkeypatch):
+    monkeypatch.setattr("touchline.llm.shingles.MAX_RARE_TEXTS", 1)
+    body = prose(7, 84)
+    at_threshold, just_below = f"{body} {prose(8, 20)}", f"{prose(9, 21)} {body}"
+    rows = [(1, body), (2, at_threshold), (3, just_below), (4, prose(10, 84))]
+    found = JaccardJoin(counter_bits=4).components(documents(rows))
+    assert sorted(found.collect()) == [(1, 80, 1), (2, 100, 1), (3, 101, 3), (4, 80, 4)]

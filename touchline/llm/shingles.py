@@ -22,6 +22,9 @@ from touchline.llm.columns import row_key, whole_text
 # ordered more sharply with more of them.
 COUNTER_BITS = 22
 
+# The holders of a rare shingle are gathered in one row, so no corpus, however large, may give it more than this.
+MAX_RARE_TEXTS = 1 << 16
+
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _COMMON_TEXTS = 200
 _SLICE_BITS = 6
@@ -73,7 +76,8 @@ def profiles(docs: DataFrame, similarity: Similarity, counter_bits: int = COUNTE
     """
     texts = docs.select(row_key().alias("row"), whole_text().cast("binary").alias("text"))
     counts = _count_shingles(texts.select("text"), similarity, counter_bits)
-    counters, common_from = share(docs.sparkSession, counts), 2 * np.median(counts) + _COMMON_TEXTS
+    counters = share(docs.sparkSession, counts)
+    common_from = min(2 * np.median(counts) + _COMMON_TEXTS, MAX_RARE_TEXTS)
 
     def prefix(shingles: np.ndarray) -> list[np.ndarray]:
         frequencies = counters.value[shingles >> (64 - counter_bits)]
