@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.ingest.records import without_copies
-from touchline.operators.skew import spread
+from touchline.operators.skew import drop_bulky_duplicates, spread
 from touchline.runtime import ship_library
 from touchline.sources.feeds import answered
 from touchline.sources.large_json import Integer, read_object
@@ -61,14 +61,13 @@ def missed_daily_polls(responses: DataFrame) -> DataFrame:
 def schema_drift(responses: DataFrame) -> DataFrame:
     """For each feed, key path and JSON type: how often it occurs, and when it was first and last seen.
 
-    Bodies are reduced to path counts where they are read, so only those counts are shuffled.
+    Copies are dropped first, so each body is walked once. Those without a copy are walked where they are read.
     """
     ship_library(responses.sparkSession)
-    profiles = spread(responses.where(answered() & F.col("body").isNotNull())).select(
-        "payload_id", "entity", "fetched_at", _path_counts(F.col("body")).alias("paths")
-    )
+    documents = spread(responses.where(answered() & F.col("body").isNotNull()))
     return (
-        without_copies(profiles)
+        drop_bulky_duplicates(documents, "payload_id")
+        .withColumn("paths", _path_counts(F.col("body")))
         .select("entity", "fetched_at", F.inline("paths"))
         .groupBy("entity", "path", "json_type")
         .agg(

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from touchline.ingest import metrics, monitoring
 from touchline.ingest.inspection import inspect_documents, set_aside_malformed
-from touchline.ingest.records import flatten, without_copies
+from touchline.ingest.records import flatten
 from touchline.operators.keyed import union_all
+from touchline.operators.skew import drop_bulky_duplicates
 from touchline.runtime import run_folder
 from touchline.sources.datasets import Dataset
 from touchline.sources.feeds import FEEDS, FEEDS_BY_ENTITY, MATCHES, SCORERS, STANDINGS, Feed, answered
@@ -83,4 +84,4 @@ def snapshot_load_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _flattened(data: Dataset, feed: Feed) -> DataFrame:
-    return flatten(without_copies(data.payloads(feed)), feed)
+    return flatten(drop_bulky_duplicates(data.payloads(feed), "payload_id"), feed)

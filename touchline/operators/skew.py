@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.keyed import key_sizes
+from touchline.operators.keyed import duplicate_keys, key_sizes
 from touchline.runtime import checkpoint_measuring, shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
@@ -46,6 +46,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.select("*", route).join(table.select("*", route), [*keys, "_route"], how).drop("_route")
 
 
+def drop_bulky_duplicates(rows: DataFrame, key: str) -> DataFrame:
+    """One of the ``rows`` for each value of a non-null ``key``, for rows that are costly to shuffle.
+
+    A pass over the key alone finds the values that repeat. If they are few enough to broadcast, only their
+    rows are shuffled.
+    """
+    repeated, measured = checkpoint_measuring(duplicate_keys(rows, [key]).select(key), size=total_bytes([key]))
+    if not measured["size"]:
+        return rows
+    if measured["size"] > BROADCAST_LIMIT_BYTES:
+        return rows.dropDuplicates([key])
+    single, copied = (rows.join(F.broadcast(repeated.toDF(key)), key, how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copied.dropDuplicates([key])).select(*rows.columns)
+
+
 def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that alone would overfill a shuffle partition, or None if there are none.
 
