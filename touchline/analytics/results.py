@@ -92,7 +92,7 @@ def fixture_preview(matches: DataFrame) -> DataFrame:
     outcomes = {"a_wins": a_goals > b_goals, "draws": a_goals == b_goals, "b_wins": a_goals < b_goals}
     pairings = with_pairing(events).select(*PAIR_KEY, *order, "a_at_home", "home_score", "away_score")
     meetings = (
-        Timeline.of(pairings, PAIR_KEY, order)
+        sides.finer(pairings, PAIR_KEY, order)
         .look_back(**{name: Total(F.when(played & outcome, 1)) for name, outcome in outcomes.items()})
         .rows.where(~played)
         .fillna(0, list(outcomes))

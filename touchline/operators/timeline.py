@@ -97,6 +97,10 @@ class Timeline:
             rows = checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
         return cls(rows, keys, order)
 
+    def finer(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "Timeline":
+        """A timeline whose histories each lie within one of this one's, and need measuring only if those were cut."""
+        return Timeline.of(rows, keys, order) if _SLICE in self.frame.columns else Timeline(rows, keys, order)
+
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
