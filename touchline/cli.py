@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.models.build import published_models, rebuild_models
-from touchline.plans import gated, incremental, refresh, repair, replay
+from touchline.plans import compaction, gated, incremental, refresh, repair, replay
 from touchline.plans.backlog import Backlog
 from touchline.plans.lock import RunInProgress, run_lock
 from touchline.quality.suite import quality_report
@@ -93,6 +93,13 @@ def _repair(options: argparse.Namespace) -> int:
     return DONE
 
 
+def _compact(options: argparse.Namespace) -> int:
+    """Merge the small files that appends and streams have left in the raw tables."""
+    report = compaction.compact_raw_tables(_warehouse(options))
+    report.groupBy("relation").agg(*(F.sum(files).alias(files) for files in ("files_before", "files_after"))).show()
+    return DONE
+
+
 def _backlog(options: argparse.Namespace) -> int:
     """Load responses one date at a time, skipping the tasks that earlier runs finished."""
     delay = timedelta(seconds=options.retry_delay)
@@ -222,6 +229,7 @@ def _parser() -> argparse.ArgumentParser:
     again.add_argument("--corrections", nargs="+", default=[], help="Parquet files of answers given again")
     again.add_argument("--passing", nargs="+", type=int, default=PASSING_STATUSES, metavar="STATUS")
     add("repair", _repair, warehouse)
+    add("compact", _compact, warehouse)
     backlog = add("backlog", _backlog, warehouse, responses)
     backlog.add_argument("--retry-delay", type=float, default=300, help="seconds before a task is retried")
     build = add("build", _build, warehouse)

@@ -14,7 +14,7 @@ from touchline.models import build
 from touchline.models.staging import STAGING_MODELS
 from touchline.operators.keyed import union_all
 from touchline.operators.merge import UNCHANGED
-from touchline.plans import gated, incremental, refresh, repair, replay
+from touchline.plans import compaction, gated, incremental, refresh, repair, replay
 from touchline.plans.backlog import Backlog, Task
 from touchline.plans.lock import run_lock
 from touchline.runtime import checkpoint, side_by_side
@@ -69,6 +69,14 @@ def initial_load(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def compact_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Append landed matches to the stored history, merge the small files that leaves, and report each partition."""
+    data = Dataset(spark, folder)
+    warehouse = _warehouse_with_history(data, "compact_raw_tables")
+    Loader(warehouse, MATCHES).load_responses(data.responses)
+    return compaction.compact_raw_tables(warehouse)
+
+
 def sync_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Append the unseen fixtures of landed responses to the match table; the first version wins."""
     return _synced(Dataset(spark, folder), MATCHES)

@@ -116,6 +116,11 @@ class Table:
         """Make ``rows`` the whole table."""
         self._overwrite(self.partitions(), rows)
 
+    def rewrite(self, partitions: Collection[str]) -> None:
+        """Write the rows of ``partitions`` again, in as few files as their size allows."""
+        if partitions:
+            self._overwrite(partitions, self.scan(partitions))
+
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows that match ``groups`` on all its columns, and add ``rows``."""
         rows, new = checkpoint_measuring(rows, partitions=F.collect_set(self._label))
