@@ -1,9 +1,9 @@
 from collections import Counter, defaultdict
 from hashlib import sha256
 
-import numpy as np
 import pytest
 
+from tests.builders import frame
 from tests.compare import assert_same_table, bag
 from tests.llm.corpus import ODD_TEXTS, defined, documents, prose
 from touchline.llm import queries
@@ -51,6 +51,11 @@ def test_no_rows():
 
 
 def test_only_overfull_buckets_split_and_the_directory_doubles_for_the_deepest():
-    directory = Directory.fitting(np.array([1, 1, 1, 1, 4, 0, 4, 9]), capacity=4, key_bits=63)
+    rows = [{"key": key, "load": load} for key, load in enumerate([1, 1, 1, 1, 4, 0, 4, 9])]
+    loads = frame(rows, "key long, load long")
+    directory = Directory.fitting(loads, capacity=4, key_bits=3, max_depth=3)
     assert (directory.depth, list(directory.local_depths)) == (3, [1, 1, 1, 1, 2, 2, 3, 3])
-    assert Directory.fitting(np.ones(8), capacity=8, key_bits=63).depth == 0
+    buckets = loads.select("key", directory.bucket_of(loads.key)).collect()
+    assert [bucket for _, bucket in sorted(buckets)] == [0, 0, 0, 0, 4, 4, 6, 7]
+    assert list(Directory.fitting(loads, capacity=4, key_bits=3, max_depth=2).local_depths) == [1, 1, 2, 2]
+    assert Directory.fitting(loads, capacity=21, key_bits=3, max_depth=3).depth == 0

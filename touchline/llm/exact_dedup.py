@@ -12,10 +12,10 @@ A null text equals the empty one. Of equal texts, the row with the largest ``doc
 ranks below all others, and of repeated rows exactly one stays.
 """
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Self
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +31,9 @@ MAX_DEPTH = 22
 _ROW_OVERHEAD_BYTES = 64
 _BUCKETS_PER_TASK = 4
 
+# A bucket may be split so many times more than evenly spread keys would need.
+_SPARE_BITS = 3
+
 
 @dataclass(frozen=True)
 class Directory:
@@ -40,20 +43,14 @@ class Directory:
     local_depths: bytes
 
     @classmethod
-    def fitting(cls, loads: np.ndarray, capacity: int, key_bits: int) -> Self:
-        """Split buckets until each is within ``capacity`` or is one of the equal key ranges of ``loads``."""
-        finest = len(loads).bit_length() - 1
-        load_below = np.concatenate([[0], np.cumsum(loads)])
-        local, depth = np.zeros(1, np.int64), 0
-        while True:
-            width = 1 << (finest - local)
-            first = (np.arange(len(local)) >> (depth - local)) * width
-            overfull = (load_below[first + width] - load_below[first] > capacity) & (local < finest)
-            if not overfull.any():
-                return cls(key_bits, local.astype(np.uint8).tobytes())
-            local += overfull
-            if local.max() > depth:
-                local, depth = np.repeat(local, 2), depth + 1
+    def fitting(cls, loads: DataFrame, capacity: int, key_bits: int, max_depth: int) -> Self:
+        """Split buckets, up to ``max_depth`` times, until their ``loads`` (``key``, ``load``) fit ``capacity``."""
+        overfull, local = _overfull_buckets(loads, capacity, key_bits, max_depth), bytearray(1)
+        for depth in range(len(overfull)):
+            local = bytearray(bits for bits in local for _ in range(2))
+            for prefix in overfull[depth]:
+                local[2 * prefix] = local[2 * prefix + 1] = depth + 1
+        return cls(key_bits, bytes(local))
 
     @property
     def depth(self) -> int:
@@ -92,7 +89,8 @@ class TextIndex:
             owners = max(shuffle_partitions(spark), total // (_BUCKETS_PER_TASK * bucket_bytes))
             capacity = 1 + total // (_BUCKETS_PER_TASK * owners)
             heavy = F.col("load") > capacity / 2
-            directory = _fit_directory(loads.where(~heavy), total // capacity, capacity, key_bits)
+            max_depth = min(MAX_DEPTH, key_bits, (total // capacity).bit_length() + _SPARE_BITS)
+            directory = Directory.fitting(loads.where(~heavy), capacity, key_bits, max_depth)
             overflow = join_side(loads.where(heavy).select("key", F.ceil(F.col("load") / capacity).alias("pages")))
 
         page = F.coalesce(1 + F.pmod(F.xxhash64("doc_id"), F.col("pages")), F.lit(0))
@@ -139,14 +137,13 @@ def _keyed(docs: DataFrame, key_bits: int) -> DataFrame:
     return docs.select("doc_id", whole_text()).withColumn("key", key)
 
 
-def _fit_directory(loads: DataFrame, buckets: int, capacity: int, key_bits: int) -> Directory:
-    """Sum the loads over key ranges some times finer than ``buckets`` even buckets, and split by those."""
-    finest = min(MAX_DEPTH, key_bits, buckets.bit_length() + 3)
-    ranges = loads.groupBy(F.shiftright("key", key_bits - finest).alias("range")).agg(F.sum("load").alias("load"))
-    measured = ranges.toArrow()
-    histogram = np.zeros(1 << finest, np.int64)
-    histogram[measured["range"].to_numpy()] = measured["load"].to_numpy()
-    return Directory.fitting(histogram, capacity, key_bits)
+def _overfull_buckets(loads: DataFrame, capacity: int, key_bits: int, max_depth: int) -> dict[int, list[int]]:
+    """For each depth, the leading bits of the buckets to split. They are fewer than the directory's slots."""
+    slots = loads.groupBy(F.shiftright("key", key_bits - max_depth).alias("slot")).agg(F.sum("load").alias("load"))
+    enclosing = f"transform(sequence({max_depth}, 1), free_bits -> shiftright(slot, free_bits))"
+    buckets = slots.selectExpr(f"posexplode({enclosing}) AS (depth, prefix)", "load")
+    overfull = buckets.groupBy("depth", "prefix").agg(F.sum("load").alias("load")).where(F.col("load") > capacity)
+    return dict(overfull.groupBy("depth").agg(F.collect_list("prefix")).collect())
 
 
 def _chained(routed: DataFrame) -> DataFrame:
