@@ -160,6 +160,19 @@ def test_a_competition_that_fails_the_gate_keeps_its_earlier_rows(warehouse):
     assert warehouse.table(MART_TEAM_FORM).read().isEmpty()
 
 
+def test_a_gated_build_that_breaks_off_leaves_the_old_mart_whole(warehouse, monkeypatch):
+    lines = [standing("A"), standing("Z", competition="Ended", season="2020")]
+    mart = with_mart(warehouse, STANDINGS, STANDINGS_MART, lines)
+    with_mart(warehouse, MATCHES, FORM_MART, [match(1)])
+    Loader(warehouse, STANDINGS).load(payloads(STANDINGS, payload(STANDINGS, 1, [standing("B")], season="2025")))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr("touchline.warehouse.published.PublishedTable.publish", stop)
+        gated_build(warehouse)
+    assert dict(mart.read().select("team", "season").collect()) == {"A": "2024", "Z": "2020"}
+    gated_build(warehouse)
+    assert dict(mart.read().select("team", "season").collect()) == {"B": "2025", "Z": "2020"}
+
+
 def test_a_new_season_replaces_the_old_and_other_competitions_are_not_rewritten(warehouse):
     lines = [standing("A"), standing("Z", competition="Ended", season="2020")]
     mart = with_mart(warehouse, STANDINGS, STANDINGS_MART, lines)

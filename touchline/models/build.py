@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from touchline.models.form import team_form
 from touchline.models.staging import STAGING_MODELS, STG_MATCHES, STG_STANDINGS, StagingModel
 from touchline.models.standings import league_table
+from touchline.operators.merge import replace_keys
 from touchline.operators.skew import lookup
 from touchline.runtime import side_by_side
 from touchline.warehouse.catalog import Warehouse
@@ -35,8 +36,14 @@ class Mart:
 
     def refresh(self, warehouse: Warehouse, staged: DataFrame, competitions: DataFrame) -> None:
         """Recompute only ``competitions``, a frame of that one column, and keep the rows of all others."""
-        rows = self.derive(lookup(staged, competitions, ["competition"], "left_semi"))
-        warehouse.table(self.spec).replace_groups(competitions, rows)
+        warehouse.table(self.spec).replace_groups(competitions, self._rows_of(staged, competitions))
+
+    def republish(self, warehouse: Warehouse, staged: DataFrame, competitions: DataFrame) -> None:
+        """Like ``refresh``, but in one step. The rows of all other competitions are copied into the new build."""
+        table = warehouse.table(self.spec)
+        published = table.read()
+        rows = self._rows_of(staged, competitions).select(*published.columns)
+        table.replace_all(replace_keys(published, competitions, rows))
 
     def changes(self, warehouse: Warehouse) -> DataFrame:
         """The teams whose rows the last rebuild added, removed or changed, with their figures before and after."""
@@ -60,6 +67,9 @@ class Mart:
         )
         return teams.where("differs").drop("differs")
 
+    def _rows_of(self, staged: DataFrame, competitions: DataFrame) -> DataFrame:
+        return self.derive(lookup(staged, competitions, ["competition"], "left_semi"))
+
 
 STANDINGS_MART = Mart(MART_STANDINGS, STG_STANDINGS, league_table, "points", "league_position")
 FORM_MART = Mart(MART_TEAM_FORM, STG_MATCHES, team_form, "total_points")

@@ -18,7 +18,7 @@ PUBLISHED, SKIPPED = "published", "skipped"
 
 
 def gated_build(warehouse: Warehouse) -> DataFrame:
-    """Publish each mart for the competitions whose rows in its staging view pass all checks.
+    """Publish each mart, in one step, for the competitions whose rows in its staging view pass all checks.
 
     A skipped competition keeps what was published for it before. Returns, per model and competition,
     the violations, the outcome and the rows published.
@@ -33,7 +33,7 @@ def _build(warehouse: Warehouse, mart: Mart) -> DataFrame:
     counts = count_violations(staged, checks_on(mart.source.name), by=["competition"])
     verdicts = checkpoint(counts.groupBy("competition").agg(F.sum("violations").alias("violations")))
     passed = F.col("violations") == 0
-    mart.refresh(warehouse, staged, join_side(verdicts.where(passed).select("competition")))
+    mart.republish(warehouse, staged, join_side(verdicts.where(passed).select("competition")))
     sizes = key_sizes(warehouse.table(mart.spec).read(), ["competition"])
     return verdicts.join(sizes, "competition", "left").select(
         F.lit(mart.spec.name).alias("model"),
