@@ -80,6 +80,25 @@ def test_checksums_and_context_decide():
     assert [[(span.kind, span.score) for span in spans] for spans in spans_of(cases)] == list(cases.values())
 
 
+def test_context_reaches_past_neighbouring_proposals():
+    # The numbers and the key are made up for the test.
+    texts = {
+        "SSN: 123-45-6789, 234-56-7890": "SSN: <SSN>, <SSN>",
+        "SSN: 000-45-6789, 234-56-7890": "SSN: 000-45-6789, <SSN>",
+        "123-45-6789, 234-56-7890 (SSN)": "<SSN>, <SSN> (SSN)",
+        "call (202) 555-0143 or (202) 555-0144": "call <LOCAL_PHONE> or <LOCAL_PHONE>",
+        "aws_secret_access_key = 0a1b2c3d4e5f0a1b2c3d4e5f": "aws_secret_access_key = <SECRET>",
+    }
+    assert [row.text for row in mask_personal_data(documents(enumerate(texts))).collect()] == list(texts.values())
+
+
+def test_context_ends_forty_code_points_from_the_span():
+    # The number is made up for the test.
+    gaps = [filler * width for filler in " é🥅\ufeff" for width in (37, 38)]
+    texts = [text for gap in gaps for text in (f"ssn{gap}123-45-6789", f"123-45-6789{gap}ssn")]
+    assert [len(spans) for spans in spans_of(texts)] == [1, 1, 0, 0] * 4
+
+
 def test_masking_replaces_overlaps_once_and_leaves_the_rest():
     texts = {
         **{text: text for text in ODD_TEXTS},

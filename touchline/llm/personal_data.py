@@ -200,19 +200,14 @@ def masked(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind, as in ``<EMAIL>``. Overlapping spans go as one, the first."""
 
     def rewritten(state: Column) -> Column:
-        ordered, ends = state["ordered"], state["ends"]
-
-        def between(start: Column, end: Column) -> Column:
-            # At four bytes to a code point, a slice is found without walking through the text.
-            piece = F.substring(state["wide"], 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit(_UTF32_MARK), piece), "UTF-32")
+        ordered, ends, wide = state["ordered"], state["ends"], state["wide"]
 
         def up_to(span: Column, earlier: Column) -> Column:
             """Nothing is open at a span's start if as many spans have ended by then as came before it."""
             label = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-            return F.when(ends[earlier] <= span["start"], F.concat(between(ends[earlier], span["start"]), label))
+            return F.when(ends[earlier] <= span["start"], F.concat(_slice(wide, ends[earlier], span["start"]), label))
 
-        rest = between(F.element_at(ends, -1), F.length(text))
+        rest = _slice(wide, F.element_at(ends, -1), F.length(text))
         return F.concat(F.array_join(F.transform(ordered, up_to), ""), rest)
 
     def applied(found: Column) -> Column:
@@ -239,24 +234,34 @@ def _proposals(text: Column, recognizer: Recognizer) -> Column:
     """A scored span for each confirmed match and null for the others; null if nothing matches.
 
     Spark gives no match positions, so they are summed up from the matches and the gaps between them.
+    The context is taken from the whole text, so that it reaches past neighbouring matches.
     """
 
-    def located(matches: Column, gaps: Column) -> Column:
+    def located(matches: Column, gaps: Column, wide: Column) -> Column:
         def span(end: Column, i: Column) -> Column:
-            before, after = F.right(gaps[i], F.lit(CONTEXT_CHARACTERS)), F.left(gaps[i + 1], F.lit(CONTEXT_CHARACTERS))
+            start = end - F.length(matches[i])
+            before = _slice(wide, F.greatest(start - CONTEXT_CHARACTERS, F.lit(0)), start)
+            after = _slice(wide, end, end + CONTEXT_CHARACTERS)
             score = let(F.concat_ws(" ", before, after), lambda nearby: _score(nearby, recognizer))
-            fields = F.lit(recognizer.kind).alias("kind"), (end - F.length(matches[i])).alias("start"), end.alias("end")
+            fields = F.lit(recognizer.kind).alias("kind"), start.alias("start"), end.alias("end")
             return F.when(recognizer.confirm(matches[i]), F.struct(*fields, score.alias("score")))
 
         steps = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
         return F.transform(running_totals(steps), span)
 
     def any_located(matches: Column) -> Column:
-        return F.when(F.size(matches) > 0, let(F.split(text, recognizer.pattern), lambda gaps: located(matches, gaps)))
+        state = F.struct(F.split(text, recognizer.pattern).alias("gaps"), F.encode(text, "UTF-32").alias("wide"))
+        return F.when(F.size(matches) > 0, let(state, lambda bound: located(matches, bound["gaps"], bound["wide"])))
 
     return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), any_located)
 
 
+def _slice(wide: Column, start: Column, end: Column) -> Column:
+    """Part of a text encoded as UTF-32. At four bytes to a code point, it is found without walking through the text."""
+    piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+    return F.decode(F.concat(F.lit(_UTF32_MARK), piece), "UTF-32")
+
+
 def _score(nearby: Column, recognizer: Recognizer) -> Column:
     def mentions(words: Sequence[str]) -> Column:
         return nearby.rlike(f"(?i)(?<![a-z])(?:{'|'.join(words) or '(?!)'})(?![a-z])").cast("int")
