@@ -63,12 +63,22 @@ def test_odd_rows_and_a_reworded_wrapped_notice():
     )
     long = f"{prose(1, 100_000)} CC-BY cc by"
     rows = [*enumerate(ODD_TEXTS), (None, notice), (None, notice), (None, "nothing here"), (1, long)]
-    expected = {notice: [(1, "mit", 16 / 19)]}
+    expected = {notice: [(0, "mit", 16 / 19)]}
     found = [(row.doc_id, row.n_words, row.phrases, row.notices) for row in scan_licenses(documents(rows)).collect()]
     assert len(found) == len(rows)
     for doc_id, text in rows:
         found.remove((doc_id, len(words_of(text)), places_in(text), expected.get(text, [])))
 
 
+def test_only_an_empty_line_ends_a_block():
+    # The notice is made up for the test.
+    sentences = ["You may copy this work freely.", "Its authors give no warranty whatsoever."]
+    known = frame([{"label": "x", "template": " ".join(sentences)}], "label string, template string")
+    line_ends, empty_lines = ["\n", "\r\n"], ["\n\n", "\r\n\r\n", "\n \t\n"]
+    docs = documents(enumerate(f"Title.\n\n{gap.join(sentences)}" for gap in line_ends + empty_lines))
+    found = [row.notices for row in sorted(scan_licenses(docs, known).collect())]
+    assert found == [[(1, "x", 1.0)]] * len(line_ends) + [[]] * len(empty_lines)
+
+
 def test_no_rows():
     assert scan_licenses(documents([])).collect() == []

@@ -25,8 +25,8 @@ CONTAINMENT = Fraction(4, 5)
 
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]++"
 
-# An empty line, or a line break where a sentence ends.
-_BLOCK_BREAK = r"\n(?:(?<=[.!?]\r?\n)|[ \t\r]*+\n)"
+# An empty line.
+_BLOCK_BREAK = r"\n[ \t\r]*+\n"
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
