@@ -3,7 +3,7 @@ import pytest
 
 from tests import brute_force
 from tests.builders import match, raw
-from touchline.ratings import queries
+from touchline.ratings import elo, queries
 from touchline.ratings.elo import elo_ratings
 from touchline.ratings.networks import win_graph_rank
 from touchline.ratings.schedule import schedule_adjusted_ratings
@@ -66,6 +66,23 @@ def test_elo_by_half_year_equals_one_replay_of_everything(hot_keys):
     assert_close(elo_ratings(raw(MATCHES, matches), longest_replay=10), brute_force.elo(matches), 1e-12)
 
 
+def test_elo_cuts_an_oversized_half_year_into_shorter_periods(hot_keys, monkeypatch):
+    replay, networks = elo._replay, []
+
+    def measured(results, *arguments):
+        networks.extend(results.groupBy("competition", "network").count().collect())
+        return replay(results, *arguments)
+
+    monkeypatch.setattr(elo, "_replay", measured)
+    ring = [match(n, f"T{(2 * n + n // 8) % 6}", f"T{(2 * n + n // 8 + 1) % 6}", n % 4, 1) for n in range(16)]
+    at_once = {"competition": "Cup", "match_date": ring[0]["match_date"]}
+    chain = [match(100 + n, "Hub", f"C{n % 3}", n % 4, 1) | at_once for n in range(21)]
+    matches = [*ring, *chain]
+    assert_close(elo_ratings(raw(MATCHES, matches), longest_replay=10), brute_force.elo(matches), 1e-12)
+    assert max(size for _, _, size in networks) <= 10
+    assert sorted(size for competition, _, size in networks if competition == "League") == [2, 2, 3, 3, 3, 3]
+
+
 def test_schedule_ratings_solve_their_equations(matches, either_path):
     assert_close(schedule_adjusted_ratings(raw(MATCHES, matches)), brute_force.schedule_ratings(matches), 2e-4)
 

@@ -7,15 +7,17 @@ is divided as far as it needs to be, and always exactly:
 2. An oversized competition is divided into its networks of connected teams.
 3. A network that is still too long, such as many groups tied together by promotion, is replayed half a
    year at a time. Over so short a span it falls into small networks again.
+4. One that is too long even then is halved in kickoff order, and so on, and each part is divided anew.
 
-A replay streams its results in order and keeps just one entry per team.
+A replay streams its results in order and keeps just one entry per team. A true chain, such as the results
+of a single team, is cut into short replays as well, but they can only run one after another.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.models.games import KICKOFF_ORDER, is_result
@@ -43,8 +45,9 @@ STANDARD_RULES = EloRules()
 def elo_ratings(matches: DataFrame, rules: EloRules = STANDARD_RULES, longest_replay: int = 2_000_000) -> DataFrame:
     """Each team's games, final rating and peak rating in every competition, over all its seasons.
 
-    A network is replayed by half-year if it has more than a partition's even share of the results. One of
-    at most ``longest_replay`` results never is, because a single task is done with it sooner.
+    A network is replayed by half-year if it has more than a partition's even share of the results, and by
+    shorter periods where it still has. One of at most ``longest_replay`` results never is, because a single
+    task is done with it sooner.
     """
     results = matches.where(is_result() & all_present("competition", "match_date")).selectExpr(
         "competition",
@@ -66,7 +69,7 @@ def elo_ratings(matches: DataFrame, rules: EloRules = STANDARD_RULES, longest_re
     ratings = _replay(union_all(at_once), rules)
     if sprawling.isEmpty():
         return ratings
-    return ratings.unionByName(_replay_by_half_year(divided.join(sprawling, _NETWORK_KEY, "semi"), rules))
+    return ratings.unionByName(_replay_by_half_year(divided.join(sprawling, _NETWORK_KEY, "semi"), rules, limit))
 
 
 def _with_network(results: DataFrame) -> DataFrame:
@@ -78,16 +81,56 @@ def _with_network(results: DataFrame) -> DataFrame:
     return lookup(links, networks, ["a"]).drop("a", "b")
 
 
-def _replay_by_half_year(results: DataFrame, rules: EloRules) -> DataFrame:
+def _replay_by_half_year(results: DataFrame, rules: EloRules, limit: int) -> DataFrame:
     results = results.withColumn("period", F.expr("year(match_date) * 2 + int(month(match_date) > 6)"))
     with scratch_folder(results.sparkSession, "elo") as scratch:
         results, ratings = store(results, f"{scratch}/results", partition_by=["period"]), None
         for (period,) in sorted(results.select("period").distinct().collect()):
-            latest = _replay(_with_network(results.where(F.col("period") == period)), rules, ratings)
-            ratings = store(latest if ratings is None else _continued(ratings, latest), f"{scratch}/{period}")
+            half_year = results.where(F.col("period") == period)
+            ratings = _replay_period(half_year, rules, ratings, limit, f"{scratch}/{period}")
         return checkpoint(ratings)
 
 
+def _replay_period(
+    results: DataFrame, rules: EloRules, opening: DataFrame | None, limit: int, folder: str
+) -> DataFrame:
+    """All ratings after a period's ``results``. Networks of more than ``limit`` are played as two shorter periods."""
+    short, halves = _with_network(results), []
+    if results.count() > limit:
+        short, halves = _halve_long_networks(store(short, f"{folder}/networks"), limit)
+    latest = _replay(short, rules, opening)
+    ratings = store(latest if opening is None else _continued(opening, latest), f"{folder}/ratings")
+    for number, half in enumerate(halves):
+        ratings = _replay_period(half, rules, ratings, limit, f"{folder}/{number}")
+    return ratings
+
+
+def _halve_long_networks(results: DataFrame, limit: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The results of the networks that stay whole, and the earlier and later half of the others, if there are any.
+
+    A network is cut at its median date, or at its median id if it has only one date. Neither half is ever empty.
+    """
+    spans = (
+        F.expr(f"struct(min({key}) AS low, percentile_approx({key}, 0.5) AS middle, max({key}) AS high) AS {key}_span")
+        for key in KICKOFF_ORDER
+    )
+    varying = [f"{key}_span.low < {key}_span.high" for key in KICKOFF_ORDER]
+    sizes = results.groupBy(*_NETWORK_KEY).agg(F.count("*").alias("row_count"), *spans)
+    cuts = join_side(sizes.where(F.col("row_count") > limit).where(" OR ".join(varying)))
+    if cuts.isEmpty():
+        return results, []
+
+    def is_past_middle(key: str) -> Column:
+        value, span = F.col(key), F.col(f"{key}_span")
+        return (value > F.greatest(span["low"], span["middle"])) | (value == span["high"])
+
+    sides = (F.when(F.expr(varies), is_past_middle(key)) for key, varies in zip(KICKOFF_ORDER, varying))
+    # A null id sorts first.
+    is_later = F.coalesce(*sides, F.lit(False))
+    halves = [results.join(cuts, _NETWORK_KEY).where(side).select(results.columns) for side in (~is_later, is_later)]
+    return results.join(cuts, _NETWORK_KEY, "anti"), halves
+
+
 def _continued(earlier: DataFrame, later: DataFrame) -> DataFrame:
     both = earlier.withColumn("is_later", F.lit(False)).union(later.withColumn("is_later", F.lit(True)))
     return both.groupBy("competition", "team").agg(
