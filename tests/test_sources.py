@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.awkward import CLOCK_CHANGE
 from tests.builders import MINI_SEASON, document, match, raw, response, responses, scorer, standing
 from tests.compare import bag
+from touchline.ingest import monitoring
 from touchline.ingest.inspection import inspect_documents, set_aside_malformed
 from touchline.ingest.monitoring import schema_drift
 from touchline.ingest.records import flatten
@@ -178,3 +179,19 @@ def test_the_database_comes_from_session_settings(spark):
         database = Database.from_settings(spark)
     assert database == Database("jdbc:example:football", {"user": "coach", "password": "offside"}, 3)
     assert "offside" not in repr(database)
+
+
+def test_the_drift_walk_is_handed_few_bodies_at_once(spark, monkeypatch):
+    @F.pandas_udf("array<struct<path: string, json_type: string, occurrences: bigint>>")
+    def batch_size(bodies):
+        return bodies.map(lambda body: [(str(len(bodies)), "string", len(body))])
+
+    monkeypatch.setattr(monitoring, "spread", lambda rows: rows.coalesce(1))
+    monkeypatch.setattr(monitoring, "_path_counts", batch_size)
+    # Filler text, made up for the test.
+    answers = responses(*(response(MATCHES, number, "x" * 200_000) for number in range(40)))
+    settings = spark.conf.getAll
+    batches = schema_drift(answers).collect()
+    assert max(int(batch.path) for batch in batches) <= 6
+    assert sum(batch.occurrences for batch in batches) == 40 * 200_000
+    assert spark.conf.getAll == settings

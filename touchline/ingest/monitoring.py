@@ -1,20 +1,22 @@
 """Signs that the source is failing, silent or changing its layout."""
 
 from collections import Counter
-from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.ingest.records import without_copies
 from touchline.operators.skew import drop_bulky_duplicates, spread
-from touchline.runtime import ship_library
+from touchline.runtime import checkpoint, hand_over, session_with, ship_library
 from touchline.sources.feeds import answered
 from touchline.sources.large_json import Integer, read_object
 
 POLL_KEY = ("competition_code", "entity")
 
+# How much text a Python worker is handed at once. A longer body still arrives whole.
+BODY_BYTES_PER_BATCH = 1024 * 1024
+
 
 def failed_responses(responses: DataFrame) -> DataFrame:
     """Every request that was not answered with status 200, with the error an operator would see."""
@@ -65,8 +67,10 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     """
     ship_library(responses.sparkSession)
     documents = spread(responses.where(answered() & F.col("body").isNotNull()))
-    return (
-        drop_bulky_duplicates(documents, "payload_id")
+    # The size of a batch is a setting, so the walk gets a session of its own and leaves the caller's alone.
+    session = session_with(responses.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": BODY_BYTES_PER_BATCH})
+    profile = (
+        hand_over(drop_bulky_duplicates(documents, "payload_id"), session)
         .withColumn("paths", _path_counts(F.col("body")))
         .select("entity", "fetched_at", F.inline("paths"))
         .groupBy("entity", "path", "json_type")
@@ -77,6 +81,7 @@ def schema_drift(responses: DataFrame) -> DataFrame:
             F.max("fetched_at").alias("last_seen_at"),
         )
     )
+    return hand_over(checkpoint(profile), responses.sparkSession)
 
 
 def _path_counts(body: Column) -> Column:
@@ -96,9 +101,10 @@ def _path_counts(body: Column) -> Column:
         # An escape may stand for half a surrogate pair, which UTF-8 cannot hold.
         return [(path.encode(errors="replace").decode(), kind, found) for (path, kind), found in counts.items()]
 
-    @F.pandas_udf("array<struct<path: string, json_type: string, occurrences: bigint>>")
-    def profile(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for bodies in batches:
-            yield bodies.map(count_paths)
+    entry = pa.struct([("path", pa.string()), ("json_type", pa.string()), ("occurrences", pa.int64())])
+
+    @F.arrow_udf("array<struct<path: string, json_type: string, occurrences: bigint>>")
+    def profile(bodies: pa.Array) -> pa.Array:
+        return pa.array([count_paths(text.as_py()) for text in bodies], pa.list_(entry))
 
     return profile(body)

@@ -56,6 +56,15 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                     spark.conf.set(key, value)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A new session that is set up like ``spark`` but for ``settings``. Jobs in ``spark`` are not affected."""
+    session = spark.newSession()
+    for key, value in (dict(spark.conf.getAll.items() - session.conf.getAll.items()) | dict(settings)).items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the JVM that holds the session."""
     return spark.sparkContext.master.split("[")[0] == "local"
