@@ -1,10 +1,11 @@
-"""Seeing the plans of the work that a job does before it returns."""
+"""Seeing the plans and shuffles of the work that a job does before it returns."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.compare import plan_of
@@ -27,3 +28,20 @@ def recorded_plans() -> Iterator[list[str]]:
         for name in ("insertInto", "parquet", "saveAsTable"):
             patch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name), lambda writer: writer._df))
         yield plans
+
+
+def shuffled_by(spark: SparkSession, job: Callable[[], object]) -> tuple[int, int]:
+    """Run ``job``, and return how many rows and bytes it has written to shuffles."""
+    context = spark.sparkContext
+    scheduler, status = context._jsc.sc().dagScheduler(), context._jsc.sc().statusStore()
+    first = scheduler.numTotalJobs()
+    job()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = [context.statusTracker().getJobInfo(number) for number in range(first, scheduler.numTotalJobs())]
+    stages = []
+    for number in {stage for info in jobs for stage in info.stageIds}:
+        # A long session forgets its skipped stages first. They have written nothing.
+        with suppress(Py4JJavaError):
+            stages.append(status.lastStageAttempt(number))
+    assert stages, "the job ran nothing"
+    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)

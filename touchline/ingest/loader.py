@@ -162,7 +162,7 @@ class Loader:
         if self.table.partitions():
             log.info("%s already has rows; nothing imported", self.table.name)
         else:
-            self.table.append(rows.selectExpr("*", "NULL AS payload_id", "NULL AS first_version"))
+            self.table.append_bulk(rows.selectExpr("*", "NULL AS payload_id", "NULL AS first_version"))
 
     def load_responses(self, responses: DataFrame) -> Load:
         """Decode and load this feed's share of the landed ``responses``."""

@@ -22,9 +22,14 @@ def total_bytes(columns: Sequence[str]) -> Column:
     return F.coalesce(F.sum(F.octet_length(text) + _FIELD_OVERHEAD_BYTES * len(columns)), F.lit(0))
 
 
+def fits_broadcast(measured_bytes: int) -> bool:
+    """Whether rows of this size may be sent to every executor."""
+    return measured_bytes <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     """Broadcast ``rows`` if their measured size allows it, and otherwise join them through a shuffle."""
-    return F.broadcast(rows) if measured_bytes <= BROADCAST_LIMIT_BYTES else rows.hint("merge")
+    return F.broadcast(rows) if fits_broadcast(measured_bytes) else rows.hint("merge")
 
 
 def join_side(rows: DataFrame) -> DataFrame:

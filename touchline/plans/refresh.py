@@ -37,7 +37,7 @@ def for_each_feed(warehouse: Warehouse, job: Callable[[Loader], T], update_match
 def import_history(warehouse: Warehouse, data: Dataset) -> None:
     """Fill the raw tables that are still empty from a dataset's export."""
     with run_lock(warehouse):
-        for_each_feed(warehouse, lambda loader: loader.import_history(data.raw(loader.feed)))
+        for_each_feed(warehouse, lambda loader: loader.import_history(data.history(loader.feed)))
 
 
 def load_payloads(warehouse: Warehouse, data: Dataset, update_matches: bool = False) -> list[Load]:

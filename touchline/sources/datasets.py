@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.sources.feeds import CORRECTION_SCHEMA, MATCHES, RESPONSE_SCHEMA, SCORERS, STANDINGS, Feed
 from touchline.sources.files import Folder
 from touchline.warehouse.layout import RAW_TABLES
+from touchline.warehouse.table import read_for_copying
 
 RESPONSE_TABLE = "feed_responses"
 PAYLOAD_TABLES = {MATCHES: "match_payloads", STANDINGS: "standing_payloads", SCORERS: "scorer_payloads"}
@@ -48,6 +49,10 @@ class Dataset:
         """The exported raw table of ``feed``."""
         return self._read(RAW_TABLES[feed].name, RAW_TABLES[feed].schema)
 
+    def history(self, feed: Feed) -> DataFrame:
+        """The same rows as :meth:`raw`, read in the portions that suit an import into a warehouse."""
+        return read_for_copying(self.spark, lambda session: Dataset(session, self.folder).raw(feed))
+
     def payloads(self, feed: Feed) -> DataFrame:
         """The decoded documents of ``feed``."""
         return self._read(PAYLOAD_TABLES[feed], feed.payload_schema)

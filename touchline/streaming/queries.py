@@ -75,5 +75,5 @@ def _state_partitions(data: Dataset, *tables: str) -> int:
 
 def _ingested(data: Dataset, feed: Feed) -> DataFrame:
     warehouse = Warehouse.scratch(data.spark, f"stream_{feed.entity}")
-    Loader(warehouse, feed).import_history(data.raw(feed))
+    Loader(warehouse, feed).import_history(data.history(feed))
     return replay(partial(ingest, feed=feed), warehouse, data.payloads(feed))

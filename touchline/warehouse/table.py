@@ -5,7 +5,7 @@ partition overwrite. Spark stages the new files and swaps them in only after the
 failed job leaves the table as it was. A table must have one writer at a time.
 """
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.functions.literals import sql_string
+from touchline.operators.key_set import KeySet
 from touchline.operators.merge import INSERTED, UPDATED, find_changes, replace_keys, stored
-from touchline.operators.skew import broadcast_if_small, lookup, total_bytes
-from touchline.runtime import checkpoint_measuring
+from touchline.operators.skew import total_bytes
+from touchline.runtime import checkpoint_measuring, hand_over, session_with
 from touchline.sources.files import Folder
 from touchline.warehouse.layout import TableSpec
 
@@ -27,6 +28,11 @@ BUCKETS_SETTING = "spark.touchline.table.buckets"
 _MAX_DEFAULT_BUCKETS = 256
 _BUCKETS_MARKER = "_buckets-"
 
+# A bulk load is shuffled only if its files would otherwise average fewer rows, or a task would sort more.
+SMALL_FILE_ROWS = 4_000
+LARGE_TASK_ROWS = 3_000_000
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "128k"}
+
 
 def partition_label(value: Column) -> Column:
     """A safe folder name for ``value``.
@@ -45,12 +51,17 @@ def in_any_bucket_of(labels: Collection[str]) -> Column:
     return F.substring_index(PARTITION, ".", 1).isin(sorted({label.split(".")[0] for label in labels}))
 
 
+def read_for_copying(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The files that ``read`` opens, in small splits: a task that writes partitions sorts all that it has read."""
+    return hand_over(read(session_with(spark, _SMALL_SPLITS)), spark)
+
+
 @dataclass(frozen=True)
 class Changes:
     """What merging a batch would do to a table. ``rows`` are checkpointed and carry an ``action``."""
 
     rows: DataFrame
-    keys: DataFrame
+    keys: KeySet
     partitions: frozenset[str]
     inserted: int
     updated: int
@@ -108,18 +119,29 @@ class Table:
         self._arranged(rows).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 
+    def append_bulk(self, rows: DataFrame) -> None:
+        """Add ``rows`` that are cheap to read twice. Where sizes allow it, the tasks that read them write them."""
+        layout = filter(None, (self.spec.split_by, self.spec.bucket_by))
+        groups = rows.withColumn("_task", F.spark_partition_id()).groupBy("_task", *layout).count()
+        tasks = groups.groupBy("_task").agg(F.sum("count").alias("size"), F.collect_set(self._label).alias("files"))
+        per_file, largest = tasks.agg(F.sum("size") / F.sum(F.array_size("files")), F.max("size")).first()
+        in_place = largest and per_file >= SMALL_FILE_ROWS and largest <= LARGE_TASK_ROWS
+        labelled = self._labelled(rows) if in_place else self._arranged(rows)
+        labelled.write.insertInto(self.name)
+        self.spark.catalog.refreshTable(self.name)
+
     def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the ``rows`` whose keys are not stored yet."""
         self.append(rows.join(self.scan(), list(keys), "left_anti"))
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._overwrite(self.partitions(), rows)
+        self._overwrite(self.partitions(), self._arranged(rows))
 
     def rewrite(self, partitions: Collection[str]) -> None:
         """Write the rows of ``partitions`` again, in as few files as their size allows."""
         if partitions:
-            self._overwrite(partitions, self.scan(partitions))
+            self._overwrite(partitions, self._arranged(self.scan(partitions)))
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows that match ``groups`` on all its columns, and add ``rows``."""
@@ -127,7 +149,8 @@ class Table:
         located = groups if self._locates(groups.columns) else self.scan().join(groups, groups.columns)
         partitions = {*new["partitions"], *located.agg(F.collect_set(self._label)).first()[0]}
         if partitions:
-            self._overwrite(partitions, self._replacing(groups, rows, partitions))
+            replaced = replace_keys(self.scan(partitions), groups, self._labelled(rows))
+            self._overwrite(partitions, self._arranged(replaced))
 
     def plan_merge(
         self, batch: DataFrame, keys: Sequence[str], replace_when: Column, remember: Sequence[str] = ()
@@ -140,6 +163,7 @@ class Table:
         batch, measured = checkpoint_measuring(
             batch,
             partitions=F.collect_set(self._label),
+            size=F.count("*"),
             key_bytes=total_bytes(keys),
             lowest=F.min(keys[0]),
             highest=F.max(keys[0]),
@@ -147,8 +171,9 @@ class Table:
         # A key that decides its partition can only be stored there. Its range lets Parquet skip more.
         candidates = self.scan(measured["partitions"] if self._locates(keys) else None)
         candidates = candidates.where(F.col(keys[0]).between(measured["lowest"], measured["highest"]))
-        batch_keys = broadcast_if_small(batch.select(*keys), measured["key_bytes"])
-        found = find_changes(lookup(candidates, batch_keys, keys, "left_semi"), batch, keys, replace_when)
+        batch_keys = self._key_set(batch, keys, measured["size"], measured["key_bytes"])
+        candidates = batch_keys.candidates(candidates) if self.partitions() else candidates.limit(0)
+        found = find_changes(candidates, batch, keys, replace_when)
         rows, counts = checkpoint_measuring(
             found.select(*batch.columns, "action", *map(stored, [PARTITION, *remember])),
             inserted=F.count_if(F.col("action") == INSERTED),
@@ -157,20 +182,22 @@ class Table:
             left=F.collect_set(stored(PARTITION)),
             key_bytes=total_bytes(keys),
         )
-        changed_keys = broadcast_if_small(rows.select(*keys), counts["key_bytes"])
+        changed_keys = self._key_set(rows, keys, counts["inserted"] + counts["updated"], counts["key_bytes"])
         partitions = frozenset([*counts["entered"], *counts["left"]])
         return Changes(rows, changed_keys, partitions, counts["inserted"], counts["updated"])
 
     def preview(self, changes: Changes, touched_only: bool = False) -> DataFrame:
         """A scan of the table, or only of the touched partitions, as it will be once ``changes`` are applied."""
-        new_rows = changes.rows.select(*self.columns, self._label.alias(PARTITION))
-        return replace_keys(self.scan(changes.partitions if touched_only else None), changes.keys, new_rows)
+        untouched, merged = self._after(changes, self.scan(changes.partitions if touched_only else None))
+        return untouched.unionByName(merged)
 
     def apply(self, changes: Changes) -> None:
         """Write ``changes``: nothing if there are none, and only new files if no stored row is replaced."""
         if changes.updated:
-            rows = self._replacing(changes.keys, changes.rows, changes.partitions)
-            self._overwrite(changes.partitions, rows)
+            # Stored rows are read partition by partition, so those that stay are written back without a shuffle.
+            before = read_for_copying(self.spark, lambda session: session.table(self.name))
+            untouched, merged = self._after(changes, before.where(F.col(PARTITION).isin(sorted(changes.partitions))))
+            self._overwrite(changes.partitions, untouched.unionByName(self._arranged(merged)))
         elif changes.inserted:
             self.append(changes.rows)
 
@@ -209,20 +236,27 @@ class Table:
     def _declared(self, rows: DataFrame) -> DataFrame:
         return rows.select(*StructType.fromDDL(self.spec.schema).fieldNames())
 
-    def _replacing(
-        self, keys: DataFrame, rows: DataFrame, partitions: Collection[str] | None = None
-    ) -> DataFrame:
-        return replace_keys(self.scan(partitions).drop(PARTITION), keys, rows.select(*self.columns))
+    def _key_set(self, rows: DataFrame, keys: Sequence[str], count: int, size: int) -> KeySet:
+        fields = StructType.fromDDL(self._schema)
+        return KeySet(rows.select(*(F.col(key).cast(fields[key].dataType) for key in keys)), count, size)
+
+    def _after(self, changes: Changes, before: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """What ``changes`` make of the rows ``before``: those plainly not concerned, and the rest."""
+        merged = changes.keys.false_candidates(before).unionByName(self._labelled(changes.rows))
+        return changes.keys.others(before), merged
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.columns, self._label.alias(PARTITION))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Rebalancing packs a small partition into one file and spreads a large one over many tasks."""
-        return rows.select(*self.columns, self._label.alias(PARTITION)).hint("rebalance", PARTITION)
+        return self._labelled(rows).hint("rebalance", PARTITION)
 
     def _overwrite(self, partitions: Collection[str], rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in, and empty those of ``partitions`` that get none."""
+        """Replace the partitions that labelled ``rows`` fall in, and empty those of ``partitions`` that get none."""
         folders = {label: Folder(self.spark, f"{self.path}/{PARTITION}={label}") for label in partitions}
         old_files = {label: folder.any_file() for label, folder in folders.items()}
-        self._arranged(rows).write.insertInto(self.name, overwrite=True)
+        rows.write.insertInto(self.name, overwrite=True)
         for label, old_file in old_files.items():
             # A partition was given no rows if it still has a file from before, or still has none.
             unchanged = Folder(self.spark, old_file).exists() if old_file else not folders[label].any_file()
