@@ -1,13 +1,17 @@
+from itertools import combinations
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
 from tests.builders import match, raw
+from tests.observe import shuffled_by
+from touchline.operators import graph
 from touchline.ratings import elo, queries
 from touchline.ratings.elo import elo_ratings
 from touchline.ratings.networks import win_graph_rank
 from touchline.ratings.schedule import schedule_adjusted_ratings
-from touchline.runtime import temporary_settings
+from touchline.runtime import checkpoint_measuring, temporary_settings
 from touchline.sources.feeds import MATCHES
 
 
@@ -95,3 +99,22 @@ def test_schedule_ratings_of_a_single_result():
 
 def test_win_graph_scores_equal_a_dense_power_iteration(matches, either_path):
     assert_close(win_graph_rank(raw(MATCHES, matches)), brute_force.win_graph_scores(matches), 1e-10)
+
+
+def test_further_rating_steps_shuffle_nothing_within_a_league(spark, monkeypatch):
+    monkeypatch.setattr(graph, "EDGES_PER_PARTITION", 10)
+    pairs = [(league, a, b) for league in range(6) for a, b in combinations(range(8), 2) for _ in range(1 + a * b % 4)]
+    results = [
+        match(n, f"{league}-{a}", f"{league}-{b}", n % 3, n % 2, competition=f"L{league}")
+        for n, (league, a, b) in enumerate(pairs)
+    ]
+    shuffled = []
+
+    def counted_step(teams, **measures):
+        outcome = []
+        shuffled.append(shuffled_by(spark, lambda: outcome.extend(checkpoint_measuring(teams, **measures)))[0])
+        return outcome
+
+    monkeypatch.setattr("touchline.ratings.schedule.checkpoint_measuring", counted_step)
+    assert_close(schedule_adjusted_ratings(raw(MATCHES, results)), brute_force.schedule_ratings(results), 2e-4)
+    assert set(shuffled[1:]) == {0}

@@ -9,6 +9,7 @@ from touchline.operators.skew import lookup, oversized_groups
 from touchline.runtime import checkpoint, checkpoint_measuring, hand_over, shuffle_partitions
 
 EDGES_PER_PARTITION = 100_000
+_HOMES_PER_PARTITION = 256
 
 
 class Graph:
@@ -18,18 +19,22 @@ class Graph:
     for numbers, and both are partitioned alike, once. The edges of a hub too large for one partition
     stay spread out and its value is broadcast to them; there are fewer such hubs than partitions.
 
+    Nodes may name a ``home`` that they share with most of their neighbours. Those of one home are kept in
+    one partition, and messages between them are not shuffled at all. Homes never change a result, and one
+    that is too large is broken up. With ``both_ways``, each edge also stands for its reverse.
+
     Use it as a context manager. Cached edges that are lost with an executor come back from a checkpoint.
     """
 
-    def __init__(self, nodes: DataFrame, edges: DataFrame):
+    def __init__(self, nodes: DataFrame, edges: DataFrame, both_ways: bool = False):
         caller = nodes.sparkSession
+        self._home = ["home"] if "home" in nodes.columns else []
         keyed = nodes.withColumnRenamed("node", "key")
         numbered = checkpoint(keyed.withColumn("number", F.monotonically_increasing_id()))
+        if self._home:
+            numbered = _with_numbered_homes(numbered)
         self._keys = numbered.selectExpr("key", "number AS node")
-        for end in ("source", "target"):
-            edges = lookup(edges.withColumnRenamed(end, "key"), self._keys, ["key"])
-            edges = edges.drop("key").withColumnRenamed("node", end)
-        edges, measured = checkpoint_measuring(edges.select("source", "target", "weight"), edges=F.count("*"))
+        edges, measured = checkpoint_measuring(self._numbered_edges(edges, numbered, both_ways), edges=F.count("*"))
         hubs = oversized_groups(edges, ["source"])
 
         # A checkpoint remembers its partitioning only without adaptive execution, so the steps get a
@@ -39,6 +44,9 @@ class Graph:
         session.conf.set("spark.sql.shuffle.partitions", partitions)
         session.conf.set("spark.sql.adaptive.enabled", False)
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        session.conf.set("spark.sql.requireAllClusterKeysForCoPartition", False)
+        # Senders are not shuffled, so a runtime filter on them would only add jobs to each step.
+        session.conf.set("spark.sql.optimizer.runtime.bloomFilter.enabled", False)
 
         edges = hand_over(edges, session)
         self._hubs = self._hub_edges = None
@@ -46,9 +54,11 @@ class Graph:
             self._hubs = F.broadcast(hand_over(checkpoint(hubs), session))
             self._hub_edges = checkpoint(edges.join(self._hubs, "source").repartition("target"))
             edges = edges.join(self._hubs, "source", "left_anti")
-        self._edges = edges.repartition("source").sortWithinPartitions("source")
+        self._edges = edges.repartition(*(self._home or ["source"])).sortWithinPartitions(*self._home, "source")
         # The number is named only after the hand-over, whose view would hide it from the first checkpoint.
         self.nodes = hand_over(numbered.drop("key"), session).withColumnRenamed("number", "node")
+        if self._home:
+            self.nodes = checkpoint(self.nodes.toDF(*self.nodes.columns).repartition("home"))
 
     def __enter__(self) -> Self:
         self._edges.persist()
@@ -59,15 +69,45 @@ class Graph:
 
     def propagate(self, nodes: DataFrame, value: Column) -> DataFrame:
         """Set ``received`` on each node: the sum of ``weight * value`` over the edges that reach it."""
-        senders = nodes.select(F.col("node").alias("source"), value.alias("value"))
-        sent = self._edges.join(senders, "source")
+        sender, receiver = [*self._home, "source"], [*self._home, "node"]
+        target, total = F.col("target").alias("node"), F.expr("sum(weight * value)")
+        senders = nodes.select(*self._home, F.col("node").alias("source"), value.alias("value"))
+        sent = self._edges.join(senders, sender)
+        shuffled = sent.where("home != target_home") if self._home else sent
         if self._hubs is not None:
             hub_senders = F.broadcast(senders.join(self._hubs, "source"))
-            sent = sent.unionByName(self._hub_edges.join(hub_senders, "source"))
-        inbox = sent.groupBy(F.col("target").alias("node")).agg(F.expr("sum(weight * value) AS received"))
-        return nodes.drop("received").join(inbox, "node", "left").fillna(0.0, ["received"])
+            shuffled = shuffled.unionByName(self._hub_edges.join(hub_senders, sender))
+        nodes = nodes.drop("received")
+        if not self._home:
+            inbox = shuffled.groupBy(target).agg(total.alias("received"))
+            return nodes.join(inbox, receiver, "left").fillna(0.0, ["received"])
+        near = sent.where("home = target_home").groupBy("home", target).agg(total.alias("_near"))
+        far = shuffled.groupBy(F.col("target_home").alias("home"), target).agg(total.alias("_far"))
+        both = nodes.join(near, receiver, "left").join(far.repartition("home"), receiver, "left")
+        return both.withColumn("received", F.expr("coalesce(_near, 0D) + coalesce(_far, 0D)")).drop("_near", "_far")
 
     def with_keys(self, nodes: DataFrame) -> DataFrame:
         """``nodes`` under their original keys, back in the session that they came from."""
-        named = self._keys.join(hand_over(nodes, self._keys.sparkSession), "node")
+        named = self._keys.join(hand_over(nodes.drop(*self._home), self._keys.sparkSession), "node")
         return named.drop("node").withColumnRenamed("key", "node")
+
+    def _numbered_edges(self, edges: DataFrame, numbered: DataFrame, both_ways: bool) -> DataFrame:
+        for end in ("source", "target"):
+            addresses = numbered.select("key", F.struct("number", *self._home).alias(end))
+            edges = lookup(edges.withColumnRenamed(end, "key"), addresses, ["key"]).drop("key")
+        if both_ways:
+            edges = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)", "weight")
+        homes = ["source.home AS home", "target.home AS target_home"] if self._home else []
+        return edges.selectExpr("source.number AS source", "target.number AS target", "weight", *homes)
+
+
+def _with_numbered_homes(nodes: DataFrame) -> DataFrame:
+    """Swap each home for a small number. The nodes of an oversized home are dealt out over all numbers."""
+    homes = _HOMES_PER_PARTITION * shuffle_partitions(nodes.sparkSession)
+    nodes = nodes.withColumn("home", F.pmod(F.xxhash64("home"), F.lit(homes)))
+    crowded = oversized_groups(nodes, ["home"])
+    if crowded is None:
+        return nodes
+    marked = nodes.join(F.broadcast(checkpoint(crowded).withColumn("_crowded", F.lit(True))), "home", "left")
+    dealt_out = F.when(F.col("_crowded"), F.pmod(F.xxhash64("number"), F.lit(homes)))
+    return marked.withColumn("home", F.coalesce(dealt_out, "home")).drop("_crowded")

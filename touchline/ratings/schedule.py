@@ -12,7 +12,7 @@ gradients with a diagonal preconditioner, in the form that needs one pass over t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.models.games import count_results, is_result, team_games
+from touchline.models.games import count_results, is_result, team_games, with_pairing
 from touchline.operators.graph import Graph
 from touchline.operators.keyed import all_present
 from touchline.runtime import checkpoint_measuring
@@ -28,18 +28,24 @@ _OPPONENT_RATING = "((2 + games) * rating + residual - 1 - (wins - losses) / 2)
 
 def schedule_adjusted_ratings(matches: DataFrame, tolerance: float = 2e-4) -> DataFrame:
     """Each team's rating and mean opponent rating per season, to a relative error of ``tolerance``."""
-    games = team_games(matches.where(is_result() & all_present("season")))
-    teams = (
-        games.groupBy("season", "team")
-        .agg(F.count("*").alias("games"), count_results("W").alias("wins"), count_results("L").alias("losses"))
-        .selectExpr("struct(season, team) AS node", "games", "wins", "losses")
+    results = matches.where(is_result() & all_present("season"))
+    # The teams of a league, or of one of its groups, all meet each other and so agree on their least hash.
+    records = team_games(results).groupBy("season", "team", "competition").agg(
+        F.count("*").alias("games"),
+        count_results("W").alias("wins"),
+        count_results("L").alias("losses"),
+        F.min(F.least(F.xxhash64("season", "team"), F.xxhash64("season", "opponent"))).alias("circle"),
+    )
+    teams = records.groupBy(F.struct("season", "team").alias("node")).agg(
+        F.max_by("circle", "games").alias("home"), *(F.sum(name).alias(name) for name in ("games", "wins", "losses"))
     )
     meetings = (
-        games.groupBy("season", "team", "opponent")
+        with_pairing(results)
+        .groupBy("season", "team_a", "team_b")
         .agg(F.count("*").alias("weight"))
-        .selectExpr("struct(season, team) AS source", "struct(season, opponent AS team) AS target", "weight")
+        .selectExpr("struct(season, team_a AS team) AS source", "struct(season, team_b AS team) AS target", "weight")
     )
-    with Graph(teams, meetings) as graph:
+    with Graph(teams, meetings, both_ways=True) as graph:
         return graph.with_keys(_solve(graph, tolerance)).selectExpr(
             "node.*", "games", "wins", "losses", "rating", f"{_OPPONENT_RATING} AS opponent_rating"
         )
