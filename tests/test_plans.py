@@ -24,17 +24,20 @@ from tests.builders import (
     write_dataset,
 )
 from tests.compare import bag, data_files
-from tests.observe import recorded_plans
+from tests.observe import recorded_plans, shuffled_by
 from touchline.ingest.loader import CORRECTIONS_WIN, Loader
 from touchline.models.build import FORM_MART, STANDINGS_MART, rebuild_models
 from touchline.models.staging import STG_SCORERS
+from touchline.operators import skew
 from touchline.plans.backlog import Backlog, Task
 from touchline.plans.gated import gated_build
 from touchline.plans.incremental import update_league_table, update_team_form
 from touchline.plans.lock import RunInProgress, run_lock
+from touchline.plans.queries import sync_match_results
 from touchline.plans.refresh import daily_refresh, import_history, refresh_competitions
 from touchline.plans.repair import repair_grain
 from touchline.plans.replay import replay_quarantine
+from touchline.runtime import temporary_settings
 from touchline.sources.datasets import Dataset
 from touchline.sources.feeds import CORRECTION_SCHEMA, MATCHES, SCORERS, STANDINGS
 from touchline.sources.files import Folder
@@ -290,3 +293,15 @@ def test_a_repair_archives_surplus_rows_once_and_leaves_sound_seasons_alone(ware
             (3, "kept", 3, False),
         ]
     assert sound and sound < data_files(table)
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, skew.BROADCAST_LIMIT_BYTES])
+def test_unchanged_matches_get_their_action_without_a_shuffle(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    poll = payload(MATCHES, 1, [match(1), match(2, home_score=5), match(3_000)])
+    folder = write_dataset(tmp_path, {"raw_matches": map(match, range(3_000)), "match_payloads": [poll]})
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        actions = sync_match_results(spark, folder).select("match_id", "action")
+        rows, _ = shuffled_by(spark, actions.collect)
+    assert dict(actions.collect()) == dict.fromkeys(range(3_000), "unchanged") | {2: "updated", 3_000: "inserted"}
+    assert actions.count() == 3_001 and rows < 100

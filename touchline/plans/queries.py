@@ -96,8 +96,10 @@ def sync_match_results(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the newest version of every fixture into the match table, and say what happened to each."""
     data = Dataset(spark, folder)
     loader = _loader_with_history(data, "sync_match_results", MATCHES, CORRECTIONS_WIN)
-    actions = loader.load(data.payloads(MATCHES)).changes.rows.select("match_id", "action")
-    return loader.table.read().join(actions, "match_id", "left").fillna({"action": UNCHANGED})
+    changes = loader.load(data.payloads(MATCHES)).changes
+    matches, actions = loader.table.read(), changes.rows.select("match_id", "action")
+    marked = changes.keys.candidates(matches).join(actions, "match_id", "left")
+    return marked.unionByName(changes.keys.others(matches), allowMissingColumns=True).fillna({"action": UNCHANGED})
 
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
