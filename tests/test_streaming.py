@@ -7,10 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import START, arrow_table, day, fixture, match, payload, response, scorer, standing
+from tests.builders import START, arrow_table, day, fixture, match, payload, raw, response, scorer, standing
 from tests.observe import recorded_plans
+from touchline.operators import skew
 from touchline.sources.feeds import MATCHES, SCORERS, STANDINGS
 from touchline.streaming.jobs import STREAMING_JOBS
+from touchline.streaming.live_form import live_form
+from touchline.streaming.replay import replay
 from touchline.streaming.runner import read_arrivals
 from touchline.warehouse.table import Table
 
@@ -130,3 +133,18 @@ def test_the_crosscheck_pairs_late_partners_once(spark, deliver):
     lists = [payload(SCORERS, 2, goals), payload(SCORERS, 3, goals, day(2) + timedelta(microseconds=1))]
     assert deliver("crosscheck", [table], lists * 2).collect() == [(1, 2, "A", "League", "2024", 4, 5, True)]
     assert spark.conf.getAll == settings
+
+
+def test_live_form_compares_only_the_ids_of_matches_that_arrive_once(warehouse):
+    with recorded_plans() as plans:
+        form = replay(live_form, warehouse, raw(MATCHES, map(match, range(12))), deliveries=2)
+    assert sorted(row[2:] for row in form.collect()) == [("A", 12, 36, 15, "W W W W W"), ("B", 12, 0, 0, "L L L L L")]
+    assert plans and not any("first(home_team" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, skew.BROADCAST_LIMIT_BYTES])
+def test_live_form_counts_copies_within_and_across_batches_once(warehouse, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    matches = [match(number) for number in range(12) for _ in range(1 + number % 4)]
+    form = replay(live_form, warehouse, raw(MATCHES, matches), deliveries=2)
+    assert sorted(row[2:] for row in form.collect()) == [("A", 12, 36, 15, "W W W W W"), ("B", 12, 0, 0, "L L L L L")]

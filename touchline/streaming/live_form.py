@@ -1,18 +1,20 @@
 """Each team's points and recent form, kept current from a stream of match rows."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.models.form import FORM_GAMES, form_points, game_order, last_games, season_games, season_totals
 from touchline.models.games import SEASON_KEY, TEAM_SEASON_KEY, is_finished
 from touchline.models.staging import STG_MATCHES
-from touchline.operators.keyed import all_present
-from touchline.operators.merge import stored
+from touchline.operators.key_set import KeySet
+from touchline.operators.keyed import all_present, key_sizes
+from touchline.operators.merge import INSERTED, stored
+from touchline.operators.skew import total_bytes
+from touchline.runtime import checkpoint_measuring
 from touchline.streaming.runner import CatchUp
 from touchline.warehouse.catalog import Warehouse
 from touchline.warehouse.layout import TableSpec
+from touchline.warehouse.table import Table
 
 LIVE_FORM = TableSpec(
     "live_team_form",
@@ -36,31 +38,48 @@ def live_form(warehouse: Warehouse, matches: DataFrame) -> DataFrame:
     table, counted = warehouse.table(LIVE_FORM), warehouse.table(COUNTED_MATCHES)
 
     def add(finished: DataFrame, batch_id: int) -> None:
-        # A repeated batch finds its own number on its matches, and so takes up the same ones again.
-        delivered = finished.dropDuplicates(["match_id"]).withColumn("batch_id", F.lit(batch_id))
-        games = season_games(counted.merge(delivered, ["match_id"], stored("batch_id") == batch_id).rows)
-        newest = last_games(games).groupBy(*TEAM_SEASON_KEY).agg(
-            F.collect_list(F.struct(*game_order(), "result")).alias("newest")
-        )
-        arrived = season_totals(games).join(newest, list(TEAM_SEASON_KEY))
-        changes = table.plan_merge(
-            arrived.select(*TEAM_SEASON_KEY, *_TOTALS, "newest", F.lit(batch_id).alias("batch_id")),
-            TEAM_SEASON_KEY,
-            replace_when=stored("batch_id") < batch_id,
-            remember=[*_TOTALS, "newest"],
-        )
-        table.apply(replace(changes, rows=_added_to_stored(changes.rows)))
+        games = season_games(_take_up(finished, counted, batch_id))
+        if touched := table.partitions_of(games):
+            table.replace_partitions(touched, _with_games(table.scan(touched), games, batch_id))
 
     countable = is_finished() & all_present(*SEASON_KEY)
     CatchUp(warehouse, LIVE_FORM.name).each_batch(STG_MATCHES.apply(matches).where(countable), add)
     return table.read()
 
 
-def _added_to_stored(changes: DataFrame) -> DataFrame:
-    candidates = F.coalesce(F.concat("newest", stored("newest")), "newest")
-    newest = F.slice(F.sort_array(candidates, asc=False), 1, FORM_GAMES)
-    totals = {total: F.col(total) + F.coalesce(stored(total), F.lit(0)) for total in _TOTALS}
-    results = F.reverse(F.col("newest.result"))
-    return changes.withColumns({**totals, "newest": newest}).withColumns(
-        {"form_points": form_points(F.array_join(results, "")), "form_string": F.array_join(results, " ")}
+def _take_up(finished: DataFrame, counted: Table, batch_id: int) -> DataFrame:
+    """Note the ids of a batch, and return each of its matches once unless another batch has counted it.
+
+    Only ids are compared. A match is shuffled whole only if it may have been delivered before.
+    """
+    delivered = key_sizes(finished, ["match_id"]).withColumn("batch_id", F.lit(batch_id))
+    compared = counted.plan_merge(delivered, ["match_id"], F.lit(True), remember=["batch_id"])
+    if compared.inserted:
+        counted.append(compared.rows.where(F.col("action") == INSERTED))
+    # A repeated batch finds its own number on its matches, and so takes up the same ones again.
+    taken = stored("batch_id") != batch_id
+    repeats, measured = checkpoint_measuring(
+        compared.rows.where(taken | (F.col("row_count") > 1)), count=F.count("*"), size=total_bytes(["match_id"])
     )
+    if not measured["count"]:
+        return finished
+    ids, identified = KeySet(repeats.select("match_id"), **measured), finished.where(all_present("match_id"))
+    doubtful = ids.candidates(identified).unionByName(finished.where(F.isnull("match_id")))
+    unseen = doubtful.dropDuplicates(["match_id"]).join(repeats.where(taken), "match_id", "left_anti")
+    return ids.others(identified).unionByName(unseen)
+
+
+def _with_games(teams: DataFrame, games: DataFrame, batch_id: int) -> DataFrame:
+    """Stored ``teams`` and new ones with a batch's ``games`` added, unless that batch is in their row already."""
+    keys = list(TEAM_SEASON_KEY)
+    recent = last_games(games).groupBy(*keys).agg(F.collect_list(F.struct(*game_order(), "result")).alias("newest"))
+    arrived = season_totals(games).join(recent, keys)
+    arrived = arrived.select(*keys, F.struct(*_TOTALS, "newest", F.lit(batch_id).alias("batch_id")).alias("arrived"))
+    added = F.when(F.isnull("batch_id") | (F.col("batch_id") < batch_id), F.col("arrived"))
+    candidates = F.coalesce(F.concat(added["newest"], "newest"), added["newest"], "newest")
+    figures = {total: F.coalesce(added[total] + F.col(total), added[total], total) for total in _TOTALS}
+    figures["newest"] = F.slice(F.sort_array(candidates, asc=False), 1, FORM_GAMES)
+    figures["batch_id"] = F.coalesce(added["batch_id"], "batch_id")
+    results = F.reverse(F.col("newest.result"))
+    form = {"form_points": form_points(F.array_join(results, "")), "form_string": F.array_join(results, " ")}
+    return teams.join(arrived, keys, "full").withColumns(figures).withColumns(form)

@@ -114,6 +114,11 @@ class Table:
         """The labels of the partitions, from the catalog."""
         return _labels(row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
 
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The labels of the partitions that ``rows`` belong in."""
+        places = rows.select(*filter(None, (self.spec.split_by, self.spec.bucket_by))).distinct()
+        return set(places.agg(F.collect_set(self._label)).first()[0])
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files."""
         self._arranged(rows).write.insertInto(self.name)
@@ -136,12 +141,16 @@ class Table:
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._overwrite(self.partitions(), self._arranged(rows))
+        self.replace_partitions(self.partitions(), rows)
+
+    def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
+        """Make ``rows`` all that ``partitions``, and any others that they fall in, hold."""
+        self._overwrite(partitions, self._arranged(rows))
 
     def rewrite(self, partitions: Collection[str]) -> None:
         """Write the rows of ``partitions`` again, in as few files as their size allows."""
         if partitions:
-            self._overwrite(partitions, self._arranged(self.scan(partitions)))
+            self.replace_partitions(partitions, self.scan(partitions))
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows that match ``groups`` on all its columns, and add ``rows``."""
@@ -149,8 +158,7 @@ class Table:
         located = groups if self._locates(groups.columns) else self.scan().join(groups, groups.columns)
         partitions = {*new["partitions"], *located.agg(F.collect_set(self._label)).first()[0]}
         if partitions:
-            replaced = replace_keys(self.scan(partitions), groups, self._labelled(rows))
-            self._overwrite(partitions, self._arranged(replaced))
+            self.replace_partitions(partitions, replace_keys(self.scan(partitions), groups, self._labelled(rows)))
 
     def plan_merge(
         self, batch: DataFrame, keys: Sequence[str], replace_when: Column, remember: Sequence[str] = ()
