@@ -8,12 +8,14 @@ import pytest
 from tests import brute_force
 from tests.builders import day, fixture, frame, match, raw, standing, write_dataset
 from tests.compare import bag
+from tests.observe import shuffled_by
 from touchline.forecasts import queries
 from touchline.forecasts.features import RATES, team_rates
 from touchline.forecasts.matches import calibration
 from touchline.forecasts.profiles import TRAITS, assign_profiles, cluster_profiles, team_traits
 from touchline.forecasts.seasons import season_cases
 from touchline.forecasts.simulation import simulate_seasons
+from touchline.operators import skew
 from touchline.sources.datasets import Dataset
 from touchline.sources.feeds import MATCHES, STANDINGS
 
@@ -162,3 +164,12 @@ def test_simulated_points_stay_within_reach(spark, sample):
     assert not outlook.duplicated(["competition", "team"]).any() and outlook.remaining.max() > 0
     assert outlook.expected_points.between(outlook.points, outlook.points + 3 * outlook.remaining).all()
     assert np.allclose(outlook.groupby("competition").title_chance.sum(), 1, rtol=0, atol=1e-9)
+
+
+def test_the_runs_of_a_small_league_are_not_shuffled_and_end_as_those_of_a_large_one(spark, monkeypatch):
+    lines = [standing("A"), standing("B"), standing("C"), standing("D", competition="Other")]
+    matches, outlooks = [fixture(1), fixture(2, "B", "C")], []
+    rows, _ = shuffled_by(spark, lambda: outlooks.extend(simulated(lines, matches)))
+    assert rows < 400
+    monkeypatch.setattr(skew, "SMALL_GROUP_ROWS", 1)
+    assert simulated(lines, matches) == outlooks

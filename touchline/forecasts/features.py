@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.forecasts.fitting import clamped
-from touchline.models.games import KICKOFF_ORDER, by_venue, is_finished, team_games
+from touchline.models.games import KICKOFF_ORDER, at_home, by_venue, is_finished, team_games
 from touchline.operators.timeline import Latest, Timeline, Total
 
 HALF_LIFE_DAYS = 500
@@ -31,14 +31,7 @@ def team_rates(matches: DataFrame) -> DataFrame:
     """
     match_columns = [*KICKOFF_ORDER, "is_result", "home_score", "away_score"]
     doublings = F.datediff(F.to_date("match_date"), F.lit(_WEIGHT_ORIGIN)) / HALF_LIFE_DAYS
-    games = team_games(matches.withColumn("is_result", is_finished())).select(
-        "team",
-        "venue",
-        *match_columns,
-        "goals_scored",
-        "goals_conceded",
-        F.pow(2.0, clamped(doublings, -_MAX_DOUBLINGS, _MAX_DOUBLINGS)).alias("weight"),
-    )
+    games = team_games(matches.withColumn("is_result", is_finished())).select("team", "venue", *match_columns)
     weight = F.col("weight")
     counted = F.when(F.col("is_result"), weight)
     # A team with two games at one kickoff goes into both with the totals it had before the first.
@@ -46,6 +39,12 @@ def team_rates(matches: DataFrame) -> DataFrame:
     opening = F.when(first_at_kickoff, F.struct("games", "attack", "defence"))
     games = (
         Timeline.of(games, ["team"], KICKOFF_ORDER)
+        .gathered()
+        .with_columns(
+            goals_scored=F.when(at_home(), F.col("home_score")).otherwise(F.col("away_score")),
+            goals_conceded=F.when(at_home(), F.col("away_score")).otherwise(F.col("home_score")),
+            weight=F.pow(2.0, clamped(doublings, -_MAX_DOUBLINGS, _MAX_DOUBLINGS)),
+        )
         .look_back(
             games=Total(counted),
             attack=Total(counted * F.col("goals_scored")),

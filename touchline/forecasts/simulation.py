@@ -1,6 +1,6 @@
 """Monte Carlo simulation of the rest of a season."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.forecasts.features import PRIOR_GOALS
@@ -17,7 +17,7 @@ from touchline.models.games import (
 from touchline.models.seasons import latest_started_season
 from touchline.models.staging import standing_lines
 from touchline.operators.ranking import rank_within
-from touchline.operators.skew import lookup
+from touchline.operators.skew import by_group_size, lookup
 from touchline.runtime import checkpoint, shuffle_partitions
 
 _DICE_SIDES = 2**32
@@ -39,22 +39,44 @@ def simulate_seasons(
     score and a repeated task gives the same rows.
     """
     table = _numbered_table(standings)
-    finals = checkpoint(_play_out(_games_left(table, matches, expected_goals), runs, seed))
-    finals = finals.selectExpr("*", "-final_points AS fewer_points", "-final_difference AS worse_difference")
-    orders = {"best": ["final_points", "final_difference"], "from_last": ["fewer_points", "worse_difference"]}
-    places = rank_within(finals, ["league", "run"], **orders)
-    best, worst = F.col("best"), F.col("teams") + 1 - F.col("from_last")
+    games = checkpoint(_games_left(table, matches, expected_goals))
+    outlooks = by_group_size(
+        games,
+        ["league"],
+        small=lambda gathered: _outlooks(_places_by_sorting(_play_out(gathered, runs, seed)), runs),
+        large=lambda spread: _outlooks(_places_by_counting(_play_out(_in_ranges(spread), runs, seed)), runs),
+        fan_out=runs,
+    )
+    return table.select("line", *TEAM_SEASON_KEY, "points").join(outlooks, "line").drop("line")
+
+
+def _places_by_sorting(finals: DataFrame) -> DataFrame:
+    """The ``best`` and ``worst`` of the places that each line shares, for leagues that lie in one task each."""
+    in_order = Window.partitionBy("league", "run").orderBy(F.desc("final_points"), F.desc("final_difference"))
+    as_good = F.count("*").over(in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return finals.withColumns({"best": F.rank().over(in_order), "worst": as_good})
+
+
+def _places_by_counting(finals: DataFrame) -> DataFrame:
+    """The same places for leagues of any size."""
+    finals = checkpoint(finals).selectExpr("*", "-final_points AS fewer_points", "-final_difference AS deficit")
+    orders = {"best": ["final_points", "final_difference"], "from_last": ["fewer_points", "deficit"]}
+    return rank_within(finals, ["league", "run"], **orders).withColumn("worst", F.col("teams") + 1 - F.col("from_last"))
+
+
+def _outlooks(places: DataFrame, runs: int) -> DataFrame:
+    """Each line's means over all runs."""
+    best, worst = F.col("best"), F.col("worst")
 
     def chance_of_top(places: int) -> Column:
         return F.sum(F.greatest(F.least(worst, F.lit(places)) + 1 - best, F.lit(0)) / (worst + 1 - best)) / runs
 
-    outlooks = places.groupBy("line", "remaining").agg(
+    return places.groupBy("line", "remaining").agg(
         (F.sum("final_points") / runs).alias("expected_points"),
         (F.sum(best + worst) / (2 * runs)).alias("expected_position"),
         F.round(chance_of_top(1), _DECIMALS).alias("title_chance"),
         F.round(chance_of_top(3), _DECIMALS).alias("top_three_chance"),
     )
-    return table.select("line", *TEAM_SEASON_KEY, "points").join(outlooks, "line").drop("line")
 
 
 def _numbered_table(standings: DataFrame) -> DataFrame:
@@ -82,15 +104,18 @@ def _games_left(table: DataFrame, matches: DataFrame, expected_goals: DataFrame)
     return left.select(*_LINE_COLUMNS, "match_id", "venue", *means)
 
 
+def _in_ranges(games: DataFrame) -> DataFrame:
+    """Ranges are even and yet keep a team's games together, so that its runs sum map-side."""
+    return games.repartitionByRange(shuffle_partitions(games.sparkSession), "line", "match_id")
+
+
 def _play_out(games: DataFrame, runs: int, seed: int) -> DataFrame:
-    """Each line's final figures in every run. Ranges keep a team's games together, so runs sum map-side."""
+    """Each line's final figures in every run."""
     home_margin = _goals_by_dice("home", seed) - _goals_by_dice("away", seed)
     margin = F.col("margin")
     earned = F.when(margin > 0, POINTS_FOR_WIN).when(margin == 0, POINTS_FOR_DRAW).otherwise(0)
     return (
-        checkpoint(games)
-        .repartitionByRange(shuffle_partitions(games.sparkSession), "line", "match_id")
-        .withColumns({f"{side}_at_most": _poisson_steps(F.col(f"expected_{side}_goals")) for side in _SIDES})
+        games.withColumns({f"{side}_at_most": _poisson_steps(F.col(f"expected_{side}_goals")) for side in _SIDES})
         .withColumn("run", F.explode(F.sequence(F.lit(1), F.lit(runs))))
         .withColumn("margin", F.when(at_home(), 1).otherwise(-1) * home_margin)
         .groupBy(*_LINE_COLUMNS, "run")

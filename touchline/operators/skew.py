@@ -1,6 +1,6 @@
 """Guards for joins and groups whose size is not known in advance."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,9 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 # Below this many rows a task is done with a group before splitting it could pay off.
 SMALL_GROUP_ROWS = 5_000
 
+# About as many rows as a task sorts or aggregates in a few hundred megabytes.
+ROWS_PER_TASK = 1_000_000
+
 _FIELD_OVERHEAD_BYTES = 24
 
 
@@ -80,6 +83,31 @@ def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return sizes.where(F.col("row_count") > limit).select(*keys)
 
 
+def by_group_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    small: Callable[[DataFrame], DataFrame],
+    large: Callable[[DataFrame], DataFrame],
+    fan_out: int = 1,
+) -> DataFrame:
+    """Apply ``small`` to the rows of all small groups and ``large`` to the rest. Keys must not be null.
+
+    Small groups are shuffled once, after which no grouping or window that includes ``keys`` shuffles again.
+    More rows make more tasks rather than larger ones, each row counting as the ``fan_out`` rows that it will
+    become. Large groups are passed on as they lie, spread over many tasks.
+    """
+    is_large = F.col("row_count") > SMALL_GROUP_ROWS
+    sizes, measured = checkpoint_measuring(
+        key_sizes(rows, keys), large_groups=F.count_if(is_large), rows=F.sum(F.when(~is_large, F.col("row_count")))
+    )
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, (measured["rows"] or 0) * fan_out // ROWS_PER_TASK)
+    if not measured["large_groups"]:
+        return small(rows.repartition(tasks, *keys))
+    large_keys = join_side(sizes.where(is_large).select(*keys))
+    gathered = rows.join(large_keys, list(keys), "left_anti").repartition(tasks, *keys)
+    return small(gathered).unionByName(large(rows.join(large_keys, list(keys), "left_semi")))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small scan before heavy per-row work. A large scan is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -106,6 +106,10 @@ class Timeline:
         """The rows with every column added so far."""
         return self.frame.drop(_SLICE)
 
+    def gathered(self) -> "Timeline":
+        """Bring each history together now, so that columns added afterwards are not shuffled."""
+        return self if _SLICE in self.frame.columns else replace(self, frame=self.frame.repartition(*self.keys))
+
     def with_columns(self, **columns: Column) -> "Timeline":
         """Add or replace columns that depend on their own row only."""
         return replace(self, frame=self.frame.withColumns(columns))
