@@ -1,9 +1,11 @@
 import pytest
 
-from tests.builders import MINI_SEASON, match, raw, scorer, standing
+from tests.builders import MINI_SEASON, day, match, raw, scorer, standing
 from tests.compare import plan_of
 from touchline.models.build import derive_models
+from touchline.operators import skew
 from touchline.quality import queries
+from touchline.quality.audits import schedule_clashes
 from touchline.quality.checks import QueryCheck, RowCheck, count_violations, run_checks
 from touchline.quality.suite import STANDARD_CHECKS, checks_on, quality_report
 from touchline.sources.feeds import MATCHES, SCORERS, STANDINGS
@@ -56,3 +58,13 @@ def test_checks_by_competition_see_only_its_own_rows():
         ("League", "accepted_status", 1),
         ("League", "unique_match_id", 1),
     ]
+
+
+def test_more_games_make_more_tasks_in_the_search_for_clashes(monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 40, raising=False)
+    monkeypatch.setattr(skew, "SMALL_GROUP_ROWS", 100)
+    matches = [match(n, "Busy", f"T{n // 2}", match_date=day(0)) for n in range(1_600)]
+    tasks = schedule_clashes(raw(MATCHES, matches)).select("team", "matches", "last_match_id").rdd.glom().collect()
+    expected = [("Busy", 1_600, 1_599), *((f"T{n}", 2, 2 * n + 1) for n in range(800))]
+    assert sorted(row for task in tasks for row in task) == sorted(expected)
+    assert max(map(len, tasks)) <= 40

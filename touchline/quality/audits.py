@@ -19,7 +19,7 @@ from touchline.models.games import (
 )
 from touchline.models.staging import STG_SCORERS, standing_lines
 from touchline.operators.keyed import all_present, last_per_key, union_all
-from touchline.operators.skew import lookup
+from touchline.operators.skew import by_group_size, lookup
 from touchline.operators.timeline import Greatest, Timeline
 from touchline.runtime import checkpoint
 from touchline.sources.feeds import MATCHES, SCORERS, STANDINGS
@@ -96,6 +96,11 @@ def schedule_clashes(matches: DataFrame) -> DataFrame:
     """Days on which a team is down to play more than one match, in any competitions."""
     called_off = F.col("status").isin(*CALLED_OFF_STATUSES).eqNullSafe(True)
     games = team_games(matches.where(has_two_teams() & all_present("match_date") & ~called_off))
+    # Nearly every game is a group of its own, so grouping where they are read would hold a whole scan in memory.
+    return by_group_size(games.select("team", "match_id", "match_date"), ["team"], _crowded_days, _crowded_days)
+
+
+def _crowded_days(games: DataFrame) -> DataFrame:
     return (
         games.groupBy("team", F.to_date("match_date").alias("day"))
         .agg(
