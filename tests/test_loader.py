@@ -1,4 +1,5 @@
 import json
+import random
 from itertools import permutations
 
 import pytest
@@ -18,6 +19,7 @@ from tests.builders import (
     standing,
 )
 from tests.compare import data_files
+from tests.observe import shuffled_by
 from touchline.ingest.loader import CORRECTIONS_WIN, EARLIEST_WINS, KEEP_STORED, Loader
 from touchline.operators import skew
 from touchline.runtime import temporary_settings
@@ -130,3 +132,15 @@ def test_a_refused_snapshot_loads_nothing_and_is_kept_as_text(warehouse):
     refused = sorted(loader.quarantine.read().collect())
     assert [(row.payload_id, row.reason) for row in refused] == [(2, "repeated_key"), (3, "null_key"), (4, "null_key")]
     assert json.loads(refused[0].body) == document(STANDINGS, repeated)
+
+
+@pytest.mark.parametrize(("rule", "winner"), [(EARLIEST_WINS, 0), (CORRECTIONS_WIN, 29)])
+def test_repeated_polls_of_a_match_are_not_shuffled_whole(spark, warehouse, rule, winner):
+    # Names made up for the test, which are long and do not compress.
+    names = [random.Random(number).randbytes(2_000).hex() for number in range(20)]
+    fixtures = [fixture(number, name) for number, name in enumerate(names)]
+    polls = [payload(MATCHES, poll, fixtures + [match(99)] * (poll == 7)) for poll in range(30)]
+    landed, loader = payloads(MATCHES, *polls).repartition(30).localCheckpoint(), Loader(warehouse, MATCHES, rule)
+    _, size = shuffled_by(spark, lambda: loader.load(landed))
+    assert stored(loader, "match_id", "inserted_at") == [*((n, day(winner)) for n in range(20)), (99, day(7))]
+    assert size < 8 * sum(map(len, names))

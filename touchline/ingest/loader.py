@@ -9,9 +9,10 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from touchline.ingest.records import RECORD_ORDER, flatten, screen, without_copies
+from touchline.ingest.records import PAYLOAD_ORDER, RECORD_ORDER, flatten, screen, without_copies
 from touchline.operators.keyed import all_present, first_per_key, last_per_key
 from touchline.operators.merge import differs, stored
+from touchline.operators.skew import join_side
 from touchline.runtime import checkpoint_measuring, side_by_side
 from touchline.sources.bodies import decode_responses
 from touchline.sources.feeds import ENVELOPE, Feed
@@ -33,6 +34,12 @@ class MergeRule:
     replace_when: Callable[[Feed], Column]
     remembers_polls: bool = False
 
+    def deciding(self, payloads: DataFrame, feed: Feed) -> DataFrame:
+        """The ``payloads`` from which a record is picked. Polls repeat each other, so a pass over keys drops most."""
+        pick = F.min if self.picks_first else F.max
+        polls = flatten(payloads, feed, only=()).groupBy(*feed.keys).agg(pick(F.struct(*PAYLOAD_ORDER)).alias("poll"))
+        return payloads.join(join_side(polls.select("poll.payload_id").distinct()), "payload_id", "left_semi")
+
     def rows(self, records: DataFrame, feed: Feed) -> DataFrame:
         """One raw row per key of ``records``, stamped with its fetch time."""
         pick = first_per_key if self.picks_first else last_per_key
@@ -189,8 +196,12 @@ class Loader:
     def plan(self, screened: Screened, remember: Sequence[str] = ()) -> Load:
         """Plan the merge of the accepted payloads, and write nothing."""
         payloads, keys = screened.share_of(self.feed), self.feed.keys
+        accepted = payloads.where(F.isnull("reason"))
+        # A snapshot's record is mostly its key, so a pass over the keys would save nothing.
+        if not self.feed.snapshot:
+            accepted = self.rule.deciding(accepted, self.feed)
         # Copies pick the same rows, so whole documents need no shuffle to drop them.
-        batch, polls = self.rule.rows(flatten(payloads.where(F.isnull("reason")), self.feed), self.feed), None
+        batch, polls = self.rule.rows(flatten(accepted, self.feed), self.feed), None
         if self.rule.remembers_polls:
             polls = self.warehouse.table(MATCH_POLLS).plan_merge(batch, keys, _is_later(self.feed))
             batch = polls.rows.select(*batch.columns)
