@@ -5,8 +5,11 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from tests.builders import day, fixture, match, payload, scorer, standing, write_dataset
+from tests.builders import day, fixture, match, payload, raw, scorer, standing, write_dataset
 from tests.compare import bag
+from tests.observe import shuffled_by
+from touchline.analytics.tables import table_by_matchday
+from touchline.operators import skew
 from touchline.registry import all_queries
 from touchline.sources.feeds import MATCHES, SCORERS, STANDINGS
 
@@ -263,3 +266,15 @@ def test_a_poll_is_behind_the_stored_table_or_an_earlier_poll(expect):
         raw_standings=[standing("A", played=5, inserted_at=day(99))],
         standing_payloads=[payload(STANDINGS, n, poll) for n, poll in enumerate(lines)] * 2,
     )
+
+
+def test_matchday_tables_shuffle_each_result_once_and_are_alike_for_large_seasons(spark, monkeypatch):
+    results = [
+        match(n, f"H{n % 7}", f"A{n % 11}", n % 3, n % 2, matchday=n % 31, competition=f"L{n // 80}")
+        for n in range(200)
+    ]
+    lines = Counter()
+    rows, _ = shuffled_by(spark, lambda: lines.update(bag(table_by_matchday(raw(MATCHES, results)))))
+    assert lines.total() == 3 * 18 * 31 and rows < 220
+    monkeypatch.setattr(skew, "SMALL_GROUP_ROWS", 50)
+    assert bag(table_by_matchday(raw(MATCHES, results))) == lines

@@ -18,27 +18,54 @@ from touchline.models.staging import STG_MATCHES, STG_STANDINGS, scorer_lines, s
 from touchline.models.standings import LEAGUE_ORDER, league_table
 from touchline.operators.keyed import all_present, first_per_key
 from touchline.operators.ranking import rank_within
-from touchline.operators.skew import lookup
+from touchline.operators.skew import by_group_size, join_side, lookup
 from touchline.runtime import checkpoint
 
+_GAINS = ("played", "points", "goal_difference")
+
 
 def table_by_matchday(matches: DataFrame) -> DataFrame:
     """Every league table as it stood after each matchday, with all of the season's teams in it."""
     results = matches.where(is_result() & all_present(*SEASON_KEY, "matchday"))
-    games = team_games(results).select(*TEAM_SEASON_KEY, "matchday", "points_earned", goal_margin().alias("margin"))
-    # The list and the window both hold one entry per matchday, however many teams and games there are.
+    results = results.select(*SEASON_KEY, "matchday", "home_team", "away_team", "home_score", "away_score")
+    return by_group_size(results, SEASON_KEY, _small_seasons_by_matchday, _large_seasons_by_matchday, fan_out=2)
+
+
+def _small_seasons_by_matchday(results: DataFrame) -> DataFrame:
+    """The tables of seasons that lie in one task each, without a further shuffle."""
+    calendars = F.collect_set(F.sort_array("rounds.matchday")).over(Window.partitionBy(*SEASON_KEY))
+    lines = _running_lines(_team_rounds(results).withColumn("matchdays", F.array_distinct(F.flatten(calendars))))
+    in_order = Window.partitionBy(*SEASON_KEY, "matchday").orderBy(*map(F.desc, LEAGUE_ORDER))
+    return lines.withColumn("league_position", F.rank().over(in_order).cast("bigint"))
+
+
+def _large_seasons_by_matchday(results: DataFrame) -> DataFrame:
+    """The tables of seasons with any number of teams."""
     calendars = results.groupBy(*SEASON_KEY).agg(F.collect_set("matchday").alias("matchdays"))
-    so_far = Window.partitionBy(*TEAM_SEASON_KEY).orderBy("matchday").rowsBetween(Window.unboundedPreceding, 0)
-    every_matchday = lookup(games.select(*TEAM_SEASON_KEY).distinct(), calendars, SEASON_KEY).select(
-        *TEAM_SEASON_KEY, F.explode("matchdays").alias("matchday")
+    lines = _running_lines(lookup(_team_rounds(results), join_side(calendars), SEASON_KEY))
+    return rank_within(checkpoint(lines), [*SEASON_KEY, "matchday"], league_position=LEAGUE_ORDER)
+
+
+def _team_rounds(results: DataFrame) -> DataFrame:
+    """Each team's gains in a season as ``rounds``, with one entry per matchday however many games there are."""
+    gains = team_games(results).groupBy(*TEAM_SEASON_KEY, "matchday").agg(
+        F.count("*").alias("played"),
+        F.sum("points_earned").alias("points"),
+        F.sum(goal_margin()).alias("goal_difference"),
     )
-    gains = {"played": F.count("margin"), "points": F.sum("points_earned"), "goal_difference": F.sum("margin")}
-    lines = (
-        games.unionByName(every_matchday, allowMissingColumns=True)
-        .groupBy(*SEASON_KEY, "matchday", "team")
-        .agg(*(F.coalesce(F.sum(gain).over(so_far), F.lit(0)).alias(name) for name, gain in gains.items()))
+    return gains.groupBy(*TEAM_SEASON_KEY).agg(F.collect_list(F.struct("matchday", *_GAINS)).alias("rounds"))
+
+
+def _running_lines(teams: DataFrame) -> DataFrame:
+    """Each team's totals after each of its season's ``matchdays``, whether or not it played then."""
+    idle = F.transform(
+        F.array_except("matchdays", "rounds.matchday"),
+        lambda matchday: F.struct(matchday.alias("matchday"), *(F.lit(0).alias(gain) for gain in _GAINS)),
+    )
+    so_far = Window.partitionBy(*TEAM_SEASON_KEY).orderBy("matchday").rowsBetween(Window.unboundedPreceding, 0)
+    return teams.select(*TEAM_SEASON_KEY, F.inline(F.concat("rounds", idle))).select(
+        *SEASON_KEY, "matchday", "team", *(F.sum(gain).over(so_far).alias(gain) for gain in _GAINS)
     )
-    return rank_within(checkpoint(lines), [*SEASON_KEY, "matchday"], league_position=LEAGUE_ORDER)
 
 
 def head_to_head_table(matches: DataFrame) -> DataFrame:
