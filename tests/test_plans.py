@@ -305,3 +305,13 @@ def test_unchanged_matches_get_their_action_without_a_shuffle(spark, tmp_path, m
         rows, _ = shuffled_by(spark, actions.collect)
     assert dict(actions.collect()) == dict.fromkeys(range(3_000), "unchanged") | {2: "updated", 3_000: "inserted"}
     assert actions.count() == 3_001 and rows < 100
+
+
+def test_a_backlog_does_not_shuffle_the_history_for_each_day(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", 0)
+    Loader(warehouse, MATCHES).import_history(raw(MATCHES, map(match, range(5_000))))
+    polls = [response(MATCHES, n, document(MATCHES, [match(0), match(5_000 + n)])) for n in range(2)]
+    backlog = Backlog(warehouse, responses(*polls), retries=0)
+    rows, _ = shuffled_by(spark, backlog.run)
+    assert sorted(entry.table_rows for entry in backlog.finished().collect()) == [5_001, 5_002]
+    assert rows < 500
