@@ -7,7 +7,7 @@ from tests.awkward import CLOCK_CHANGE, UNREADABLE
 from tests.builders import frame
 from touchline.functions.names import fold_name
 from touchline.functions.rates import exact_percentage, exact_ratio
-from touchline.functions.times import from_epoch_micros, parse_instant, to_epoch_micros
+from touchline.functions.times import from_epoch_micros, is_readable_instant, parse_instant, to_epoch_micros
 
 
 def evaluate(function, values, data_type):
@@ -49,3 +49,12 @@ def test_epoch_microseconds_lose_nothing():
 def test_folding_keeps_letters_that_do_not_decompose():
     folded = {" ÉLM \t Town\n": "elm town", "Élm": "elm", "Ørn Łom": "ørn łom", "a b": "a b", None: None}
     assert evaluate(fold_name, folded, "string") == list(folded.values())
+
+
+def test_an_instant_is_readable_exactly_if_it_parses():
+    years, clocks = ("0000", "0001", "1582", "1900", "2024", "9999"), ("00:00:00", "23:59:59", "24:00:00", "12:00:60")
+    days = [f"{year}-{month:02}-{day:02}" for year in years for month in range(14) for day in (0, 1, 10, 29, 31, 32)]
+    zones = ("Z", "+23:59", "-23:59", "+24:00", "", "Z\n")
+    texts = [None, "", *(f"{day}T{clock}{zone}" for day in days for clock in clocks for zone in zones)]
+    parses = evaluate(lambda text: parse_instant(text).isNotNull(), texts, "string")
+    assert evaluate(is_readable_instant, texts, "string") == parses and set(parses) == {True, False}

@@ -144,3 +144,20 @@ def test_repeated_polls_of_a_match_are_not_shuffled_whole(spark, warehouse, rule
     _, size = shuffled_by(spark, lambda: loader.load(landed))
     assert stored(loader, "match_id", "inserted_at") == [*((n, day(winner)) for n in range(20)), (99, day(7))]
     assert size < 8 * sum(map(len, names))
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, skew.BROADCAST_LIMIT_BYTES])
+@pytest.mark.parametrize(("rule", "winner"), [(KEEP_STORED, 5), (EARLIEST_WINS, 1)])
+def test_polls_of_stored_matches_are_not_shuffled_whole(spark, warehouse, monkeypatch, broadcast_limit, rule, winner):
+    monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    # Names made up for the test, which are long and do not compress.
+    names = [random.Random(number).randbytes(2_000).hex() for number in range(50)]
+    known = [fixture(number, name) for number, name in enumerate(names)]
+    loader = Loader(warehouse, MATCHES, rule)
+    loader.import_history(raw(MATCHES, known[:25]))
+    load(loader, payload(MATCHES, 5, [*known[25:], match(98)]))
+    polls = {1: [match(98)], 6: known, 7: [match(0), match(98), match(99)], 8: [match(99)]}
+    _, size = shuffled_by(spark, lambda: load(loader, *(payload(MATCHES, n, rows) for n, rows in polls.items())))
+    kept = [(number, None if number < 25 else day(5)) for number in range(50)]
+    assert stored(loader, "match_id", "inserted_at") == [*kept, (98, day(winner)), (99, day(7))]
+    assert size < sum(map(len, names)) / 4

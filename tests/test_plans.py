@@ -1,4 +1,5 @@
 import os
+import random
 import re
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -315,3 +316,19 @@ def test_a_backlog_does_not_shuffle_the_history_for_each_day(spark, warehouse, m
     rows, _ = shuffled_by(spark, backlog.run)
     assert sorted(entry.table_rows for entry in backlog.finished().collect()) == [5_001, 5_002]
     assert rows < 500
+
+
+@pytest.mark.parametrize("failed_first", [0, 200])
+def test_a_days_responses_are_decoded_by_many_tasks(spark, warehouse, monkeypatch, failed_first):
+    # Errors and names made up for the test. The names are long and do not compress.
+    errors = [response(SCORERS, n, "", 503, day(1)) for n in range(failed_first)]
+    lists = {n: document(SCORERS, [scorer(random.Random(n).randbytes(2_000).hex())]) for n in range(1_000, 2_500)}
+    landed = responses(*errors, *(response(SCORERS, n, body, fetched_at=day(1)) for n, body in lists.items()))
+    loads, commit = [], Loader.commit
+    monkeypatch.setattr(Loader, "commit", lambda loader, load: loads.append(load) or commit(loader, load))
+    # As a large day would be, this one is cut into more splits than there are cores.
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "128k"}):
+        run_log = Backlog(warehouse, landed.coalesce(1), retries=0).run()
+    assert run_log.collect() == [(day(1).date(), "scorers", 1_500 + failed_first, failed_first, 1_500)]
+    shares = loads[0].accepted.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(dict(shares.collect()).values()) <= 600

@@ -18,6 +18,11 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(_INSTANT), wall_clock - F.expr("INTERVAL 1 MINUTE") * offset)
 
 
+def is_readable_instant(text: Column) -> Column:
+    """Whether :func:`parse_instant` gives a time. The format settles the clock, so only the day is converted."""
+    return F.coalesce(text.rlike(_INSTANT), F.lit(False)) & F.substring(text, 1, 10).try_cast("date").isNotNull()
+
+
 def to_epoch_micros(time: Column) -> Column:
     """Microseconds from the start of 1970 to ``time``."""
     return ((time - F.expr(_EPOCH)).cast("decimal(20, 6)") * 1_000_000).cast("bigint")

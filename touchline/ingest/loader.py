@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from touchline.ingest.records import PAYLOAD_ORDER, RECORD_ORDER, flatten, screen, without_copies
+from touchline.operators.key_set import KeySet
 from touchline.operators.keyed import all_present, first_per_key, last_per_key
 from touchline.operators.merge import differs, stored
-from touchline.operators.skew import join_side
+from touchline.operators.skew import total_bytes
 from touchline.runtime import checkpoint_measuring, side_by_side
 from touchline.sources.bodies import decode_responses
 from touchline.sources.feeds import ENVELOPE, Feed
@@ -27,18 +28,25 @@ log = logging.getLogger(__name__)
 class MergeRule:
     """Whether a key's first or last record in a batch is picked, and when it replaces a stored row.
 
-    With ``remembers_polls``, a match is considered only if no later poll of it has been seen.
+    With ``remembers_polls``, a match is considered only if no later poll of it has been seen. With
+    ``keeps_known``, a stored row yields at most to an earlier poll, so ``replace_when`` needs no record's values.
     """
 
     picks_first: bool
     replace_when: Callable[[Feed], Column]
     remembers_polls: bool = False
+    keeps_known: bool = False
 
-    def deciding(self, payloads: DataFrame, feed: Feed) -> DataFrame:
-        """The ``payloads`` from which a record is picked. Polls repeat each other, so a pass over keys drops most."""
+    def deciding(self, payloads: DataFrame, feed: Feed, table: Table) -> DataFrame:
+        """The ``payloads`` that may change ``table``. Polls repeat what is known, so a pass over keys drops most."""
         pick = F.min if self.picks_first else F.max
         polls = flatten(payloads, feed, only=()).groupBy(*feed.keys).agg(pick(F.struct(*PAYLOAD_ORDER)).alias("poll"))
-        return payloads.join(join_side(polls.select("poll.payload_id").distinct()), "payload_id", "left_semi")
+        polls = polls.select(*feed.keys, "poll.payload_id", F.col("poll.fetched_at").alias("inserted_at"))
+        if self.keeps_known and table.partitions():
+            polls = table.compare(polls, feed.keys, self.replace_when(feed))
+        ids = polls.select("payload_id").distinct()
+        ids, measured = checkpoint_measuring(ids, count=F.count("*"), size=total_bytes(ids.columns))
+        return KeySet(ids, **measured).candidates(payloads)
 
     def rows(self, records: DataFrame, feed: Feed) -> DataFrame:
         """One raw row per key of ``records``, stamped with its fetch time."""
@@ -67,8 +75,8 @@ def _is_correction(feed: Feed) -> Column:
 
 
 # Imported history has no poll and counts as older than every payload, whatever its load time.
-KEEP_STORED = MergeRule(picks_first=True, replace_when=lambda feed: F.lit(False))
-EARLIEST_WINS = MergeRule(picks_first=True, replace_when=_is_earlier)
+KEEP_STORED = MergeRule(picks_first=True, replace_when=lambda feed: F.lit(False), keeps_known=True)
+EARLIEST_WINS = MergeRule(picks_first=True, replace_when=_is_earlier, keeps_known=True)
 LATEST_WINS = MergeRule(picks_first=False, replace_when=_is_later)
 
 # Like LATEST_WINS, but a poll that only confirms a row leaves it alone. It is noted in a narrow side table,
@@ -199,7 +207,7 @@ class Loader:
         accepted = payloads.where(F.isnull("reason"))
         # A snapshot's record is mostly its key, so a pass over the keys would save nothing.
         if not self.feed.snapshot:
-            accepted = self.rule.deciding(accepted, self.feed)
+            accepted = self.rule.deciding(accepted, self.feed, self.table)
         # Copies pick the same rows, so whole documents need no shuffle to drop them.
         batch, polls = self.rule.rows(flatten(accepted, self.feed), self.feed), None
         if self.rule.remembers_polls:

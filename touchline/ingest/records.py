@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.times import parse_instant
+from touchline.functions.times import is_readable_instant, parse_instant
 from touchline.sources.feeds import Feed, envelope_columns, per_feed
 
 PAYLOAD_ORDER = ("fetched_at", "payload_id")
@@ -42,7 +42,7 @@ def rejection_reason(feed: Feed) -> Column:
     """
     if not feed.snapshot:
         (kickoff,) = (field for field in feed.fields if field.is_instant)
-        return F.when(F.exists(feed.values(kickoff), lambda text: parse_instant(text).isNull()), "bad_date")
+        return F.when(F.exists(feed.values(kickoff), lambda text: ~is_readable_instant(text)), "bad_date")
     names = feed.values(feed.record_key)
     unscoped = F.col("competition.name").isNull() | F.col("filters.season").isNull()
     repeated = F.array_size(F.array_distinct(names)) < F.array_size(names)

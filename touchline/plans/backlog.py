@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from touchline.ingest.loader import EARLIEST_WINS, LATEST_WINS, Load, Loader
 from touchline.operators.keyed import last_per_key
 from touchline.plans.lock import run_lock
-from touchline.runtime import scratch_folder, side_by_side, store
+from touchline.runtime import hand_over, scratch_folder, session_with, side_by_side
 from touchline.sources.feeds import FEEDS_BY_ENTITY
 from touchline.warehouse.catalog import Warehouse
 from touchline.warehouse.layout import TableSpec
@@ -31,6 +31,13 @@ log = logging.getLogger(__name__)
 RUN_LOG = TableSpec("run_log", "run_date date, entity string, responses bigint, rejected bigint, table_rows bigint")
 _TASK_KEY = ("run_date", "entity")
 
+# A megabyte of compressed bodies takes about a second to decode, and Spark cannot divide a row group among cores.
+_ROW_GROUP_BYTES = 256 * 1024
+_DECODING_SPLITS = {"spark.sql.files.maxPartitionBytes": "2m", "spark.sql.files.openCostInBytes": _ROW_GROUP_BYTES}
+
+# After a run of short error bodies, Parquet would not look at a group's size again for thousands of rows.
+_SMALL_ROW_GROUPS = {"parquet.block.size": _ROW_GROUP_BYTES, "parquet.page.size.row.check.max": 100}
+
 
 @dataclass(frozen=True)
 class Task:
@@ -74,9 +81,8 @@ class Backlog:
         spark = self.warehouse.spark
         with run_lock(self.warehouse), scratch_folder(spark, "backlog") as scratch:
             if pending := self.pending():
-                # Sorted into one folder per task, the backlog is read once rather than once by every task.
                 waiting = self.responses.where(F.col("run_date").isin(*{task.run_date for task in pending}))
-                waiting = store(waiting, f"{scratch}/responses", partition_by=_TASK_KEY)
+                waiting = _sorted_by_task(waiting, f"{scratch}/responses")
                 for _, tasks in groupby(pending, key=lambda task: task.run_date):
                     side_by_side(spark, [partial(self._run_task, task, waiting, after_write) for task in tasks])
         return self.finished()
@@ -105,3 +111,10 @@ class Backlog:
                 log.exception("%s failed; trying again in %s", task, self.retry_delay)
                 time.sleep(self.retry_delay.total_seconds())
         return attempt()
+
+
+def _sorted_by_task(responses: DataFrame, path: str) -> DataFrame:
+    """``responses`` in one folder per task, so that each reads only its own, in portions that keep all cores busy."""
+    spark = responses.sparkSession
+    responses.write.options(**_SMALL_ROW_GROUPS).partitionBy(*_TASK_KEY).parquet(path)
+    return hand_over(session_with(spark, _DECODING_SPLITS).read.schema(responses.schema).parquet(path), spark)

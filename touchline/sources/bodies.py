@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.times import parse_instant
+from touchline.functions.times import is_readable_instant
 from touchline.operators.skew import spread
 from touchline.runtime import ship_library
 from touchline.sources.feeds import (
@@ -114,7 +114,7 @@ def _fault_in(parent: Column, fields: Sequence[Field]) -> Column:
     fault = F.when(missing, _MISSING_KEY).when(mistyped, _BAD_TYPE)
     for field, value in values:
         if field.is_instant:
-            fault = fault.when(parse_instant(value.try_cast("string")).isNull(), _BAD_DATE)
+            fault = fault.when(~is_readable_instant(value.try_cast("string")), _BAD_DATE)
     return fault
 
 

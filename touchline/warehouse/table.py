@@ -160,28 +160,36 @@ class Table:
         if partitions:
             self.replace_partitions(partitions, replace_keys(self.scan(partitions), groups, self._labelled(rows)))
 
-    def plan_merge(
-        self, batch: DataFrame, keys: Sequence[str], replace_when: Column, remember: Sequence[str] = ()
-    ) -> Changes:
-        """Work out, without writing, which rows of ``batch`` (one per key) are new or replace stored ones.
+    def compare(self, batch: DataFrame, keys: Sequence[str], replace_when: Column) -> DataFrame:
+        """The rows of ``batch`` (one per key) that are new or replace stored ones, with ``action`` and stored columns.
 
-        ``replace_when`` compares a batch row with the ``stored`` columns of its key. The stored columns
-        named in ``remember`` stay on the changes.
+        ``batch`` needs only its ``keys`` and the columns that ``replace_when`` reads.
         """
+        places = {"partitions": F.collect_set(self._label)} if self._locates(keys) else {}
         batch, measured = checkpoint_measuring(
             batch,
-            partitions=F.collect_set(self._label),
             size=F.count("*"),
             key_bytes=total_bytes(keys),
             lowest=F.min(keys[0]),
             highest=F.max(keys[0]),
+            **places,
         )
         # A key that decides its partition can only be stored there. Its range lets Parquet skip more.
-        candidates = self.scan(measured["partitions"] if self._locates(keys) else None)
+        candidates = self.scan(measured.get("partitions"))
         candidates = candidates.where(F.col(keys[0]).between(measured["lowest"], measured["highest"]))
         batch_keys = self._key_set(batch, keys, measured["size"], measured["key_bytes"])
         candidates = batch_keys.candidates(candidates) if self.partitions() else candidates.limit(0)
-        found = find_changes(candidates, batch, keys, replace_when)
+        return find_changes(candidates, batch, keys, replace_when)
+
+    def plan_merge(
+        self, batch: DataFrame, keys: Sequence[str], replace_when: Column, remember: Sequence[str] = ()
+    ) -> Changes:
+        """Work out, without writing, which rows of ``batch`` (one per key) are new or replace stored ones.
+
+        ``replace_when`` compares a batch row with the ``stored`` columns of its key. The stored columns
+        named in ``remember`` stay on the changes.
+        """
+        found = self.compare(batch, keys, replace_when)
         rows, counts = checkpoint_measuring(
             found.select(*batch.columns, "action", *map(stored, [PARTITION, *remember])),
             inserted=F.count_if(F.col("action") == INSERTED),
